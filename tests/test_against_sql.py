@@ -1,0 +1,39 @@
+"""Every query whose result SQL can state must return exactly that."""
+
+import importlib
+import inspect
+
+import pytest
+
+from tests.support import assert_same, data_folder, run_sql
+from tillwatch.plans.catalog import QUERIES
+
+
+def statement_for(name: str) -> str | None:
+    package = QUERIES[name].__module__.removesuffix(".queries")
+    return getattr(importlib.import_module(f"{package}.sql"), name.upper(), None)
+
+
+STATED = [name for name in QUERIES if statement_for(name)]
+LIVE = [name for name in STATED if "batches" in inspect.signature(QUERIES[name]).parameters]
+BATCH = [name for name in STATED if name not in LIVE]
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_batch_query_on_awkward_tables(spark, awkward, name):
+    expected = run_sql(statement_for(name), awkward)
+    assert len(expected) > 0
+    assert_same(QUERIES[name](spark, awkward), expected)
+
+
+@pytest.mark.parametrize("name", LIVE)
+def test_live_query_on_awkward_tables_across_restarts(spark, awkward, name):
+    expected = run_sql(statement_for(name), awkward)
+    assert len(expected) > 0
+    assert_same(QUERIES[name](spark, awkward, batches=3), expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_on_sample_tables(spark, name):
+    tables = data_folder("sf0.001")
+    assert_same(QUERIES[name](spark, tables), run_sql(statement_for(name), tables))

@@ -1,0 +1,12 @@
+"""A day without data must not break any job."""
+
+import pytest
+
+from tillwatch.plans.catalog import QUERIES
+
+ROWS_WITHOUT_DATA = {"shop_traffic_totals": 1, "order_deadline_sweep": 60}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_empty_tables(spark, empty, name):
+    assert len(QUERIES[name](spark, empty).collect()) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -4,51 +4,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import lookup
+from tillwatch.operators.timeline import Timeline, total
 from tillwatch.sources.scratch import materialize, materialize_and_measure
 
 
-def find_communities(edges: DataFrame) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``, ``b``, ``weight``, and the smallest node of its ``community``.
 
-    Every node starts alone. In each pass, many communities join a neighbour at once and the graph
-    is contracted, so later passes work on far fewer rows. No pass lowers the modularity, and the last
-    leaves no two communities whose union would raise it, so it ends at zero or above.
+    Every node starts alone. In each pass many communities join a neighbour at once and the graph is
+    contracted, so later passes work on far fewer rows. Every merger raises the modularity. The search
+    ends when it is at least zero and a pass has added less than ``min_gain``.
     """
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "weight")
-    graph, size = materialize_and_measure(both_ways, weight=F.sum("weight"))
-    members = graph.selectExpr("a AS node", "a AS community").distinct()
-    while size["weight"]:
-        moves, moved = materialize_and_measure(_mergers(graph, float(size["weight"])), count=F.count("*"))
-        if not moved["count"]:
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "CAST(weight AS double)")
+    original, size = materialize_and_measure(both_ways, weight=F.sum("weight"))
+    graph, passes = original.withColumn("weight", F.col("weight") / (size["weight"] or 1)), []
+    modularity = _volumes(graph).selectExpr("-sum(volume * volume)").first()[0]
+    while True:
+        mergers, effect = materialize_and_measure(_mergers(graph), gain=F.sum("gain"))
+        if not effect["gain"]:
             break
-        members = materialize(_relabel(members, moves, "community", "node", members))
-        contracted = _relabel(_relabel(graph, moves, "a", "b", graph), moves, "b", "a", graph)
+        passes.append(mergers.select("a", "b"))
+        modularity += effect["gain"]
+        if effect["gain"] < min_gain and modularity >= 0:
+            break
+        contracted = _relabel(_relabel(graph, passes[-1], "a", "b"), passes[-1], "b", "a", like=graph)
         graph = materialize(contracted.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+
+    members = original.selectExpr("a AS node", "a AS community").distinct()
+    for mergers in passes:
+        members = materialize(_relabel(members, mergers, "community", "node"))
     smallest = members.groupBy("community").agg(F.min("node").alias("smallest"))
     return lookup(members, smallest, ["community"], spread_by="node").selectExpr("node", "smallest AS community")
 
 
-def _mergers(graph: DataFrame, total_weight: float) -> DataFrame:
-    """The communities ``a`` that join a community ``b`` in this pass.
+def _volumes(graph: DataFrame) -> DataFrame:
+    return graph.groupBy("a").agg(F.sum("weight").alias("volume"))
+
+
+def _mergers(graph: DataFrame) -> DataFrame:
+    """The communities ``a`` that join a community ``b`` in this pass, and the least ``gain`` that each brings.
 
-    Each wishes to join the neighbour that adds most modularity, if that one is larger. The wish is
-    granted if the neighbour stays put and the gain survives the others who want to join it too.
-    The applicant with the closest tie is always let in.
+    Each wishes to join the neighbour that adds most modularity, if that one is larger. A community
+    that stays put takes in its applicants, the most closely tied first, for as long as they still
+    add something once the earlier ones are in. Without that, a hub would swallow the whole graph.
     """
-    volumes = graph.groupBy("a").agg(F.sum("weight").cast("double"))
+    volumes = _volumes(graph)
     sized = lookup(graph.where("a <> b"), volumes.toDF("a", "volume_a"), ["a"], spread_by="b")
     sized = lookup(sized, volumes.toDF("b", "volume_b"), ["b"], spread_by="a", like=graph)
-    gains = sized.withColumn("gain", F.expr(f"weight - volume_a * volume_b / {total_weight}D")).where("gain > 0")
-    best = gains.groupBy("a").agg(F.expr("max(struct(gain, volume_b, b, volume_a, weight / volume_a AS tie)) AS best"))
+    options = sized.selectExpr("*", "weight - volume_a * volume_b AS surplus").where("surplus > 0")
+    best = options.groupBy("a").agg(F.expr("max(struct(surplus, volume_b, b, volume_a, weight)) AS best"))
     wishes = materialize(best.select("a", "best.*").where("volume_b > volume_a OR (volume_b = volume_a AND b > a)"))
 
-    leaving = wishes.selectExpr("a AS b", "true AS leaves")
-    hosts = wishes.unionByName(leaving, allowMissingColumns=True).groupBy("b")
-    hosts = hosts.agg(F.expr("sum(volume_a) AS crowd"), F.expr("max(struct(tie, a)).a AS closest"), F.expr("max(leaves) AS leaves"))
-    applicants = lookup(wishes, hosts.where("leaves IS NULL"), ["b"], spread_by="a")
-    return applicants.where(f"a = closest OR tie > (volume_b + crowd - volume_a) / {total_weight}D").select("a", "b")
+    queues = Timeline.of(wishes.selectExpr("*", "volume_a / weight AS looseness"), ["b"], ["looseness", "a"])
+    gain = "2 * (weight - volume_a * (volume_b + coalesce(ahead, 0))) AS gain"
+    welcome = queues.before(ahead=total("volume_a")).rows.selectExpr("a", "b", gain).where("gain > 0")
+    return lookup(welcome, wishes.selectExpr("a AS b"), ["b"], "left_anti", spread_by="a", like=wishes)
 
 
-def _relabel(rows: DataFrame, moves: DataFrame, column: str, spread_by: str, like: DataFrame) -> DataFrame:
-    moved = lookup(rows, moves.toDF(column, "joins"), [column], "left", spread_by, like)
-    return moved.withColumn(column, F.coalesce("joins", column)).drop("joins")
+def _relabel(rows: DataFrame, mergers: DataFrame, column: str, spread_by: str, like: DataFrame | None = None) -> DataFrame:
+    merged = lookup(rows, mergers.toDF(column, "joins"), [column], "left", spread_by, like)
+    return merged.withColumn(column, F.coalesce("joins", column)).drop("joins")

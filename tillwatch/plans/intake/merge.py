@@ -42,6 +42,14 @@ class BehaviorArchive:
         return self._table.read().drop("event_date")
 
 
+def merge_late_files(behaviors: DataFrame, lines: DataFrame, output: str, load: str) -> DataFrame:
+    """Merge late behavior lines into the table at ``output``, which the first run creates from the archive."""
+    archive = BehaviorArchive(behaviors.sparkSession, output)
+    archive.create(behaviors)
+    archive.merge(lines, load)
+    return archive.events()
+
+
 def _latest_copies(behaviors: DataFrame) -> DataFrame:
     events = behaviors.dropna(subset=_EVENT).groupBy(*_EVENT)
     return with_event_date(events.agg(F.max_by("category_id", "seq").alias("category_id")))

@@ -24,7 +24,7 @@ def publish_archive(behaviors: DataFrame, destination: Endpoint, output: str) ->
     fields = ["user_id", "item_id", "category_id", "behavior", F.unix_seconds("ts")]
     encodable = (
         F.expr("user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL")
-        & is_plausible_time(F.unix_seconds("ts"))
+        & F.expr(is_plausible_time("unix_seconds(ts)"))
         & ~F.col("behavior").rlike(_UNSAFE_TEXT)
     ).eqNullSafe(True)
     replace_table(behaviors.where(~encodable), f"{output}/unencodable")

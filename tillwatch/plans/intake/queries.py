@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.plans.intake import audits, ingest, publish
-from tillwatch.plans.intake.merge import BehaviorArchive
+from tillwatch.plans.intake import audits, ingest, merge, publish
 from tillwatch.sources.endpoints import NumberedTextFolder, ParquetFolder, TextFolder
 from tillwatch.sources.lines import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGIN_LINES, ORDER_LINES, LineFormat
 from tillwatch.sources.scratch import scratch_path
@@ -86,10 +85,8 @@ def replay_behaviors(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_behavior_files(spark: SparkSession, tables: str) -> DataFrame:
     """The behavior archive after the late files are merged into it."""
-    archive = BehaviorArchive(spark, scratch_path(spark, "archive"))
-    archive.create(load(spark, tables, "behaviors"))
-    archive.merge(load(spark, tables, "behavior_files"), "late_files")
-    return archive.events()
+    behaviors, lines = load(spark, tables, "behaviors"), load(spark, tables, "behavior_files")
+    return merge.merge_late_files(behaviors, lines, scratch_path(spark, "archive"), "late_files")
 
 
 def topic_offset_audit(spark: SparkSession, tables: str) -> DataFrame:

@@ -85,8 +85,9 @@ def lockout_job(
     job = Job(spark, output, run)
     shards = patterns.shard_count(job)
     logins = job.with_watermark(job.parse(source, LOGIN_LINES, numbered=True), delay)
-    periods = patterns.fixed_periods(patterns.match_times(logins, failure_pair(limit), shards), ["user_id"], lock, shards)
-    locks = periods.selectExpr("user_id", "start_ts AS locked_ts", "end_ts AS unlock_ts", "events AS alert_count")
+    alerts = patterns.match_counts(logins, failure_pair(limit), shards)
+    periods = patterns.fixed_periods(alerts, ["user_id"], lock, shards)
+    locks = periods.selectExpr("user_id", "start_ts AS locked_ts", "end_ts AS unlock_ts", "weight AS alert_count")
     return job.append(locks, Output("locks"))
 
 

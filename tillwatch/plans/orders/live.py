@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import count_where
 from tillwatch.functions.time import HOUR, MINUTE, SECOND
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.orders.deadlines import CREATE, DEADLINE, PAY, paid_within, statuses
@@ -14,7 +13,7 @@ from tillwatch.sources.lines import ORDER_LINES
 from tillwatch.sources.tables import SCHEMAS
 from tillwatch.streaming.job import Job, Output, Run
 from tillwatch.streaming.outputs import keep_summaries
-from tillwatch.streaming.patterns import deadline_outcomes, shard_count, successions
+from tillwatch.streaming.patterns import outcome_counts, shard_count, successions
 
 DELAY = SECOND
 
@@ -94,10 +93,10 @@ def timeout_rate_job(
     job, pattern = Job(spark, output, run), paid_within(deadline)
     events = job.with_watermark(job.parse(source, ORDER_LINES, numbered=True), delay, pattern.concerns)
     counts = Sliding(window, slide).aggregate(
-        deadline_outcomes(events, pattern, shard_count(job)),
+        outcome_counts(events, pattern, shard_count(job)),
         [],
-        F.count("*").alias("created"),
-        count_where("NOT matched").alias("timed_out"),
+        F.expr("sum(weight) AS created"),
+        F.expr("sum(if(matched, 0, weight)) AS timed_out"),
         lag=deadline,
     )
     rates = counts.selectExpr(

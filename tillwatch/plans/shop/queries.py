@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.plans.calendar import MODEL_CUTOFF
 from tillwatch.plans.shop import audience, forecast, journeys, live, rankings, recommendations, shopper_models
 from tillwatch.plans.shop.behavior import IS_VIEW
-from tillwatch.plans.shop.restatement import RankingStore
+from tillwatch.plans.shop.restatement import restate_rankings
 from tillwatch.plans.traffic import bots
 from tillwatch.sources.lines import BEHAVIOR_LINES
 from tillwatch.sources.scratch import materialize, scratch_path
@@ -94,9 +94,8 @@ def hot_item_conversion(spark: SparkSession, tables: str) -> DataFrame:
 
 def restate_hot_items(spark: SparkSession, tables: str) -> DataFrame:
     """The published ranks that the late files change."""
-    behaviors, store = load(spark, tables, "behaviors"), RankingStore(spark, scratch_path(spark, "rankings"))
-    store.create(behaviors)
-    return store.restate(behaviors, load(spark, tables, "behavior_files"))
+    behaviors, lines = load(spark, tables, "behaviors"), load(spark, tables, "behavior_files")
+    return restate_rankings(behaviors, lines, scratch_path(spark, "rankings"))
 
 
 def shop_traffic_totals(spark: SparkSession, tables: str) -> DataFrame:

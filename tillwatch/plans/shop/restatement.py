@@ -70,3 +70,10 @@ class RankingStore:
     def _rank(self, counts: DataFrame) -> DataFrame:
         totals = self._windows.combine(counts, ["item_id"], F.sum("cnt").alias("cnt"))
         return with_event_date(rank_counts(totals, "item_id", self._n), "window_end")
+
+
+def restate_rankings(behaviors: DataFrame, lines: DataFrame, output: str) -> DataFrame:
+    """Correct the rankings at ``output`` for late behavior lines; the first run creates them from the archive."""
+    store = RankingStore(behaviors.sparkSession, output)
+    store.create(behaviors)
+    return store.restate(behaviors, lines)

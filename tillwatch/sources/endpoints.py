@@ -4,15 +4,19 @@ Every endpoint that carries text gives a ``line`` column, so a job does not care
 by a topic, a folder or a socket.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar
+from typing import ClassVar, Self
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillwatch.sources.scratch import scratch_path
+from tillwatch.sources.tables import SCHEMAS
+
 MESSAGE_SCHEMA = "msg_key string, line string"
 
 _MAX_TOPIC_PARTITIONS = 1 << 16
@@ -68,7 +72,7 @@ class TextFolder(Endpoint):
     def publish(self, lines: DataFrame) -> None:
         lines.select("line").write.mode("append").options(**self.options).text(self.path, lineSep="\n")
 
-    def _lines(self, reader) -> DataFrame:
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         text = reader.options(**self.options).text(self.path, lineSep="\n")
         return text.selectExpr("_metadata.file_name AS file_name", "value AS line")
 
@@ -91,9 +95,9 @@ class NumberedTextFolder(TextFolder):
             line = F.replace(line, F.lit(plain), F.lit(escaped))
         return F.concat_ws("\t", "seq", line).alias("line")
 
-    def _lines(self, reader) -> DataFrame:
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         parts = F.split("line", "\t", 2)
-        line: Column = F.get(parts, 1)
+        line = F.get(parts, 1)
         for plain, escaped in reversed(_ESCAPES):
             line = F.replace(line, F.lit(escaped), F.lit(plain))
         seq = F.get(parts, 0).cast("bigint")
@@ -175,11 +179,43 @@ class Socket(Endpoint):
         return reader.load().selectExpr("value AS line")
 
 
-def endpoint(address: str, schema: str = MESSAGE_SCHEMA) -> Endpoint:
+@dataclass(frozen=True, eq=False)
+class Frame(Endpoint):
+    """Rows that the caller already has: a stream from anywhere, a table, or a literal list."""
+
+    rows: DataFrame
+
+    @classmethod
+    def literal(cls, spark: SparkSession, rows: Iterable[tuple], schema: str) -> Self:
+        """The given rows, each with its position as ``seq``."""
+        return cls(spark.createDataFrame([(seq, *row) for seq, row in enumerate(rows)], f"seq bigint, {schema}"))
+
+    @property
+    def holds_lines(self) -> bool:
+        return "line" in self.rows.columns
+
+    @property
+    def is_throttled(self) -> bool:
+        return self.rows.isStreaming
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return super().read(spark) if self.rows.isStreaming else self.rows
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        if self.rows.isStreaming:
+            return self.rows
+        path = scratch_path(spark, "rows")
+        self.rows.write.parquet(path)
+        return spark.readStream.schema(self.rows.schema).parquet(path)
+
+
+def endpoint(address: str) -> Endpoint:
     """The endpoint that an address names; ``?name=value&...`` at its end sets options.
 
-    ``kafka://host:9092/topic``, ``socket://host:7777``, ``parquet:FOLDER`` (read with ``schema``),
-    ``numbered:FOLDER``, or any other path for a folder of plain text files.
+    * ``kafka://host:9092/topic`` or ``socket://host:port``
+    * ``messages:FOLDER`` for published messages, ``numbered:FOLDER`` for numbered text files
+    * ``TABLE:FOLDER`` for Parquet files with the declared schema of an input table
+    * any other path for a folder of plain text files
     """
     place, _, query = address.partition("?")
     options = dict(parse_qsl(query))
@@ -190,8 +226,8 @@ def endpoint(address: str, schema: str = MESSAGE_SCHEMA) -> Endpoint:
     if scheme == "socket":
         parts = urlsplit(place)
         return Socket(parts.hostname, parts.port, options=options)
-    if scheme == "parquet":
-        return ParquetFolder(rest, schema, options=options)
     if scheme == "numbered":
         return NumberedTextFolder(rest, options=options)
+    if scheme == "messages" or scheme in SCHEMAS:
+        return ParquetFolder(rest, SCHEMAS.get(scheme, MESSAGE_SCHEMA), options=options)
     return TextFolder(place, options=options)

@@ -8,15 +8,13 @@ its fields, its numbers fit their types and its time is real and lies in the yea
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from enum import Enum
-from functools import reduce
-from operator import or_
+from zoneinfo import available_timezones
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-_PADDING = "".join(map(chr, range(0x21)))
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_LOG_TIME = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-5]?[0-9]:[0-5]?[0-9]\z"
+_PADDING = f"CAST(X'{bytes(range(0x21)).hex()}' AS string)"
+_INTEGER = "[+-]?[0-9]+"
+_LOG_TIME = "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}:[0-9]{1,2}:[0-5]?[0-9]:[0-5]?[0-9]"
 _FIRST_SECOND = int(datetime(2000, 1, 1, tzinfo=UTC).timestamp())
 _LAST_SECOND = int(datetime(2100, 1, 1, tzinfo=UTC).timestamp()) - 1
 
@@ -40,30 +38,47 @@ class Field:
     kind: Kind
 
 
-def is_plausible_time(epoch_seconds: Column) -> Column:
-    """Whether a time lies in the years 2000 to 2099, which rules out zeros and milliseconds."""
-    return epoch_seconds.between(_FIRST_SECOND, _LAST_SECOND)
+def is_plausible_time(epoch_seconds: str) -> str:
+    """SQL for whether a time lies in the years 2000 to 2099, which rules out zeros and milliseconds."""
+    return f"{epoch_seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}"
 
 
-def _trim(text: Column) -> Column:
-    return F.btrim(text, F.lit(_PADDING))
+def _trimmed(text: str) -> str:
+    return f"btrim({text}, {_PADDING})"
 
 
-def _integer(text: Column, sql_type: str) -> Column:
-    return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
+def _fully_matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
+
+
+def _integer(text: str, sql_type: str) -> str:
+    return f"if({_fully_matches(text, _INTEGER)}, try_cast({text} AS {sql_type}), NULL)"
+
+
+def _cut(field: Field) -> str:
+    """SQL for a field's trimmed text, or for the six numbers of a log time."""
+    text = _trimmed(f"get(_parts, {field.position})")
+    if field.kind is not Kind.LOG_TIME:
+        return text
+    return f"if({_fully_matches(text, _LOG_TIME)}, CAST(split(replace({text}, '/', ':'), ':') AS array<int>), NULL)"
 
 
 @dataclass(frozen=True)
 class LineFormat:
     """The layout of one kind of line. Its methods work alike on tables and on streams.
 
-    ``time_zone`` is the zone in which log times are written; epoch seconds need none.
+    ``time_zone``, such as ``Asia/Shanghai``, is the zone in which log times are written.
     """
 
     separator: str
     fields: tuple[Field, ...]
     time_zone: str = "UTC"
 
+    def __post_init__(self) -> None:
+        # Spark would take every time in an unknown zone for malformed.
+        if self.time_zone != "UTC" and self.time_zone not in available_timezones():
+            raise ValueError(f"Unknown time zone {self.time_zone}")
+
     @property
     def columns(self) -> list[str]:
         """The names of the typed columns."""
@@ -71,51 +86,42 @@ class LineFormat:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields of column ``line`` and a ``reason``, which is null for valid lines."""
-        needed = max(field.position for field in self.fields) + 1
-        line = F.rtrim("line") if self.separator == " " else F.col("line")
-        parts = F.col("_parts")
+        needed, kept = max(field.position for field in self.fields) + 1, lines.columns
+        line = "rtrim(line)" if self.separator == " " else "line"
         values = (
-            lines.withColumn("_parts", F.split(line, self.separator, needed + 1))
-            .withColumns({field.name: _trim(F.get(parts, field.position)) for field in self.fields})
-            .withColumns({field.name: self._value(field) for field in self.fields})
-        )
-        ids = [F.isnull(field.name) for field in self.fields if field.kind in (Kind.INT, Kind.BIGINT)]
-        ts = F.when(is_plausible_time(F.col("ts")), F.timestamp_seconds("ts"))
-        reason = (
-            F.when(F.isnull("line") | (_trim(F.col("line")) == ""), "blank")
-            .when(F.size(parts) < needed, "too_few_fields")
-            .when(reduce(or_, ids, F.lit(False)), "bad_id")
-            .when(ts.isNull(), "bad_time")
+            lines.selectExpr(*kept, f"split({line}, '{self.separator}', {needed + 1}) AS _parts")
+            .selectExpr(*kept, "size(_parts) AS _fields", *[f"{_cut(field)} AS {field.name}" for field in self.fields])
+            .selectExpr(*kept, "_fields", *[f"{self._value(field)} AS {field.name}" for field in self.fields])
         )
-        typed = [ts.alias(name) if name == "ts" else name for name in self.columns]
+        bad_ids = [f"{field.name} IS NULL" for field in self.fields if field.kind in (Kind.INT, Kind.BIGINT)]
+        reason = f"""CASE WHEN line IS NULL OR {_trimmed("line")} = '' THEN 'blank'
+                          WHEN _fields < {needed} THEN 'too_few_fields'
+                          WHEN {" OR ".join(bad_ids) or "false"} THEN 'bad_id'
+                          WHEN ({is_plausible_time("ts")}) IS NOT TRUE THEN 'bad_time' END AS reason"""
+        ts = f"if({is_plausible_time('ts')}, timestamp_seconds(ts), NULL) AS ts"
+        typed = ", ".join(ts if name == "ts" else name for name in self.columns)
         # Filters cannot be pushed through a generator, so each line is split once and not once per use.
-        return values.select(*lines.columns, F.inline(F.array(F.struct(*typed, reason.alias("reason")))))
+        return values.selectExpr(*kept, f"inline(array(struct({typed}, {reason})))")
 
     def events(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """The valid lines as typed rows. With ``strict``, a malformed line fails the query."""
-        valid = F.isnull("reason")
-        if strict:
-            complaint = F.format_string("Malformed line (%s): %s", "reason", "line")
-            valid = F.when(valid, True).otherwise(F.raise_error(complaint))
-        return self.parse(lines).where(valid).drop("line", "reason")
+        otherwise = "raise_error(format_string('Malformed line (%s): %s', reason, line))" if strict else "false"
+        return self.parse(lines).where(f"if(reason IS NULL, true, {otherwise})").drop("line", "reason")
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The malformed lines, unchanged, each with the first ``reason`` that applies."""
         return self.parse(lines).where("reason IS NOT NULL").select(*lines.columns, "reason")
 
-    def _value(self, field: Field) -> Column:
-        """Read a trimmed field; null if it is unreadable. Times come out as epoch seconds."""
-        text = F.col(field.name)
+    def _value(self, field: Field) -> str:
+        """SQL that reads a cut field, or gives null. Times come out as epoch seconds."""
         if field.kind is Kind.TEXT:
-            return text
+            return field.name
         if field.kind is Kind.EPOCH_SECONDS:
-            return _integer(text, "bigint")
+            return _integer(field.name, "bigint")
         if field.kind is Kind.LOG_TIME:
-            numbers = F.split(F.translate(text, "/", ":"), ":").try_cast("array<int>")
-            day, month, year, hour, minute, second = (F.get(numbers, index) for index in range(6))
-            instant = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit(self.time_zone))
-            return F.when(text.rlike(_LOG_TIME), F.unix_seconds(instant))
-        return _integer(text, field.kind.value)
+            day, month, year, *clock = (f"{field.name}[{index}]" for index in range(6))
+            return f"unix_seconds(try_make_timestamp_ltz({', '.join([year, month, day, *clock])}, '{self.time_zone}'))"
+        return _integer(field.name, field.kind.value)
 
 
 BEHAVIOR_LINES = LineFormat(

@@ -152,16 +152,17 @@ class Job:
         """
         sample = prepare(self.spark.createDataFrame([], results.schema).limit(0))
         paths = [self.declare(output.name, output.select(sample).schema) for output in outputs]
+        is_reused = len(outputs) > 1 or self.run.echo
 
         def write(batch: DataFrame, batch_id: int) -> None:
             prepared = prepare(batch)
-            if len(outputs) > 1 or self.run.echo:
-                prepared.persist()
             try:
+                if is_reused and not prepared.persist().count():
+                    return
                 for output, path in zip(outputs, paths):
                     rows = output.select(prepared)
                     write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *output.partitions, "batch_id")
-                    if self.run.echo and not rows.isEmpty():
+                    if self.run.echo:
                         print(f"{output.name}, batch {batch_id}")
                         rows.show(_ECHO_ROWS, truncate=False)
             finally:

@@ -2,9 +2,9 @@
 
 A pattern reaches only so far in time, so each key's events are dealt into *lanes*, one per slice of
 time, and the events near a boundary go to both lanes. Lanes are then hashed into shards, which are
-the keys of Spark's state store. A heavy key thus spreads over all tasks, and Python is called once
-per shard with arrays instead of once per user or order. A shard stores only the events that are
-still undecided, and disappears when there are none.
+the keys of Spark's state store. A heavy key's history thus spreads over all tasks, and Python is
+called once per shard with arrays instead of once per user or order. A shard stores only the events
+that are still undecided, and disappears when there are none.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,10 @@ from datetime import timedelta
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.functions.columns import floor_div
-from tillwatch.functions.time import MINUTE, epoch_micros, micros
+from tillwatch.functions.time import SECOND, micros
 from tillwatch.operators.patterns import Burst, Succession
 from tillwatch.session import parallelism
 from tillwatch.streaming import rules
@@ -25,7 +26,7 @@ from tillwatch.streaming.job import Job
 cloudpickle.register_pickle_by_value(rules)
 
 _SHARDS_PER_TASK = 4
-_SHORTEST_SLICE = MINUTE
+_SHORTEST_SLICE = 20 * SECOND
 
 
 def shard_count(job: Job) -> int:
@@ -38,32 +39,32 @@ def successions(events: DataFrame, pattern: Succession, shards: int, matches_onl
 
     A match is reported when the watermark reaches its second event, a timeout when it reaches the deadline.
     """
-    first = F.expr("struct(first_seq AS seq, timestamp_micros(first_time) AS ts)")
-    then = F.expr("if(matched, struct(then_seq AS seq, timestamp_micros(then_time) AS ts), NULL)")
-    return _settle_successions(events, pattern, shards, matches_only).select(
+    settled = _succession_lanes(events, pattern, shards, matches_only).results()
+    return settled.selectExpr(
         *pattern.keys,
-        first.alias(pattern.first.name),
-        then.alias(pattern.then.name),
-        F.timestamp_micros("deadline").alias("deadline_ts"),
+        f"struct(first_seq AS seq, timestamp_micros(first_time) AS ts) AS `{pattern.first.name}`",
+        f"if(matched, struct(then_seq AS seq, timestamp_micros(then_time) AS ts), NULL) AS `{pattern.then.name}`",
+        "timestamp_micros(deadline) AS deadline_ts",
         "matched",
     )
 
 
-def match_times(events: DataFrame, pattern: Succession, shards: int) -> DataFrame:
-    """A watermarked stream of the keys of all matches, with ``ts`` the time of the second event."""
-    return _settle_successions(events, pattern, shards, True, "then_time").select(*pattern.keys, "ts")
+def match_counts(events: DataFrame, pattern: Succession, shards: int) -> DataFrame:
+    """A watermarked stream of the number of matches, as ``weight``, per key and ``ts`` of the second event."""
+    return _succession_lanes(events, pattern, shards, matches_only=True).tallies("then_time", pattern.keys)
 
 
-def deadline_outcomes(events: DataFrame, pattern: Succession, shards: int) -> DataFrame:
-    """A watermarked stream that says of each first event whether it ``matched``, with ``ts`` its deadline."""
-    return _settle_successions(events, pattern, shards, False, "deadline").select(*pattern.keys, "ts", "matched")
+def outcome_counts(events: DataFrame, pattern: Succession, shards: int) -> DataFrame:
+    """A watermarked stream of the number of first events, as ``weight``, per ``matched`` and deadline ``ts``."""
+    return _succession_lanes(events, pattern, shards, matches_only=False).tallies("deadline", ["matched"])
 
 
 def bursts(events: DataFrame, pattern: Burst, shards: int) -> DataFrame:
     """``Burst.find`` on a stream. An alert is reported when the watermark reaches its timer."""
     roles = events.select(*pattern.keys, "ts", "seq", _bit(pattern.hit.holds, rules.FIRST).alias("role"))
     rule = rules.BurstRule(micros(pattern.horizon), pattern.min_count)
-    return _apply(roles, pattern.keys, rule, shards, reach=-2 * pattern.horizon).selectExpr(
+    alerts = _ShardedLanes(roles, pattern.keys, rule, shards, reach=-2 * pattern.horizon).results()
+    return alerts.selectExpr(
         *pattern.keys,
         "timestamp_micros(alert_time) AS alert_ts",
         "timestamp_micros(first_time) AS first_ts",
@@ -78,12 +79,12 @@ def preceded_by(probes: DataFrame, marks: DataFrame, keys: Sequence[str], span:
     Adds ``marks``, their number, and ``last_mark_ts``. Unlike a join of the two streams this forms no
     pairs, and marks of one key and instant are stored as a single count.
     """
-    details = [name for name in probes.columns if name not in (*keys, "ts")]
-    both = probes.select(*keys, "ts", F.lit(rules.SECOND).alias("role"), F.to_json(F.struct(*details)).alias("payload"))
-    both = both.unionByName(marks.selectExpr(*keys, "ts", f"{rules.FIRST} AS role", "'' AS payload"))
-    weighted = both.groupBy(*both.columns).agg(F.count("*").alias("weight")).withColumn("seq", F.lit(0))
-    found = _apply(weighted, keys, rules.LookbackRule(micros(span)), shards, reach=span, copied=rules.FIRST)
-    return found.withColumn("payload", F.from_json("payload", probes.select(*details).schema)).selectExpr(
+    details = probes.drop(*keys, "ts").schema
+    both = probes.selectExpr(*keys, "ts", f"{rules.SECOND} AS role", f"to_json(struct({', '.join(details.names)}))")
+    both = both.union(marks.selectExpr(*keys, "ts", f"{rules.FIRST}", "''")).toDF(*keys, "ts", "role", "payload")
+    weighted, rule = both.selectExpr("*", "0 AS seq", "1L AS weight"), rules.LookbackRule(micros(span))
+    found = _ShardedLanes(weighted, keys, rule, shards, reach=span, copied=rules.FIRST).results()
+    return found.withColumn("payload", F.from_json("payload", details)).selectExpr(
         *keys,
         "timestamp_micros(time) AS ts",
         "payload.*",
@@ -92,73 +93,73 @@ def preceded_by(probes: DataFrame, marks: DataFrame, keys: Sequence[str], span:
     )
 
 
-def fixed_periods(events: DataFrame, keys: Sequence[str], length: timedelta, shards: int) -> DataFrame:
+def fixed_periods(counts: DataFrame, keys: Sequence[str], length: timedelta, shards: int) -> DataFrame:
     """Periods of ``length``, each opened by the first event of a key that falls in no earlier one.
 
-    Gives the keys, ``start_ts``, ``end_ts`` and ``events``. Each period depends on the one before, so
-    a key is a single lane here; its events reach it as one count per instant.
+    Gives the keys, ``start_ts``, ``end_ts`` and the total ``weight``. Each period depends on the one
+    before, so a key is a single lane here, and its events should come as a ``weight`` per instant.
     """
-    counts = events.groupBy(*keys, "ts").agg(F.count("*").alias("weight"))
-    weighted = counts.selectExpr("*", "0 AS seq", f"{rules.FIRST} AS role")
-    return _apply(weighted, keys, rules.PeriodRule(micros(length)), shards, reach=None).selectExpr(
+    events = counts.selectExpr(*keys, "ts", "weight", "0 AS seq", f"{rules.FIRST} AS role")
+    periods = _ShardedLanes(events, keys, rules.PeriodRule(micros(length)), shards, reach=None).results()
+    return periods.selectExpr(
         *keys,
         "timestamp_micros(start_time) AS start_ts",
         f"timestamp_micros(start_time + {micros(length)}) AS end_ts",
-        "weight AS events",
+        "weight",
     )
 
 
+class _ShardedLanes:
+    """Events with the keys, ``ts``, ``seq`` and a ``role``, grouped for a rule.
+
+    An event also goes to the lane that holds its time plus ``reach``; ``copied`` limits that to one
+    role. Without a reach, keys are not sliced.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        keys: Sequence[str],
+        rule: rules.Rule,
+        shards: int,
+        reach: timedelta | None,
+        copied: int | None = None,
+    ) -> None:
+        slice_length = micros(max(abs(reach or timedelta(0)), _SHORTEST_SLICE))
+        slices = [F.lit(0)]
+        if reach is not None:
+            offset = micros(reach) if copied is None else f"if(role & {copied} > 0, {micros(reach)}, 0)"
+            slices = [floor_div("time", slice_length), floor_div(f"time + {offset}", slice_length)]
+        timed = events.selectExpr("*", "unix_micros(ts) AS time")
+        lanes = timed.withColumn("slice", F.explode(F.array_distinct(F.array(*slices))))
+        self._groups = lanes.withColumn("shard", F.pmod(F.xxhash64(*keys, "slice"), F.lit(shards))).groupBy("shard")
+        self._shard = rules.Shard(rule, list(keys), slice_length)
+        self._schema = StructType([*events.select(*keys).schema, *StructType.fromDDL(rule.results)])
+
+    def results(self) -> DataFrame:
+        """The rule's results. This operator starts seconds sooner than the other but passes no watermark on."""
+        return self._groups.applyInPandasWithState(
+            self._shard.with_group_state, self._schema, rules.STATE_SCHEMA, "append", "EventTimeTimeout"
+        )
+
+    def tallies(self, event_time: str, by: Sequence[str]) -> DataFrame:
+        """Counts of the results, with their column ``event_time`` as the watermarked ``ts``."""
+        schema = StructType([self._schema[name] for name in by]).add("ts", "timestamp").add("weight", "long")
+        processor = rules.TallyingShard(self._shard, event_time, list(by))
+        return self._groups.transformWithStateInPandas(processor, schema, "append", "EventTime", eventTimeColumnName="ts")
+
+
 def _bit(condition: Column, bit: int) -> Column:
     return condition.cast("int") * bit
 
 
-def _settle_successions(
-    events: DataFrame, pattern: Succession, shards: int, matches_only: bool, event_time: str | None = None
-) -> DataFrame:
+def _succession_lanes(events: DataFrame, pattern: Succession, shards: int, matches_only: bool) -> _ShardedLanes:
     role = _bit(pattern.first.holds, rules.FIRST) + _bit(pattern.then.holds, rules.SECOND)
-    return _apply(
+    return _ShardedLanes(
         events.select(*pattern.keys, "ts", "seq", role.alias("role")),
         pattern.keys,
         rules.SuccessionRule(micros(pattern.limit), pattern.adjacent, matches_only),
         shards,
         reach=-pattern.limit,
         copied=None if pattern.adjacent else rules.SECOND,
-        event_time=event_time,
-    )
-
-
-def _apply(
-    events: DataFrame,
-    keys: Sequence[str],
-    rule: rules.Rule,
-    shards: int,
-    reach: timedelta | None,
-    copied: int | None = None,
-    event_time: str | None = None,
-) -> DataFrame:
-    """Run ``rule`` over events that have the keys, ``ts``, ``seq`` and a ``role``.
-
-    An event also goes to the lane that holds its time plus ``reach``; ``copied`` limits that to one
-    role. Without a reach, keys are not sliced. ``event_time`` names a result column that becomes the
-    watermarked ``ts`` of a following stateful operator.
-    """
-    timed = events.withColumn("time", epoch_micros("ts"))
-    slice_length = micros(max(abs(reach or timedelta(0)), _SHORTEST_SLICE))
-    if reach is None:
-        slices = F.array(F.lit(0))
-    else:
-        offset = micros(reach) if copied is None else f"if(role & {copied} > 0, {micros(reach)}, 0)"
-        slices = F.array_distinct(F.array(floor_div("time", slice_length), floor_div(f"time + {offset}", slice_length)))
-    lanes = timed.withColumn("slice", F.explode(slices))
-    grouped = lanes.withColumn("shard", F.pmod(F.xxhash64(*keys, "slice"), F.lit(shards))).groupBy("shard")
-
-    shard = rules.Shard(rule, list(keys), slice_length)
-    schema = ", ".join([*(f"{key} {events.schema[key].dataType.simpleString()}" for key in keys), rule.results])
-    if event_time is None:
-        # Starts several seconds sooner than the other operator, but cannot pass a watermark on.
-        return grouped.applyInPandasWithState(
-            shard.with_group_state, schema, rules.STATE_SCHEMA, "append", "EventTimeTimeout"
-        )
-    return grouped.transformWithStateInPandas(
-        rules.ShardProcessor(shard, event_time), f"{schema}, ts timestamp", "append", "EventTime", eventTimeColumnName="ts"
     )

@@ -132,7 +132,10 @@ class BurstRule:
 
 @dataclass(frozen=True)
 class LookbackRule:
-    """A ``SECOND`` event adds up the ``weight`` of the ``FIRST`` events less than a span before it."""
+    """A ``SECOND`` event adds up the ``weight`` of the ``FIRST`` events less than a span before it.
+
+    Equal ``SECOND`` events are reported once, and equal events are kept as one with their total weight.
+    """
 
     results: ClassVar[str] = "time bigint, payload string, weight bigint, last_time bigint"
     span: int
@@ -152,7 +155,9 @@ class LookbackRule:
             weight=weights[stop] - weights[start],
             last_time=lanes.time[marks[stop - 1]],
         )
-        return results, lanes.events[np.where(is_mark, lanes.time + self.span, lanes.time) > now]
+        needed = lanes.events[np.where(is_mark, lanes.time + self.span, lanes.time) > now]
+        alike = needed.groupby(list(needed.columns.drop("weight")), as_index=False, sort=False)
+        return results.drop_duplicates(), alike["weight"].sum()
 
 
 @dataclass(frozen=True)
@@ -217,11 +222,14 @@ class Shard:
         yield results
 
 
-class ShardProcessor(StatefulProcessor):
-    """A shard for ``transformWithStateInPandas``, whose results carry on with an event time in ``ts``."""
+class TallyingShard(StatefulProcessor):
+    """A shard for ``transformWithStateInPandas`` that feeds another stateful operator.
+
+    Its results leave as a ``weight`` per value of the columns ``by`` and of ``event_time``, named ``ts``.
+    """
 
-    def __init__(self, shard: Shard, event_time: str) -> None:
-        self._shard, self._event_time = shard, event_time
+    def __init__(self, shard: Shard, event_time: str, by: list[str]) -> None:
+        self._shard, self._event_time, self._by = shard, event_time, by
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
@@ -243,4 +251,5 @@ class ShardProcessor(StatefulProcessor):
             self._handle.registerTimer(due_ms)
         else:
             self._waiting.clear()
-        return results.assign(ts=pd.to_datetime(results[self._event_time], unit="us", utc=True))
+        timed = results.assign(ts=pd.to_datetime(results[self._event_time], unit="us", utc=True))
+        return timed.groupby([*self._by, "ts"], sort=False).size().reset_index(name="weight")
