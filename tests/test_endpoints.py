@@ -58,7 +58,7 @@ def test_literal_rows_are_numbered_by_position(spark):
 @pytest.mark.parametrize(
     ("address", "expected"),
     [
-        ("kafka://a:1,b:2/views?startingOffsets=earliest", Topic("a:1,b:2", "views", options={"startingOffsets": "earliest"})),
+        ("kafka://a:1,b:2/views?minPartitions=64", Topic("a:1,b:2", "views", options={"minPartitions": "64"})),
         ("socket://feed:4000", Socket("feed", 4000)),
         ("messages:/data/topic", ParquetFolder("/data/topic")),
         ("login_events:hdfs://nn/logins", ParquetFolder("hdfs://nn/logins", SCHEMAS["login_events"])),

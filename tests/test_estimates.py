@@ -1,5 +1,7 @@
 """The estimating queries must stay within their stated error of the exact figures."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -25,7 +27,7 @@ def overflowing(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("overflowing"),
         behaviors=[(seq, 1, item, 1, "pv", at(second)) for seq, (item, second) in enumerate(items)],
-        web_requests=[(seq, f"ip{item}", "-", at(second), "GET", f"/{item}") for seq, (item, second) in enumerate(items)],
+        web_requests=[(seq, f"ip{n}", "-", at(second), "GET", f"/{n}") for seq, (n, second) in enumerate(items)],
     )
 
 
@@ -87,9 +89,10 @@ def test_category_reach(spark, tables):
 
 
 def test_wait_quantiles(spark, tables):
-    estimated, waits = to_pandas(orders.pay_wait_quantiles_approx(spark, tables)), run_sql(PAYMENT_WAITS, tables).dropna()
+    estimated = to_pandas(orders.pay_wait_quantiles_approx(spark, tables))
+    waits = run_sql(PAYMENT_WAITS, tables).dropna()
     days = dict(list(waits.wait_s.groupby(waits.create_ts.dt.date)))
-    assert list(zip(estimated.create_date, estimated.percentile)) == [(day, p) for day in days for p in (50, 90, 95, 99)]
+    assert list(zip(estimated.create_date, estimated.percentile)) == list(product(days, (50, 90, 95, 99)))
     for row in estimated.itertuples():
         exact = days[row.create_date]
         assert row.wait_count == len(exact)

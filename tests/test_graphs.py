@@ -37,8 +37,9 @@ def test_page_rank_with_a_dead_end_and_a_lone_node(spark, no_broadcasts):
 
 
 def test_chance_to_reach_counts_only_walks_that_are_short_enough(spark):
-    edges = [("far", "farther", 0), ("far", "a", 1), ("a", "a", 1), ("a", "goal", 1), ("a", None, 2), ("goal", "far", 5)]
-    assert dict(tuples(chance_to_reach(frame(spark, edges, EDGES), "goal", 2))) == {"a": 5 / 16, "far": 1 / 4, "goal": 1}
+    edges = [("far", "a", 1), ("a", "a", 1), ("a", "goal", 1), ("a", None, 2), ("goal", "far", 5)]
+    chances = chance_to_reach(frame(spark, edges, EDGES), "goal", 2)
+    assert dict(tuples(chances)) == {"a": 5 / 16, "far": 1 / 4, "goal": 1}
 
 
 def test_a_hub_does_not_swallow_the_communities_around_it(spark, no_broadcasts):

@@ -81,6 +81,8 @@ def test_any_behavior_closes_windows_and_a_late_view_counts_only_in_open_ones(fe
     assert len(tuples(feed.run(hot_items_job, FINISH, **settings).table("rankings"))) == 2
     with pytest.raises(ValueError, match="has finished"):
         feed.run(hot_items_job, **settings)
+    with pytest.raises(ValueError, match="cannot resume with slide=0:05:00"):
+        feed.run(hot_items_job, FINISH)
 
 
 def test_strict_mode_stops_at_a_malformed_line(feed):

@@ -104,5 +104,6 @@ def test_payments_in_a_stream_go_to_two_labelled_tables(spark, tmp_path):
 
 
 def test_a_longer_deadline_leaves_fewer_orders_unpaid(orders, tmp_path):
+    expected = [("c0 p1078", 1078), ("c0", None), ("p0 c0", None)]
     unpaid = tuples(store_unpaid(orders, str(tmp_path), 15 * MINUTE), "order_id", "late_pay_ts")
-    assert [(list(ORDERS)[order], late) for order, late in unpaid] == [("c0 p1078", 1078), ("c0", None), ("p0 c0", None)]
+    assert unpaid == [(list(ORDERS).index(history), late_payment) for history, late_payment in expected]

@@ -16,7 +16,8 @@ watermarks = st.lists(st.integers(1, 25), max_size=4, unique=True).map(sorted)
 
 def histories(*roles: int):
     """Events as (time, seq, key, role), in order."""
-    event = st.tuples(st.integers(1, 40).map(lambda halves: halves * MILLISECOND // 2), st.sampled_from("aab"), st.sampled_from(roles))
+    times = st.integers(1, 40).map(lambda halves: halves * MILLISECOND // 2)
+    event = st.tuples(times, st.sampled_from("aab"), st.sampled_from(roles))
     return st.lists(event, max_size=30).map(lambda rows: sorted((t, seq, *rest) for seq, (t, *rest) in enumerate(rows)))
 
 
@@ -53,8 +54,10 @@ def test_successions_are_settled_as_soon_as_they_are_certain(history, cuts, adja
             matched = bool(later and later[0][3] & SECOND and later[0][0] - time < SPAN)
             certain = min([time + SPAN, *(row[0] for row in later)])
             expected.append((key, seq, later[0][1] if matched else None, first_batch_after(certain, cuts)))
-    found = run(SuccessionRule(SPAN, adjacent, False), history, cuts, lambda role: -SPAN if adjacent or role & SECOND else 0)
-    assert sorted((key, seq, then if ok else None, now) for key, _, seq, _, then, _, ok, now in found) == sorted(expected)
+    rule = SuccessionRule(SPAN, adjacent, matches_only=False)
+    found = run(rule, history, cuts, lambda role: -SPAN if adjacent or role & SECOND else 0)
+    settled = [(key, seq, then if matched else None, now) for key, _, seq, _, then, _, matched, now in found]
+    assert sorted(settled) == sorted(expected)
 
 
 @examples

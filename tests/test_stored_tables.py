@@ -100,9 +100,10 @@ def test_storing_statuses_again_replaces_both_outcomes(spark, tmp_path):
 def test_a_merge_leaves_other_dates_alone_and_can_be_repeated(spark, behaviors, late_files, tmp_path):
     BehaviorArchive(spark, str(tmp_path)).create(behaviors)
     untouched = files(tmp_path / "events" / "event_date=2024-01-08")
+    expected = [(10, 5, "updated"), (20, 2, "kept"), (30, 3, "inserted")]
     for _ in range(2):
         merged = merge_late_files(behaviors, late_files, str(tmp_path), "late")
-        assert tuples(merged, "item_id", "category_id", "outcome") == [(10, 5, "updated"), (20, 2, "kept"), (30, 3, "inserted")]
+        assert tuples(merged, "item_id", "category_id", "outcome") == expected
     assert files(tmp_path / "events" / "event_date=2024-01-08") == untouched
 
 

@@ -18,10 +18,8 @@ def events(spark):
     """One key holds half the rows, all in a single instant, and another a third."""
     rng = random.Random(1)
     keys = rng.choices(["flood", "crawler", *"abcdefghij", None], [30, 20, *[1] * 11], k=ROWS)
-    rows = [
-        (key, at(0 if key == "flood" else rng.randrange(50)), seq, rng.randrange(-9, 99) if rng.random() < 0.01 else None)
-        for seq, key in enumerate(keys)
-    ]
+    values = [rng.randrange(-9, 99) if rng.random() < 0.01 else None for _ in keys]
+    rows = [(key, at(0 if key == "flood" else rng.randrange(50)), seq, values[seq]) for seq, key in enumerate(keys)]
     return frame(spark, rng.sample(rows, ROWS), "key string, ts timestamp, seq bigint, value int")
 
 

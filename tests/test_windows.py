@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import at, epoch, frame, tuples
 from tillwatch.functions.text import fill_template
 from tillwatch.functions.time import SECOND, utc_text
-from tillwatch.operators.ranking import Leaderboard
+from tillwatch.operators.ranking import Leaderboard, rank_counts
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.shop import rankings as shop
 from tillwatch.plans.traffic import rankings as traffic
@@ -31,7 +31,8 @@ def test_counts_equal_brute_force(spark, size, slide):
     counts = sorted((*window, len(values)) for window, values in members.items())
     distinct = sorted((*window, len({*values} - {None})) for window, values in members.items() if any(values))
 
-    events = frame(spark, [(key, value, at(second)) for key, value, second in rows], "key string, value int, ts timestamp")
+    timed = [(key, value, at(second)) for key, value, second in rows]
+    events = frame(spark, timed, "key string, value int, ts timestamp")
     windows = Sliding(size * SECOND, slide * SECOND)
     assert tuples(windows.counts(events, ["key"])) == counts
     assert tuples(windows.distinct_counts(events, ["key"], "value", "values")) == distinct
@@ -39,6 +40,16 @@ def test_counts_equal_brute_force(spark, size, slide):
         assert tuples(windows.aggregate(events, ["key"], F.count("*"))) == counts
 
 
+def test_pruned_rankings_equal_full_ones(spark):
+    rng = random.Random(4)
+    steady = [(rng.randrange(2), int(rng.paretovariate(0.7)), at(rng.randrange(200))) for _ in range(3000)]
+    flashes = [(0, -second, at(second)) for second in range(0, 200, 37) for _ in range(9)]
+    events, windows = frame(spark, steady + flashes, "shelf int, key bigint, ts timestamp"), Sliding(6 * SECOND, SECOND)
+    counts = windows.aggregate(events, ["shelf", "key"], F.count("*").alias("cnt"))
+    full = rank_counts(counts, "key", 3, ["window_end", "shelf"])
+    assert tuples(windows.top(events, "key", 3, ["shelf"])) == tuples(full)
+
+
 def test_windows_must_cover_all_time():
     with pytest.raises(ValueError, match="at most the window size"):
         Sliding(SECOND, 2 * SECOND)

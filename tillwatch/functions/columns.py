@@ -11,6 +11,11 @@ def as_column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
+def not_null(*names: str) -> str:
+    """SQL for whether all the named columns have a value."""
+    return " AND ".join(f"{name} IS NOT NULL" for name in names)
+
+
 def count_where(condition: Expression) -> Column:
     """Aggregate: the number of rows that meet ``condition``."""
     return F.count_if(as_column(condition))
@@ -20,13 +25,3 @@ def floor_div(number: Expression, divisor: int) -> Column:
     """Exact integer division that rounds down, for negative numbers too."""
     number, by = as_column(number), F.lit(divisor)
     return F.call_function("div", number - F.pmod(number, by), by)
-
-
-def position_among(point: Column, bounds: Column, length: int) -> Column:
-    """How many of the ``length`` ascending ``bounds`` are at or below ``point``, by binary search."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(length, 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda at, stride: F.when(F.get(bounds, at + stride - 1) <= point, at + stride).otherwise(at),
-    )

@@ -61,6 +61,8 @@ def _mergers(graph: DataFrame) -> DataFrame:
     return lookup(welcome, wishes.selectExpr("a AS b"), ["b"], "left_anti", spread_by="a", like=wishes)
 
 
-def _relabel(rows: DataFrame, mergers: DataFrame, column: str, spread_by: str, like: DataFrame | None = None) -> DataFrame:
+def _relabel(
+    rows: DataFrame, mergers: DataFrame, column: str, spread_by: str, like: DataFrame | None = None
+) -> DataFrame:
     merged = lookup(rows, mergers.toDF(column, "joins"), [column], "left", spread_by, like)
     return merged.withColumn(column, F.coalesce("joins", column)).drop("joins")

@@ -58,7 +58,8 @@ def distances_via(links: DataFrame, member: str, hub: str, origins: DataFrame) -
     with SkewedRows(links, [hub], member) as by_hub, SkewedRows(links, [member], hub) as by_member:
         for distance in count(1):
             reached = by_hub.join(hubs, "left_semi").selectExpr(member, f"{distance}L AS distance")
-            nearest = reduce(DataFrame.union, levels[-2:], reached).groupBy(member).agg(F.min("distance").alias("distance"))
+            recent = reduce(DataFrame.union, levels[-2:], reached)
+            nearest = recent.groupBy(member).agg(F.min("distance").alias("distance"))
             level, size = materialize_and_measure(nearest.where(f"distance = {distance}"), members=F.count("*"))
             if not size["members"]:
                 return reduce(DataFrame.union, levels, level)

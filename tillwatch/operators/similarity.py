@@ -45,7 +45,7 @@ def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs of a smaller set ``a`` and a larger ``b`` that the filter cannot rule out, and their summed ``sizes``."""
+    """Each smaller set ``a`` and larger ``b`` that the filter cannot rule out, and their summed ``sizes``."""
     members = members.select("member", "set_id", "size", "place")
     smaller = members.where(_is_early("place", "size", _ceiling("size", 2 * least / (1 + least))))
     larger = members.where(_is_early("place", "size", _ceiling("size", least)))

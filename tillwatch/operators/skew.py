@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillwatch.session import parallelism
 
-# A table is thought of as a number of equal shares, a few per task. A key is heavy if it holds two
+# A table is thought of as a number of equal shares, several per task. A key is heavy if it holds four
 # shares or more, so a table has a bounded number of heavy keys however many rows it has.
-SHARES_PER_TASK = 4
-MAX_SHARES = 16_384
+SHARES_PER_TASK = 8
+MAX_SHARES = 32_768
 SAMPLES_PER_SHARE = 32
-HEAVY_SAMPLES = 2 * SAMPLES_PER_SHARE
+HEAVY_SAMPLES = 4 * SAMPLES_PER_SHARE
 
 
 def share_sample(rows: DataFrame) -> DataFrame:
@@ -26,6 +27,20 @@ def share_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, shares * SAMPLES_PER_SHARE / max(rows.count(), 1)), seed=0)
 
 
+def with_range_number(rows: DataFrame, name: str, point: Column, bounds: Sequence[str]) -> DataFrame:
+    """Add how many of the ascending ``bounds``, given as JSON, are at or below ``point``; null if it is null.
+
+    This is a binary search with one projection per step, which unlike a loop stays in generated code.
+    """
+    rows = rows.withColumn("_point", point).withColumn(name, F.expr("if(_point IS NULL, NULL, 0)"))
+    bounds_type = ArrayType(rows.schema["_point"].dataType)
+    for bit in reversed(range(len(bounds).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(bounds[(1 << bit) - 1 :: 2 << bit])}]"), bounds_type)
+        is_above = F.when(F.get(pivots, name) <= F.expr("_point"), 1).otherwise(0)
+        rows = rows.withColumn(name, F.expr(f"2 * {name}") + is_above)
+    return rows.drop("_point")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -74,7 +89,7 @@ class SkewedRows:
         spark = self._rows.sparkSession
         counts = share_sample(self._like.select(*self._keys)).groupBy(F.xxhash64(*self._keys).alias("_hash"))
         heavy = counts.count().where(f"count >= {HEAVY_SAMPLES}")
-        # At most MAX_SHARES / 2 rows, fixed here so that both sides of a join agree on them.
+        # At most MAX_SHARES / 4 rows, fixed here so that both sides of a join agree on them.
         ways = heavy.selectExpr("_hash", f"count DIV {SAMPLES_PER_SHARE} AS _ways").toArrow()
         self._heavy = spark.createDataFrame(ways)
         salt = F.expr(f"pmod(xxhash64({self._spread_by}), _ways)")

@@ -15,11 +15,11 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
-from tillwatch.functions.columns import Expression, as_column, position_among
+from tillwatch.functions.columns import Expression, as_column, not_null
 from tillwatch.functions.time import within
-from tillwatch.operators.skew import HEAVY_SAMPLES, SAMPLES_PER_SHARE, share_sample
+from tillwatch.operators.skew import HEAVY_SAMPLES, SAMPLES_PER_SHARE, share_sample, with_range_number
 
 _PIECE = "_piece"
 
@@ -72,21 +72,19 @@ class Timeline:
 
         This counts and samples ``rows``, so materialize them first if they are costly to compute.
         """
-        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, *order)))
+        rows = rows.where(not_null(*keys, *order))
         key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
         times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
         coordinates = [f"unix_micros({name})" if name in times else name for name in order]
         point = F.expr(f"struct({key_hash} AS key_hash, {', '.join(coordinates)})")
-        points = rows.select(point.alias("point"))
 
-        cuts_by_key = _cut_points(points)
+        cuts_by_key = _cut_points(rows.select(point.alias("point")))
         if not cuts_by_key:
             return cls(rows.withColumn(_PIECE, F.lit(0)), tuple(keys), tuple(order), None)
         cuts = [cut for key in sorted(cuts_by_key) for cut in cuts_by_key[key]]
-        bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(points.schema["point"].dataType))
         is_cut = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in cuts_by_key)})")
-        piece = F.coalesce(F.when(is_cut, position_among(point, bounds, len(cuts))), F.lit(0))
-        return cls(rows.withColumn(_PIECE, piece), tuple(keys), tuple(order), is_cut)
+        pieces = with_range_number(rows, _PIECE, F.when(is_cut, point), cuts).fillna(0, [_PIECE])
+        return cls(pieces, tuple(keys), tuple(order), is_cut)
 
     @property
     def rows(self) -> DataFrame:

@@ -4,6 +4,8 @@ Each step is a join of the edges with one value per node, followed by a sum. The
 they are from step to step, and a hub's edges are spread over several tasks.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillwatch.operators.skew import SkewedRows, lookup
 from tillwatch.sources.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_TABLE = 8
-_STEPS_PER_CHECK = 16
+_STEPS_PER_CHECK = 3 * _STEPS_PER_TABLE + 1
 _AIRBORNE = -1
 
 
@@ -22,8 +24,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     there is no edge. If a step changes no score by more than some fraction of what the jumps add to
     it, no score is off by more than about twice that fraction. That is the test for stopping.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
+    if not 0 < damping < 1:
+        raise ValueError(f"The damping must lie between 0 and 1, not {damping}")
     numbered = nodes.select("node", F.monotonically_increasing_id().alias("id"))
     numbered, size = materialize_and_measure(numbered, nodes=F.count("*"))
     if not size["nodes"]:
@@ -32,17 +34,19 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     landing = 0.5 / size["nodes"]
     values = numbered.selectExpr("id AS node", "1D AS value")
     with SkewedRows(_with_jumps(numbered, edges, damping, landing), ["source"], "target") as links:
-        while True:
-            before = _walk(links, values, _STEPS_PER_CHECK - 1)
+        steps = _STEPS_PER_CHECK
+        while steps > 0:
+            before = _walk(links, values, steps - 1)
             values, step = materialize_and_measure(
                 _step(links, before, before).join(before.selectExpr("node", "value AS before"), "node"),
                 change=F.expr(f"max(if(node = {_AIRBORNE}, 0, abs(value - before)))"),
                 grounded=F.expr(f"sum(if(node = {_AIRBORNE}, 0, value))"),
                 airborne=F.expr(f"sum(if(node = {_AIRBORNE}, before, 0))"),
             )
-            if step["change"] <= tolerance / (2 + tolerance) * landing * step["airborne"]:
-                scores = values.select(F.col("node").alias("id"), (F.col("value") / step["grounded"]).alias("score"))
-                return numbered.join(scores, "id").drop("id")
+            excess = step["change"] / (tolerance / (2 + tolerance) * landing * step["airborne"])
+            steps = min(math.ceil(math.log(max(excess, 1), 1 / damping)), _STEPS_PER_CHECK)
+    scores = values.select(F.col("node").alias("id"), (F.col("value") / step["grounded"]).alias("score"))
+    return numbered.join(scores, "id").drop("id")
 
 
 def chance_to_reach(edges: DataFrame, goal: str | int, max_steps: int) -> DataFrame:

@@ -1,4 +1,13 @@
-"""Sliding event-time windows."""
+"""Sliding event-time windows.
+
+Spark's own ``window`` copies each event into every window that holds it before aggregating, twelve
+times over for an hour that slides by five minutes. Streams need that. On tables it is avoided in two ways:
+
+* Counts are kept side by side, one row for a key's *strip* of consecutive windows.
+* Other measures are first taken per *pane*, a stretch of time that no window boundary crosses.
+
+Either way rows multiply only after the last shuffle, and a heavy key shrinks before the first.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,21 +17,24 @@ from math import gcd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import Expression
-from tillwatch.functions.time import MICROSECOND, epoch_micros, floor_to, interval, micros, period_number, shift
+from tillwatch.functions.columns import Expression, not_null
+from tillwatch.functions.time import MICROSECOND, floor_to, interval, micros, shift
+from tillwatch.operators.ranking import rank_counts, top_n
 from tillwatch.session import parallelism
 
-# A key's windows are computed in blocks of 2 ** 8 consecutive ones, each block in one task.
+# A strip has 2 ** 4 windows. Panes are combined in blocks of 2 ** 8 windows, each block in one task.
+_STRIP_BITS = 4
 _BLOCK_BITS = 8
 
+# The most strips whose entry counts are broadcast, at 16 bytes each. Further ones are ranked unpruned.
+_MAX_PRUNED_STRIPS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Sliding:
     """Windows that last ``size``, exclude their end and start at every multiple of ``slide``.
 
-    On tables, events are first reduced to *panes*, the stretches of time that no window boundary
-    crosses. Panes are multiplied into windows only after the last shuffle, so the overlap of the
-    windows never crosses the network and a heavy key shrinks to one row per pane before it does.
+    Events have their time in ``ts``. Results name a window by its ``window_end``.
     """
 
     size: timedelta
@@ -41,20 +53,19 @@ class Sliding:
         """Column ``pane``: the start of the pane that holds ``ts``."""
         return floor_to(ts, self.pane_size).alias("pane")
 
-    def ends(self, ts: Expression) -> Column:
+    def ends(self, ts: str) -> Column:
         """An array with the end of each window that holds ``ts``."""
-        return F.transform(F.sequence(self._first(ts), self._last(ts)), lambda number: self._end(number))
+        return F.expr(f"transform(sequence({self._first(ts)}, {self._last(ts)}), n -> {self._end('n')})")
 
-    def panes(self, window_end: Expression) -> Column:
+    def panes(self, window_end: str) -> Column:
         """An array with the start of each pane of a window."""
-        end, step = epoch_micros(window_end), micros(self.pane_size)
-        starts = F.sequence(end - micros(self.size), end - step, F.lit(step))
-        return F.transform(starts, lambda start: F.timestamp_micros(start))
+        start = f"timestamp_micros(unix_micros({window_end}) - n * {micros(self.pane_size)}L)"
+        return F.expr(f"transform(sequence(1, {self.size // self.pane_size}), n -> {start})")
 
     def aggregate(
         self, events: DataFrame, keys: Sequence[str], *measures: Column, lag: timedelta = timedelta(0)
     ) -> DataFrame:
-        """Any aggregates per ``window_end`` and key, on a table or a stream.
+        """Any aggregates per window and key, on a table or a stream.
 
         An event belongs to the windows that hold the instant ``lag`` before its ``ts``.
         """
@@ -62,62 +73,109 @@ class Sliding:
         grouped = events.groupBy(window, *keys).agg(*measures)
         return grouped.select(shift("window.end", -lag).alias("window_end"), *grouped.columns[1:])
 
+    def counts(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``cnt`` per window and key of a table. Events without a key or a time are skipped."""
+        return self._unstrip(self._strips(events, keys), keys)
+
+    def counts_with_previous(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``counts``, with ``prev_cnt`` from the window that ends where each begins."""
+        if self.size % self.slide:
+            raise ValueError(f"No window ends where another begins: {self}")
+        earlier = self.size // self.slide
+        return self._unstrip(self._strips(events, keys, earlier=earlier), keys, prev_cnt=earlier)
+
+    def top(self, events: DataFrame, key: str, n: int, groups: Sequence[str] = (), weight: str = "1") -> DataFrame:
+        """The ``n`` keys with the most events per window and group of a table, as ``rank_counts`` gives them.
+
+        If ``n`` keys reach some count in all windows of a strip, a key that reaches it in none cannot
+        be ranked there. That removes the long tail before it is expanded into windows and sorted.
+        """
+        strips, strip = self._strips(events, [*groups, key], weight), [*groups, "_strip"]
+        counts = ", ".join(f"_count_{place}" for place in range(1 << _STRIP_BITS))
+        steady = strips.selectExpr(*strip, f"least({counts}) AS entry_count").where("entry_count > 0")
+        entries = top_n(steady, strip, [F.desc("entry_count")], n).where(f"rank_no = {n}").drop("rank_no")
+        contenders = strips.join(F.broadcast(entries.limit(_MAX_PRUNED_STRIPS)), strip, "left")
+        contenders = contenders.where(f"greatest({counts}) >= coalesce(entry_count, 0)")
+        return rank_counts(self._unstrip(contenders, [*groups, key]), key, n, ["window_end", *groups])
+
     def pane_counts(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``cnt`` per ``pane`` and key. Events without a key or a time are skipped."""
-        known = events.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "ts")))
-        return known.groupBy(self.pane(), *keys).agg(F.count("*").alias("cnt"))
-
-    def counts(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``cnt`` per ``window_end`` and key, on a table or a watermarked stream."""
-        if events.isStreaming:
-            # Counting per window, not per pane, lets a late event still count in its open windows.
-            return self.aggregate(events, keys, F.count("*").alias("cnt"))
-        return self.combine(self.pane_counts(events, keys), keys, F.sum("cnt").alias("cnt"))
+        return events.where(not_null(*keys, "ts")).groupBy(self.pane(), *keys).agg(F.expr("count(*) AS cnt"))
 
     def combine(self, panes: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-        """Aggregate rows with a ``pane`` per ``window_end`` and key. Measures may use both columns."""
-        spans = panes.withColumns({"_first": self._first("pane"), "_last": self._last("pane")})
+        """Aggregate rows with a ``pane`` per window and key. Measures may use ``pane`` and ``window_end``."""
+        spans = panes.selectExpr("*", f"{self._first('pane')} AS _first", f"{self._last('pane')} AS _last")
         return self._over_spans(spans, keys, measures)
 
     def distinct_counts(self, events: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-        """The exact number of distinct non-null values per ``window_end`` and key, as column ``name``.
+        """The exact number of distinct non-null values per window and key, as column ``name``.
 
         A value's pane counts only in the windows that its previous pane did not reach. That turns
         the distinct count into a sum, and the values are gone before panes become windows.
         """
-        seen = self.pane_counts(events, [*keys, value]).withColumn("_last", self._last("pane"))
+        seen = self.pane_counts(events, [*keys, value]).selectExpr("*", f"{self._last('pane')} AS _last")
         reached = F.lag("_last").over(Window.partitionBy(*keys, value).orderBy("pane"))
-        spans = seen.withColumn("_first", F.greatest(self._first("pane"), reached + 1))
+        spans = seen.withColumn("_first", F.greatest(F.expr(self._first("pane")), reached + 1))
         values = spans.where("_first <= _last").groupBy(*keys, "_first", "_last").count()
         return self._over_spans(values, keys, [F.sum("count").alias(name)])
 
     def streaks(self, windows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
         """Aggregate each key's maximal runs of consecutive windows, given one row per key and window."""
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("window_end"))
-        bounds = F.min("window_end").alias("first_window_end"), F.max("window_end").alias("last_window_end")
-        numbered = windows.withColumn("_streak", period_number("window_end", self.slide) - place)
+        bounds = F.expr("min(window_end) AS first_window_end"), F.expr("max(window_end) AS last_window_end")
+        numbered = windows.withColumn("_streak", F.expr(self._last("window_end")) - place)
         return numbered.groupBy(*keys, "_streak").agg(*bounds, *measures).drop("_streak")
 
-    def _first(self, ts: Expression) -> Column:
-        return period_number(shift(ts, -self.size), self.slide) + 1
+    def _number(self, instant: str) -> str:
+        """SQL for the number of the last window to start at or before ``instant``, in epoch microseconds."""
+        return f"(({instant} - pmod({instant}, {micros(self.slide)})) DIV {micros(self.slide)})"
+
+    def _first(self, ts: str) -> str:
+        return f"({self._number(f'unix_micros({ts}) - {micros(self.size)}')} + 1)"
 
-    def _last(self, ts: Expression) -> Column:
-        return period_number(ts, self.slide)
+    def _last(self, ts: str) -> str:
+        return self._number(f"unix_micros({ts})")
+
+    def _end(self, number: str) -> str:
+        return f"timestamp_micros(({number}) * {micros(self.slide)} + {micros(self.size)})"
+
+    def _strips(self, events: DataFrame, keys: Sequence[str], weight: str = "1", earlier: int = 0) -> DataFrame:
+        """One row per key and ``_strip``, with counts for the ``earlier`` windows before it and then its own."""
+        start = f"((_strip << {_STRIP_BITS}) - {earlier})"
+        counts = [
+            F.expr(f"sum(if({place} BETWEEN _first AND _last, _weight, 0)) AS _count_{place}")
+            for place in range(earlier + (1 << _STRIP_BITS))
+        ]
+        return (
+            events.where(not_null(*keys, "ts"))
+            .selectExpr(*keys, f"{weight} AS _weight", f"{self._first('ts')} AS _first", f"{self._last('ts')} AS _last")
+            .selectExpr("*", f"explode(sequence(_first >> {_STRIP_BITS}, (_last + {earlier}) >> {_STRIP_BITS})) _strip")
+            .selectExpr(*keys, "_strip", "_weight", f"_first - {start} AS _first", f"_last - {start} AS _last")
+            .groupBy(*keys, "_strip")
+            .agg(*counts)
+        )
 
-    def _end(self, number: Column) -> Column:
-        return F.timestamp_micros(number * micros(self.slide) + micros(self.size))
+    def _unstrip(self, strips: DataFrame, keys: Sequence[str], **lags: int) -> DataFrame:
+        """One row per window with events: ``cnt``, and for each of ``lags`` the count that many windows before."""
+        earlier = max(lags.values(), default=0)
+        columns = {"cnt": 0, **lags}
+        values = [
+            f"{place}, " + ", ".join(f"_count_{earlier + place - lag}" for lag in columns.values())
+            for place in range(1 << _STRIP_BITS)
+        ]
+        windows = strips.selectExpr("*", f"stack({len(values)}, {', '.join(values)}) AS (_place, {', '.join(columns)})")
+        end = self._end(f"(_strip << {_STRIP_BITS}) + _place")
+        return windows.where("cnt > 0").selectExpr(f"{end} AS window_end", *keys, *columns)
 
     def _over_spans(self, spans: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
         """Aggregate rows that each belong to the windows numbered ``_first`` to ``_last``."""
-        blocks = f"sequence(_first >> {_BLOCK_BITS}, _last >> {_BLOCK_BITS})"
         start, stop = f"_block << {_BLOCK_BITS}", f"((_block + 1) << {_BLOCK_BITS}) - 1"
-        numbers = f"sequence(greatest(_first, {start}), least(_last, {stop}))"
         return (
-            spans.withColumn("_block", F.expr(f"explode({blocks})"))
+            spans.selectExpr("*", f"explode(sequence(_first >> {_BLOCK_BITS}, _last >> {_BLOCK_BITS})) AS _block")
             # An explicit number of tasks: adaptive execution would size them before the rows multiply.
             .repartition(parallelism(spans.sparkSession), *keys, "_block")
-            .withColumn("_number", F.expr(f"explode({numbers})"))
-            .withColumn("window_end", self._end(F.col("_number")))
+            .selectExpr("*", f"explode(sequence(greatest(_first, {start}), least(_last, {stop}))) AS _number")
+            .selectExpr("*", f"{self._end('_number')} AS window_end")
             .groupBy("window_end", *keys, "_block")
             .agg(*measures)
             .drop("_block")

@@ -92,4 +92,5 @@ def disorder(archives: Mapping[str, DataFrame], delays_s: Sequence[int] = (0, 1,
     profile = lags.groupBy("source_table").agg(
         F.count("*").alias("row_count"), F.max("lag_s").alias("max_lag_s"), F.array(*per_delay).alias("delays")
     )
-    return profile.select("*", F.inline("delays")).select("source_table", "delay_s", "row_count", "late_rows", "max_lag_s")
+    rows = profile.select("*", F.inline("delays"))
+    return rows.select("source_table", "delay_s", "row_count", "late_rows", "max_lag_s")

@@ -42,7 +42,7 @@ def ingest_lines(lines: DataFrame, line_format: LineFormat, output: str, load: s
 
 
 def ingest_job(spark: SparkSession, source: Endpoint, output: str, *, line_format: LineFormat, run: Run = Run()) -> Job:
-    """Do what ``ingest_lines`` does to a stream of lines, with each batch as one load."""
+    """Append a stream's valid lines to table ``events`` by event date, and the others to ``quarantine``."""
     job = Job(spark, output, run)
     events = job.parse(source, line_format, numbered=True)
     return job.append(events, Output("events", with_event_date, ("event_date",)))
@@ -87,7 +87,7 @@ def load_whole_files(lines: DataFrame, output: str, line_format: LineFormat = AC
     """
     spark = lines.sparkSession
     records = read_table(spark, f"{output}/files", _FILE_RECORD)
-    load_no = F.lit((records.agg(F.max("load_no")).first()[0] or 0) + 1)
+    load_no = (records.agg(F.max("load_no")).first()[0] or 0) + 1
     loaded_before = records.where("accepted").select("file_name")
     checked = line_format.parse(lookup(lines, loaded_before, ["file_name"], "left_anti"))
     verdicts = materialize(
@@ -101,9 +101,9 @@ def load_whole_files(lines: DataFrame, output: str, line_format: LineFormat = AC
     )
 
     clean = lookup(lines, verdicts.where("accepted").select("file_name"), ["file_name"], "left_semi")
-    events = with_event_date(line_format.events(clean, strict=True)).withColumn("load_no", load_no)
-    stored = replace_partitions(events, f"{output}/events", "load_no")
-    written = stored.where(F.col("load_no") == load_no).groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
-    attempt = verdicts.join(written, "file_name", "left").fillna(0, ["rows_loaded"]).withColumn("load_no", load_no)
-    records = replace_partitions(attempt, f"{output}/files", "load_no")
+    events = with_event_date(line_format.events(clean, strict=True))
+    stored = replace_table(events, f"{output}/events/load_no={load_no}", "event_date")
+    written = stored.groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
+    attempt = verdicts.join(written, "file_name", "left").fillna(0, ["rows_loaded"])
+    records = replace_partitions(attempt.withColumn("load_no", F.lit(load_no)), f"{output}/files", "load_no")
     return top_n(records, ["file_name"], [F.desc("load_no")], 1).drop("rank_no", "load_no")

@@ -64,20 +64,20 @@ FROM (SELECT *, msg_offset - lag(msg_offset) OVER (PARTITION BY topic_partition
 GROUP BY topic_partition"""
 
 
-def _quality(table: str, key: str, known_type: str, content: str) -> str:
+def _quality(table: str, key: str, kind: str, known: str, *others: str) -> str:
     return f"""
     SELECT '{table}' AS source_table, make_timestamp(epoch_us(ts))::DATE AS event_date, count(*) AS row_count,
-           row_count - count({key}) AS null_keys, row_count - count(*) FILTER ({known_type}) AS odd_types,
-           row_count - count(DISTINCT row({key}, {content}, ts)) AS resent_rows
+           row_count - count({key}) AS null_keys, row_count - count(*) FILTER ({kind} IN ({known})) AS odd_types,
+           row_count - count(DISTINCT row({", ".join([key, kind, *others])}, ts)) AS resent_rows
     FROM {table} GROUP BY event_date"""
 
 
 ARCHIVE_QUALITY_REPORT = " UNION ALL ".join(
     [
-        _quality("behaviors", "item_id", "behavior IN ('pv', 'cart', 'fav', 'buy')", "user_id, category_id, behavior"),
-        _quality("web_requests", "url", "http_method IN ('GET', 'POST', 'HEAD', 'OPTIONS')", "ip, user_id, http_method"),
-        _quality("login_events", "user_id", "event_type IN ('fail', 'success', 'logout', 'captcha')", "ip, event_type"),
-        _quality("order_events", "order_id", "event_type IN ('create', 'pay', 'other')", "event_type"),
+        _quality("behaviors", "item_id", "behavior", "'pv', 'cart', 'fav', 'buy'", "user_id", "category_id"),
+        _quality("web_requests", "url", "http_method", "'GET', 'POST', 'HEAD', 'OPTIONS'", "ip", "user_id"),
+        _quality("login_events", "user_id", "event_type", "'fail', 'success', 'logout', 'captcha'", "ip"),
+        _quality("order_events", "order_id", "event_type", "'create', 'pay', 'other'"),
     ]
 )
 

@@ -23,6 +23,8 @@ MIN_FAILURES = 2
 IS_FAILURE = "event_type <=> 'fail'"
 IS_SUCCESS = "event_type <=> 'success'"
 
+BURST_COLUMNS = {"first_ts": "first_fail_ts", "last_ts": "last_fail_ts", "hits": "fail_count"}
+
 
 def failure_burst(horizon: timedelta = HORIZON, min_count: int = MIN_FAILURES) -> Burst:
     """The pattern of ``min_count`` failures of one user within ``horizon``, its end included."""
@@ -37,7 +39,7 @@ def failure_pair(limit: timedelta = HORIZON) -> Succession:
 def find_bursts(logins: DataFrame, horizon: timedelta = HORIZON, min_count: int = MIN_FAILURES) -> DataFrame:
     """One row per burst of failures, with the number of addresses behind it."""
     found = failure_burst(horizon, min_count).find(logins, F.count_distinct("ip").alias("ip_count"))
-    return found.withColumnsRenamed({"first_ts": "first_fail_ts", "last_ts": "last_fail_ts", "hits": "fail_count"})
+    return found.withColumnsRenamed(BURST_COLUMNS)
 
 
 def find_pairs(logins: DataFrame, limit: timedelta = HORIZON) -> DataFrame:
@@ -100,7 +102,8 @@ def spraying_addresses(
         count_where(IS_FAILURE).alias("failures"), count_where(IS_SUCCESS).alias("successes")
     )
     totals = windows.combine(panes, ["ip"], F.sum("failures").alias("failures"), F.sum("successes").alias("successes"))
-    return targets.where(f"failed_users >= {min_users}").join(totals.where(f"failures >= {min_users}"), ["window_end", "ip"])
+    spraying = targets.where(f"failed_users >= {min_users}")
+    return spraying.join(totals.where(f"failures >= {min_users}"), ["window_end", "ip"])
 
 
 def daily_digest(logins: DataFrame) -> DataFrame:

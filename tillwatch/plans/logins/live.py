@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tillwatch.functions.text import fill_template
 from tillwatch.functions.time import HOUR, MINUTE, SECOND
 from tillwatch.operators.skew import lookup
-from tillwatch.plans.logins.alerts import HORIZON, IS_FAILURE, IS_SUCCESS, MIN_FAILURES, failure_burst, failure_pair
+from tillwatch.plans.logins.alerts import (
+    BURST_COLUMNS,
+    HORIZON,
+    IS_FAILURE,
+    IS_SUCCESS,
+    MIN_FAILURES,
+    failure_burst,
+    failure_pair,
+)
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.sources.lines import BEHAVIOR_LINES, LOGIN_LINES
 from tillwatch.sources.sinks import create_table
@@ -38,10 +46,10 @@ def burst_warnings_job(
 
     ``source`` holds typed login events, not lines.
     """
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, horizon=horizon)
     logins = job.with_watermark(job.read(source), delay, "user_id IS NOT NULL")
     bursts = patterns.bursts(logins, failure_burst(horizon, min_count), patterns.shard_count(job))
-    warnings = bursts.selectExpr("user_id", "first_ts AS first_fail_ts", "last_ts AS last_fail_ts", "hits AS fail_count")
+    warnings = bursts.drop("alert_ts").withColumnsRenamed(BURST_COLUMNS)
     text = fill_template(message, seconds=_seconds(horizon), fail_count="fail_count")
     return job.append(warnings.withColumn("warning_msg", text), Output("warnings"))
 
@@ -57,7 +65,7 @@ def pair_warnings_job(
     run: Run = Run(),
 ) -> Job:
     """Write to ``warnings`` every two consecutive failures of a user that are less than ``limit`` apart."""
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, limit=limit)
     logins = job.with_watermark(job.parse(source, LOGIN_LINES, numbered=True), delay)
     pairs = patterns.successions(logins, failure_pair(limit), patterns.shard_count(job), matches_only=True)
     warnings = pairs.selectExpr(
@@ -82,7 +90,7 @@ def lockout_job(
     An alert outside any lock starts one. Further alerts are counted but do not extend it, so a lock's
     row is final, and is written, when it ends.
     """
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, limit=limit, lock=lock)
     shards = patterns.shard_count(job)
     logins = job.with_watermark(job.parse(source, LOGIN_LINES, numbered=True), delay)
     alerts = patterns.match_counts(logins, failure_pair(limit), shards)
@@ -137,7 +145,7 @@ def risky_purchases_job(
 
     A purchase is judged once both feeds have passed it, so it does not matter which runs ahead.
     """
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, lookback=lookback)
     behaviors = job.parse(behavior_source, BEHAVIOR_LINES, quarantine="behavior_quarantine")
     logins = job.parse(login_source, LOGIN_LINES, quarantine="login_quarantine")
     purchase = ["topic_partition", "msg_offset", "user_id", "item_id"]

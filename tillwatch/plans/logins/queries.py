@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.plans.calendar import VERDICT_CUTOFF
+from tillwatch.plans.cutoffs import VERDICT_CUTOFF
 from tillwatch.plans.logins import address_model, alerts, followup, live, networks
 from tillwatch.sources.lines import BEHAVIOR_LINES, LOGIN_LINES
 from tillwatch.sources.scratch import materialize, scratch_path
@@ -101,6 +101,7 @@ def account_risk_distance(spark: SparkSession, tables: str) -> DataFrame:
 def malicious_ip_classifier(spark: SparkSession, tables: str) -> DataFrame:
     """The learned chance that each address is malicious, beside the analysts' verdict."""
     reviews, model = load(spark, tables, "ip_reviews"), scratch_path(spark, "model")
-    activity = materialize(address_model.activity(load(spark, tables, "login_events"), load(spark, tables, "web_requests")))
+    logins, requests = load(spark, tables, "login_events"), load(spark, tables, "web_requests")
+    activity = materialize(address_model.activity(logins, requests))
     address_model.train(activity, reviews, VERDICT_CUTOFF, model)
     return address_model.with_verdicts(address_model.score(activity, model), reviews, VERDICT_CUTOFF)

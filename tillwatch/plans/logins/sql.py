@@ -69,7 +69,8 @@ GROUP BY user_id, run HAVING fail_count >= 2"""
 LOGINS_AFTER_FAILURES = f"""
 SELECT seq, user_id, ip, make_timestamp(t) AS ts, fail_count,
        EXISTS (FROM {_LOGINS} e
-               WHERE e.user_id = s.user_id AND e.ip = s.ip AND e.event_type = 'success' AND e.place < s.place) AS known_ip
+               WHERE e.user_id = s.user_id AND e.ip = s.ip
+                 AND e.event_type = 'success' AND e.place < s.place) AS known_ip
 FROM {_SUSPECTS} s"""
 
 PASSWORD_SPRAYING = f"""
@@ -80,8 +81,9 @@ GROUP BY w, ip HAVING failed_users >= 5"""
 
 LOGIN_ALERT_DIGEST = f"""
 WITH bursts AS (SELECT user_id, make_timestamp(first_t)::DATE AS alert_date, count(*) AS n FROM {_BURSTS} GROUP BY ALL),
-pairs AS (SELECT user_id, make_timestamp(first_t)::DATE AS alert_date, count(*) AS n FROM {_pairs(_LOGINS)} GROUP BY ALL),
-attempts AS (
+pairs AS (
+    SELECT user_id, make_timestamp(first_t)::DATE AS alert_date, count(*) AS n FROM {_pairs(_LOGINS)} GROUP BY ALL
+), attempts AS (
     SELECT user_id, make_timestamp(t)::DATE AS alert_date, count(*) FILTER (event_type = 'fail') AS failures,
            count(*) FILTER (event_type = 'success') AS successes
     FROM {_LOGINS} GROUP BY ALL
@@ -110,7 +112,8 @@ FROM (SELECT ip, count(*) AS alerts FROM alerts GROUP BY ip) LEFT JOIN near USIN
 DEDUP_LOGINS_STREAM = f"SELECT DISTINCT user_id, ip, event_type, make_timestamp(t) AS ts FROM {_FEED}"
 
 _KNOWN_ADDRESSES = """(
-SELECT DISTINCT user_id, ip FROM login_events WHERE event_type = 'success' AND user_id IS NOT NULL AND ip IS NOT NULL)"""
+SELECT DISTINCT user_id, ip FROM login_events
+WHERE event_type = 'success' AND user_id IS NOT NULL AND ip IS NOT NULL)"""
 
 NEW_IP_LOGINS_STREAM = f"""
 SELECT seq, user_id, e.ip, make_timestamp(t) AS ts, count(*) AS known_ips

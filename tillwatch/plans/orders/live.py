@@ -36,7 +36,8 @@ def order_timeout_job(
     run: Run = Run(),
 ) -> Job:
     """Write each created order to one table as soon as it is paid, or to another at its deadline."""
-    job, pattern = Job(spark, output, run), paid_within(deadline)
+    job = Job(spark, output, run, deadline=deadline)
+    pattern = paid_within(deadline)
     events = job.with_watermark(job.parse(source, ORDER_LINES, numbered=True), delay, pattern.concerns)
 
     def outcome(table: str, status: str, message: str, label: str) -> Output:
@@ -65,7 +66,7 @@ def handover_job(
     They enter the job's state with its first batch and do not move its clock. A payment in the feed
     follows a saved create of the same instant.
     """
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, deadline=deadline)
     payments = job.with_watermark(job.parse(source, ORDER_LINES), delay, PAY.where)
     creates = job.read(ParquetFolder(open_orders, SCHEMAS["order_events"]))
     events = payments.withColumn("seq", F.lit(_LAST_SEQ)).select(*creates.columns).union(creates)
@@ -90,7 +91,8 @@ def timeout_rate_job(
 
     Outcomes are windowed by their deadline, so a window is written once, when its last order is settled.
     """
-    job, pattern = Job(spark, output, run), paid_within(deadline)
+    job = Job(spark, output, run, window=window, slide=slide, deadline=deadline)
+    pattern = paid_within(deadline)
     events = job.with_watermark(job.parse(source, ORDER_LINES, numbered=True), delay, pattern.concerns)
     counts = Sliding(window, slide).aggregate(
         outcome_counts(events, pattern, shard_count(job)),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.plans.calendar import LIVE_SINCE, MODEL_CUTOFF
+from tillwatch.plans.cutoffs import LIVE_SINCE, MODEL_CUTOFF
 from tillwatch.plans.orders import deadlines, live, reports, risk
 from tillwatch.sources.lines import ORDER_LINES
 from tillwatch.sources.scratch import scratch_path
@@ -34,7 +34,8 @@ def order_state_upsert_stream(spark: SparkSession, tables: str, batches: int = 1
 
 def resume_order_watch(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """How the orders that were open at the switch from archive to feed were settled."""
-    saved = deadlines.store_open_orders(load(spark, tables, "order_events"), scratch_path(spark, "handover"), LIVE_SINCE)
+    archive = load(spark, tables, "order_events")
+    saved = deadlines.store_open_orders(archive, scratch_path(spark, "handover"), LIVE_SINCE)
     return replay(live.handover_job, _feed(spark, tables), batches=batches, open_orders=saved).table("settled")
 
 

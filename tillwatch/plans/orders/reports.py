@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.time import HOUR, MICROSECOND, MINUTE, floor_to, micros, period_number, shift, utc_date, within
@@ -64,7 +64,8 @@ def backlog(order_events: DataFrame, deadline: timedelta = DEADLINE) -> DataFram
     closed = F.least("pay_ts", shift("create_ts", deadline))
     first = period_number(shift("create_ts", -MICROSECOND), MINUTE) + 1
     last = period_number(shift(closed, -MICROSECOND), MINUTE)
-    minutes = payment_waits(order_events).withColumn("minute", F.explode(F.when(first <= last, F.sequence(first, last))))
+    open_at = F.when(first <= last, F.sequence(first, last))
+    minutes = payment_waits(order_events).withColumn("minute", F.explode(open_at))
     return minutes.groupBy(F.timestamp_micros(F.col("minute") * micros(MINUTE)).alias("minute_ts")).agg(
         F.count("*").alias("open_creates"),
         F.count_distinct("order_id").alias("open_orders"),
@@ -98,7 +99,7 @@ def outcomes_lost_to_lateness(
     orders = Timeline.of(materialize(judged.where(paid_within(deadline).concerns)), ["order_id"])
     events = orders.after(pay_ts=nearest("ts", PAY.where), seen_pay_ts=nearest("ts", f"{PAY.where} AND on_time")).rows
 
-    def status(payment: str):
+    def status(payment: str) -> Column:
         return F.when(within("ts", payment, deadline), "paid").otherwise("timeout")
 
     outcomes = events.where(CREATE.where).select(

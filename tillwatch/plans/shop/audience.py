@@ -37,7 +37,8 @@ def category_activity(behaviors: DataFrame, windows: Sliding = LAST_HOUR) -> Dat
         F.count("*").alias("event_count"), *tallies("page_views", "buys"), F.max("ts").alias("last_ts")
     )
     counts, distincts = ["event_count", "page_views", "buys"], {"active_users": "user_id", "active_items": "item_id"}
-    stats = windows.combine(panes, category, *[F.sum(name).alias(name) for name in counts], F.max("last_ts").alias("last_ts"))
+    sums = [F.sum(name).alias(name) for name in counts]
+    stats = windows.combine(panes, category, *sums, F.max("last_ts").alias("last_ts"))
     for name, column in distincts.items():
         stats = stats.join(windows.distinct_counts(events, category, column, name), ["window_end", *category], "left")
     return stats.fillna(0).select("window_end", *category, *counts, *distincts, "last_ts")
@@ -69,6 +70,7 @@ def estimated_reach(daily_reach: DataFrame) -> DataFrame:
 def retention(behaviors: DataFrame) -> DataFrame:
     """Of the users first seen on each date, how many were active on each later day."""
     days = behaviors.select("user_id", utc_date("ts").alias("day")).dropna().distinct()
+    # Both windows see one row per day, however active a user or large a cohort is.
     dated = days.withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_id")))
     offset = F.datediff("day", "cohort_date").cast("bigint").alias("day_offset")
     active = dated.groupBy("cohort_date", offset).agg(F.count("*").alias("active_users"))

@@ -17,6 +17,7 @@ from tillwatch.operators.timeline import Timeline, nearest
 from tillwatch.plans.shop.behavior import IS_BUY, IS_SAVE, IS_VIEW
 from tillwatch.session import parallelism
 from tillwatch.sources.scratch import materialize_and_measure
+from tillwatch.sources.sinks import empty_table
 
 MOVE_GAP = 30 * MINUTE
 
@@ -42,13 +43,16 @@ def funnel(behaviors: DataFrame) -> DataFrame:
 
 def viewed_next(behaviors: DataFrame, n: int = 5, gap: timedelta = MOVE_GAP) -> DataFrame:
     """For each item, the ``n`` that the most distinct users viewed right after it."""
-    pairs = _moves(behaviors, gap).groupBy("item_id", "next_item_id").agg(F.count_distinct("user_id").alias("user_count"))
+    moves = _moves(behaviors, gap)
+    pairs = moves.groupBy("item_id", "next_item_id").agg(F.count_distinct("user_id").alias("user_count"))
     return top_n(pairs, ["item_id"], [F.desc("user_count"), "next_item_id"], n)
 
 
 def browsing_communities(behaviors: DataFrame, min_users: int = 2, gap: timedelta = MOVE_GAP) -> DataFrame:
     """Groups of items between which at least ``min_users`` shoppers move, each named by its smallest item."""
-    moves = _moves(behaviors, gap).selectExpr("least(item_id, next_item_id) AS a", "greatest(item_id, next_item_id) AS b", "user_id")
+    moves = _moves(behaviors, gap).selectExpr(
+        "least(item_id, next_item_id) AS a", "greatest(item_id, next_item_id) AS b", "user_id"
+    )
     links = moves.groupBy("a", "b").agg(F.count_distinct("user_id").alias("weight")).where(f"weight >= {min_users}")
     return find_communities(links).toDF("item_id", "community_id")
 
@@ -71,7 +75,7 @@ def category_sets(behaviors: DataFrame, min_support: float = 0.01, min_baskets:
     total = size["baskets"]
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)
     if needed > total:
-        found = spark.createDataFrame([], "items array<int>, freq bigint")
+        found = empty_table(spark, "items array<int>, freq bigint")
     else:
         # Half a basket less, so that no floating-point error can move the cut.
         miner = FPGrowth(minSupport=(needed - 0.5) / total, numPartitions=parallelism(spark))

@@ -36,7 +36,7 @@ def hot_items_job(
     run: Run = Run(),
 ) -> Job:
     """Write each closed window's most viewed items to ``rankings``, and as text to ``leaderboards``."""
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, window=window, slide=slide)
     views = job.with_watermark(job.parse(source, BEHAVIOR_LINES), delay, IS_VIEW)
     return publish_rankings(job, views, "item_id", Sliding(window, slide), n, board)
 
@@ -57,7 +57,7 @@ def provisional_hot_items_job(
     Each list has a rising ``refresh_no``, and ``as_of`` is the time of the newest view in it. Counts
     only grow, so a list follows from the one before and the counts that the batch changed.
     """
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, window=window, slide=slide, n=n)
     views = job.with_watermark(job.parse(source, BEHAVIOR_LINES), delay, IS_VIEW)
     counts = Sliding(window, slide).aggregate(views, ["item_id"], F.count("*").alias("cnt"), F.max("ts").alias("as_of"))
     path = job.declare("hot_lists", StructType.fromDDL(f"refresh_no int, {_HOT_LIST}"))
@@ -83,11 +83,13 @@ def item_totals_job(
     """Keep each item's running totals and first and last time in table ``item_totals``; a message counts once."""
     job = Job(spark, output, run)
     ones = [f"if({condition}, 1L, 0L) AS {name}" for name, condition in TALLIES.items()]
-    updates = behavior_messages(job, source, partition_lag).selectExpr("item_id", *ones, "ts AS first_ts", "ts AS last_ts")
+    messages = behavior_messages(job, source, partition_lag)
+    updates = messages.selectExpr("item_id", *ones, "ts AS first_ts", "ts AS last_ts")
 
     def add_up(totals: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in TALLIES]
-        return totals.groupBy("item_id").agg(*sums, F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+        times = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+        return totals.groupBy("item_id").agg(*sums, *times)
 
     return keep_summaries(job, "item_totals", updates, "item_id", add_up)
 
@@ -102,7 +104,7 @@ def abandoned_carts_job(
     run: Run = Run(),
 ) -> Job:
     """Write to ``abandoned_carts`` each item that a user put in the cart and did not buy before the deadline."""
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, deadline=deadline)
     pattern = Succession(("user_id", "item_id"), Step("cart", IS_CART), Step("buy", IS_BUY), deadline)
     events = job.with_watermark(job.parse(source, BEHAVIOR_LINES), delay, pattern.concerns)
     # A purchase in the same instant clears the cart, whichever of the two arrived first.

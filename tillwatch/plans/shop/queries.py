@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.plans.calendar import MODEL_CUTOFF
+from tillwatch.plans.cutoffs import MODEL_CUTOFF
 from tillwatch.plans.shop import audience, forecast, journeys, live, rankings, recommendations, shopper_models
 from tillwatch.plans.shop.behavior import IS_VIEW
 from tillwatch.plans.shop.restatement import restate_rankings
@@ -170,7 +170,8 @@ def purchase_propensity(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, tables: str) -> DataFrame:
     """Four shopper segments, learned from how much each user views, saves and buys."""
-    users, model = materialize(shopper_models.user_tallies(load(spark, tables, "behaviors"))), scratch_path(spark, "model")
+    behaviors, model = load(spark, tables, "behaviors"), scratch_path(spark, "model")
+    users = materialize(shopper_models.user_tallies(behaviors))
     shopper_models.train_segments(users, model)
     return shopper_models.assign_segments(users, model)
 

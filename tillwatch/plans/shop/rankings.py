@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import sketches
-from tillwatch.functions.time import HOUR, MINUTE, shift
-from tillwatch.operators.ranking import Leaderboard, rank_counts, top_n
+from tillwatch.functions.time import HOUR, MINUTE
+from tillwatch.operators.ranking import Leaderboard, top_n
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.shop.behavior import IS_BUY, IS_CART, IS_VIEW, tallies
@@ -27,7 +27,7 @@ _HAS_ITEM = "item_id IS NOT NULL AND ts IS NOT NULL"
 
 def rank_items(behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLACES) -> DataFrame:
     """The ``n`` most viewed items of each window."""
-    return rank_counts(windows.counts(behaviors.where(IS_VIEW), ["item_id"]), "item_id", n)
+    return windows.top(behaviors.where(IS_VIEW), "item_id", n)
 
 
 def backfill(behaviors: DataFrame, output: str, windows: Sliding = LAST_HOUR, n: int = PLACES) -> DataFrame:
@@ -36,27 +36,21 @@ def backfill(behaviors: DataFrame, output: str, windows: Sliding = LAST_HOUR, n:
     return replace_partitions(clustered(dated, "event_date"), f"{output}/rankings", "event_date").drop("event_date")
 
 
-def rank_without_users(behaviors: DataFrame, users: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLACES) -> DataFrame:
+def rank_without_users(
+    behaviors: DataFrame, users: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLACES
+) -> DataFrame:
     """The ranking without the views of those in column ``user_id`` of ``users``, such as crawlers."""
     return rank_items(lookup(behaviors.where(IS_VIEW), users, ["user_id"], "left_anti"), windows, n)
 
 
 def rank_per_category(behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLACES) -> DataFrame:
     """The ranking within each category. A view counts for the category that it names."""
-    counts = windows.counts(behaviors.where(IS_VIEW), ["category_id", "item_id"])
-    return rank_counts(counts, "item_id", n, ["window_end", "category_id"])
+    return windows.top(behaviors.where(IS_VIEW), "item_id", n, ["category_id"])
 
 
 def trending(behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLACES) -> DataFrame:
     """The ``n`` items whose views rose most against the window of the same size just before."""
-    is_current = (F.col("pane") >= shift("window_end", -windows.size)).cast("int")
-    both = Sliding(2 * windows.size, windows.slide)
-    counts = both.combine(
-        windows.pane_counts(behaviors.where(IS_VIEW), ["item_id"]),
-        ["item_id"],
-        F.sum(is_current * F.col("cnt")).alias("cnt"),
-        F.sum((1 - is_current) * F.col("cnt")).alias("prev_cnt"),
-    )
+    counts = windows.counts_with_previous(behaviors.where(IS_VIEW), ["item_id"])
     return top_n(counts.where("cnt > prev_cnt"), ["window_end"], [F.expr("prev_cnt - cnt"), "item_id"], n)
 
 
@@ -93,20 +87,22 @@ def conversion(behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLAC
     )
 
 
-def estimated_ranking(behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLACES, error: float = 0.01) -> DataFrame:
+def estimated_ranking(
+    behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLACES, error: float = 0.01
+) -> DataFrame:
     """The ranking from one fixed-size sketch per pane; counts are off by at most ``error`` of the window's views.
 
     In a window so flat that no item stands out from the sketch's error, the sketch names none. Any
     viewed item is then as good as another, so each pane also keeps ``n`` of them to fill the ranks.
     """
     tracked = max(sketches.items_to_track(error / 2), 100 * n)
-    fillers = [f"filler_{place}" for place in range(n)]
+    fillers = {f"filler_{lot}": f"min(if(pmod(xxhash64(item_id), {n}) = {lot}, item_id, NULL))" for lot in range(n)}
     panes = behaviors.where(f"{IS_VIEW} AND {_HAS_ITEM}").groupBy(windows.pane())
     summaries = windows.combine(
         panes.agg(
             F.count("*").alias("views"),
             sketches.frequency_sketch("item_id", tracked).alias("items"),
-            *[F.expr(f"min(if(pmod(xxhash64(item_id), {n}) = {place}, item_id, NULL)) AS {name}") for place, name in enumerate(fillers)],
+            *[F.expr(filler).alias(name) for name, filler in fillers.items()],
         ),
         [],
         F.sum("views").alias("window_views"),
@@ -114,5 +110,7 @@ def estimated_ranking(behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int
         F.array_compact(F.array(*map(F.min, fillers))).alias("fillers"),
     )
     unlisted = "transform(array_except(fillers, frequent.item), item -> struct(item, 1L AS count))"
-    candidates = summaries.selectExpr("window_end", f"inline(concat(frequent, {unlisted})) AS (item_id, est_cnt)", "window_views")
+    candidates = summaries.selectExpr(
+        "window_end", f"inline(concat(frequent, {unlisted})) AS (item_id, est_cnt)", "window_views"
+    )
     return top_n(candidates, ["window_end"], [F.desc("est_cnt"), "item_id"], n)

@@ -34,7 +34,9 @@ def train(behaviors: DataFrame, model_path: str) -> None:
         items.selectExpr("item_id", "shoppers", f"coalesce(latest.category_id, {_UNCATEGORISED}L) AS shelf"),
         pairs=F.sum("shoppers"),
     )
-    stock = items.withColumn("shelf", F.expr(f"explode(array(shelf, {_WHOLE_SHOP}L))")).selectExpr("*", "-shoppers AS rarity")
+    stock = items.selectExpr(
+        "item_id", "shoppers", "-shoppers AS rarity", f"explode(array(shelf, {_WHOLE_SHOP}L)) AS shelf"
+    )
     shelves = Timeline.of(stock, ["shelf"], ["rarity", "item_id"]).numbered("place").rows.drop("rarity")
     shelves = _save(shelves, f"{model_path}/shelves")
 
@@ -51,7 +53,9 @@ def recommend(spark: SparkSession, model_path: str, n: int = 10) -> DataFrame:
     gaps = timeline.before(passed=total("1"), taste=nearest("weight")).after(next_seen=nearest("place")).rows
     # With this many items seen so far, the first n unseen ones end at place seen + n.
     gaps = gaps.withColumn("last", F.expr(f"least(next_seen - 1, coalesce(passed, 0) + {n})")).where("last > place")
-    unseen = gaps.selectExpr("user_id", "shelf", "coalesce(weight, taste) AS weight", "explode(sequence(place + 1, last)) AS place")
+    unseen = gaps.selectExpr(
+        "user_id", "shelf", "coalesce(weight, taste) AS weight", "explode(sequence(place + 1, last)) AS place"
+    )
     fronts = tastes.selectExpr("shelf", f"explode(sequence(1L, {n}L)) AS place")
     offers = lookup(unseen, shelves, ["shelf", "place"], spread_by="user_id", like=fronts)
     scored = offers.groupBy("user_id", "item_id").agg(F.expr("max(weight * shoppers) AS score"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.time import epoch_micros
-from tillwatch.operators.ranking import rank_counts
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.shop.behavior import IS_VIEW
@@ -51,8 +50,9 @@ class RankingStore:
         self._counts.replace_rows(late, ["pane", "item_id", "file_name"])
 
         affected = materialize(late.select(F.explode(self._windows.ends("pane")).alias("window_end")).distinct())
-        needed = with_event_date(affected.select(F.explode(self._windows.panes("window_end")).alias("pane")).distinct(), "pane")
-        counts = lookup(self._counts.read_partitions_of(needed), needed.select("pane"), ["pane"], "left_semi", "item_id")
+        needed = affected.select(F.explode(self._windows.panes("window_end")).alias("pane")).distinct()
+        days = self._counts.read_partitions_of(with_event_date(needed, "pane"))
+        counts = lookup(days, needed, ["pane"], "left_semi", spread_by="item_id")
         new = self._rank(counts).join(affected, "window_end", "left_semi")
         old = self._rankings.read().selectExpr(*_PLACE, "item_id AS old_item_id", "cnt AS old_cnt")
         changes = materialize(new.join(old, _PLACE, "left").where("NOT (item_id <=> old_item_id AND cnt <=> old_cnt)"))
@@ -61,15 +61,16 @@ class RankingStore:
 
     def _late_counts(self, behaviors: DataFrame, lines: DataFrame) -> DataFrame:
         uploaded = BEHAVIOR_LINES.events(lines).where(IS_VIEW).groupBy(*_VIEW, "file_name").count()
-        uploaded, span = materialize_and_measure(uploaded, first=F.min(epoch_micros("ts")), last=F.max(epoch_micros("ts")))
+        time = epoch_micros("ts")
+        uploaded, span = materialize_and_measure(uploaded, first=F.min(time), last=F.max(time))
         in_span = F.col("ts").between(*(F.timestamp_micros(F.lit(span[end] or 0)) for end in ("first", "last")))
         archived = behaviors.where(IS_VIEW).where(in_span).select(*_VIEW).distinct()
         panes = uploaded.join(archived, _VIEW, "left_anti").groupBy(self._windows.pane(), "item_id", "file_name")
         return with_event_date(panes.agg(F.sum("count").alias("cnt")), "pane")
 
     def _rank(self, counts: DataFrame) -> DataFrame:
-        totals = self._windows.combine(counts, ["item_id"], F.sum("cnt").alias("cnt"))
-        return with_event_date(rank_counts(totals, "item_id", self._n), "window_end")
+        ranking = self._windows.top(counts.withColumnRenamed("pane", "ts"), "item_id", self._n, weight="cnt")
+        return with_event_date(ranking, "window_end")
 
 
 def restate_rankings(behaviors: DataFrame, lines: DataFrame, output: str) -> DataFrame:

@@ -79,7 +79,8 @@ SELECT DISTINCT user_id, item_id, make_timestamp(t) AS cart_ts, make_timestamp(t
 FROM {_TOPIC} c
 WHERE behavior = 'cart' AND NOT EXISTS (
     FROM {_TOPIC} b
-    WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id AND b.t >= c.t AND b.t < c.t + {HOUR})"""
+    WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id
+      AND b.t >= c.t AND b.t < c.t + {HOUR})"""
 
 VISITORS_TODAY_STREAM = f"""
 SELECT make_timestamp(h) AS hour_start, count(*) AS views_today, count(DISTINCT user_id) AS visitors_today,

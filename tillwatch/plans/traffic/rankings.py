@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.time import MINUTE, SECOND
-from tillwatch.operators.ranking import Leaderboard, rank_counts
+from tillwatch.operators.ranking import Leaderboard
 from tillwatch.operators.windows import Sliding
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.sources.lines import ACCESS_LOG_LINES
@@ -30,7 +30,7 @@ BOARDS = {
 
 def top_traffic(requests: DataFrame, by: str = "url", windows: Sliding = LAST_MINUTE, n: int = PLACES) -> DataFrame:
     """The ``n`` values of column ``by`` with the most requests in each window."""
-    return rank_counts(windows.counts(requests, [by]), by, n)
+    return windows.top(requests, by, n)
 
 
 def live_requests(job: Job, source: Endpoint, time_zone: str) -> DataFrame:
@@ -57,6 +57,6 @@ def top_traffic_job(
     """Write each closed window's busiest values of ``by`` (url or ip) to ``rankings`` and ``leaderboards``."""
     if by not in BOARDS:
         raise ValueError(f"Traffic can be ranked by {' or '.join(BOARDS)}, not by {by}")
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, by=by, window=window, slide=slide)
     requests = job.with_watermark(live_requests(job, source, time_zone), delay, f"{by} IS NOT NULL")
     return publish_rankings(job, requests, by, Sliding(window, slide), n, board or BOARDS[by])

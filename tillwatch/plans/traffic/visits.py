@@ -38,7 +38,7 @@ def visits_job(
     run: Run = Run(),
 ) -> Job:
     """Write each finished visit, assets included, to table ``visits``."""
-    job = Job(spark, output, run)
+    job = Job(spark, output, run, gap=gap)
     requests = job.with_watermark(live_requests(job, source, time_zone), delay, "ip IS NOT NULL")
     # Spark joins sessions that touch, whereas a pause of exactly the gap starts a new visit.
     visits = requests.groupBy("ip", F.session_window("ts", interval(gap - MICROSECOND))).agg(
@@ -91,7 +91,8 @@ def checkout_chances(requests: DataFrame, max_steps: int = 10) -> DataFrame:
 
 
 def _page_timeline(requests: DataFrame) -> Timeline:
-    return Timeline.of(requests.where(f"NOT {IS_ASSET}").select("ip", "ts", "seq", url_page("url").alias("page")), ["ip"])
+    pages = requests.where(f"NOT {IS_ASSET}").select("ip", "ts", "seq", url_page("url").alias("page"))
+    return Timeline.of(pages, ["ip"])
 
 
 def _with_next_page(requests: DataFrame) -> Timeline:

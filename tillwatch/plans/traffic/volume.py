@@ -21,9 +21,11 @@ _HAS_URL = "url IS NOT NULL AND ts IS NOT NULL"
 
 def section_traffic(requests: DataFrame) -> DataFrame:
     """Requests, addresses, posts and signed-in requests per hour and section, and the section's share."""
-    groups = requests.where(_HAS_URL).groupBy(floor_to("ts", HOUR).alias("hour_start"), url_section("url").alias("section"))
+    group = floor_to("ts", HOUR).alias("hour_start"), url_section("url").alias("section")
     sections = materialize(
-        groups.agg(
+        requests.where(_HAS_URL)
+        .groupBy(*group)
+        .agg(
             F.count("*").alias("requests"),
             F.count_distinct("ip").alias("ip_count"),
             count_where(IS_POST).alias("posts"),
@@ -39,6 +41,7 @@ def section_traffic(requests: DataFrame) -> DataFrame:
 def url_spikes(requests: DataFrame, prior_minutes: int = 30, factor: int = 5, min_requests: int = 10) -> DataFrame:
     """The minutes in which a URL got ``factor`` times its mean of the ``prior_minutes`` before, or more."""
     minutes = Sliding(MINUTE, MINUTE).pane_counts(requests, ["url"])
+    # The window sees one row per minute, however busy the URL is.
     before = Window.partitionBy("url").orderBy(period_number("pane", MINUTE)).rangeBetween(-prior_minutes, -1)
     prior = F.coalesce(F.sum("cnt").over(before), F.lit(0))
     compared = minutes.select("url", F.col("pane").alias("minute_start"), "cnt", prior.alias("prior_cnt"))

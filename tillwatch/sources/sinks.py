@@ -17,12 +17,17 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows. The limit lets the planner know that."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a result table, which is empty if nothing has been written to it yet."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not SharedPath(spark, path).exists():
-        return spark.createDataFrame([], schema).limit(0)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 

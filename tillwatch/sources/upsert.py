@@ -39,8 +39,7 @@ class UpsertTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions that ``rows`` has rows for; no other files are opened."""
-        touched = [row[0] for row in rows.select(self._partition).distinct().collect()]
-        return self.read().where(F.col(self._partition).isin(touched))
+        return self._read_partitions(self._partitions_of(rows))
 
     def create(self, rows: DataFrame) -> None:
         """Fill the table with its first rows. Does nothing once that has succeeded."""
@@ -57,10 +56,10 @@ class UpsertTable:
         changes.persist()
         try:
             # This reads all of ``changes``, as a stateful stream requires even of a skipped batch.
-            stored = self.read_partitions_of(changes)
-            if (self._staging / (_APPLIED + name)).exists():
+            touched = self._partitions_of(changes)
+            if not touched or (self._staging / (_APPLIED + name)).exists():
                 return
-            merged = clustered(merge(stored, changes), self._partition)
+            merged = clustered(merge(self._read_partitions(touched), changes), self._partition)
             merged.write.mode("overwrite").parquet(str(self._staging))
         finally:
             changes.unpersist()
@@ -71,6 +70,12 @@ class UpsertTable:
         """Insert ``changes``, in place of any stored rows with the same keys."""
         self.upsert(changes, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
 
+    def _partitions_of(self, rows: DataFrame) -> list:
+        return [row[0] for row in rows.select(self._partition).distinct().collect()]
+
+    def _read_partitions(self, values: list) -> DataFrame:
+        return self.read().where(F.col(self._partition).isin(values))
+
     def _apply_staged(self) -> None:
         for marker in self._staging.names(_STAGED + "*"):
             staged = read_table(self._spark, str(self._staging), self._schema)

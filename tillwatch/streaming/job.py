@@ -8,8 +8,6 @@ A job owns one output folder::
     OUTPUT/state/        checkpoints; starting again with the same folder resumes the job
 """
 
-from __future__ import annotations
-
 import json
 import logging
 import threading
@@ -17,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +24,21 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.columns import Expression, as_column
 from tillwatch.functions.time import interval
-from tillwatch.operators.timeline import Timeline
-from tillwatch.session import default_settings, parallelism
+from tillwatch.session import parallelism, temporary_settings
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.lines import LineFormat
-from tillwatch.sources.sinks import read_table, write_partitions
+from tillwatch.sources.sinks import empty_table, read_table, write_partitions
+from tillwatch.streaming.spool import spool
 
 _log = logging.getLogger(__name__)
 
 _END_OF_TIME = "TIMESTAMP '9999-01-01 00:00:00 UTC'"
 _RESULTS = "results"
 _ECHO_ROWS = 100
-_LINES_PER_BATCH = 1 << 36
-_STATE_SETTINGS = {
+
+# Used unless the session says otherwise.
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -47,6 +47,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Mode(Enum):
     """How long a job runs, and what becomes of open windows and timers when it stops."""
@@ -78,25 +84,32 @@ class Output:
     """A result table, and how its rows come from a batch of the stream."""
 
     name: str
-    select: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    select: Transform = _unchanged
     partitions: tuple[str, ...] = ()
 
 
 class Job:
-    """The streaming queries of one job. Declare its inputs, then start it with ``append`` or ``each_batch``."""
+    """The streaming queries of one job. Declare its inputs, then start it with ``append`` or ``each_batch``.
+
+    ``fixed`` are the settings that give the stored state its meaning. The job refuses to resume with others.
+    """
 
-    def __init__(self, spark: SparkSession, output: str, run: Run = Run()) -> None:
+    def __init__(self, spark: SparkSession, output: str, run: Run = Run(), **fixed: object) -> None:
         self.spark, self.run = spark, run
         self.output = SharedPath(spark, output)
         self.queries: dict[str, StreamingQuery] = {}
         self._state = self.output / "state"
         self._end_signal = (self._state / "end_of_input").make_folder()
+        self._spools: dict[str, DataStreamWriter] = {}
         self._writers: dict[str, DataStreamWriter] = {}
         self._schemas: dict[str, StructType] = {}
-        self._spools: set[str] = set()
         self._throttled = False
         self._reporting = threading.Lock()
 
+        settings = ", ".join(f"{name}={value}" for name, value in sorted(fixed.items()))
+        if (original := self.pinned("settings", settings)) != settings:
+            raise ValueError(f"The job in {output} was started with {original} and cannot resume with {settings}")
+
     def read(self, source: Endpoint) -> DataFrame:
         """The rows of ``source`` as a stream."""
         self._throttled |= source.is_throttled
@@ -105,13 +118,14 @@ class Job:
     def parse(
         self, source: Endpoint, line_format: LineFormat, *, numbered: bool = False, quarantine: str = "quarantine"
     ) -> DataFrame:
-        """The valid lines of ``source`` as typed events.
+        """The valid lines of ``source`` as typed events. The others go to table ``quarantine``.
 
         With ``numbered``, a source that has no arrival numbers is given them in ``seq``.
         """
         lines = self.read(source)
         if "seq" not in lines.columns and (numbered or not source.can_rewind):
-            lines = self._spool(lines)
+            name = f"arrivals_{len(self._spools)}"
+            self._spools[name], lines = spool(lines, self._state / name)
         if not self.run.strict:
             rejects = line_format.rejects(lines)
             path = self.declare(quarantine, rejects.schema)
@@ -119,39 +133,35 @@ class Job:
         return line_format.events(lines, self.run.strict)
 
     def with_watermark(self, events: DataFrame, delay: timedelta, keep: Expression = "true") -> DataFrame:
-        """Wait ``delay`` for disorder in ``ts``, and keep the events that meet ``keep``.
+        """Wait ``delay`` for disorder in ``ts``, and keep the events that have a time and meet ``keep``.
 
         Every event advances time, kept or not. So does the end of the input, which arrives as one
         more row dated at the end of time and is removed here.
         """
         end = self.spark.readStream.text(str(self._end_signal)).selectExpr(f"{_END_OF_TIME} AS ts")
         clocked = events.unionByName(end, allowMissingColumns=True).withWatermark("ts", interval(delay))
-        # Spark would move a filter that does not name ts below the watermark.
-        return clocked.where(F.col("ts") < F.when(as_column(keep), F.expr(_END_OF_TIME)).otherwise(F.col("ts")))
+        # One comparison of ts, because Spark moves any other filter below the watermark.
+        ts = F.col("ts")
+        return clocked.where(ts < F.when(as_column(keep), F.expr(_END_OF_TIME)).otherwise(ts))
 
-    def pinned(self, name: str, value: int) -> int:
-        """``value`` on the first run and the same number ever after, for whatever shapes stored state."""
+    def pinned(self, name: str, value: object) -> str:
+        """The text of ``value`` on the first run, and that same text ever after."""
         setting = self._state / name
         setting.write_once(str(value))
-        return int(setting.read_text())
+        return setting.read_text()
 
     def declare(self, name: str, schema: StructType) -> str:
         """Make a table of this job known to ``table``, and return its path."""
         self._schemas[name] = schema
         return str(self.output / name)
 
-    def append(
-        self,
-        results: DataFrame,
-        *outputs: Output,
-        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    ) -> Job:
+    def append(self, results: DataFrame, *outputs: Output, prepare: Transform = _unchanged) -> Self:
         """Start the job. Each batch of ``results`` goes through ``prepare`` and then to all outputs.
 
         A batch replaces its own partitions, so one that is repeated after a stop leaves no copy.
         """
-        sample = prepare(self.spark.createDataFrame([], results.schema).limit(0))
-        paths = [self.declare(output.name, output.select(sample).schema) for output in outputs]
+        no_rows = prepare(empty_table(self.spark, results.schema))
+        paths = {output: self.declare(output.name, output.select(no_rows).schema) for output in outputs}
         is_reused = len(outputs) > 1 or self.run.echo
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -159,7 +169,7 @@ class Job:
             try:
                 if is_reused and not prepared.persist().count():
                     return
-                for output, path in zip(outputs, paths):
+                for output, path in paths.items():
                     rows = output.select(prepared)
                     write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *output.partitions, "batch_id")
                     if self.run.echo:
@@ -172,23 +182,23 @@ class Job:
 
     def each_batch(
         self, results: DataFrame, write: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> Job:
+    ) -> Self:
         """Start the job with a ``write`` of its own, which must be harmless to repeat for a batch."""
 
-        def write_and_report(batch: DataFrame, batch_id: int) -> None:
+        def report_and_write(batch: DataFrame, batch_id: int) -> None:
             self._report_late_rows()
             write(batch, batch_id)
 
-        self._writers[_RESULTS] = results.writeStream.outputMode(output_mode).foreachBatch(write_and_report)
+        self._writers[_RESULTS] = results.writeStream.outputMode(output_mode).foreachBatch(report_and_write)
         ended = self._end_signal / "ended"
         if self.run.mode is Mode.FINISH:
             if self._throttled:
                 # The end must not overtake input that is still waiting for its batch.
-                self._start_queries()
+                self._run_queries()
             ended.write_once("end of input\n")
         elif ended.exists():
             raise ValueError(f"The job in {self.output} has finished; further input needs a new output folder")
-        self._start_queries()
+        self._run_queries()
         return self
 
     def table(self, name: str) -> DataFrame:
@@ -196,7 +206,7 @@ class Job:
         return read_table(self.spark, str(self.output / name), self._schemas[name])
 
     def late_rows(self) -> int:
-        """Rows dropped as late over all runs. A windowed count drops one row per window and key."""
+        """Rows dropped as late over all runs. A windowed count drops one row per closed window and key."""
         self._report_late_rows()
         folder = (self.output / "late_rows").make_folder()
         reports = self.spark.read.schema("dropped_rows bigint").json(str(folder))
@@ -205,7 +215,7 @@ class Job:
     def wait(self) -> None:
         """Block while the job runs. If one of its queries fails, stop the others and raise its error."""
         try:
-            while not any(query.awaitTermination(1) for query in self.queries.values()):
+            while not any(query.awaitTermination(5) for query in self.queries.values()):
                 self._report_late_rows()
         finally:
             self.stop()
@@ -216,56 +226,38 @@ class Job:
             query.stop()
         self._report_late_rows()
 
-    def _start_queries(self) -> None:
-        live = self.run.mode is Mode.LIVE
-        trigger = {"processingTime": interval(self.run.every)} if live else {"availableNow": True}
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+    def _run_queries(self) -> None:
+        """Start all queries. Unless the job is live, let the spools run dry first and then the others."""
         try:
-            for name, writer in self._writers.items():
-                writer = writer.option("checkpointLocation", str(self._state / "checkpoints" / name))
-                with default_settings(self.spark, settings):
-                    self.queries[name] = writer.queryName(f"{self.output}:{name}").trigger(**trigger).start()
-                if not live and name in self._spools:
-                    self.queries[name].awaitTermination()
-            if not live:
-                for query in self.queries.values():
-                    query.awaitTermination()
-                self._report_late_rows()
+            for writers in (self._spools, self._writers):
+                started = [self._start(name, writer) for name, writer in writers.items()]
+                if self.run.mode is not Mode.LIVE:
+                    for query in started:
+                        query.awaitTermination()
         except BaseException:
             self.stop()
             raise
+        self._report_late_rows()
 
-    def _spool(self, lines: DataFrame) -> DataFrame:
-        """Store arriving lines with a ``seq`` and read them back, so a restart sees the same numbers.
-
-        Lines are numbered by batch, then file name, then position in the file.
-        """
-        name = f"arrivals_{len(self._spools)}"
-        self._spools.add(name)
-        spool = (self._state / name).make_folder()
-        order = [*{"file_name"} & set(lines.columns), "position"]
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            if (spool / f"batch_id={batch_id}").exists():
-                return
-            placed = batch.withColumn("position", F.monotonically_increasing_id())
-            numbered = Timeline.of(placed, [], order).numbered("seq").rows
-            seq = f"{batch_id * _LINES_PER_BATCH}L + seq AS seq"
-            write_partitions(numbered.selectExpr(seq, *lines.columns, f"{batch_id} AS batch_id"), str(spool), "batch_id")
-
-        self._writers[name] = lines.writeStream.foreachBatch(store)
-        schema = f"seq bigint, {', '.join(f'{column} string' for column in lines.columns)}"
-        return self.spark.readStream.schema(schema).parquet(str(spool), recursiveFileLookup=True)
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        if self.run.mode is Mode.LIVE:
+            writer.trigger(processingTime=interval(self.run.every))
+        else:
+            writer.trigger(availableNow=True)
+        writer.queryName(f"{self.output}:{name}").option("checkpointLocation", str(self._state / f"checkpoints/{name}"))
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        with temporary_settings(self.spark, {**settings, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}):
+            self.queries[name] = writer.start()
+        return self.queries[name]
 
     def _report_late_rows(self) -> None:
+        """Log and record the recent batches that dropped rows, each once."""
+        if _RESULTS not in self.queries:
+            return
         with self._reporting:
-            query = self.queries.get(_RESULTS)
-            for progress in query.recentProgress if query else ():
+            for progress in self.queries[_RESULTS].recentProgress:
                 dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-                if not dropped:
-                    continue
-                report = self.output / f"late_rows/batch-{progress.batchId}.json"
-                if not report.exists():
+                if dropped and not (report := self.output / f"late_rows/batch-{progress.batchId}.json").exists():
                     _log.warning("%s dropped %d late rows in batch %d", self.output, dropped, progress.batchId)
                     record = {"batch_id": progress.batchId, "at": progress.timestamp, "dropped_rows": dropped}
                     report.write_once(json.dumps(record) + "\n")

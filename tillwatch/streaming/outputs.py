@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.operators.ranking import Leaderboard, rank_counts
 from tillwatch.operators.windows import Sliding
@@ -14,11 +15,12 @@ from tillwatch.streaming.job import Job, Output
 def publish_rankings(job: Job, events: DataFrame, key: str, windows: Sliding, n: int, board: Leaderboard) -> Job:
     """Start ``job`` so that each closed window's top ``n`` keys go to ``rankings`` and ``leaderboards``.
 
-    The state holds one count per window and key. All counts of a window leave it in the same batch,
-    where they are ranked like a table, so no task ever holds a whole window.
+    The state holds one count per window and key, so a late event still counts in its open windows.
+    All counts of a window leave it in the same batch, where they are ranked like a table, so no task
+    ever holds a whole window.
     """
     return job.append(
-        windows.counts(events, [key]),
+        windows.aggregate(events, [key], F.count("*").alias("cnt")),
         Output("rankings"),
         Output("leaderboards", lambda ranking: board.render(ranking, key)),
         prepare=lambda counts: rank_counts(counts, key, n),
@@ -38,7 +40,7 @@ def keep_summaries(
     ``summarise`` reduces rows to one per key with the same columns, so it also merges summaries.
     ``initial`` holds rows that the first run starts the table from.
     """
-    buckets = job.pinned("buckets", parallelism(job.spark))
+    buckets = int(job.pinned("buckets", parallelism(job.spark)))
 
     def bucketed(rows: DataFrame) -> DataFrame:
         return summarise(rows).withColumn("bucket", bucket_of(key, buckets))

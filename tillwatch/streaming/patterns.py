@@ -31,7 +31,7 @@ _SHORTEST_SLICE = 20 * SECOND
 
 def shard_count(job: Job) -> int:
     """The job's number of shards, which follows the size of the cluster at its first run."""
-    return job.pinned("shards", _SHARDS_PER_TASK * parallelism(job.spark))
+    return int(job.pinned("shards", _SHARDS_PER_TASK * parallelism(job.spark)))
 
 
 def successions(events: DataFrame, pattern: Succession, shards: int, matches_only: bool = False) -> DataFrame:
@@ -146,7 +146,9 @@ class _ShardedLanes:
         """Counts of the results, with their column ``event_time`` as the watermarked ``ts``."""
         schema = StructType([self._schema[name] for name in by]).add("ts", "timestamp").add("weight", "long")
         processor = rules.TallyingShard(self._shard, event_time, list(by))
-        return self._groups.transformWithStateInPandas(processor, schema, "append", "EventTime", eventTimeColumnName="ts")
+        return self._groups.transformWithStateInPandas(
+            processor, schema, "append", "EventTime", eventTimeColumnName="ts"
+        )
 
 
 def _bit(condition: Column, bit: int) -> Column:

@@ -5,19 +5,16 @@ that the job watches, and the job catches up before the next one comes. No row i
 however short the job's waiting time, and its state never holds much more than one stretch.
 """
 
-from __future__ import annotations
-
-import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import position_among
+from tillwatch.operators.skew import with_range_number
 from tillwatch.session import parallelism
 from tillwatch.sources.endpoints import Endpoint, NumberedTextFolder, ParquetFolder
 from tillwatch.sources.files import SharedPath
@@ -26,11 +23,12 @@ from tillwatch.sources.scratch import scratch_path
 from tillwatch.sources.sinks import clustered
 from tillwatch.streaming.job import Job, Mode, Run
 
-_ROWS_PER_TASK = 1_000_000
+_MOST_ROWS_PER_TASK = 1_000_000
+_FEWEST_ROWS_PER_TASK = 10_000
 _TIME = "replay_time"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Recording:
     """A stored feed: its ``rows``, and the same rows with the time at which to replay each."""
 
@@ -39,54 +37,56 @@ class Recording:
     as_text: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str = "ts") -> Recording:
+    def of(cls, rows: DataFrame, time: str = "ts") -> Self:
         """Rows to replay as they are, in the order of column ``time``."""
         return cls(rows, rows.withColumn(_TIME, F.unix_seconds(time)))
 
     @classmethod
-    def of_lines(cls, lines: DataFrame, line_format: LineFormat, as_text: bool = False) -> Recording:
+    def of_lines(cls, lines: DataFrame, line_format: LineFormat, as_text: bool = False) -> Self:
         """Lines to replay unchanged, in the order of the times they hold, optionally as text files."""
         timed = line_format.parse(lines).select(*lines.columns, F.unix_seconds("ts").alias(_TIME))
         return cls(lines, timed, as_text)
 
     def endpoint(self, path: str) -> Endpoint:
         """The folder at ``path`` as a job should read it."""
+        options = {"recursiveFileLookup": "true"}
         if self.as_text:
-            return NumberedTextFolder(path, options={"recursiveFileLookup": "true"})
-        return ParquetFolder(path, self.rows.schema.toDDL(), options={"recursiveFileLookup": "true"})
+            return NumberedTextFolder(path, options=options)
+        return ParquetFolder(path, self.rows.schema.toDDL(), options=options)
 
-    def write_stretches(self, path: str, cuts: list[int]) -> None:
+    def write_stretches(self, path: str, cuts: Sequence[int], rows_per_file: int) -> None:
         """Write the rows between each two ``cuts`` to ``path/stretch=N``. Rows without a time go anywhere."""
-        rows = self.timed.withColumn("stretch", F.lit(0))
+        rows = self.rows.withColumn("stretch", F.lit(0))
         if cuts:
-            by_time = position_among(F.col(_TIME), F.from_json(F.lit(json.dumps(cuts)), "array<bigint>"), len(cuts))
-            anywhere = F.pmod(F.hash(*self.timed.columns), F.lit(len(cuts) + 1))
-            rows = clustered(rows.withColumn("stretch", F.when(F.isnull(_TIME), anywhere).otherwise(by_time)), "stretch")
+            placed = with_range_number(self.timed, "stretch", F.col(_TIME), [str(cut) for cut in cuts]).drop(_TIME)
+            anywhere = F.pmod(F.hash(*self.rows.columns), F.lit(len(cuts) + 1))
+            rows = clustered(placed.withColumn("stretch", F.coalesce("stretch", anywhere)), "stretch")
         if self.as_text:
-            rows.select(NumberedTextFolder.encoded(), "stretch").write.partitionBy("stretch").text(path)
-        else:
-            rows.drop(_TIME).write.partitionBy("stretch").parquet(path)
+            rows = rows.select(NumberedTextFolder.encoded(), "stretch")
+        writer = rows.write.partitionBy("stretch").option("maxRecordsPerFile", rows_per_file)
+        writer.save(path, "text" if self.as_text else "parquet")
 
 
 def replay(
-    start: Callable[..., Job],
-    *recordings: Recording,
-    output: str | None = None,
-    batches: int = 1,
-    **settings: Any,
+    start: Callable[..., Job], *recordings: Recording, output: str | None = None, batches: int = 1, **settings: Any
 ) -> Job:
     """Run ``start(spark, *sources, output, run=..., **settings)`` over the recordings, to their end.
 
     There are ``batches`` stretches, or more if a task would otherwise get over a million rows of one.
-    Without an ``output``, the job's tables last as long as the application.
+    ``output`` must be new; without it, the job's tables last as long as the application.
     """
-    spark = recordings[0].timed.sparkSession
-    folder = SharedPath(spark, scratch_path(spark, "replay"))
+    spark = recordings[0].rows.sparkSession
+    if output and SharedPath(spark, output).names():
+        raise ValueError(f"A replay starts from the beginning, so it cannot add to {output}")
+    rows_per_task = math.ceil(sum(recording.rows.count() for recording in recordings) / parallelism(spark))
+    batches = max(batches, math.ceil(rows_per_task / _MOST_ROWS_PER_TASK))
     cuts = _cuts(recordings, batches)
+
+    folder = SharedPath(spark, scratch_path(spark, "replay"))
     feeds = [(folder / f"staged_{n}", (folder / f"inbox_{n}").make_folder()) for n in range(len(recordings))]
     sources = []
     for recording, (staged, inbox) in zip(recordings, feeds):
-        recording.write_stretches(str(staged), cuts)
+        recording.write_stretches(str(staged), cuts, max(math.ceil(rows_per_task / batches), _FEWEST_ROWS_PER_TASK))
         sources.append(recording.endpoint(str(inbox)))
 
     for number, mode in enumerate([Mode.CATCH_UP] * len(cuts) + [Mode.FINISH]):
@@ -98,10 +98,8 @@ def replay(
     return job
 
 
-def _cuts(recordings: tuple[Recording, ...], batches: int) -> list[int]:
+def _cuts(recordings: Sequence[Recording], batches: int) -> list[int]:
     """The epoch seconds at which the second and later stretches begin."""
-    batch_rows = _ROWS_PER_TASK * parallelism(recordings[0].rows.sparkSession)
-    batches = max(batches, math.ceil(sum(recording.rows.count() for recording in recordings) / batch_rows))
     if batches <= 1:
         return []
     times = reduce(DataFrame.union, [recording.timed.select(_TIME) for recording in recordings])
