@@ -16,6 +16,14 @@ def spark():
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # The rest only cuts the fixed cost of running thousands of tiny jobs.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -85,7 +85,7 @@ class Sliding:
         return self._unstrip(self._strips(events, keys, earlier=earlier), keys, prev_cnt=earlier)
 
     def top(self, events: DataFrame, key: str, n: int, groups: Sequence[str] = (), weight: str = "1") -> DataFrame:
-        """The ``n`` keys with the most events per window and group of a table, as ``rank_counts`` gives them.
+        """The ``n`` keys with the most events per window and group of a table. A row counts ``weight`` times.
 
         If ``n`` keys reach some count in all windows of a strip, a key that reaches it in none cannot
         be ranked there. That removes the long tail before it is expanded into windows and sorted.

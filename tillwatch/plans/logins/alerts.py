@@ -60,6 +60,19 @@ def find_pairs(logins: DataFrame, limit: timedelta = HORIZON) -> DataFrame:
     )
 
 
+def false_pair_alerts(logins: DataFrame, limit: timedelta = HORIZON) -> DataFrame:
+    """Per day, the pair alerts that are only one failure sent twice, and the users alerted for nothing else."""
+    resent = "first_fail_ts = last_fail_ts AND first_ip <=> last_ip"
+    users = find_pairs(logins, limit).groupBy(utc_date("first_fail_ts").alias("alert_date"), "user_id")
+    users = users.agg(F.count("*").alias("alerts"), count_where(resent).alias("false_alerts"))
+    return users.groupBy("alert_date").agg(
+        F.sum("alerts").alias("alerts"),
+        F.sum("false_alerts").alias("false_alerts"),
+        F.count("*").alias("alerted_users"),
+        count_where("false_alerts = alerts").alias("falsely_alerted_users"),
+    )
+
+
 def find_runs(logins: DataFrame, limit: timedelta = HORIZON) -> DataFrame:
     """One row per chain of overlapping pairs, so that a sustained attack is reported once and in full."""
     timeline = Timeline.of(logins, ["user_id"]).before(previous=nearest(f"struct(ts, {IS_FAILURE} AS failed)"))

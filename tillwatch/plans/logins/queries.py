@@ -58,6 +58,11 @@ def login_fail_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return alerts.find_pairs(load(spark, tables, "login_events"))
 
 
+def false_login_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, the pair alerts that resent failures raised."""
+    return alerts.false_pair_alerts(load(spark, tables, "login_events"))
+
+
 def login_fail_runs(spark: SparkSession, tables: str) -> DataFrame:
     """One row per sustained attack."""
     return alerts.find_runs(load(spark, tables, "login_events"))

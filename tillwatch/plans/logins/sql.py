@@ -59,6 +59,13 @@ LOGIN_FAIL_PAIRS = f"SELECT first_seq, last_seq, user_id, {_FAIL_TIMES}, first_i
 LOGIN_FAIL_PAIRS_JOB = f"""
 SELECT first_seq, user_id, {_FAIL_TIMES}, '在2秒内连续2次登陆失败！' AS warning_msg FROM {_pairs(_placed(_FEED))}"""
 
+FALSE_LOGIN_ALERTS = f"""
+SELECT make_timestamp(first_t)::DATE AS alert_date, count(*) AS alerts, count(*) FILTER (NOT genuine) AS false_alerts,
+       count(DISTINCT user_id) AS alerted_users,
+       alerted_users - count(DISTINCT user_id) FILTER (genuine) AS falsely_alerted_users
+FROM (SELECT *, first_t <> last_t OR first_ip IS DISTINCT FROM last_ip AS genuine FROM {_pairs(_LOGINS)})
+GROUP BY alert_date"""
+
 LOGIN_FAIL_RUNS = f"""
 SELECT min_by(seq, place) AS first_seq, user_id, make_timestamp(min(t)) AS first_fail_ts,
        make_timestamp(max(t)) AS last_fail_ts, count(*) AS fail_count, count(DISTINCT ip) AS ip_count

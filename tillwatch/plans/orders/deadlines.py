@@ -10,8 +10,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.time import MINUTE, seconds_between
+from tillwatch.functions.time import DAY, HOUR, MINUTE, seconds_between
 from tillwatch.operators.patterns import Step, Succession
+from tillwatch.operators.windows import Sliding
 from tillwatch.sources.sinks import replace_table
 
 DEADLINE = 10 * MINUTE
@@ -20,6 +21,10 @@ REMINDER_DEADLINE = 15 * MINUTE
 CREATE = Step("created", "event_type = 'create'")
 PAY = Step("paid", "event_type = 'pay'")
 
+# A payment outage shows as a window with enough orders, of which most time out.
+OUTAGE_WINDOWS = Sliding(HOUR, 5 * MINUTE)
+IS_OUTAGE = "created >= 10 AND 2 * timed_out > created"
+
 _CREATE_COLUMNS = ("created.seq AS create_seq", "order_id", "created.ts AS create_ts")
 
 
@@ -68,7 +73,7 @@ def store_open_orders(order_events: DataFrame, output: str, switch: datetime, de
     return path
 
 
-def signup_conversions(events: DataFrame, limit: timedelta = timedelta(days=1)) -> DataFrame:
+def signup_conversions(events: DataFrame, limit: timedelta = DAY) -> DataFrame:
     """The same pattern on a general event table: which signups lead to a purchase within ``limit``.
 
     Such a table has zoneless times and may repeat an id. A purchase must come strictly later by time

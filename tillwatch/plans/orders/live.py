@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.time import HOUR, MINUTE, SECOND
+from tillwatch.functions.time import SECOND
 from tillwatch.operators.windows import Sliding
-from tillwatch.plans.orders.deadlines import CREATE, DEADLINE, PAY, paid_within, statuses
+from tillwatch.plans.orders.deadlines import CREATE, DEADLINE, IS_OUTAGE, OUTAGE_WINDOWS, PAY, paid_within, statuses
 from tillwatch.sources.endpoints import Endpoint, ParquetFolder
 from tillwatch.sources.lines import ORDER_LINES
 from tillwatch.sources.tables import SCHEMAS
@@ -79,17 +79,17 @@ def timeout_rate_job(
     source: Endpoint,
     output: str,
     *,
-    window: timedelta = HOUR,
-    slide: timedelta = 5 * MINUTE,
+    window: timedelta = OUTAGE_WINDOWS.size,
+    slide: timedelta = OUTAGE_WINDOWS.slide,
     deadline: timedelta = DEADLINE,
-    alarm_orders: int = 10,
-    alarm_rate: float = 0.5,
+    alarm: str = IS_OUTAGE,
     delay: timedelta = DELAY,
     run: Run = Run(),
 ) -> Job:
     """Write the share of timed-out orders per sliding window to ``timeout_rates``, to spot payment outages.
 
     Outcomes are windowed by their deadline, so a window is written once, when its last order is settled.
+    ``alarm`` is a SQL condition on ``created``, ``timed_out`` and ``timeout_rate``.
     """
     job = Job(spark, output, run, window=window, slide=slide, deadline=deadline)
     pattern = paid_within(deadline)
@@ -101,11 +101,7 @@ def timeout_rate_job(
         F.expr("sum(if(matched, 0, weight)) AS timed_out"),
         lag=deadline,
     )
-    rates = counts.selectExpr(
-        "*",
-        "timed_out / created AS timeout_rate",
-        f"created >= {alarm_orders} AND timed_out > {alarm_rate} * created AS alarm",
-    )
+    rates = counts.selectExpr("*", "timed_out / created AS timeout_rate").withColumn("alarm", F.expr(alarm))
     return job.append(rates, Output("timeout_rates"))
 
 

@@ -59,6 +59,11 @@ def order_conversion_hourly(spark: SparkSession, tables: str) -> DataFrame:
     return reports.hourly_conversion(load(spark, tables, "order_events"))
 
 
+def payment_outages(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods of the archive in which most orders timed out."""
+    return reports.outages(load(spark, tables, "order_events"))
+
+
 def pay_wait_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Each day's estimated median and tail of the time from order to payment."""
     return reports.wait_quantiles(load(spark, tables, "order_events"))

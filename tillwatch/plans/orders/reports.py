@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.time import HOUR, MICROSECOND, MINUTE, floor_to, micros, period_number, shift, utc_date, within
 from tillwatch.operators.timeline import Timeline, greatest, nearest
-from tillwatch.plans.orders.deadlines import CREATE, DEADLINE, PAY, paid_within, payment_waits
+from tillwatch.operators.windows import Sliding
+from tillwatch.plans.orders.deadlines import CREATE, DEADLINE, IS_OUTAGE, OUTAGE_WINDOWS, PAY, paid_within, payment_waits
 from tillwatch.plans.orders.live import DELAY
 from tillwatch.sources.scratch import materialize
 
@@ -34,6 +35,16 @@ def hourly_conversion(order_events: DataFrame, deadline: timedelta = DEADLINE) -
     )
 
 
+def outages(order_events: DataFrame, windows: Sliding = OUTAGE_WINDOWS, deadline: timedelta = DEADLINE) -> DataFrame:
+    """The unbroken series of windows in which the live timeout alarm would have rung, with their worst rate."""
+    creates = payment_waits(order_events).groupBy(windows.pane("create_ts"))
+    missed = ~within("create_ts", "pay_ts", deadline)
+    panes = creates.agg(F.count("*").alias("created"), F.count_if(missed).alias("timed_out"))
+    counts = windows.combine(panes, [], F.sum("created").alias("created"), F.sum("timed_out").alias("timed_out"))
+    worst = F.expr("max(timed_out / created) AS peak_timeout_rate")
+    return windows.streaks(counts.where(IS_OUTAGE), [], F.count("*").alias("window_count"), worst)
+
+
 def wait_quantiles(order_events: DataFrame, percentiles: tuple[int, ...] = (50, 90, 95, 99)) -> DataFrame:
     """Per day of creation, sketched percentiles of the wait for payment, late payments included."""
     waits = payment_waits(order_events).where("wait_s IS NOT NULL")

@@ -41,6 +41,13 @@ SELECT make_timestamp(w) AS window_end, count(*) AS created, count(*) FILTER (NO
        timed_out / created AS timeout_rate, created >= 10 AND 2 * timed_out > created AS alarm
 FROM {windowed(_creates(_FEED), HOUR, 5 * MINUTE)} GROUP BY w"""
 
+PAYMENT_OUTAGES = f"""
+SELECT make_timestamp(min(w)) AS first_window_end, make_timestamp(max(w)) AS last_window_end,
+       count(*) AS window_count, max(rate) AS peak_timeout_rate
+FROM (SELECT w, avg(if(in_time, 0, 1)) AS rate, w // {5 * MINUTE} - row_number() OVER (ORDER BY w) AS outage
+      FROM {windowed(_CREATES, HOUR, 5 * MINUTE)} GROUP BY w HAVING count(*) >= 10 AND rate > 0.5)
+GROUP BY outage"""
+
 ORDER_STATE_UPSERT_STREAM = f"""
 SELECT order_id, count(*) AS event_count,
        make_timestamp(min(t) FILTER (event_type = 'create')) AS first_create_ts,

@@ -38,6 +38,11 @@ def top_urls(spark: SparkSession, tables: str) -> DataFrame:
     return rankings.top_traffic(load(spark, tables, "web_requests"))
 
 
+def top_ips(spark: SparkSession, tables: str) -> DataFrame:
+    """The five most active addresses of every window in the archive."""
+    return rankings.top_traffic(load(spark, tables, "web_requests"), by="ip")
+
+
 def top_urls_report(spark: SparkSession, tables: str) -> DataFrame:
     """Each window's most requested URLs as a text leaderboard."""
     return rankings.BOARDS["url"].render(top_urls(spark, tables), "url")

@@ -16,7 +16,9 @@ _VISIT = "(PARTITION BY ip, session ORDER BY t, seq)"
 
 TOP_URLS_JOB = ranking(windowed(valid(LOG_LINES), MINUTE, _SLIDE), "url", 5)
 
-TOP_IPS_JOB = ranking(_IP_WINDOWS, "ip", 5)
+TOP_IPS = ranking(_IP_WINDOWS, "ip", 5)
+
+TOP_IPS_JOB = TOP_IPS
 
 TOP_URLS = ranking(_URL_WINDOWS, "url", 5)
 
