@@ -10,7 +10,10 @@ from datetime import UTC, datetime, timedelta
 
 _MIDNIGHT = datetime(2024, 3, 4, tzinfo=UTC)
 _MARKS = (-86_400, -7_200, -3_600, -1_800, -900, -600, -60, 0, 300, 600, 900, 1_800, 3_600)
-_JUNK = ("", " \t", "id,type,time", "1;2;3", "1,2", "1.5,2,3,4,1709510400", "1,2,3,4,1709510400000", "﻿1", "a\nb")
+_JUNK = (
+    *("", " \t", "id,type,time", "1;2;3", "1,2", "\N{BYTE ORDER MARK}1", "a\nb"),
+    *("1.5,2,3,4,1709510400", "1,2,3,4,1709510400000"),
+)
 
 _USERS = (7, 7, 7, 7, 7, 7, 0, -3, 1, 2, 3, 2**62)
 _ITEMS = (10, 10, 10, 10, 10, 0, -1, 11, 12, 2**40)

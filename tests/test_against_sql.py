@@ -2,11 +2,19 @@
 
 import importlib
 import inspect
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import assert_same, data_folder, run_sql
+from tillwatch.functions.time import DAY
 from tillwatch.plans.catalog import QUERIES
+from tillwatch.plans.logins.live import burst_warnings_job
+from tillwatch.plans.orders.live import order_timeout_job
+from tillwatch.plans.shop.live import hot_items_job
+from tillwatch.sources.tables import load
+from tillwatch.streaming.replay import Recording, replay
 
 
 def statement_for(name: str) -> str | None:
@@ -33,6 +41,21 @@ def test_live_query_on_awkward_tables_across_restarts(spark, awkward, name):
     assert_same(QUERIES[name](spark, awkward, batches=3), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "start", "source", "results"),
+    [
+        ("hot_items_job", hot_items_job, "behavior_topic", ["rankings"]),
+        ("login_fail_bursts_job", burst_warnings_job, "login_events", ["warnings"]),
+        ("order_timeout_job", order_timeout_job, "order_feed", ["paid", "timed_out"]),
+    ],
+)
+def test_any_order_of_arrival_is_fine_if_the_job_waits_long_enough(spark, awkward, name, start, source, results):
+    shuffled = Recording.of(load(spark, awkward, source), "timestamp_seconds(hash(*))")
+    job = replay(start, shuffled, batches=3, delay=2 * DAY)
+    assert_same(reduce(DataFrame.union, map(job.table, results)), run_sql(statement_for(name), awkward))
+    assert job.late_rows() == 0
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_on_sample_tables(spark, name):
     tables = data_folder("sf0.001")

@@ -18,7 +18,8 @@ def test_published_lines_come_back_unchanged(spark, tmp_path, folder):
 
 
 def test_numbered_files_keep_numbers_and_line_feeds(spark, tmp_path):
-    rows, files = [(-4, "﻿first"), (9, "two\nlines\tand a tab")], NumberedTextFolder(str(tmp_path / "files"))
+    rows = [(-4, "\N{BYTE ORDER MARK}first"), (9, "two\nlines\tand a tab")]
+    files = NumberedTextFolder(str(tmp_path / "files"))
     files.publish(frame(spark, rows, "seq bigint, line string"))
     assert tuples(files.read(spark), "seq", "line") == rows
 

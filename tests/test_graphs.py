@@ -50,6 +50,13 @@ def test_a_hub_does_not_swallow_the_communities_around_it(spark, no_broadcasts):
     assert [{found[node] for node in clique} for clique in cliques] == [{10}, {20}, {30}, {40}]
 
 
+def test_a_chain_of_equal_links_falls_into_stretches(spark):
+    chain = frame(spark, [(node, node + 1, 2) for node in range(99)], "a bigint, b bigint, weight bigint")
+    communities = [community for _, community in tuples(find_communities(chain))]
+    assert communities == sorted(communities)
+    assert 5 <= len(set(communities)) <= 20
+
+
 @pytest.mark.parametrize("threshold", [0.4, 0.75])
 def test_similar_sets_are_exactly_those_of_brute_force(spark, no_broadcasts, threshold):
     rng = random.Random(2)

@@ -23,6 +23,7 @@ from tillwatch.sources.endpoints import TextFolder
 from tillwatch.sources.lines import LOGIN_LINES
 from tillwatch.streaming import job as job_module
 from tillwatch.streaming.job import Job, Mode, Run
+from tillwatch.streaming.lanes import Sharding
 
 CATCH_UP, FINISH = Run(Mode.CATCH_UP), Run(Mode.FINISH)
 
@@ -139,6 +140,18 @@ def test_a_batch_that_fails_between_two_outputs_is_written_once(feed, monkeypatc
     assert tuples(job.table("timed_out"), "order_id") == [(2,)]
 
 
+def test_a_heavy_order_is_spread_over_all_shards_and_late_payments_are_still_dropped(feed):
+    feed.send(*[order(0, "create", 0)] * 200, order(9, "other", 10))
+    assert state_rows(job := feed.run(order_timeout_job, heavy="order_id = 0")) == Sharding.of(job).shards
+
+    feed.send(order(0, "pay", 5), order(0, "pay", 20), order(0, "create", 20), order(0, "pay", 20))
+    feed.send(order(0, "create", 20))
+    job = feed.run(order_timeout_job, FINISH, heavy="order_id = 0")
+    assert tuples(job.table("paid"), "create_ts", "pay_ts") == [(0, 20)] * 200 + [(20, 20)]
+    assert tuples(job.table("timed_out"), "create_ts") == [(20,)]
+    assert job.late_rows() > 0
+
+
 def test_a_late_request_joins_two_visits(feed):
     feed.send(request("00:00:00"), request("00:30:00"), request("01:00:00"))
     assert tuples(feed.run(visits_job, delay=HOUR).table("visits")) == []

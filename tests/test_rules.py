@@ -1,10 +1,20 @@
 """The stream rules against event-by-event models, for any history and any way of cutting it into batches."""
 
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillwatch.streaming.rules import FIRST, SECOND, BurstRule, LookbackRule, PeriodRule, Shard, SuccessionRule
+from tillwatch.streaming.rules import (
+    FIRST,
+    SECOND,
+    BurstRule,
+    LookbackRule,
+    PeriodRule,
+    Shard,
+    SuccessionRule,
+    thin_shared_events,
+)
 
 MILLISECOND = 1_000
 SPAN = 3 * MILLISECOND
@@ -53,10 +63,10 @@ def test_successions_are_settled_as_soon_as_they_are_certain(history, cuts, adja
         if role & FIRST:
             matched = bool(later and later[0][3] & SECOND and later[0][0] - time < SPAN)
             certain = min([time + SPAN, *(row[0] for row in later)])
-            expected.append((key, seq, later[0][1] if matched else None, first_batch_after(certain, cuts)))
+            expected.append((key, seq, later[0][0] if matched else None, first_batch_after(certain, cuts)))
     rule = SuccessionRule(SPAN, adjacent, matches_only=False)
     found = run(rule, history, cuts, lambda role: -SPAN if adjacent or role & SECOND else 0)
-    settled = [(key, seq, then if matched else None, now) for key, _, seq, _, then, _, matched, now in found]
+    settled = [(key, seq, then if matched else None, now) for key, _, seq, then, _, matched, now in found]
     assert sorted(settled) == sorted(expected)
 
 
@@ -93,3 +103,13 @@ def test_periods_are_neither_extended_nor_overlapping(history, cuts):
         weights[key, starts[key]] = weights.get((key, starts[key]), 0) + 1
     expected = [(key, start, weight, first_batch_after(start + SPAN, cuts)) for (key, start), weight in weights.items()]
     assert run(PeriodRule(SPAN), history, cuts, None) == sorted(expected)
+
+
+def test_only_shared_events_are_thinned_and_across_batches():
+    def batch(*rows: tuple) -> pa.RecordBatch:
+        return pa.record_batch([list(column) for column in zip(*rows)], names=["seq", "ts", "weight", "shared"])
+
+    private = batch((1, 0, 1, False), (2, 0, 1, False))
+    batches = [private, batch((5, 0, 1, True)), batch((3, 0, 1, True), (4, 9, 1, True))]
+    thinned = [tuple(row.values()) for part in thin_shared_events(batches) for row in part.to_pylist()]
+    assert sorted(thinned) == [(1, 0, 1, False), (2, 0, 1, False), (4, 9, 1, True), (5, 0, 2, True)]

@@ -51,6 +51,11 @@ def test_a_salted_join_equals_a_plain_one(spark, events, no_broadcasts, how):
     assert tuples(lookup(events, table, ["key"], how)) == tuples(events.join(table, "key", how))
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, no_broadcasts):
+    rows = spark.range(ROWS).selectExpr("id AS seq", "CAST(id % 2 AS int) AS key")
+    assert lookup(rows, frame(spark, [(1,), (2**40,)], "key bigint"), ["key"]).count() == ROWS / 2
+
+
 def test_a_salted_join_deals_a_heavy_key_over_several_tasks(spark, events, no_broadcasts):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     try:

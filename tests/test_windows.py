@@ -56,7 +56,8 @@ def test_windows_must_cover_all_time():
 
 
 def test_hot_items_with_a_tie_a_purchase_and_a_view_on_the_edge(spark):
-    events = [(10, "pv", 0), (10, "pv", 1), (20, "pv", 2), (30, "pv", 3), (40, "pv", 4), (40, "buy", 5), (40, "pv", 300)]
+    events = [(10, "pv", 0), (10, "pv", 1), (20, "pv", 2), (30, "pv", 3)]
+    events += [(40, "pv", 4), (40, "buy", 5), (40, "pv", 300)]
     rows = [(seq, 1, item, 1, behavior, at(second)) for seq, (item, behavior, second) in enumerate(events)]
     ranking = shop.rank_items(frame(spark, rows, "behaviors"))
     assert tuples(ranking) == [

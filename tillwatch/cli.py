@@ -143,8 +143,18 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind in _OPTION_TYPES:
-        hint = None if required else "default: %(default)s"
-        command.add_argument(flag, type=_OPTION_TYPES[kind], required=required, default=parameter.default, help=hint)
+        settings = {"type": _OPTION_TYPES[kind], "required": required, "default": parameter.default}
+        command.add_argument(flag, **settings, help=_hint(parameter))
+
+
+def _hint(parameter: inspect.Parameter) -> str | None:
+    if parameter.name in SCHEMAS:
+        return "path of that Parquet table"
+    if parameter.annotation in (Endpoint, DataFrame):
+        return "a folder of text files, kafka://SERVERS/TOPIC, messages:FOLDER, TABLE:FOLDER or socket://HOST:PORT"
+    if isinstance(parameter.default, timedelta):
+        return f"a duration such as 5m (default: {parameter.default.total_seconds():g}s)"
+    return None if parameter.default in (parameter.empty, "") else "default: %(default)s"
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace) -> Any:
@@ -156,6 +166,5 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if kind is lines.LineFormat:
         return replace(_LINE_FORMATS.get(value, parameter.default), time_zone=options.time_zone)
     if kind is DataFrame:
-        # A parameter named after an input table takes the path of such a table.
         return endpoint(f"{parameter.name}:{value}" if parameter.name in SCHEMAS else value).read(spark)
     return value

@@ -22,6 +22,6 @@ def count_where(condition: Expression) -> Column:
 
 
 def floor_div(number: Expression, divisor: int) -> Column:
-    """Exact integer division that rounds down, for negative numbers too."""
+    """Exact floor division, for negative numbers too."""
     number, by = as_column(number), F.lit(divisor)
     return F.call_function("div", number - F.pmod(number, by), by)

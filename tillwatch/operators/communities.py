@@ -8,12 +8,12 @@ from tillwatch.operators.timeline import Timeline, total
 from tillwatch.sources.scratch import materialize, materialize_and_measure
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame, min_growth: float = 0.05) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``, ``b``, ``weight``, and the smallest node of its ``community``.
 
     Every node starts alone. In each pass many communities join a neighbour at once and the graph is
     contracted, so later passes work on far fewer rows. Every merger raises the modularity. The search
-    ends when it is at least zero and a pass has added less than ``min_gain``.
+    ends when a pass adds less than ``min_growth`` of it or no merger is left, so never below zero.
     """
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "CAST(weight AS double)")
     original, size = materialize_and_measure(both_ways, weight=F.sum("weight"))
@@ -25,7 +25,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
             break
         passes.append(mergers.select("a", "b"))
         modularity += effect["gain"]
-        if effect["gain"] < min_gain and modularity >= 0:
+        if effect["gain"] < min_growth * modularity:
             break
         contracted = _relabel(_relabel(graph, passes[-1], "a", "b"), passes[-1], "b", "a", like=graph)
         graph = materialize(contracted.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
@@ -51,9 +51,11 @@ def _mergers(graph: DataFrame) -> DataFrame:
     volumes = _volumes(graph)
     sized = lookup(graph.where("a <> b"), volumes.toDF("a", "volume_a"), ["a"], spread_by="b")
     sized = lookup(sized, volumes.toDF("b", "volume_b"), ["b"], spread_by="a", like=graph)
-    options = sized.selectExpr("*", "weight - volume_a * volume_b AS surplus").where("surplus > 0")
-    best = options.groupBy("a").agg(F.expr("max(struct(surplus, volume_b, b, volume_a, weight)) AS best"))
-    wishes = materialize(best.select("a", "best.*").where("volume_b > volume_a OR (volume_b = volume_a AND b > a)"))
+    # Ties are drawn by lot. Broken by id, they would make a whole chain wait for its last node.
+    options = sized.selectExpr("*", "weight - volume_a * volume_b AS surplus", "xxhash64(b) AS lot")
+    choice = F.expr("max(struct(surplus, volume_b, lot, b, volume_a, weight)) AS choice")
+    chosen = options.where("surplus > 0").groupBy("a").agg(choice).select("a", "choice.*")
+    wishes = materialize(chosen.where("volume_b > volume_a OR (volume_b = volume_a AND lot > xxhash64(a))"))
 
     queues = Timeline.of(wishes.selectExpr("*", "volume_a / weight AS looseness"), ["b"], ["looseness", "a"])
     gain = "2 * (weight - volume_a * (volume_b + coalesce(ahead, 0))) AS gain"

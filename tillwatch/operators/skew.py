@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -27,6 +28,19 @@ def share_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, shares * SAMPLES_PER_SHARE / max(rows.count(), 1)), seed=0)
 
 
+def heavy_condition(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A SQL condition that holds for the keys that are heavy in ``rows``; empty if none is."""
+    hashes = sorted(_heavy_hashes(rows, keys)["_hash"].to_pylist())
+    return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else ""
+
+
+def _heavy_hashes(rows: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The ``_hash`` of each heavy key, of which there are MAX_SHARES / 4 at most, and its shares as ``_ways``."""
+    counts = share_sample(rows.select(*keys)).groupBy(F.xxhash64(*keys).alias("_hash")).count()
+    heavy = counts.where(f"count >= {HEAVY_SAMPLES}")
+    return heavy.selectExpr("_hash", f"count DIV {SAMPLES_PER_SHARE} AS _ways").toArrow()
+
+
 def with_range_number(rows: DataFrame, name: str, point: Column, bounds: Sequence[str]) -> DataFrame:
     """Add how many of the ascending ``bounds``, given as JSON, are at or below ``point``; null if it is null.
 
@@ -87,11 +101,8 @@ class SkewedRows:
 
     def _salt(self) -> None:
         spark = self._rows.sparkSession
-        counts = share_sample(self._like.select(*self._keys)).groupBy(F.xxhash64(*self._keys).alias("_hash"))
-        heavy = counts.count().where(f"count >= {HEAVY_SAMPLES}")
-        # At most MAX_SHARES / 4 rows, fixed here so that both sides of a join agree on them.
-        ways = heavy.selectExpr("_hash", f"count DIV {SAMPLES_PER_SHARE} AS _ways").toArrow()
-        self._heavy = spark.createDataFrame(ways)
+        # Fixed here, so that both sides of a join agree on them.
+        self._heavy = spark.createDataFrame(_heavy_hashes(self._like, self._keys))
         salt = F.expr(f"pmod(xxhash64({self._spread_by}), _ways)")
         self._salted = self._with_ways(self._rows).withColumn("_salt", salt).drop("_ways")
         if self._keep:
@@ -100,7 +111,9 @@ class SkewedRows:
             self._salted = placed.sortWithinPartitions(*columns).persist()
 
     def _with_ways(self, rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn("_hash", F.xxhash64(*self._keys))
+        # Equal values of different types would hash differently.
+        keys = [F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys]
+        hashed = rows.withColumn("_hash", F.xxhash64(*keys))
         return hashed.join(F.broadcast(self._heavy), "_hash", "left").drop("_hash").fillna(1, ["_ways"])
 
 

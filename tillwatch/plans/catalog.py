@@ -13,7 +13,7 @@ from tillwatch.plans.traffic import queries as traffic
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for module in (shop, traffic, logins, orders, intake)
+    for module in (intake, orders, logins, traffic, shop)
     for name, query in vars(module).items()
     if inspect.getmodule(query) is module and not name.startswith("_")
 }

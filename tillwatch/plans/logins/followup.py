@@ -9,13 +9,14 @@ from tillwatch.functions.time import HOUR, MINUTE, period_number, shift, within
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.timeline import Timeline, nearest
 from tillwatch.plans.logins.alerts import find_pairs, suspect_logins
+from tillwatch.plans.shop.behavior import IS_BUY
 from tillwatch.sources.scratch import materialize
 
 
 def purchases_at_risk(logins: DataFrame, behaviors: DataFrame, limit: timedelta = HOUR) -> DataFrame:
     """The purchases made less than ``limit`` after a suspect login of the buyer, with the latest such login."""
     suspects = materialize(suspect_logins(logins)).selectExpr("user_id", "ts", "seq", "ip", "false AS is_buy")
-    buys = behaviors.where("behavior = 'buy'").selectExpr("user_id", "ts", "seq", "item_id", "true AS is_buy")
+    buys = behaviors.where(IS_BUY).selectExpr("user_id", "ts", "seq", "item_id", "true AS is_buy")
     timeline = Timeline.of(buys.unionByName(suspects, allowMissingColumns=True), ["user_id"], ["ts", "is_buy", "seq"])
     events = timeline.before(login=nearest("struct(ts, ip)", "NOT is_buy")).rows
     return events.where(F.col("is_buy") & within("login.ts", "ts", limit)).selectExpr(

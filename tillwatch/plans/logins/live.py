@@ -17,11 +17,13 @@ from tillwatch.plans.logins.alerts import (
     failure_burst,
     failure_pair,
 )
+from tillwatch.plans.shop.behavior import IS_BUY
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.sources.lines import BEHAVIOR_LINES, LOGIN_LINES
 from tillwatch.sources.sinks import create_table
 from tillwatch.streaming import patterns
 from tillwatch.streaming.job import Job, Output, Run
+from tillwatch.streaming.lanes import Sharding
 
 DELAY = SECOND
 
@@ -48,7 +50,7 @@ def burst_warnings_job(
     """
     job = Job(spark, output, run, horizon=horizon)
     logins = job.with_watermark(job.read(source), delay, "user_id IS NOT NULL")
-    bursts = patterns.bursts(logins, failure_burst(horizon, min_count), patterns.shard_count(job))
+    bursts = patterns.bursts(logins, failure_burst(horizon, min_count), Sharding.of(job))
     warnings = bursts.drop("alert_ts").withColumnsRenamed(BURST_COLUMNS)
     text = fill_template(message, seconds=_seconds(horizon), fail_count="fail_count")
     return job.append(warnings.withColumn("warning_msg", text), Output("warnings"))
@@ -67,7 +69,7 @@ def pair_warnings_job(
     """Write to ``warnings`` every two consecutive failures of a user that are less than ``limit`` apart."""
     job = Job(spark, output, run, limit=limit)
     logins = job.with_watermark(job.parse(source, LOGIN_LINES, numbered=True), delay)
-    pairs = patterns.successions(logins, failure_pair(limit), patterns.shard_count(job), matches_only=True)
+    pairs = patterns.successions(logins, failure_pair(limit), Sharding.of(job), matches_only=True)
     warnings = pairs.selectExpr(
         "earlier.seq AS first_seq", "user_id", "earlier.ts AS first_fail_ts", "later.ts AS last_fail_ts"
     )
@@ -91,10 +93,10 @@ def lockout_job(
     row is final, and is written, when it ends.
     """
     job = Job(spark, output, run, limit=limit, lock=lock)
-    shards = patterns.shard_count(job)
+    sharding = Sharding.of(job)
     logins = job.with_watermark(job.parse(source, LOGIN_LINES, numbered=True), delay)
-    alerts = patterns.match_counts(logins, failure_pair(limit), shards)
-    periods = patterns.fixed_periods(alerts, ["user_id"], lock, shards)
+    alerts = patterns.match_counts(logins, failure_pair(limit), sharding)
+    periods = patterns.fixed_periods(alerts, ["user_id"], lock, sharding)
     locks = periods.selectExpr("user_id", "start_ts AS locked_ts", "end_ts AS unlock_ts", "weight AS alert_count")
     return job.append(locks, Output("locks"))
 
@@ -139,22 +141,24 @@ def risky_purchases_job(
     *,
     lookback: timedelta = 30 * MINUTE,
     delay: timedelta = MINUTE,
+    heavy: str = "",
     run: Run = Run(),
 ) -> Job:
     """Write to ``purchases`` each buy message whose user failed to log in less than ``lookback`` before.
 
     A purchase is judged once both feeds have passed it, so it does not matter which runs ahead.
+    ``heavy`` is a SQL condition for users whose events should be spread over many tasks.
     """
-    job = Job(spark, output, run, lookback=lookback)
+    job = Job(spark, output, run, lookback=lookback, heavy=heavy)
     behaviors = job.parse(behavior_source, BEHAVIOR_LINES, quarantine="behavior_quarantine")
     logins = job.parse(login_source, LOGIN_LINES, quarantine="login_quarantine")
     purchase = ["topic_partition", "msg_offset", "user_id", "item_id"]
     flagged = patterns.preceded_by(
-        job.with_watermark(behaviors, delay, "behavior = 'buy'").select(*purchase, "ts"),
+        job.with_watermark(behaviors, delay, IS_BUY).select(*purchase, "ts"),
         job.with_watermark(logins, delay, IS_FAILURE),
         ["user_id"],
         lookback,
-        patterns.shard_count(job),
+        Sharding.of(job, heavy),
     )
     purchases = flagged.selectExpr(*purchase, "ts AS buy_ts", "marks AS fail_count", "last_mark_ts AS last_fail_ts")
     return job.append(purchases, Output("purchases"))

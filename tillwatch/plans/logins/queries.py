@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.skew import heavy_condition
 from tillwatch.plans.cutoffs import VERDICT_CUTOFF
 from tillwatch.plans.logins import address_model, alerts, followup, live, networks
+from tillwatch.plans.shop.behavior import IS_BUY
 from tillwatch.sources.lines import BEHAVIOR_LINES, LOGIN_LINES
 from tillwatch.sources.scratch import materialize, scratch_path
 from tillwatch.sources.tables import load
@@ -45,7 +47,11 @@ def new_ip_logins_stream(spark: SparkSession, tables: str, batches: int = 1) ->
 def buys_after_failed_logins_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """The topic's purchases by users who failed to log in during the half hour before."""
     topic = Recording.of_lines(load(spark, tables, "behavior_topic"), BEHAVIOR_LINES)
-    return replay(live.risky_purchases_job, topic, _feed(spark, tables), batches=batches).table("purchases")
+    feed = _feed(spark, tables)
+    buyers = BEHAVIOR_LINES.events(topic.rows).where(IS_BUY).select("user_id")
+    failing = LOGIN_LINES.events(feed.rows).where(alerts.IS_FAILURE).select("user_id")
+    heavy = heavy_condition(buyers.union(failing), ["user_id"])
+    return replay(live.risky_purchases_job, topic, feed, batches=batches, heavy=heavy).table("purchases")
 
 
 def login_fail_bursts(spark: SparkSession, tables: str) -> DataFrame:

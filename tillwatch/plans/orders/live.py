@@ -1,4 +1,8 @@
-"""Live jobs on the order feed."""
+"""Live jobs on the order feed.
+
+``heavy`` is a SQL condition for orders with more events than one task can take, such as ``order_id = 0``
+for a placeholder. It spreads their work and does not change the results.
+"""
 
 from datetime import timedelta
 
@@ -12,8 +16,9 @@ from tillwatch.sources.endpoints import Endpoint, ParquetFolder
 from tillwatch.sources.lines import ORDER_LINES
 from tillwatch.sources.tables import SCHEMAS
 from tillwatch.streaming.job import Job, Output, Run
+from tillwatch.streaming.lanes import Sharding
 from tillwatch.streaming.outputs import keep_summaries
-from tillwatch.streaming.patterns import outcome_counts, shard_count, successions
+from tillwatch.streaming.patterns import outcome_counts, successions
 
 DELAY = SECOND
 
@@ -31,12 +36,13 @@ def order_timeout_job(
     *,
     deadline: timedelta = DEADLINE,
     delay: timedelta = DELAY,
+    heavy: str = "",
     paid_table: str = "paid",
     timeout_table: str = "timed_out",
     run: Run = Run(),
 ) -> Job:
     """Write each created order to one table as soon as it is paid, or to another at its deadline."""
-    job = Job(spark, output, run, deadline=deadline)
+    job = Job(spark, output, run, deadline=deadline, heavy=heavy)
     pattern = paid_within(deadline)
     events = job.with_watermark(job.parse(source, ORDER_LINES, numbered=True), delay, pattern.concerns)
 
@@ -45,7 +51,7 @@ def order_timeout_job(
         return Output(table, lambda batch: batch.where(F.col("status") == status).withColumns(wording).drop("status"))
 
     return job.append(
-        statuses(successions(events, pattern, shard_count(job))),
+        statuses(successions(events, pattern, Sharding.of(job, heavy))),
         outcome(paid_table, "paid", PAID_MESSAGE, PAID_LABEL),
         outcome(timeout_table, "timeout", TIMEOUT_MESSAGE, TIMEOUT_LABEL),
     )
@@ -59,6 +65,7 @@ def handover_job(
     open_orders: str,
     deadline: timedelta = DEADLINE,
     delay: timedelta = DELAY,
+    heavy: str = "",
     run: Run = Run(),
 ) -> Job:
     """Settle, in table ``settled``, the orders that ``store_open_orders`` saved at ``open_orders``.
@@ -66,11 +73,11 @@ def handover_job(
     They enter the job's state with its first batch and do not move its clock. A payment in the feed
     follows a saved create of the same instant.
     """
-    job = Job(spark, output, run, deadline=deadline)
+    job = Job(spark, output, run, deadline=deadline, heavy=heavy)
     payments = job.with_watermark(job.parse(source, ORDER_LINES), delay, PAY.where)
     creates = job.read(ParquetFolder(open_orders, SCHEMAS["order_events"]))
     events = payments.withColumn("seq", F.lit(_LAST_SEQ)).select(*creates.columns).union(creates)
-    settled = statuses(successions(events, paid_within(deadline), shard_count(job)))
+    settled = statuses(successions(events, paid_within(deadline), Sharding.of(job, heavy)))
     return job.append(settled.drop("deadline_ts"), Output("settled"))
 
 
@@ -84,6 +91,7 @@ def timeout_rate_job(
     deadline: timedelta = DEADLINE,
     alarm: str = IS_OUTAGE,
     delay: timedelta = DELAY,
+    heavy: str = "",
     run: Run = Run(),
 ) -> Job:
     """Write the share of timed-out orders per sliding window to ``timeout_rates``, to spot payment outages.
@@ -91,11 +99,11 @@ def timeout_rate_job(
     Outcomes are windowed by their deadline, so a window is written once, when its last order is settled.
     ``alarm`` is a SQL condition on ``created``, ``timed_out`` and ``timeout_rate``.
     """
-    job = Job(spark, output, run, window=window, slide=slide, deadline=deadline)
+    job = Job(spark, output, run, window=window, slide=slide, deadline=deadline, heavy=heavy)
     pattern = paid_within(deadline)
     events = job.with_watermark(job.parse(source, ORDER_LINES, numbered=True), delay, pattern.concerns)
     counts = Sliding(window, slide).aggregate(
-        outcome_counts(events, pattern, shard_count(job)),
+        outcome_counts(events, pattern, Sharding.of(job, heavy)),
         [],
         F.expr("sum(weight) AS created"),
         F.expr("sum(if(matched, 0, weight)) AS timed_out"),

@@ -1,12 +1,17 @@
 """The order jobs, run on a folder of input tables. What they write lasts as long as the application."""
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.skew import heavy_condition
 from tillwatch.plans.cutoffs import LIVE_SINCE, MODEL_CUTOFF
 from tillwatch.plans.orders import deadlines, live, reports, risk
 from tillwatch.sources.lines import ORDER_LINES
 from tillwatch.sources.scratch import scratch_path
 from tillwatch.sources.tables import load
+from tillwatch.streaming.job import Job
 from tillwatch.streaming.replay import Recording, replay
 
 
@@ -14,15 +19,21 @@ def _feed(spark: SparkSession, tables: str) -> Recording:
     return Recording.of_lines(load(spark, tables, "order_feed"), ORDER_LINES)
 
 
+def _watch_feed(start: Callable[..., Job], spark: SparkSession, tables: str, **settings: Any) -> Job:
+    """Replay the feed through a deadline job, which is told of the orders that are heavy in it."""
+    feed = _feed(spark, tables)
+    return replay(start, feed, heavy=heavy_condition(ORDER_LINES.events(feed.rows), ["order_id"]), **settings)
+
+
 def order_timeout_job(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """Both outputs of the live order monitor: paid and timed-out orders."""
-    job = replay(live.order_timeout_job, _feed(spark, tables), batches=batches)
+    job = _watch_feed(live.order_timeout_job, spark, tables, batches=batches)
     return job.table("paid").union(job.table("timed_out"))
 
 
 def order_timeout_rate_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """The live share of timed-out orders over a sliding hour."""
-    return replay(live.timeout_rate_job, _feed(spark, tables), batches=batches).table("timeout_rates")
+    return _watch_feed(live.timeout_rate_job, spark, tables, batches=batches).table("timeout_rates")
 
 
 def order_state_upsert_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
@@ -36,7 +47,7 @@ def resume_order_watch(spark: SparkSession, tables: str, batches: int = 1) -> Da
     """How the orders that were open at the switch from archive to feed were settled."""
     archive = load(spark, tables, "order_events")
     saved = deadlines.store_open_orders(archive, scratch_path(spark, "handover"), LIVE_SINCE)
-    return replay(live.handover_job, _feed(spark, tables), batches=batches, open_orders=saved).table("settled")
+    return _watch_feed(live.handover_job, spark, tables, batches=batches, open_orders=saved).table("settled")
 
 
 def order_status(spark: SparkSession, tables: str) -> DataFrame:

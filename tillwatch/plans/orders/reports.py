@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tillwatch.functions.time import HOUR, MICROSECOND, MINUTE, floor_to, micros, period_number, shift, utc_date, within
 from tillwatch.operators.timeline import Timeline, greatest, nearest
 from tillwatch.operators.windows import Sliding
-from tillwatch.plans.orders.deadlines import CREATE, DEADLINE, IS_OUTAGE, OUTAGE_WINDOWS, PAY, paid_within, payment_waits
+from tillwatch.plans.orders.deadlines import (
+    CREATE,
+    DEADLINE,
+    IS_OUTAGE,
+    OUTAGE_WINDOWS,
+    PAY,
+    paid_within,
+    payment_waits,
+)
 from tillwatch.plans.orders.live import DELAY
 from tillwatch.sources.scratch import materialize
 

@@ -14,11 +14,13 @@ from tillwatch.plans.intake.ingest import PARTITION_LAG, behavior_messages
 from tillwatch.plans.shop.behavior import IS_BUY, IS_CART, IS_VIEW, TALLIES
 from tillwatch.plans.shop.rankings import BOARD, LAST_HOUR, PLACES
 from tillwatch.sources.endpoints import Endpoint
+from tillwatch.sources.files import SharedPath
 from tillwatch.sources.lines import BEHAVIOR_LINES
-from tillwatch.sources.sinks import read_table, write_partitions
+from tillwatch.sources.sinks import empty_table, read_table, write_partitions
 from tillwatch.streaming.job import Job, Output, Run
+from tillwatch.streaming.lanes import Sharding
 from tillwatch.streaming.outputs import keep_summaries, publish_rankings
-from tillwatch.streaming.patterns import shard_count, successions
+from tillwatch.streaming.patterns import successions
 
 _HOT_LIST = "as_of timestamp, window_end timestamp, rank_no bigint, item_id bigint, cnt bigint"
 
@@ -52,7 +54,7 @@ def provisional_hot_items_job(
     delay: timedelta = timedelta(0),
     run: Run = Run(),
 ) -> Job:
-    """After every batch, write the ranking of all windows that are still open to ``hot_lists``.
+    """After every batch with views, write the ranking of all windows that are still open to ``hot_lists``.
 
     Each list has a rising ``refresh_no``, and ``as_of`` is the time of the newest view in it. Counts
     only grow, so a list follows from the one before and the counts that the batch changed.
@@ -63,10 +65,11 @@ def provisional_hot_items_job(
     path = job.declare("hot_lists", StructType.fromDDL(f"refresh_no int, {_HOT_LIST}"))
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        previous = read_table(spark, f"{path}/refresh_no={batch_id - 1}", _HOT_LIST)
-        known = previous.drop("rank_no").unionByName(changed.persist())
         try:
-            as_of = F.timestamp_micros(F.lit(known.agg(F.max(epoch_micros("as_of"))).first()[0] or 0))
+            if not changed.persist().count():
+                return
+            known = _previous_hot_list(spark, path, batch_id).drop("rank_no").unionByName(changed)
+            as_of = F.timestamp_micros(F.lit(known.agg(F.max(epoch_micros("as_of"))).first()[0]))
             still_open = known.where(F.col("window_end") > shift(as_of, -delay))
             latest = still_open.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
             hot_list = rank_counts(latest, "item_id", n).withColumns({"as_of": as_of, "refresh_no": F.lit(batch_id)})
@@ -77,6 +80,13 @@ def provisional_hot_items_job(
     return job.each_batch(counts, refresh, "update")
 
 
+def _previous_hot_list(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    for refresh_no in reversed(range(batch_id)):
+        if SharedPath(spark, stored := f"{path}/refresh_no={refresh_no}").exists():
+            return read_table(spark, stored, _HOT_LIST)
+    return empty_table(spark, _HOT_LIST)
+
+
 def item_totals_job(
     spark: SparkSession, source: Endpoint, output: str, *, partition_lag: timedelta = PARTITION_LAG, run: Run = Run()
 ) -> Job:
@@ -101,14 +111,19 @@ def abandoned_carts_job(
     *,
     deadline: timedelta = HOUR,
     delay: timedelta = MINUTE,
+    heavy: str = "",
     run: Run = Run(),
 ) -> Job:
-    """Write to ``abandoned_carts`` each item that a user put in the cart and did not buy before the deadline."""
-    job = Job(spark, output, run, deadline=deadline)
+    """Write to ``abandoned_carts`` each item that a user put in the cart and did not buy before the deadline.
+
+    ``heavy`` is a SQL condition for pairs of user and item whose events should be spread over many tasks.
+    """
+    job = Job(spark, output, run, deadline=deadline, heavy=heavy)
     pattern = Succession(("user_id", "item_id"), Step("cart", IS_CART), Step("buy", IS_BUY), deadline)
     events = job.with_watermark(job.parse(source, BEHAVIOR_LINES), delay, pattern.concerns)
     # A purchase in the same instant clears the cart, whichever of the two arrived first.
-    carts = successions(events.withColumn("seq", F.expr(f"CAST({IS_BUY} AS bigint)")), pattern, shard_count(job))
+    buys_last = events.withColumn("seq", F.expr(f"CAST({IS_BUY} AS bigint)"))
+    carts = successions(buys_last, pattern, Sharding.of(job, heavy))
     abandoned = carts.where("NOT matched").selectExpr("user_id", "item_id", "cart.ts AS cart_ts", "deadline_ts")
     # Copies of a cart share its deadline, and so its batch.
     return job.append(abandoned, Output("abandoned_carts", DataFrame.distinct))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import heavy_condition
 from tillwatch.plans.cutoffs import MODEL_CUTOFF
 from tillwatch.plans.shop import audience, forecast, journeys, live, rankings, recommendations, shopper_models
-from tillwatch.plans.shop.behavior import IS_VIEW
+from tillwatch.plans.shop.behavior import IS_BUY, IS_CART, IS_VIEW
 from tillwatch.plans.shop.restatement import restate_rankings
 from tillwatch.plans.traffic import bots
 from tillwatch.sources.lines import BEHAVIOR_LINES
@@ -26,7 +27,7 @@ def hot_items_job(spark: SparkSession, tables: str, batches: int = 1) -> DataFra
 def provisional_hot_items_stream(spark: SparkSession, tables: str, batches: int = 2) -> DataFrame:
     """Every hot list of open windows that a dashboard would have shown, by the newest view in it."""
     job = replay(live.provisional_hot_items_job, _topic(spark, tables), batches=batches)
-    return job.table("hot_lists").drop("refresh_no").distinct()
+    return job.table("hot_lists").drop("refresh_no")
 
 
 def item_totals_upsert_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
@@ -37,7 +38,9 @@ def item_totals_upsert_stream(spark: SparkSession, tables: str, batches: int = 1
 
 def cart_abandonment_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """The items put in a cart and not bought within an hour."""
-    return replay(live.abandoned_carts_job, _topic(spark, tables), batches=batches).table("abandoned_carts")
+    topic = _topic(spark, tables)
+    heavy = heavy_condition(BEHAVIOR_LINES.events(topic.rows).where(f"{IS_CART} OR {IS_BUY}"), ["user_id", "item_id"])
+    return replay(live.abandoned_carts_job, topic, batches=batches, heavy=heavy).table("abandoned_carts")
 
 
 def visitors_today_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import Expression, as_column, count_where
 from tillwatch.functions.text import url_page
 from tillwatch.functions.time import HOUR, period_number
+from tillwatch.plans.shop.behavior import IS_BUY, IS_SAVE
 from tillwatch.plans.traffic.visits import IS_ASSET, IS_POST, IS_SIGNED_IN
 from tillwatch.sources.scratch import materialize_and_measure
 
@@ -26,7 +27,7 @@ _TRAITS = {
 
 def user_scores(behaviors: DataFrame, bot_score: float = BOT_SCORE) -> DataFrame:
     """Score each user by the items they touch and how rarely they save or buy."""
-    return _scores(behaviors, "user_id", "item_id", "behavior IN ('cart', 'fav', 'buy')", bot_score)
+    return _scores(behaviors, "user_id", "item_id", f"{IS_SAVE} OR {IS_BUY}", bot_score)
 
 
 def address_scores(requests: DataFrame, bot_score: float = BOT_SCORE) -> DataFrame:

@@ -206,7 +206,7 @@ class Job:
         return read_table(self.spark, str(self.output / name), self._schemas[name])
 
     def late_rows(self) -> int:
-        """Rows dropped as late over all runs. A windowed count drops one row per closed window and key."""
+        """Rows dropped as late over all runs. An event counts once for each window or lane that it missed."""
         self._report_late_rows()
         folder = (self.output / "late_rows").make_folder()
         reports = self.spark.read.schema("dropped_rows bigint").json(str(folder))

@@ -1,69 +1,47 @@
-"""Event patterns on watermarked streams, with the same answers as on tables.
-
-A pattern reaches only so far in time, so each key's events are dealt into *lanes*, one per slice of
-time, and the events near a boundary go to both lanes. Lanes are then hashed into shards, which are
-the keys of Spark's state store. A heavy key's history thus spreads over all tasks, and Python is
-called once per shard with arrays instead of once per user or order. A shard stores only the events
-that are still undecided, and disappears when there are none.
-"""
+"""Event patterns on watermarked streams, with the same answers as on tables."""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillwatch.functions.columns import floor_div
-from tillwatch.functions.time import SECOND, micros
-from tillwatch.operators.patterns import Burst, Succession
-from tillwatch.session import parallelism
+from tillwatch.functions.time import micros
+from tillwatch.operators.patterns import Burst, Step, Succession
 from tillwatch.streaming import rules
-from tillwatch.streaming.job import Job
-
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(rules)
-
-_SHARDS_PER_TASK = 4
-_SHORTEST_SLICE = 20 * SECOND
-
+from tillwatch.streaming.lanes import ShardedLanes, Sharding
 
-def shard_count(job: Job) -> int:
-    """The job's number of shards, which follows the size of the cluster at its first run."""
-    return int(job.pinned("shards", _SHARDS_PER_TASK * parallelism(job.spark)))
 
-
-def successions(events: DataFrame, pattern: Succession, shards: int, matches_only: bool = False) -> DataFrame:
-    """``Succession.find`` on a stream. The steps hold ``seq`` and ``ts``; the second is null unless matched.
+def successions(events: DataFrame, pattern: Succession, sharding: Sharding, matches_only: bool = False) -> DataFrame:
+    """``Succession.find`` on a stream. The first step holds ``seq`` and ``ts``, the second ``ts`` if it matched.
 
     A match is reported when the watermark reaches its second event, a timeout when it reaches the deadline.
     """
-    settled = _succession_lanes(events, pattern, shards, matches_only).results()
+    settled = _succession_lanes(events, pattern, sharding, matches_only).results()
     return settled.selectExpr(
         *pattern.keys,
         f"struct(first_seq AS seq, timestamp_micros(first_time) AS ts) AS `{pattern.first.name}`",
-        f"if(matched, struct(then_seq AS seq, timestamp_micros(then_time) AS ts), NULL) AS `{pattern.then.name}`",
+        f"if(matched, struct(timestamp_micros(then_time) AS ts), NULL) AS `{pattern.then.name}`",
         "timestamp_micros(deadline) AS deadline_ts",
         "matched",
     )
 
 
-def match_counts(events: DataFrame, pattern: Succession, shards: int) -> DataFrame:
+def match_counts(events: DataFrame, pattern: Succession, sharding: Sharding) -> DataFrame:
     """A watermarked stream of the number of matches, as ``weight``, per key and ``ts`` of the second event."""
-    return _succession_lanes(events, pattern, shards, matches_only=True).tallies("then_time", pattern.keys)
+    return _succession_lanes(events, pattern, sharding, matches_only=True).tallies("then_time", pattern.keys)
 
 
-def outcome_counts(events: DataFrame, pattern: Succession, shards: int) -> DataFrame:
+def outcome_counts(events: DataFrame, pattern: Succession, sharding: Sharding) -> DataFrame:
     """A watermarked stream of the number of first events, as ``weight``, per ``matched`` and deadline ``ts``."""
-    return _succession_lanes(events, pattern, shards, matches_only=False).tallies("deadline", ["matched"])
+    return _succession_lanes(events, pattern, sharding, matches_only=False).tallies("deadline", ["matched"])
 
 
-def bursts(events: DataFrame, pattern: Burst, shards: int) -> DataFrame:
+def bursts(events: DataFrame, pattern: Burst, sharding: Sharding) -> DataFrame:
     """``Burst.find`` on a stream. An alert is reported when the watermark reaches its timer."""
-    roles = events.select(*pattern.keys, "ts", "seq", _bit(pattern.hit.holds, rules.FIRST).alias("role"))
+    roles = events.select(*pattern.keys, "ts", "seq", _role(pattern.hit, rules.FIRST).alias("role"))
     rule = rules.BurstRule(micros(pattern.horizon), pattern.min_count)
-    alerts = _ShardedLanes(roles, pattern.keys, rule, shards, reach=-2 * pattern.horizon).results()
+    alerts = ShardedLanes(roles, pattern.keys, rule, sharding, reach=-2 * pattern.horizon).results()
     return alerts.selectExpr(
         *pattern.keys,
         "timestamp_micros(alert_time) AS alert_ts",
@@ -73,17 +51,19 @@ def bursts(events: DataFrame, pattern: Burst, shards: int) -> DataFrame:
     )
 
 
-def preceded_by(probes: DataFrame, marks: DataFrame, keys: Sequence[str], span: timedelta, shards: int) -> DataFrame:
+def preceded_by(
+    probes: DataFrame, marks: DataFrame, keys: Sequence[str], span: timedelta, sharding: Sharding
+) -> DataFrame:
     """The distinct ``probes`` with marks of their key at or before them and less than ``span`` older.
 
     Adds ``marks``, their number, and ``last_mark_ts``. Unlike a join of the two streams this forms no
     pairs, and marks of one key and instant are stored as a single count.
     """
     details = probes.drop(*keys, "ts").schema
-    both = probes.selectExpr(*keys, "ts", f"{rules.SECOND} AS role", f"to_json(struct({', '.join(details.names)}))")
+    both = probes.selectExpr(*keys, "ts", f"{rules.SECOND}", f"to_json(struct({', '.join(details.names)}))")
     both = both.union(marks.selectExpr(*keys, "ts", f"{rules.FIRST}", "''")).toDF(*keys, "ts", "role", "payload")
     weighted, rule = both.selectExpr("*", "0 AS seq", "1L AS weight"), rules.LookbackRule(micros(span))
-    found = _ShardedLanes(weighted, keys, rule, shards, reach=span, copied=rules.FIRST).results()
+    found = ShardedLanes(weighted, keys, rule, sharding, reach=span, context=rules.FIRST).results()
     return found.withColumn("payload", F.from_json("payload", details)).selectExpr(
         *keys,
         "timestamp_micros(time) AS ts",
@@ -93,14 +73,14 @@ def preceded_by(probes: DataFrame, marks: DataFrame, keys: Sequence[str], span:
     )
 
 
-def fixed_periods(counts: DataFrame, keys: Sequence[str], length: timedelta, shards: int) -> DataFrame:
+def fixed_periods(counts: DataFrame, keys: Sequence[str], length: timedelta, sharding: Sharding) -> DataFrame:
     """Periods of ``length``, each opened by the first event of a key that falls in no earlier one.
 
     Gives the keys, ``start_ts``, ``end_ts`` and the total ``weight``. Each period depends on the one
     before, so a key is a single lane here, and its events should come as a ``weight`` per instant.
     """
     events = counts.selectExpr(*keys, "ts", "weight", "0 AS seq", f"{rules.FIRST} AS role")
-    periods = _ShardedLanes(events, keys, rules.PeriodRule(micros(length)), shards, reach=None).results()
+    periods = ShardedLanes(events, keys, rules.PeriodRule(micros(length)), sharding, reach=None).results()
     return periods.selectExpr(
         *keys,
         "timestamp_micros(start_time) AS start_ts",
@@ -109,59 +89,16 @@ def fixed_periods(counts: DataFrame, keys: Sequence[str], length: timedelta, sha
     )
 
 
-class _ShardedLanes:
-    """Events with the keys, ``ts``, ``seq`` and a ``role``, grouped for a rule.
+def _role(step: Step, bit: int) -> Column:
+    return step.holds.cast("int") * bit
 
-    An event also goes to the lane that holds its time plus ``reach``; ``copied`` limits that to one
-    role. Without a reach, keys are not sliced.
-    """
 
-    def __init__(
-        self,
-        events: DataFrame,
-        keys: Sequence[str],
-        rule: rules.Rule,
-        shards: int,
-        reach: timedelta | None,
-        copied: int | None = None,
-    ) -> None:
-        slice_length = micros(max(abs(reach or timedelta(0)), _SHORTEST_SLICE))
-        slices = [F.lit(0)]
-        if reach is not None:
-            offset = micros(reach) if copied is None else f"if(role & {copied} > 0, {micros(reach)}, 0)"
-            slices = [floor_div("time", slice_length), floor_div(f"time + {offset}", slice_length)]
-        timed = events.selectExpr("*", "unix_micros(ts) AS time")
-        lanes = timed.withColumn("slice", F.explode(F.array_distinct(F.array(*slices))))
-        self._groups = lanes.withColumn("shard", F.pmod(F.xxhash64(*keys, "slice"), F.lit(shards))).groupBy("shard")
-        self._shard = rules.Shard(rule, list(keys), slice_length)
-        self._schema = StructType([*events.select(*keys).schema, *StructType.fromDDL(rule.results)])
-
-    def results(self) -> DataFrame:
-        """The rule's results. This operator starts seconds sooner than the other but passes no watermark on."""
-        return self._groups.applyInPandasWithState(
-            self._shard.with_group_state, self._schema, rules.STATE_SCHEMA, "append", "EventTimeTimeout"
-        )
-
-    def tallies(self, event_time: str, by: Sequence[str]) -> DataFrame:
-        """Counts of the results, with their column ``event_time`` as the watermarked ``ts``."""
-        schema = StructType([self._schema[name] for name in by]).add("ts", "timestamp").add("weight", "long")
-        processor = rules.TallyingShard(self._shard, event_time, list(by))
-        return self._groups.transformWithStateInPandas(
-            processor, schema, "append", "EventTime", eventTimeColumnName="ts"
-        )
-
-
-def _bit(condition: Column, bit: int) -> Column:
-    return condition.cast("int") * bit
-
-
-def _succession_lanes(events: DataFrame, pattern: Succession, shards: int, matches_only: bool) -> _ShardedLanes:
-    role = _bit(pattern.first.holds, rules.FIRST) + _bit(pattern.then.holds, rules.SECOND)
-    return _ShardedLanes(
-        events.select(*pattern.keys, "ts", "seq", role.alias("role")),
-        pattern.keys,
-        rules.SuccessionRule(micros(pattern.limit), pattern.adjacent, matches_only),
-        shards,
-        reach=-pattern.limit,
-        copied=None if pattern.adjacent else rules.SECOND,
-    )
+def _succession_lanes(events: DataFrame, pattern: Succession, sharding: Sharding, matches_only: bool) -> ShardedLanes:
+    rule = rules.SuccessionRule(micros(pattern.limit), pattern.adjacent, matches_only)
+    first, second = _role(pattern.first, rules.FIRST), _role(pattern.then, rules.SECOND)
+    if pattern.adjacent:
+        roles = events.select(*pattern.keys, "ts", "seq", (first + second).alias("role"))
+        return ShardedLanes(roles, pattern.keys, rule, sharding, reach=-pattern.limit)
+    roles = events.select(*pattern.keys, "ts", "seq", F.explode(F.array(first, second)).alias("role"))
+    weighted = roles.where("role > 0").selectExpr("*", "1L AS weight")
+    return ShardedLanes(weighted, pattern.keys, rule, sharding, reach=-pattern.limit, context=rules.SECOND)

@@ -14,6 +14,7 @@ from typing import Any, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import Expression, as_column
 from tillwatch.operators.skew import with_range_number
 from tillwatch.session import parallelism
 from tillwatch.sources.endpoints import Endpoint, NumberedTextFolder, ParquetFolder
@@ -37,9 +38,9 @@ class Recording:
     as_text: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str = "ts") -> Self:
-        """Rows to replay as they are, in the order of column ``time``."""
-        return cls(rows, rows.withColumn(_TIME, F.unix_seconds(time)))
+    def of(cls, rows: DataFrame, time: Expression = "ts") -> Self:
+        """Rows to replay as they are, in the order of ``time``."""
+        return cls(rows, rows.withColumn(_TIME, F.unix_seconds(as_column(time))))
 
     @classmethod
     def of_lines(cls, lines: DataFrame, line_format: LineFormat, as_text: bool = False) -> Self:

@@ -13,22 +13,23 @@ from typing import ClassVar, Protocol
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState
 
 STATE_SCHEMA = "waiting binary"
 
 # Bits of an event's role. Each rule says what they mean to it.
-FIRST = 1
-SECOND = 2
+FIRST = 2
+SECOND = 1
 
 
 class Lanes:
-    """Events sorted by key, slice, time and arrival."""
+    """Events sorted by key, slice, time and arrival. An event that comes once per role cannot follow itself."""
 
     def __init__(self, events: pd.DataFrame, keys: list[str], slice_length: int) -> None:
         self.keys, self._slice_length = keys, slice_length
-        self.events = events.sort_values([*keys, "slice", "time", "seq"], ignore_index=True)
+        self.events = events.sort_values([*keys, "slice", "time", "seq", "role"], ignore_index=True)
         self.time, self.role = self.events["time"].to_numpy(), self.events["role"].to_numpy()
         changes = [column[1:] != column[:-1] for column in (self[name] for name in (*keys, "slice"))]
         self.starts = np.concatenate([[True], np.logical_or.reduce(changes)])
@@ -71,9 +72,7 @@ class Rule(Protocol):
 class SuccessionRule:
     """A ``FIRST`` event waits for a ``SECOND``. It is settled as soon as its successor or deadline is."""
 
-    results: ClassVar[str] = (
-        "first_time bigint, first_seq bigint, then_time bigint, then_seq bigint, deadline bigint, matched boolean"
-    )
+    results: ClassVar[str] = "first_time bigint, first_seq bigint, then_time bigint, deadline bigint, matched boolean"
     span: int
     adjacent: bool
     matches_only: bool
@@ -91,7 +90,6 @@ class SuccessionRule:
             first_time=time[at],
             first_seq=lanes["seq"][at],
             then_time=time[successor[at]],
-            then_seq=lanes["seq"][successor[at]],
             deadline=deadline[at],
             matched=matched[at],
         )
@@ -184,6 +182,20 @@ class PeriodRule:
         return results, lanes.events[~over[opener]]
 
 
+def thin_shared_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a task's ``shared`` events to one per key and instant, with their last ``seq`` and total ``weight``."""
+    thinned = []
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["shared"]))
+        shared = pa.concat_tables([*thinned, pa.table(batch.filter(batch["shared"]))])
+        alike = shared.group_by(shared.drop_columns(["seq", "weight"]).column_names, use_threads=False)
+        merged = alike.aggregate([("seq", "max"), ("weight", "sum")])
+        merged = merged.rename_columns({"seq_max": "seq", "weight_sum": "weight"})
+        thinned = [merged.select(shared.column_names).cast(shared.schema)]
+    for table in thinned:
+        yield from table.to_batches()
+
+
 @dataclass(frozen=True)
 class Shard:
     """Runs a rule on the lanes that share one entry of Spark's state store."""
