@@ -25,7 +25,7 @@ def spark():
         ),
         "spark.sql.ui.explainMode": "simple",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -36,3 +36,11 @@ def test_a_batch_job_and_its_query_agree(spark, tmp_path):
     main(["unpaid-orders", "--order-events", f"{tables}/order_events.parquet", "--output", str(tmp_path)], spark)
     main(["query", "--name", "unpaid_orders_job", "--tables", tables, "--output", f"{tmp_path}/query"], spark)
     assert tuples(spark.read.parquet(f"{tmp_path}/unpaid_orders")) == tuples(spark.read.parquet(f"{tmp_path}/query"))
+
+
+def test_a_model_is_trained_by_one_command_and_used_by_another(spark, tmp_path, capsys):
+    behaviors = f"{data_folder('sf0.001')}/behaviors.parquet"
+    options = ["--behaviors", behaviors, "--cutoff", "2024-03-02", "--model-path", f"{tmp_path}/model"]
+    main(["train-propensity", *options], spark)
+    main(["score-propensity", *options], spark)
+    assert "probability" in capsys.readouterr().out

@@ -177,8 +177,9 @@ def test_ingesting_a_stream_gives_what_ingesting_a_table_gives(spark, feed, tmp_
     assert tuples(job.table("quarantine"), "line") == [("user,ip,type,time",)]
 
 
-def test_each_provisional_list_ranks_the_views_so_far_in_the_open_windows(spark):
-    tables = data_folder("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", None], ids=["sample", "awkward"])
+def test_each_provisional_list_ranks_the_views_so_far_in_the_open_windows(spark, awkward, scale):
+    tables = data_folder(scale) if scale else awkward
     lists = to_pandas(provisional_hot_items_stream(spark, tables, batches=3))
     views = run_sql(f"SELECT item_id, make_timestamp(t) AS ts FROM {TOPIC_VIEWS}", tables)
     expected = []

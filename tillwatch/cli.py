@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.plans.catalog import QUERIES
 from tillwatch.plans.intake import ingest, merge, publish
 from tillwatch.plans.logins import live as logins
-from tillwatch.plans.orders import deadlines
+from tillwatch.plans.orders import deadlines, risk
 from tillwatch.plans.orders import live as orders
-from tillwatch.plans.shop import audience, rankings, restatement
+from tillwatch.plans.shop import audience, forecast, rankings, recommendations, restatement, shopper_models
 from tillwatch.plans.shop import live as shop
 from tillwatch.plans.traffic import rankings as traffic
 from tillwatch.plans.traffic import visits
@@ -35,15 +35,11 @@ _LINE_FORMATS = {
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
-def run_query(spark: SparkSession, name: str, tables: str, output: str = "") -> None:
-    """Run a standard query on a folder of input tables, and show its result or write it to a new folder."""
+def run_query(spark: SparkSession, name: str, tables: str) -> DataFrame:
+    """Run a standard query on a folder of input tables."""
     if name not in QUERIES:
         raise SystemExit(f"There is no query {name}. Choose from: {', '.join(sorted(QUERIES))}")
-    result = QUERIES[name](spark, tables)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+    return QUERIES[name](spark, tables)
 
 
 COMMANDS: dict[str, Callable[..., Any]] = {
@@ -78,6 +74,14 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "merge-files": merge.merge_late_files,
     "publish-files": publish.publish_files,
     "publish-archive": publish.publish_archive,
+    "train-recommendations": recommendations.train,
+    "recommend": recommendations.recommend,
+    "train-propensity": shopper_models.train_propensity,
+    "score-propensity": shopper_models.score_propensity,
+    "train-forecast": forecast.train,
+    "forecast": forecast.forecast_with_actuals,
+    "train-timeout-risk": risk.train,
+    "score-timeout-risk": risk.score,
 }
 
 
@@ -115,6 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(function).parameters.values():
             _add_options(command, parameter)
+        if _only_returns_rows(function):
+            command.add_argument("--output", help="a new folder for the result, which is otherwise shown")
     return parser
 
 
@@ -127,6 +133,15 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     result = function(**{parameter.name: _argument(spark, parameter, options) for parameter in parameters})
     if isinstance(result, Job):
         result.wait()
+    elif _only_returns_rows(function) and options.output:
+        result.write.parquet(options.output)
+    elif _only_returns_rows(function):
+        result.show(truncate=False)
+
+
+def _only_returns_rows(function: Callable[..., Any]) -> bool:
+    signature = inspect.signature(function)
+    return signature.return_annotation is DataFrame and "output" not in signature.parameters
 
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
