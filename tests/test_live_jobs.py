@@ -19,11 +19,11 @@ from tillwatch.plans.shop.queries import provisional_hot_items_stream
 from tillwatch.plans.shop.sql import TOPIC_VIEWS
 from tillwatch.plans.traffic.rankings import top_traffic_job
 from tillwatch.plans.traffic.visits import visits_job
+from tillwatch.session import parallelism, temporary_settings
 from tillwatch.sources.endpoints import TextFolder
 from tillwatch.sources.lines import LOGIN_LINES
 from tillwatch.streaming import job as job_module
-from tillwatch.streaming.job import Job, Mode, Run
-from tillwatch.streaming.lanes import Sharding
+from tillwatch.streaming.job import STATE_DEFAULTS, Job, Mode, Run
 
 CATCH_UP, FINISH = Run(Mode.CATCH_UP), Run(Mode.FINISH)
 
@@ -140,9 +140,12 @@ def test_a_batch_that_fails_between_two_outputs_is_written_once(feed, monkeypatc
     assert tuples(job.table("timed_out"), "order_id") == [(2,)]
 
 
-def test_a_heavy_order_is_spread_over_all_shards_and_late_payments_are_still_dropped(feed):
+def test_a_heavy_order_is_spread_over_all_tasks_and_late_payments_are_still_dropped(feed):
     feed.send(*[order(0, "create", 0)] * 200, order(9, "other", 10))
-    assert state_rows(job := feed.run(order_timeout_job, heavy="order_id = 0")) == Sharding.of(job).shards
+    feed.run(order_timeout_job, heavy="order_id = 0")
+    with temporary_settings(feed.spark, STATE_DEFAULTS):
+        state = feed.spark.read.format("statestore").load(f"{feed.output}/state/checkpoints/results")
+        assert tuples(state, "partition_id") == [(task,) for task in range(parallelism(feed.spark))]
 
     feed.send(order(0, "pay", 5), order(0, "pay", 20), order(0, "create", 20), order(0, "pay", 20))
     feed.send(order(0, "create", 20))

@@ -24,13 +24,17 @@ def share_sample(rows: DataFrame) -> DataFrame:
 
     The sample only decides how work is divided. No result depends on it.
     """
-    shares = min(SHARES_PER_TASK * parallelism(rows.sparkSession), MAX_SHARES)
-    return rows.sample(min(1.0, shares * SAMPLES_PER_SHARE / max(rows.count(), 1)), seed=0)
+    return rows.sample(min(1.0, _shares(rows) * SAMPLES_PER_SHARE / max(rows.count(), 1)), seed=0)
 
 
-def heavy_condition(rows: DataFrame, keys: Sequence[str]) -> str:
-    """A SQL condition that holds for the keys that are heavy in ``rows``; empty if none is."""
-    hashes = sorted(_heavy_hashes(rows, keys)["_hash"].to_pylist())
+def _shares(rows: DataFrame) -> int:
+    return min(SHARES_PER_TASK * parallelism(rows.sparkSession), MAX_SHARES)
+
+
+def heavy_condition(rows: DataFrame, keys: Sequence[str], min_part: float = 0.01) -> str:
+    """A SQL condition for the heavy keys with about ``min_part`` of ``rows`` or more; empty if there are none."""
+    enough = min_part * _shares(rows)
+    hashes = sorted(key["_hash"] for key in _heavy_hashes(rows, keys).to_pylist() if key["_ways"] >= enough)
     return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else ""
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import count_where
 from tillwatch.functions.time import seconds_between, utc_date
-from tillwatch.operators.timeline import Timeline, greatest
+from tillwatch.operators.lateness import with_newest
 
 
 @dataclass(frozen=True)
@@ -78,13 +78,10 @@ def _quality(name: str, rows: DataFrame, expected: Expectation) -> DataFrame:
 
 def disorder(archives: Mapping[str, DataFrame], delays_s: Sequence[int] = (0, 1, 10, 60, 600, 3600)) -> DataFrame:
     """Per archive and waiting time, the rows that arrived further behind the newest event than that."""
-    arrivals = [
-        rows.where("ts IS NOT NULL").select(F.lit(name).alias("source_table"), "seq", "ts")
-        for name, rows in archives.items()
-    ]
-    timeline = Timeline.of(reduce(DataFrame.union, arrivals), ["source_table"], ["seq"])
+    times = [rows.select(F.lit(name).alias("source_table"), "seq", "ts") for name, rows in archives.items()]
+    arrivals = with_newest(reduce(DataFrame.union, times), ["source_table"])
     lag = F.greatest(F.floor(seconds_between("ts", "newest")), F.lit(0))
-    lags = timeline.before(newest=greatest("ts")).rows.select("source_table", lag.alias("lag_s"))
+    lags = arrivals.select("source_table", lag.alias("lag_s"))
     per_delay = [
         F.struct(F.lit(delay).cast("bigint").alias("delay_s"), count_where(f"lag_s > {delay}").alias("late_rows"))
         for delay in delays_s

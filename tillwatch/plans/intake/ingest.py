@@ -29,7 +29,7 @@ _FILE_RECORD = (
 def ingest_lines(lines: DataFrame, line_format: LineFormat, output: str, load: str, strict: bool = False) -> DataFrame:
     """Add the valid lines to ``output/events`` by event date, the others to ``output/quarantine``.
 
-    ``load`` names this input. Running it again replaces its rows, and leaves those of other loads
+    ``load`` names this input. Loading it again adds no second copy, and leaves the rows of other loads
     alone even on the same dates. With ``strict``, a malformed line fails the load and nothing is
     written. Returns the events table.
     """

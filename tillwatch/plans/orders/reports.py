@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.time import HOUR, MICROSECOND, MINUTE, floor_to, micros, period_number, shift, utc_date, within
-from tillwatch.operators.timeline import Timeline, greatest, nearest
+from tillwatch.operators.lateness import with_newest
+from tillwatch.operators.timeline import Timeline, nearest
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.orders.deadlines import (
     CREATE,
@@ -108,13 +109,10 @@ def ignored_payments(order_events: DataFrame, deadline: timedelta = DEADLINE) ->
 def outcomes_lost_to_lateness(
     order_events: DataFrame, deadline: timedelta = DEADLINE, delay: timedelta = DELAY
 ) -> DataFrame:
-    """The creates that a monitor waiting only ``delay`` would miss or wrongly time out.
-
-    This is the worst case, in which the watermark moves after every single event.
-    """
-    arrivals = Timeline.of(order_events.where("order_id IS NOT NULL AND ts IS NOT NULL"), [], ["seq"])
+    """The creates that a monitor waiting only ``delay`` would miss or wrongly time out."""
+    arrivals = with_newest(order_events.where("order_id IS NOT NULL"))
     on_time = F.isnull("newest") | within("ts", "newest", delay)
-    judged = arrivals.before(newest=greatest("ts")).rows.withColumn("on_time", on_time).drop("newest")
+    judged = arrivals.withColumn("on_time", on_time).drop("newest")
     orders = Timeline.of(materialize(judged.where(paid_within(deadline).concerns)), ["order_id"])
     events = orders.after(pay_ts=nearest("ts", PAY.where), seen_pay_ts=nearest("ts", f"{PAY.where} AND on_time")).rows
 

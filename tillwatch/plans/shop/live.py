@@ -12,7 +12,7 @@ from tillwatch.operators.ranking import Leaderboard, rank_counts
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.intake.ingest import PARTITION_LAG, behavior_messages
 from tillwatch.plans.shop.behavior import IS_BUY, IS_CART, IS_VIEW, TALLIES
-from tillwatch.plans.shop.rankings import BOARD, LAST_HOUR, PLACES
+from tillwatch.plans.shop.rankings import BOARD, DELAY, LAST_HOUR, PLACES
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.lines import BEHAVIOR_LINES
@@ -33,7 +33,7 @@ def hot_items_job(
     window: timedelta = LAST_HOUR.size,
     slide: timedelta = LAST_HOUR.slide,
     n: int = PLACES,
-    delay: timedelta = timedelta(0),
+    delay: timedelta = DELAY,
     board: Leaderboard = BOARD,
     run: Run = Run(),
 ) -> Job:
@@ -51,7 +51,7 @@ def provisional_hot_items_job(
     window: timedelta = LAST_HOUR.size,
     slide: timedelta = LAST_HOUR.slide,
     n: int = PLACES,
-    delay: timedelta = timedelta(0),
+    delay: timedelta = DELAY,
     run: Run = Run(),
 ) -> Job:
     """After every batch with views, write the ranking of all windows that are still open to ``hot_lists``.

@@ -80,6 +80,11 @@ def hot_items_approx(spark: SparkSession, tables: str) -> DataFrame:
     return rankings.estimated_ranking(load(spark, tables, "behaviors"))
 
 
+def hot_items_lost_to_lateness(spark: SparkSession, tables: str) -> DataFrame:
+    """The ranks that not waiting for disorder at all gets wrong."""
+    return rankings.ranks_lost_to_lateness(load(spark, tables, "behaviors"))
+
+
 def trending_items(spark: SparkSession, tables: str) -> DataFrame:
     """The three items whose views rose most against the hour before."""
     return rankings.trending(load(spark, tables, "behaviors"))

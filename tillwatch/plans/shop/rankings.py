@@ -3,12 +3,15 @@
 A view is an event whose behavior is exactly ``pv``. Resent events count, and ties go to the smaller item id.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import sketches
 from tillwatch.functions.time import HOUR, MINUTE
-from tillwatch.operators.ranking import Leaderboard, top_n
+from tillwatch.operators.lateness import counted_and_dropped, with_newest
+from tillwatch.operators.ranking import Leaderboard, rank_counts, top_n
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.shop.behavior import IS_BUY, IS_CART, IS_VIEW, tallies
@@ -17,6 +20,7 @@ from tillwatch.sources.sinks import clustered, replace_partitions, with_event_da
 
 LAST_HOUR = Sliding(HOUR, 5 * MINUTE)
 PLACES = 3
+DELAY = timedelta(0)
 
 # The leaderboard's wording; the labels read "time", "item id" and "views".
 _RULE = "=" * 30 + "\n"
@@ -87,6 +91,18 @@ def conversion(behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLAC
     )
 
 
+def ranks_lost_to_lateness(
+    behaviors: DataFrame, delay: timedelta = DELAY, windows: Sliding = LAST_HOUR, n: int = PLACES
+) -> DataFrame:
+    """The ranks whose item or count a job waiting only ``delay`` gets wrong. Every behavior advances its clock."""
+    counts = counted_and_dropped(with_newest(behaviors).where(IS_VIEW), "item_id", windows, delay)
+    both = counts.selectExpr("*", "stack(2, 'true', counted + dropped, 'live', counted) AS (version, cnt)")
+    ranks = rank_counts(both.where("cnt > 0"), "item_id", n, ["window_end", "version"])
+    side_by_side = ranks.groupBy("window_end", "rank_no").pivot("version", ["true", "live"])
+    compared = side_by_side.agg(F.max("item_id").alias("item_id"), F.max("cnt").alias("cnt"))
+    return compared.where("NOT (true_item_id <=> live_item_id AND true_cnt <=> live_cnt)")
+
+
 def estimated_ranking(
     behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLACES, error: float = 0.01
 ) -> DataFrame:

@@ -32,6 +32,15 @@ SELECT make_timestamp(w) AS window_end, category_id,
        item_id, count(*) AS cnt
 FROM {_VIEW_WINDOWS} WHERE category_id IS NOT NULL GROUP BY w, category_id, item_id QUALIFY rank_no <= 3"""
 
+_ARRIVALS = windowed(f"(SELECT *, max(t) OVER (ORDER BY seq) AS progress FROM {timed('behaviors')})", HOUR, _SLIDE)
+
+HOT_ITEMS_LOST_TO_LATENESS = f"""
+WITH in_time AS (FROM {_ARRIVALS} WHERE behavior = 'pv' AND item_id IS NOT NULL AND w > progress)
+SELECT window_end, rank_no, whole.item_id AS true_item_id, whole.cnt AS true_cnt,
+       live.item_id AS live_item_id, live.cnt AS live_cnt
+FROM ({HOT_ITEMS}) whole LEFT JOIN ({ranking("in_time", "item_id", 3)}) live USING (window_end, rank_no)
+WHERE true_item_id IS DISTINCT FROM live_item_id OR true_cnt <> live_cnt"""
+
 TRENDING_ITEMS = f"""
 WITH counts AS ({ITEM_WINDOW_COUNTS}),
 compared AS (

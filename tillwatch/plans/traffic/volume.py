@@ -9,8 +9,8 @@ from tillwatch.functions import sketches
 from tillwatch.functions.columns import count_where
 from tillwatch.functions.text import url_section
 from tillwatch.functions.time import HOUR, MINUTE, floor_to, period_number, shift, utc_date
+from tillwatch.operators.lateness import counted_and_dropped, with_newest
 from tillwatch.operators.skew import lookup
-from tillwatch.operators.timeline import Timeline, greatest
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.traffic.rankings import DELAY, LAST_MINUTE
 from tillwatch.plans.traffic.visits import IS_POST, IS_SIGNED_IN
@@ -63,22 +63,8 @@ def flood_episodes(requests: DataFrame, limit: int = 30, windows: Sliding = LAST
 
 
 def counts_lost_to_lateness(requests: DataFrame, delay: timedelta = DELAY, windows: Sliding = LAST_MINUTE) -> DataFrame:
-    """The URL counts that a job waiting only ``delay`` understates, as ``counted`` and ``dropped``.
-
-    This is the worst case, in which the watermark moves after every single request. A late request
-    is lost only to those of its windows that have closed.
-    """
-    arrivals = Timeline.of(requests.where(_HAS_URL).select("seq", "ts", "url"), [], ["seq"])
-    watermark = shift("newest", -delay)
-    closed_until = F.when(watermark > F.col("ts"), windows.pane(watermark)).alias("closed_until")
-    panes = arrivals.before(newest=greatest("ts")).rows.groupBy(windows.pane(), "url", closed_until).count()
-    counts = windows.combine(
-        panes,
-        ["url"],
-        F.expr("sum(if(window_end <= closed_until, 0, count))").alias("counted"),
-        F.expr("sum(if(window_end <= closed_until, count, 0))").alias("dropped"),
-    )
-    return counts.where("dropped > 0")
+    """The URL counts that a job waiting only ``delay`` understates, as ``counted`` and ``dropped``."""
+    return counted_and_dropped(with_newest(requests.where(_HAS_URL)), "url", windows, delay).where("dropped > 0")
 
 
 def estimated_visitors(requests: DataFrame, windows: Sliding = LAST_MINUTE) -> DataFrame:

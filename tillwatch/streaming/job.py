@@ -38,7 +38,7 @@ _RESULTS = "results"
 _ECHO_ROWS = 100
 
 # Used unless the session says otherwise.
-_STATE_DEFAULTS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -245,7 +245,7 @@ class Job:
         else:
             writer.trigger(availableNow=True)
         writer.queryName(f"{self.output}:{name}").option("checkpointLocation", str(self._state / f"checkpoints/{name}"))
-        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        settings = {key: self.spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
         with temporary_settings(self.spark, {**settings, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}):
             self.queries[name] = writer.start()
         return self.queries[name]

@@ -10,6 +10,7 @@ against the events of another, as it does a create against the payments, such a
 former are dealt over many shards, and the latter are thinned to one per instant and sent to them all.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -36,15 +37,28 @@ _SHORTEST_SLICE = 10 * SECOND
 
 @dataclass(frozen=True)
 class Sharding:
-    """The number of ``shards``, and a SQL condition for the ``heavy`` keys if there are any."""
+    """The ids of a job's ``shards``, and a SQL condition for the ``heavy`` keys if there are any."""
 
-    shards: int
+    shards: tuple[int, ...]
     heavy: str = ""
 
     @classmethod
     def of(cls, job: Job, heavy: str = "") -> Self:
-        """As many shards as suited the cluster at the job's first run."""
-        return cls(int(job.pinned("shards", _SHARDS_PER_TASK * parallelism(job.spark))), heavy)
+        """The shards that suited the cluster at the job's first run.
+
+        So few keys would hash unevenly, so the ids are picked to land on one task after the other.
+        """
+        tasks = parallelism(job.spark)
+        ids = job.spark.range(8 * _SHARDS_PER_TASK * tasks, numPartitions=1)
+        placed = ids.selectExpr("id", f"pmod(hash(id), {tasks}) AS task").toArrow().to_pandas()
+        placed["turn"] = placed.groupby("task").cumcount()
+        dealt = placed[placed["turn"] < _SHARDS_PER_TASK].sort_values(["turn", "task"])
+        return cls(tuple(json.loads(job.pinned("shards", dealt["id"].tolist()))), heavy)
+
+    @property
+    def salts(self) -> int:
+        """The number of consecutive shards that a heavy key is dealt over: one on each task, within reason."""
+        return min(len(self.shards) // _SHARDS_PER_TASK, _MOST_SALTS)
 
 
 class ShardedLanes:
@@ -73,8 +87,10 @@ class ShardedLanes:
         timed = salted.selectExpr("*", "unix_micros(ts) AS time")
         lanes = timed.withColumn("slice", F.explode(F.array_distinct(F.array(*slices))))
         # Adding the salt, where hashing it could collide, gives no shard the same event twice.
-        shard = f"pmod(CAST(hash({', '.join(keys)}, slice) AS bigint) + salt, {sharding.shards}) AS shard"
-        self._groups = lanes.selectExpr("*", shard).drop("salt").groupBy("shard")
+        count = len(sharding.shards)
+        place = F.expr(f"(pmod(hash({', '.join(keys)}, slice), {count}) + salt) % {count}")
+        shard = F.get(F.from_json(F.lit(json.dumps(sharding.shards)), "array<bigint>"), place)
+        self._groups = lanes.withColumn("shard", shard).drop("salt").groupBy("shard")
         self._shard = rules.Shard(rule, list(keys), slice_length)
         self._schema = StructType([*events.select(*keys).schema, *StructType.fromDDL(rule.results)])
 
@@ -94,7 +110,7 @@ class ShardedLanes:
 
 
 def _salted(events: DataFrame, sharding: Sharding, context: int) -> DataFrame:
-    salts, is_heavy = min(sharding.shards, _MOST_SALTS), f"({sharding.heavy}) IS TRUE"
+    salts, is_heavy = sharding.salts, f"({sharding.heavy}) IS TRUE"
     marked = events.selectExpr("*", f"{is_heavy} AND role = {context} AS shared")
     thinned = marked.mapInArrow(rules.thin_shared_events, marked.schema)
     own_salt = f"if({is_heavy}, pmod(hash({', '.join(events.columns)}), {salts}), 0)"
