@@ -3,6 +3,8 @@
 A history such as ``f0 s1`` is a failure at second 0 and a success at second 1, in order of arrival.
 """
 
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.support import at, epoch, frame, tuples
@@ -13,6 +15,7 @@ from tillwatch.plans.orders.deadlines import store_statuses, store_unpaid
 from tillwatch.plans.orders.live import order_timeout_job
 from tillwatch.sources.endpoints import Frame
 from tillwatch.streaming.job import Mode, Run
+from tillwatch.streaming.replay import Recording, replay
 
 TYPES = {"f": "fail", "s": "success", "c": "create", "p": "pay", "o": "other"}
 FINISH = Run(Mode.FINISH)
@@ -78,6 +81,13 @@ def test_bursts_in_a_stream_of_literal_rows(spark, logins, tmp_path, capsys):
     assert "2秒内连续登陆失败3次" in capsys.readouterr().out
 
 
+def test_bursts_are_found_at_placeholder_times(spark):
+    years = [datetime(year, 1, 1, tzinfo=UTC) for year in (1900, 1970, 2024, 9999)]
+    rows = [(seq, 1, None, "fail", time) for seq, time in enumerate(years * 2)]
+    job = replay(burst_warnings_job, Recording.of(frame(spark, rows, "login_events")), batches=4)
+    assert sorted(job.table("warnings").toArrow()["first_fail_ts"].to_pylist()) == years
+
+
 def test_pairs_in_a_table(logins):
     assert tuples(alerts.find_pairs(logins.rows), "user_id", "first_fail_ts", "last_fail_ts") == PAIRS
 

@@ -23,7 +23,7 @@ from tillwatch.sources.lines import BEHAVIOR_LINES, LOGIN_LINES
 from tillwatch.sources.sinks import create_table
 from tillwatch.streaming import patterns
 from tillwatch.streaming.job import Job, Output, Run
-from tillwatch.streaming.lanes import Sharding
+from tillwatch.streaming.lanes import Sharding, with_any_time
 
 DELAY = SECOND
 
@@ -49,7 +49,7 @@ def burst_warnings_job(
     ``source`` holds typed login events, not lines.
     """
     job = Job(spark, output, run, horizon=horizon)
-    logins = job.with_watermark(job.read(source), delay, "user_id IS NOT NULL")
+    logins = job.with_watermark(with_any_time(job.read(source)), delay, "user_id IS NOT NULL")
     bursts = patterns.bursts(logins, failure_burst(horizon, min_count), Sharding.of(job))
     warnings = bursts.drop("alert_ts").withColumnsRenamed(BURST_COLUMNS)
     text = fill_template(message, seconds=_seconds(horizon), fail_count="fail_count")

@@ -33,7 +33,7 @@ from tillwatch.streaming.spool import spool
 
 _log = logging.getLogger(__name__)
 
-_END_OF_TIME = "TIMESTAMP '9999-01-01 00:00:00 UTC'"
+_END_OF_TIME = "TIMESTAMP '20000-01-01 00:00:00 UTC'"
 _RESULTS = "results"
 _ECHO_ROWS = 100
 
@@ -105,10 +105,7 @@ class Job:
         self._schemas: dict[str, StructType] = {}
         self._throttled = False
         self._reporting = threading.Lock()
-
-        settings = ", ".join(f"{name}={value}" for name, value in sorted(fixed.items()))
-        if (original := self.pinned("settings", settings)) != settings:
-            raise ValueError(f"The job in {output} was started with {original} and cannot resume with {settings}")
+        self._fixed = ", ".join(f"{name}={value}" for name, value in sorted(fixed.items()))
 
     def read(self, source: Endpoint) -> DataFrame:
         """The rows of ``source`` as a stream."""
@@ -184,6 +181,8 @@ class Job:
         self, results: DataFrame, write: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> Self:
         """Start the job with a ``write`` of its own, which must be harmless to repeat for a batch."""
+        if (original := self.pinned("settings", self._fixed)) != self._fixed:
+            raise ValueError(f"The job in {self.output} began with {original} and cannot resume with {self._fixed}")
 
         def report_and_write(batch: DataFrame, batch_id: int) -> None:
             self._report_late_rows()

@@ -35,6 +35,16 @@ _MOST_SALTS = 512
 _SHORTEST_SLICE = 10 * SECOND
 
 
+def with_any_time(events: DataFrame) -> DataFrame:
+    """Keep each event's true ``time`` and pull a ``ts`` such as zero or the year 9999 into the usable range.
+
+    Spark's watermark starts at zero, and pandas knows no time after 2262. Apply this before the watermark.
+    """
+    usable = "timestamp_micros(greatest(least(time, unix_micros(TIMESTAMP '2260-01-01')), 1))"
+    timed = events.where("ts IS NOT NULL").selectExpr("*", "unix_micros(ts) AS time")
+    return timed.withColumn("ts", F.expr(usable))
+
+
 @dataclass(frozen=True)
 class Sharding:
     """The ids of a job's ``shards``, and a SQL condition for the ``heavy`` keys if there are any."""
@@ -83,11 +93,11 @@ class ShardedLanes:
         if reach is not None:
             offset = f"if(role = {context}, {micros(reach)}, 0)" if context else micros(reach)
             slices = [floor_div("time", slice_length), floor_div(f"time + {offset}", slice_length)]
-        salted = _salted(events, sharding, context) if sharding.heavy and context else events.selectExpr("*", "0 salt")
-        timed = salted.selectExpr("*", "unix_micros(ts) AS time")
+        salted = _salted(events, sharding, context)
+        timed = salted if "time" in events.columns else salted.selectExpr("*", "unix_micros(ts) AS time")
         lanes = timed.withColumn("slice", F.explode(F.array_distinct(F.array(*slices))))
-        # Adding the salt, where hashing it could collide, gives no shard the same event twice.
         count = len(sharding.shards)
+        # The salt is added and not hashed, so that two copies of an event never meet in one shard.
         place = F.expr(f"(pmod(hash({', '.join(keys)}, slice), {count}) + salt) % {count}")
         shard = F.get(F.from_json(F.lit(json.dumps(sharding.shards)), "array<bigint>"), place)
         self._groups = lanes.withColumn("shard", shard).drop("salt").groupBy("shard")
@@ -109,7 +119,9 @@ class ShardedLanes:
         )
 
 
-def _salted(events: DataFrame, sharding: Sharding, context: int) -> DataFrame:
+def _salted(events: DataFrame, sharding: Sharding, context: int | None) -> DataFrame:
+    if not (sharding.heavy and context):
+        return events.withColumn("salt", F.lit(0))
     salts, is_heavy = sharding.salts, f"({sharding.heavy}) IS TRUE"
     marked = events.selectExpr("*", f"{is_heavy} AND role = {context} AS shared")
     thinned = marked.mapInArrow(rules.thin_shared_events, marked.schema)

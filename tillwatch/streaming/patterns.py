@@ -39,7 +39,7 @@ def outcome_counts(events: DataFrame, pattern: Succession, sharding: Sharding) -
 
 def bursts(events: DataFrame, pattern: Burst, sharding: Sharding) -> DataFrame:
     """``Burst.find`` on a stream. An alert is reported when the watermark reaches its timer."""
-    roles = events.select(*pattern.keys, "ts", "seq", _role(pattern.hit, rules.FIRST).alias("role"))
+    roles = _with_roles(events, pattern.keys, _role(pattern.hit, rules.FIRST))
     rule = rules.BurstRule(micros(pattern.horizon), pattern.min_count)
     alerts = ShardedLanes(roles, pattern.keys, rule, sharding, reach=-2 * pattern.horizon).results()
     return alerts.selectExpr(
@@ -93,12 +93,17 @@ def _role(step: Step, bit: int) -> Column:
     return step.holds.cast("int") * bit
 
 
+def _with_roles(events: DataFrame, keys: Sequence[str], role: Column) -> DataFrame:
+    position = [name for name in ("ts", "time", "seq") if name in events.columns]
+    return events.select(*keys, *position, role.alias("role"))
+
+
 def _succession_lanes(events: DataFrame, pattern: Succession, sharding: Sharding, matches_only: bool) -> ShardedLanes:
     rule = rules.SuccessionRule(micros(pattern.limit), pattern.adjacent, matches_only)
     first, second = _role(pattern.first, rules.FIRST), _role(pattern.then, rules.SECOND)
     if pattern.adjacent:
-        roles = events.select(*pattern.keys, "ts", "seq", (first + second).alias("role"))
+        roles = _with_roles(events, pattern.keys, first + second)
         return ShardedLanes(roles, pattern.keys, rule, sharding, reach=-pattern.limit)
-    roles = events.select(*pattern.keys, "ts", "seq", F.explode(F.array(first, second)).alias("role"))
+    roles = _with_roles(events, pattern.keys, F.explode(F.array(first, second)))
     weighted = roles.where("role > 0").selectExpr("*", "1L AS weight")
     return ShardedLanes(weighted, pattern.keys, rule, sharding, reach=-pattern.limit, context=rules.SECOND)

@@ -105,4 +105,5 @@ def _cuts(recordings: Sequence[Recording], batches: int) -> list[int]:
         return []
     times = reduce(DataFrame.union, [recording.timed.select(_TIME) for recording in recordings])
     quantiles = times.approxQuantile(_TIME, [n / batches for n in range(1, batches)], 0.1 / batches)
-    return sorted({int(quantile) for quantile in quantiles})
+    # Spark's watermark starts at zero, so all earlier times must come in the first stretch.
+    return sorted({int(quantile) for quantile in quantiles if quantile > 0})
