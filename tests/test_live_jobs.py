@@ -10,9 +10,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import data_folder, epoch, run_sql, to_pandas, tuples
+from tests.support import at, data_folder, epoch, frame, run_sql, to_pandas, tuples
 from tillwatch.functions.time import HOUR, MINUTE, SECOND
-from tillwatch.plans.intake.ingest import ingest_job, ingest_lines
+from tillwatch.plans.intake.ingest import ingest_job, ingest_lines, land_topic_job
+from tillwatch.plans.logins.live import risky_purchases_job
 from tillwatch.plans.orders.live import order_timeout_job
 from tillwatch.plans.shop.live import hot_items_job, visitors_today_job
 from tillwatch.plans.shop.queries import provisional_hot_items_stream
@@ -20,8 +21,9 @@ from tillwatch.plans.shop.sql import TOPIC_VIEWS
 from tillwatch.plans.traffic.rankings import top_traffic_job
 from tillwatch.plans.traffic.visits import visits_job
 from tillwatch.session import parallelism, temporary_settings
-from tillwatch.sources.endpoints import TextFolder
+from tillwatch.sources.endpoints import Frame, ParquetFolder, TextFolder
 from tillwatch.sources.lines import LOGIN_LINES
+from tillwatch.sources.tables import SCHEMAS
 from tillwatch.streaming import job as job_module
 from tillwatch.streaming.job import STATE_DEFAULTS, Job, Mode, Run
 
@@ -155,6 +157,27 @@ def test_a_heavy_order_is_spread_over_all_tasks_and_late_payments_are_still_drop
     assert job.late_rows() > 0
 
 
+def test_a_bare_stream_of_lines_keeps_its_order_of_arrival(spark, feed):
+    feed.source = Frame(feed.source.stream(spark).select("line"))
+    feed.send(order(1, "create", 0), order(1, "pay", 0), order(2, "pay", 0), order(2, "create", 0))
+    assert tuples(feed.run(order_timeout_job, FINISH).table("paid"), "order_id") == [(1,)]
+
+
+def test_a_message_lands_once_however_late_it_is_redelivered(spark, tmp_path):
+    topic = ParquetFolder(str(tmp_path / "topic"), SCHEMAS["behavior_topic"])
+    old, recent, twin = [(offset, 0, at(received), behavior(10, 0)) for offset, received in enumerate((0, 9000, 9000))]
+    for deliveries in ([old, old, recent], [old, recent, twin, (3, 0, at(9001), None)]):
+        frame(spark, deliveries, "behavior_topic").write.mode("append").parquet(topic.path)
+        job = land_topic_job(spark, topic, str(tmp_path / "output"), run=CATCH_UP)
+    assert tuples(job.table("events"), "msg_offset") == [(0,), (1,), (2,)]
+    assert tuples(job.table("quarantine"), "topic_partition", "msg_offset", "reason") == [(0, 3, "blank")]
+
+
+def test_plain_files_cannot_be_landed_as_a_topic(feed):
+    with pytest.raises(ValueError, match="must be a topic"):
+        feed.run(land_topic_job)
+
+
 def test_a_late_request_joins_two_visits(feed):
     feed.send(request("00:00:00"), request("00:30:00"), request("01:00:00"))
     assert tuples(feed.run(visits_job, delay=HOUR).table("visits")) == []
@@ -163,6 +186,21 @@ def test_a_late_request_joins_two_visits(feed):
     assert tuples(job.table("visits"), "start_ts", "end_ts", "requests") == [(0, 1800, 3), (3600, 3600, 1)]
 
 
+def test_a_purchase_waits_for_the_login_feed_to_catch_up(spark, feed, tmp_path):
+    topic = ParquetFolder(str(tmp_path / "topic"), SCHEMAS["behavior_topic"])
+
+    def deliver(behaviors: list[tuple[str, int]], logins: list[tuple[str, int]]) -> Job:
+        messages = [(second, 0, at(second), behavior(10, second, kind)) for kind, second in behaviors]
+        frame(spark, messages, "behavior_topic").write.mode("append").parquet(topic.path)
+        feed.send(*[f"1,192.0.2.1,{kind},{epoch(second)}" for kind, second in logins])
+        return risky_purchases_job(spark, topic, feed.source, feed.output, run=CATCH_UP)
+
+    assert tuples(deliver([("buy", 100), ("pv", 9000)], [("fail", 0)]).table("purchases")) == []
+    job = deliver([("pv", 9001)], [("fail", 100), ("fail", 101), ("success", 9000)])
+    assert tuples(job.table("purchases"), "fail_count", "last_fail_ts") == [(2, 100)]
+    assert state_rows(job) == 0
+
+
 def test_nothing_is_kept_of_a_finished_day(feed):
     feed.send(behavior(1, 0), behavior(1, 7200), behavior(1, 7201, user=2), behavior(1, 86_460, "buy"))
     job = feed.run(visitors_today_job)

@@ -14,6 +14,9 @@ from tillwatch.functions.columns import Expression, as_column
 from tillwatch.functions.time import shift, within
 from tillwatch.operators.timeline import Timeline, nearest
 
+# The arrival number that puts an event after all others of its instant.
+LAST_SEQ = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Step:

@@ -55,8 +55,11 @@ def behavior_messages(job: Job, source: Endpoint, partition_lag: timedelta) -> D
     later still bears the old time and is dropped as late, so the setting only has to cover how far
     one partition may fall behind the others. The time inside the line plays no part.
     """
-    messages = job.parse(source, BEHAVIOR_LINES).withWatermark("received_at", interval(partition_lag))
-    return messages.dropDuplicates([*MESSAGE_ID, "received_at"]).select(*MESSAGE_ID, *BEHAVIOR_LINES.columns)
+    messages, identity = job.parse(source, BEHAVIOR_LINES), [*MESSAGE_ID, "received_at"]
+    if not set(identity) <= set(messages.columns):
+        raise ValueError(f"Redeliveries are told by {', '.join(identity)}, so the source must be a topic or its table")
+    distinct = messages.withWatermark("received_at", interval(partition_lag)).dropDuplicates(identity)
+    return distinct.select(*MESSAGE_ID, *BEHAVIOR_LINES.columns)
 
 
 def land_topic_job(

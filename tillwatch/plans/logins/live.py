@@ -147,6 +147,7 @@ def risky_purchases_job(
     """Write to ``purchases`` each buy message whose user failed to log in less than ``lookback`` before.
 
     A purchase is judged once both feeds have passed it, so it does not matter which runs ahead.
+    Spark saves only the slower feed's clock, so after a restart both must deliver before results go on.
     ``heavy`` is a SQL condition for users whose events should be spread over many tasks.
     """
     job = Job(spark, output, run, lookback=lookback, heavy=heavy)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.time import SECOND
+from tillwatch.operators.patterns import LAST_SEQ
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.orders.deadlines import CREATE, DEADLINE, IS_OUTAGE, OUTAGE_WINDOWS, PAY, paid_within, statuses
 from tillwatch.sources.endpoints import Endpoint, ParquetFolder
@@ -26,8 +27,6 @@ DELAY = SECOND
 PAID_MESSAGE, PAID_LABEL = "pay successfully!", "pay order"
 TIMEOUT_MESSAGE, TIMEOUT_LABEL = "timeout!", "timeout order"
 
-_LAST_SEQ = 2**63 - 1
-
 
 def order_timeout_job(
     spark: SparkSession,
@@ -76,7 +75,7 @@ def handover_job(
     job = Job(spark, output, run, deadline=deadline, heavy=heavy)
     payments = job.with_watermark(job.parse(source, ORDER_LINES), delay, PAY.where)
     creates = job.read(ParquetFolder(open_orders, SCHEMAS["order_events"]))
-    events = payments.withColumn("seq", F.lit(_LAST_SEQ)).select(*creates.columns).union(creates)
+    events = payments.withColumn("seq", F.lit(LAST_SEQ)).select(*creates.columns).union(creates)
     settled = statuses(successions(events, paid_within(deadline), Sharding.of(job, heavy)))
     return job.append(settled.drop("deadline_ts"), Output("settled"))
 

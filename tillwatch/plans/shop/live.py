@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.time import DAY, HOUR, MINUTE, epoch_micros, floor_to, interval, shift
-from tillwatch.operators.patterns import Step, Succession
+from tillwatch.operators.patterns import LAST_SEQ, Step, Succession
 from tillwatch.operators.ranking import Leaderboard, rank_counts
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.intake.ingest import PARTITION_LAG, behavior_messages
@@ -121,8 +121,9 @@ def abandoned_carts_job(
     job = Job(spark, output, run, deadline=deadline, heavy=heavy)
     pattern = Succession(("user_id", "item_id"), Step("cart", IS_CART), Step("buy", IS_BUY), deadline)
     events = job.with_watermark(job.parse(source, BEHAVIOR_LINES), delay, pattern.concerns)
-    # A purchase in the same instant clears the cart, whichever of the two arrived first.
-    buys_last = events.withColumn("seq", F.expr(f"CAST({IS_BUY} AS bigint)"))
+    # A purchase in the same instant clears the cart, whichever of the two arrived first. The order
+    # among carts is free, and numbering them by task lets the copies of a heavy one be spread.
+    buys_last = events.withColumn("seq", F.expr(f"if({IS_BUY}, {LAST_SEQ}, spark_partition_id())"))
     carts = successions(buys_last, pattern, Sharding.of(job, heavy))
     abandoned = carts.where("NOT matched").selectExpr("user_id", "item_id", "cart.ts AS cart_ts", "deadline_ts")
     # Copies of a cart share its deadline, and so its batch.
