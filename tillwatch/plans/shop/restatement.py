@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.time import epoch_micros
+from tillwatch.functions.time import DAY, period_number
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.shop.behavior import IS_VIEW
@@ -61,10 +61,10 @@ class RankingStore:
 
     def _late_counts(self, behaviors: DataFrame, lines: DataFrame) -> DataFrame:
         uploaded = BEHAVIOR_LINES.events(lines).where(IS_VIEW).groupBy(*_VIEW, "file_name").count()
-        time = epoch_micros("ts")
-        uploaded, span = materialize_and_measure(uploaded, first=F.min(time), last=F.max(time))
-        in_span = F.col("ts").between(*(F.timestamp_micros(F.lit(span[end] or 0)) for end in ("first", "last")))
-        archived = behaviors.where(IS_VIEW).where(in_span).select(*_VIEW).distinct()
+        # The dates themselves and not their range, which one wrong clock would stretch over the whole archive.
+        uploaded, covered = materialize_and_measure(uploaded, dates=F.collect_set(period_number("ts", DAY)))
+        on_those_dates = period_number("ts", DAY).isin(list(covered["dates"]))
+        archived = behaviors.where(IS_VIEW).where(on_those_dates).select(*_VIEW).distinct()
         panes = uploaded.join(archived, _VIEW, "left_anti").groupBy(self._windows.pane(), "item_id", "file_name")
         return with_event_date(panes.agg(F.sum("count").alias("cnt")), "pane")
 
