@@ -1,6 +1,5 @@
 """Intermediate tables, kept in the cluster's checkpoint folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from typing import Any
 
@@ -13,14 +12,14 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The session's checkpoint folder or, if it has none, the working folder of its default file system."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not is_local(spark):
+    fallback = SharedPath(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")).uri
+    if fallback.startswith("file:") and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    return fallback
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
