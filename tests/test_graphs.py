@@ -1,6 +1,7 @@
 """Graph, similarity and clustering operators against brute force, on shapes that tend to break them."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -92,3 +93,26 @@ def test_suggestions_are_the_best_of_all_unseen_items(spark, no_broadcasts, tmp_
         for rank, item in enumerate(sorted(set(range(30)) - had, key=lambda item: (-scores[user, item], item))[:10], 1)
     ]
     assert tuples(recommendations.recommend(spark, model), "user_id", "rank_no", "item_id") == expected
+
+
+def test_large_noisy_communities_are_found(spark):
+    rng, edges = random.Random(0), set()
+    while len(edges) < 24_000:
+        a = rng.randrange(4800)
+        b = a // 100 * 100 + rng.randrange(100) if rng.random() < 0.7 else rng.randrange(4800)
+        edges |= {(min(a, b), max(a, b), 2)} if a != b else set()
+
+    def modularity(home) -> float:
+        volumes = Counter(home(node) for a, b, _ in edges for node in (a, b))
+        inside = sum(home(a) == home(b) for a, b, _ in edges)
+        return inside / len(edges) - sum((volume / 2 / len(edges)) ** 2 for volume in volumes.values())
+
+    found = dict(tuples(find_communities(frame(spark, list(edges), "a bigint, b bigint, weight bigint"))))
+    assert modularity(found.get) > 0.95 * modularity(lambda node: node // 100)
+
+
+def test_several_crawlers_do_not_pair_up_all_sets(spark):
+    members = "explode(concat(sequence(-5L, -1L), sequence(5 * id, 5 * id + 4))) AS member"
+    memberships = spark.range(30_000).selectExpr("id AS set_id", members)
+    twin = memberships.where("set_id = 0").selectExpr("-1L AS set_id", "member")
+    assert tuples(similar_sets(memberships.union(twin), 0.4, 5)) == [(-1, 0, 10, 1.0)]

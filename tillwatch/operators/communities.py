@@ -1,42 +1,81 @@
-"""Communities of a weighted graph, found by merging neighbours for as long as modularity rises."""
+"""Communities of a weighted graph, found by merging neighbours and moving nodes for as long as modularity rises."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.timeline import Timeline, total
 from tillwatch.sources.scratch import materialize, materialize_and_measure
 
+_ROUNDING = 1e-12
+
 
-def find_communities(edges: DataFrame, min_growth: float = 0.05) -> DataFrame:
+def find_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``, ``b``, ``weight``, and the smallest node of its ``community``.
 
     Every node starts alone. In each pass many communities join a neighbour at once and the graph is
-    contracted, so later passes work on far fewer rows. Every merger raises the modularity. The search
-    ends when a pass adds less than ``min_growth`` of it or no merger is left, so never below zero.
+    contracted, so later passes work on far fewer rows. When no merger gains anything, single nodes move
+    to where they fit best, which mends the early mergers that were made on little evidence.
     """
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "CAST(weight AS double)")
-    original, size = materialize_and_measure(both_ways, weight=F.sum("weight"))
-    graph, passes = original.withColumn("weight", F.col("weight") / (size["weight"] or 1)), []
-    modularity = _volumes(graph).selectExpr("-sum(volume * volume)").first()[0]
+    stored, size = materialize_and_measure(both_ways, weight=F.sum("weight"))
+    original = graph = stored.withColumn("weight", F.col("weight") / (size["weight"] or 1))
+    members = materialize(original.selectExpr("a AS node", "a AS community").distinct())
     while True:
         mergers, effect = materialize_and_measure(_mergers(graph), gain=F.sum("gain"))
         if not effect["gain"]:
             break
-        passes.append(mergers.select("a", "b"))
-        modularity += effect["gain"]
-        if effect["gain"] < min_growth * modularity:
-            break
-        contracted = _relabel(_relabel(graph, passes[-1], "a", "b"), passes[-1], "b", "a", like=graph)
+        joins = mergers.select("a", "b")
+        members = materialize(_relabel(members, joins, "community", "node"))
+        contracted = _relabel(_relabel(graph, joins, "a", "b"), joins, "b", "a", like=graph)
         graph = materialize(contracted.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
 
-    members = original.selectExpr("a AS node", "a AS community").distinct()
-    for mergers in passes:
-        members = materialize(_relabel(members, mergers, "community", "node"))
+    members = _move_nodes(original, members.select("node", "community"))
     smallest = members.groupBy("community").agg(F.min("node").alias("smallest"))
     return lookup(members, smallest, ["community"], spread_by="node").selectExpr("node", "smallest AS community")
 
 
+def _move_nodes(graph: DataFrame, members: DataFrame) -> DataFrame:
+    """Let all nodes move at once. If they spoil each other's gains, undo that and let half as many move."""
+    wishes, standing = _wishes(graph, members)
+    share = 1.0
+    for attempt in count():
+        if standing["movers"] * share < 1:
+            return wishes.select("node", "community")
+        is_drawn = f"pmod(xxhash64(node, {attempt}), {2**52}) < {share * 2**52}"
+        moved = wishes.selectExpr("node", f"if({is_drawn}, target, community) AS community")
+        later_wishes, outcome = _wishes(graph, moved)
+        if outcome["modularity"] > standing["modularity"] + _ROUNDING:
+            wishes, standing = later_wishes, outcome
+        else:
+            share /= 2
+
+
+def _wishes(graph: DataFrame, members: DataFrame) -> tuple[DataFrame, dict]:
+    """Each node's ``community`` and best ``target``, with the ``modularity`` and the number of ``movers``."""
+    towards = lookup(graph, members.toDF("b", "target"), ["b"], spread_by="a").selectExpr(
+        "a AS node", "target", "if(a = b, 0, weight) AS tie", "weight AS volume"
+    )
+    at_home = members.selectExpr("node", "community AS target", "0D AS tie", "0D AS volume")
+    ties = materialize(towards.union(at_home).groupBy("node", "target").agg(*map(_summed, ["tie", "volume"])))
+    nodes = materialize(members.join(ties.groupBy("node").agg(_summed("volume")), "node"))
+    sizes = nodes.groupBy(F.col("community").alias("target")).agg(F.sum("volume").alias("size"))
+    options = lookup(ties.drop("volume"), nodes, ["node"], spread_by="target")
+    options = lookup(options, sizes, ["target"], spread_by="node", like=ties)
+    surplus = "tie - volume * size + if(target = community, volume * volume, 0)"
+    best = options.groupBy("node", "community").agg(
+        F.expr(f"max_by(target, struct({surplus}, target = community, target)) AS target"),
+        F.expr("sum(if(target = community, tie - volume * size, 0)) AS part"),
+    )
+    return materialize_and_measure(best, modularity=F.sum("part"), movers=F.expr("count_if(target <> community)"))
+
+
+def _summed(name: str) -> Column:
+    return F.sum(name).alias(name)
+
+
 def _volumes(graph: DataFrame) -> DataFrame:
     return graph.groupBy("a").agg(F.sum("weight").alias("volume"))
 

@@ -2,8 +2,11 @@
 
 This is prefix filtering (Bayardo et al. 2007; Wang et al. 2012). With every set's members listed
 rarest first, two sets that need ``k`` members in common must have ``m`` of them among their first
-``size - k + m``. Only sets of like size that meet early in this way are compared in full. A member
-of very many sets, such as a crawler, comes last in all of them and so brings no two together.
+``size - k + m``. Only sets of like size that meet early in this way are compared in full.
+
+Members of very many sets, such as crawlers, come last. They are joined only where they lie among the
+first ``size - k + 1``, that is, where they could make two sets similar all by themselves. Elsewhere
+they count as met without looking.
 """
 
 from fractions import Fraction
@@ -15,6 +18,8 @@ from tillwatch.operators.skew import lookup
 from tillwatch.operators.timeline import Timeline
 from tillwatch.sources.scratch import materialize
 
+_MANY_SETS = 64
+
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """All pairs ``a`` < ``b`` of sets whose ``similarity`` reaches ``threshold``, with their ``shared`` members.
@@ -35,29 +40,34 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
 
 
 def _rarest_first(memberships: DataFrame, min_size: int) -> DataFrame:
-    """Distinct memberships with the set's ``size`` and the member's ``place`` in it."""
+    """Distinct memberships with the set's ``size`` and the member's number of ``sets`` and ``place``."""
     distinct = materialize(memberships.select("set_id", "member").dropna().distinct())
     sizes = distinct.groupBy("set_id").agg(F.count("*").alias("size")).where(f"size >= {min_size}")
     spread = distinct.groupBy("member").agg(F.count("*").alias("sets"))
     sized = lookup(distinct, sizes, ["set_id"], spread_by="member")
     rated = materialize(lookup(sized, spread, ["member"], spread_by="set_id", like=distinct))
-    return materialize(Timeline.of(rated, ["set_id"], ["sets", "member"]).numbered("place").rows.drop("sets"))
+    return materialize(Timeline.of(rated, ["set_id"], ["sets", "member"]).numbered("place").rows)
 
 
 def _candidates(members: DataFrame, least: Fraction) -> DataFrame:
     """Each smaller set ``a`` and larger ``b`` that the filter cannot rule out, and their summed ``sizes``."""
-    members = members.select("member", "set_id", "size", "place")
-    smaller = members.where(_is_early("place", "size", _ceiling("size", 2 * least / (1 + least))))
-    larger = members.where(_is_early("place", "size", _ceiling("size", least)))
+    columns, own_need = ["member", "set_id", "size", "place"], _ceiling("size", 2 * least / (1 + least))
+    early = members.where(_is_early("place", "size", own_need))
+    is_assumed = F.expr(f"sets > {_MANY_SETS} AND place > size - {own_need} + 1")
+    assumed = materialize(early.where(is_assumed).groupBy("set_id").agg(F.count("*").alias("assumed")))
+    smaller = lookup(early.where(~is_assumed), assumed, ["set_id"], "left", spread_by="member")
+    smaller = smaller.select(*columns, "assumed").fillna(0, ["assumed"])
+    larger = members.where(_is_early("place", "size", _ceiling("size", least))).select(*columns)
     needed = _ceiling("size_a + size_b", least / (1 + least))
     meetings = (
-        smaller.toDF("member", "a", "size_a", "place_a")
+        smaller.toDF("member", "a", "size_a", "place_a", "assumed")
         .join(larger.toDF("member", "b", "size_b", "place_b"), "member")
         .where(f"(size_a < size_b OR (size_a = size_b AND a < b)) AND size_a >= {needed}")
         .where(f"{_is_early('place_a', 'size_a', needed)} AND {_is_early('place_b', 'size_b', needed)}")
     )
-    counted = meetings.groupBy("a", "b", "size_a", "size_b").count()
-    return counted.where(f"count >= {_early_meetings(needed)}").selectExpr("a", "b", "size_a + size_b AS sizes")
+    counted = meetings.groupBy("a", "b", "size_a", "size_b", "assumed").count()
+    likely = counted.where(f"count + assumed >= {_early_meetings(needed)}")
+    return likely.selectExpr("a", "b", "size_a + size_b AS sizes")
 
 
 def _ceiling(count: str, share: Fraction) -> str:

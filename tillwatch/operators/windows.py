@@ -26,9 +26,6 @@ from tillwatch.session import parallelism
 _STRIP_BITS = 4
 _BLOCK_BITS = 8
 
-# The most strips whose entry counts are broadcast, at 16 bytes each. Further ones are ranked unpruned.
-_MAX_PRUNED_STRIPS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Sliding:
@@ -94,8 +91,8 @@ class Sliding:
         counts = ", ".join(f"_count_{place}" for place in range(1 << _STRIP_BITS))
         steady = strips.selectExpr(*strip, f"least({counts}) AS entry_count").where("entry_count > 0")
         entries = top_n(steady, strip, [F.desc("entry_count")], n).where(f"rank_no = {n}").drop("rank_no")
-        contenders = strips.join(F.broadcast(entries.limit(_MAX_PRUNED_STRIPS)), strip, "left")
-        contenders = contenders.where(f"greatest({counts}) >= coalesce(entry_count, 0)")
+        # Adaptive execution broadcasts the entry counts once it has measured that they are small.
+        contenders = strips.join(entries, strip, "left").where(f"greatest({counts}) >= coalesce(entry_count, 0)")
         return rank_counts(self._unstrip(contenders, [*groups, key]), key, n, ["window_end", *groups])
 
     def pane_counts(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:

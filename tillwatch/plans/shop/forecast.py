@@ -14,34 +14,44 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import floor_div
 from tillwatch.functions.time import DAY, HOUR, epoch_micros, micros
 from tillwatch.plans.shop.behavior import IS_VIEW
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize_and_measure
 
-_HISTORY_DAYS = 28
-_HALF_LIFE_DAYS = 4
 _BORROWED_VIEWS = 5_000
-_TREND_DAMPING = 0.7
-_MAX_GROWTH = 0.2
 
 
-def train(behaviors: DataFrame, cutoff: datetime, model_path: str) -> None:
-    """Learn from the views before ``cutoff`` and save each category's expected views for the next 24 hours."""
+def train(
+    behaviors: DataFrame,
+    cutoff: datetime,
+    model_path: str,
+    half_life_days: float = 4.0,
+    low_day_share: float = 0.1,
+    trend_damping: float = 0.7,
+    max_growth: float = 0.2,
+) -> None:
+    """Learn from all views before ``cutoff`` and save each category's expected views for the next 24 hours.
+
+    A day's weight halves with every ``half_life_days`` that it lies before the latest day with views. The
+    shop's total follows ``trend_damping`` of its trend, by ``max_growth`` of its level at most. Days below
+    ``low_day_share`` of the typical one play no part in that total, being outages or strays from a wrong
+    clock; 0 uses every day.
+    """
     views = _views_by_hour(behaviors.where(F.col("ts") < cutoff), cutoff)
-    age = F.least(-floor_div("hour", 24), F.lit(_HISTORY_DAYS + 1)).alias("age")
-    cells = materialize(views.groupBy("category_id", age, F.expr("pmod(hour, 24) AS hour")).count())
-
-    shop = np.zeros((_HISTORY_DAYS, 24))
-    for days_ago, hour, count in cells.where(f"age <= {_HISTORY_DAYS}").groupBy("age", "hour").sum("count").collect():
-        shop[days_ago - 1, hour] = count
-    rhythm = _fading() @ shop
+    counted = views.groupBy("category_id", (-floor_div("hour", 24)).alias("age"), F.expr("pmod(hour, 24) AS hour"))
+    cells, seen = materialize_and_measure(counted.count(), newest=F.min("age"))
+    cells = cells.withColumn("weight", F.pow(0.5, (F.col("age") - (seen["newest"] or 0) + 1) / half_life_days))
+    faded = cells.selectExpr("category_id", "hour", "count * weight AS views")
+
+    rhythm = np.zeros(24)
+    for hour, total in faded.groupBy("hour").sum("views").collect():
+        rhythm[hour] = total
     prior = F.lit((_BORROWED_VIEWS * rhythm / (rhythm.sum() or 1)).tolist())
+    days = np.array(cells.where("weight > 0").groupBy("age", "weight").sum("count").collect(), float).reshape(-1, 3)
 
-    faded = f"if(age <= {_HISTORY_DAYS}, count * pow(0.5, age / {_HALF_LIFE_DAYS}), 0)"
     all_hours = cells.select("category_id").distinct().selectExpr("*", "explode(sequence(0L, 23L)) AS hour", "0D")
-    hours = cells.selectExpr("category_id", "hour", f"{faded} AS views").union(all_hours)
-    hours = hours.groupBy("category_id", "hour").agg(F.sum("views").alias("views"))
+    hours = faded.union(all_hours).groupBy("category_id", "hour").agg(F.sum("views").alias("views"))
     of_category = F.sum("views").over(Window.partitionBy("category_id"))
     hour_share = (F.col("views") + F.get(prior, F.col("hour").cast("int"))) / (of_category + _BORROWED_VIEWS)
-    scale = _next_total(shop.sum(axis=1)) / float(rhythm.sum() or 1)
+    scale = _next_total(days, low_day_share, trend_damping, max_growth) / float(rhythm.sum() or 1)
     hours.select("category_id", "hour", (scale * of_category * hour_share).alias("forecast")).write.parquet(model_path)
 
 
@@ -59,21 +69,14 @@ def _views_by_hour(behaviors: DataFrame, cutoff: datetime) -> DataFrame:
     return behaviors.where(f"{IS_VIEW} AND category_id IS NOT NULL").select("category_id", hour.alias("hour"))
 
 
-def _fading() -> np.ndarray:
-    return 0.5 ** (np.arange(1, _HISTORY_DAYS + 1) / _HALF_LIFE_DAYS)
-
-
-def _next_total(daily_views: np.ndarray) -> float:
-    """Extend the damped trend of the daily totals, yesterday's first, by one day.
-
-    Days far below the typical one are left out: they are outages, or strays from a wrong clock.
-    """
-    if not daily_views.any():
+def _next_total(days: np.ndarray, low_day_share: float, trend_damping: float, max_growth: float) -> float:
+    """Extend the damped trend of the ``days``, each an age, a weight and its views, to age zero."""
+    if not len(days):
         return 0.0
-    usable = daily_views >= np.average(daily_views, weights=daily_views * _fading()) / 10
-    ages, totals, weights = np.flatnonzero(usable) + 1, daily_views[usable], _fading()[usable]
+    _, weights, totals = days.T
+    ages, weights, totals = days[totals >= low_day_share * np.average(totals, weights=totals * weights)].T
     level = np.average(totals, weights=weights)
     if len(ages) < 3:
         return float(level)
     _, extended = np.polyfit(ages, totals, 1, w=np.sqrt(weights))
-    return float(level * (1 + np.clip(_TREND_DAMPING * (extended / level - 1), -_MAX_GROWTH, _MAX_GROWTH)))
+    return float(level * (1 + np.clip(trend_damping * (extended / level - 1), -min(max_growth, 1), max_growth)))
