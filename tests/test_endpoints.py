@@ -41,6 +41,8 @@ def test_topic_options():
     assert topic.reader_options.items() >= {"kafka.bootstrap.servers": "broker:9092", "subscribe": "views"}.items()
     assert topic.writer_options["topic"] == "views"
     assert topic.is_throttled
+    assert topic.reader_options["startingOffsets"] == "earliest"
+    assert topic.starting_at({"0": 7}).reader_options["startingOffsets"] == '{"views": {"0": 7}}'
 
 
 def test_topic_records_become_lines(spark):

@@ -10,15 +10,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, data_folder, epoch, frame, run_sql, to_pandas, tuples
+from tests.support import at, data_folder, epoch, frame, run_sql, to_pandas, tuples, write_tables
 from tillwatch.functions.time import HOUR, MINUTE, SECOND
-from tillwatch.plans.intake.ingest import ingest_job, ingest_lines, land_topic_job
+from tillwatch.plans.intake.ingest import consume_topic_job, ingest_job, ingest_lines, land_topic_job
+from tillwatch.plans.intake.queries import console_output_job
 from tillwatch.plans.logins.live import risky_purchases_job
 from tillwatch.plans.orders.live import order_timeout_job
 from tillwatch.plans.shop.live import hot_items_job, visitors_today_job
 from tillwatch.plans.shop.queries import provisional_hot_items_stream
 from tillwatch.plans.shop.sql import TOPIC_VIEWS
-from tillwatch.plans.traffic.rankings import top_traffic_job
+from tillwatch.plans.traffic.rankings import top_traffic, top_traffic_job
 from tillwatch.plans.traffic.visits import visits_job
 from tillwatch.session import parallelism, temporary_settings
 from tillwatch.sources.endpoints import Frame, ParquetFolder, TextFolder
@@ -163,13 +164,13 @@ def test_a_bare_stream_of_lines_keeps_its_order_of_arrival(spark, feed):
     assert tuples(feed.run(order_timeout_job, FINISH).table("paid"), "order_id") == [(1,)]
 
 
-def test_a_message_lands_once_however_late_it_is_redelivered(spark, tmp_path):
+def test_a_message_lands_once_however_late_it_is_delivered_or_redelivered(spark, tmp_path):
     topic = ParquetFolder(str(tmp_path / "topic"), SCHEMAS["behavior_topic"])
     old, recent, twin = [(offset, 0, at(received), behavior(10, 0)) for offset, received in enumerate((0, 9000, 9000))]
-    for deliveries in ([old, old, recent], [old, recent, twin, (3, 0, at(9001), None)]):
+    for deliveries in ([old, old, recent], [old, recent, twin, (3, 0, at(9001), None), (0, 1, *old[2:])]):
         frame(spark, deliveries, "behavior_topic").write.mode("append").parquet(topic.path)
         job = land_topic_job(spark, topic, str(tmp_path / "output"), run=CATCH_UP)
-    assert tuples(job.table("events"), "msg_offset") == [(0,), (1,), (2,)]
+    assert tuples(job.table("events"), "topic_partition", "msg_offset") == [(0, 0), (0, 1), (0, 2), (1, 0)]
     assert tuples(job.table("quarantine"), "topic_partition", "msg_offset", "reason") == [(0, 3, "blank")]
 
 
@@ -218,15 +219,67 @@ def test_ingesting_a_stream_gives_what_ingesting_a_table_gives(spark, feed, tmp_
     assert tuples(job.table("quarantine"), "line") == [("user,ip,type,time",)]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", None], ids=["sample", "awkward"])
-def test_each_provisional_list_ranks_the_views_so_far_in_the_open_windows(spark, awkward, scale):
-    tables = data_folder(scale) if scale else awkward
-    lists = to_pandas(provisional_hot_items_stream(spark, tables, batches=3))
-    views = run_sql(f"SELECT item_id, make_timestamp(t) AS ts FROM {TOPIC_VIEWS}", tables)
-    expected = []
-    for as_of in lists.as_of.unique():
-        for window_end in (as_of.floor("5min") + 5 * MINUTE * step for step in range(1, 13)):
-            counts = Counter(sorted(views.item_id[views.ts.between(window_end - HOUR, as_of)]))
+@pytest.mark.parametrize(("partitions", "batches"), [("8", 1), ("2", 3)])
+def test_provisional_lists_come_every_five_minutes_however_the_work_is_cut(spark, awkward, partitions, batches):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        lists = to_pandas(provisional_hot_items_stream(spark, awkward, batches))
+    views = run_sql(f"SELECT item_id, make_timestamp(t) AS ts FROM {TOPIC_VIEWS}", awkward)
+    steps, expected = [5 * MINUTE * step for step in range(1, 12)], []
+    for as_of in sorted({pane + step for pane in views.ts.dt.floor("5min").unique() for step in steps}):
+        for window_end in (as_of + step for step in steps):
+            counts = Counter(sorted(views.item_id[views.ts.between(window_end - HOUR, as_of, "left")]))
             expected += [(as_of, window_end, rank, *entry) for rank, entry in enumerate(counts.most_common(3), 1)]
-    assert lists.as_of.nunique() == 3
     assert list(lists.itertuples(index=False, name=None)) == expected
+
+
+def test_every_result_is_printed_with_its_label(feed, capsys):
+    feed.send(*[order(number, "create", 0) for number in range(150)], order(7, "pay", 1))
+    feed.run(order_timeout_job, Run(Mode.FINISH, echo=True))
+    expected = [f"timeout order> OrderResult({number},timeout!)" for number in range(150) if number != 7]
+    printed = sorted(capsys.readouterr().out.splitlines())
+    assert printed == ["pay order> OrderResult(7,pay successfully!)", *sorted(expected)]
+
+
+def test_the_printed_records_can_be_read_back(spark, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        behavior_topic=[(0, 0, at(0), behavior(10, 0))],
+        access_log_files=[(0, "a.log", request("00:00:00", "/商品"))],
+        login_events=[(second, 1, "a", "fail", at(second)) for second in (0, 1)],
+        login_feed=[(second, f"1,a,fail,{epoch(second)}") for second in (0, 1)],
+        order_feed=[(seq, order(3, "create", 0)) for seq in (0, 1)],
+    )
+    printed = tuples(console_output_job(spark, tables))
+    rule, times = "=" * 30, f"{epoch(0)},{epoch(1)}"
+    assert printed[0] == ("hot_items_job", f"{rule}\n时间： 2024-01-01 00:05:00.0\nNo1: 商品ID=10浏览量=1\n{rule}")
+    assert printed[12:16] == [
+        ("login_fail_bursts_job", f"Warning(1,{times},2秒内连续登陆失败2次)"),
+        ("login_fail_pairs_job", f"warning> Warning(1,{times},在2秒内连续2次登陆失败！)"),
+        *[("order_timeout_job", "timeout order> OrderResult(3,timeout!)")] * 2,
+    ]
+    assert [text.splitlines()[2] for _, text in printed[16:]] == ["No1:URL=/商品流量=1"] * 12
+
+
+def test_a_line_dated_far_ahead_is_set_aside_and_closes_no_window(feed):
+    feed.send(behavior(10, 0), behavior(20, 72 * 365 * 86_400))
+    feed.run(hot_items_job, window=5 * MINUTE)
+    feed.send(behavior(10, 1))
+    job = feed.run(hot_items_job, FINISH, window=5 * MINUTE)
+    assert tuples(job.table("rankings")) == [(300, 1, 10, 2)]
+    assert tuples(job.table("quarantine"), "reason") == [("ahead_of_time",)]
+
+
+def test_requests_from_before_1970_are_ranked_live_too(spark, feed):
+    requests = frame(spark, [(1, "a", "-", at(-55 * 365 * 86_400 + 1), "GET", "/")], "web_requests")
+    feed.source = Frame(requests)
+    assert tuples(feed.run(top_traffic_job, FINISH, by="ip").table("rankings")) == tuples(top_traffic(requests, "ip"))
+
+
+def test_a_topic_is_consumed_from_the_start_that_the_first_run_fixed(spark, tmp_path):
+    topic, view = ParquetFolder(str(tmp_path / "topic"), SCHEMAS["behavior_topic"]), behavior(10, 0)
+    first = [(0, 0, at(0), view), (1, 0, at(60), None), (2, 0, at(0), view), (2, 0, at(0), view), (5, 1, at(0), view)]
+    for deliveries, since in ((first, at(60)), ([first[0], (6, 1, at(0), view), (0, 2, at(0), "junk")], None)):
+        frame(spark, deliveries, "behavior_topic").write.mode("append").parquet(topic.path)
+        job = consume_topic_job(spark, topic, str(tmp_path / "output"), since=since, run=CATCH_UP)
+    assert tuples(job.table("events"), "topic_partition", "msg_offset") == [(0, 2), (0, 2), (1, 6)]
+    assert tuples(job.table("quarantine"), "topic_partition", "msg_offset") == [(0, 1), (2, 0)]

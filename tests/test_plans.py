@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import data_folder
+from tillwatch.functions.time import DAY, in_periods, period_number
 from tillwatch.plans.shop.rankings import rank_items
 from tillwatch.sources.lines import BEHAVIOR_LINES
 from tillwatch.sources.tables import load
@@ -31,3 +32,10 @@ def test_a_ranking_reads_three_columns_once_and_limits_before_its_last_shuffle(s
 def test_a_line_is_split_once_however_its_fields_are_filtered(spark, final_plan):
     events = BEHAVIOR_LINES.events(load(spark, data_folder("sf0.001"), "behavior_files"))
     assert final_plan(events.where("behavior = 'pv' AND item_id > 0")).count("split(") == 1
+
+
+def test_scattered_dates_reach_the_scan_as_ranges(spark, final_plan):
+    behaviors = load(spark, data_folder("sf0.001"), "behaviors")
+    chosen = behaviors.where(in_periods("ts", [19_780, 19_781, 19_784], DAY))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(ts" in final_plan(chosen)
+    assert chosen.count() == behaviors.where(period_number("ts", DAY).isin(19_780, 19_781, 19_784)).count() > 0

@@ -17,7 +17,7 @@ from tillwatch.plans.shop.live import hot_items_job
 from tillwatch.sources.tables import load
 from tillwatch.streaming.replay import Recording, replay
 
-ROWS_WITHOUT_DATA = {"shop_traffic_totals": 1, "order_deadline_sweep": 60}
+ROWS_WITHOUT_DATA = {"shop_traffic_totals": 1, "order_deadline_sweep": 60, "login_rule_backtest": 20}
 
 
 def statement_for(name: str) -> str | None:

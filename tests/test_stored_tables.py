@@ -3,6 +3,7 @@
 The damaged lines here are made up for the tests.
 """
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,8 @@ from tillwatch.plans.shop.rankings import backfill, rank_items
 from tillwatch.plans.shop.restatement import RankingStore, restate_rankings
 from tillwatch.sources import scratch, upsert
 from tillwatch.sources.endpoints import TextFolder
-from tillwatch.sources.lines import BEHAVIOR_LINES, ORDER_LINES
+from tillwatch.sources.lines import ACCESS_LOG_LINES, BEHAVIOR_LINES, ORDER_LINES
+from tillwatch.sources.summaries import SummaryTable
 from tillwatch.sources.tables import SchemaMismatch, load_checked, table_path
 
 NEXT_WEEK = 7 * 86_400
@@ -147,5 +149,45 @@ def test_a_table_with_other_columns_than_declared_is_refused(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     [path] = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
     assert shared.removeprefix("file:") in path
+
+
+def test_redoing_the_middle_one_of_three_days_changes_nothing(spark, tmp_path):
+    rows = [(seq, 1, seq % 4, 1, "pv", at(1000 * seq)) for seq in range(259)]
+    views, output, period = frame(spark, rows, "behaviors"), str(tmp_path), {"start": at(86_400), "end": at(172_800)}
+    stored = tuples(backfill(views, output))
+    assert tuples(backfill(views, output, **period)) == stored
+    assert tuples(backfill(views.where(F.col("ts").between(*period.values())), output)) == stored
+    assert tuples(backfill(views.limit(0), output, **period)) == [row for row in stored if row[0] // 86_400 != 1]
+
+
+def test_a_reload_leaves_nothing_on_other_dates_or_in_the_quarantine(spark, tmp_path):
+    line = "192.0.2.1 - - 01/01/2024:00:00:03 +0000 GET /"
+    for second_line, zone in (("cut off", "UTC"), (line, "Asia/Shanghai")):
+        lines = frame(spark, [(1, line), (2, second_line)], "login_feed")
+        events = ingest_lines(lines, replace(ACCESS_LOG_LINES, time_zone=zone), str(tmp_path), "a/b 100%")
+    assert tuples(events, "seq", "ts") == [(1, 3 - 8 * 3600), (2, 3 - 8 * 3600)]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 0
+
+
+def test_files_with_one_base_name_are_both_loaded(spark, tmp_path):
+    for server in "ab":
+        (tmp_path / server).mkdir()
+        (tmp_path / server / "access.log").write_text(f"192.0.2.1 - - 01/01/2024:00:00:03 +0000 GET /{server}\n")
+        load_whole_files(TextFolder(str(tmp_path / server)).read(spark), str(tmp_path / "output"))
+    assert tuples(spark.read.parquet(str(tmp_path / "output/events")), "url") == [("/a",), ("/b",)]
+
+
+def test_summaries_take_each_batch_once_and_leave_the_starting_rows_in_place(spark, tmp_path):
+    start = frame(spark, [(0, 100), (9, 900)], "key bigint, amount bigint")
+    table = SummaryTable(
+        spark, str(tmp_path), start.schema, lambda rows: rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+    )
+    table.create(start)
+    untouched = files(tmp_path / "start")
+    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+        table.add(frame(spark, [(batch_id % 2, 1)], "key bigint, amount bigint"), batch_id)
+        assert sum(amount for _, amount in tuples(table.read())) == 1001 + batch_id
+    assert tuples(table.read()) == [(0, 103), (1, 2), (9, 900)]
+    assert files(tmp_path / "start") == untouched

@@ -5,7 +5,7 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -70,6 +70,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "ingest": ingest.ingest_lines,
     "ingest-live": ingest.ingest_job,
     "land-topic": ingest.land_topic_job,
+    "consume-topic": ingest.consume_topic_job,
     "load-whole-files": ingest.load_whole_files,
     "merge-files": merge.merge_late_files,
     "publish-files": publish.publish_files,
@@ -105,6 +106,7 @@ _OPTION_TYPES = {
     float: float,
     timedelta: duration,
     datetime: instant,
+    datetime | None: instant,
     Endpoint: endpoint,
     DataFrame: str,
 }
@@ -152,6 +154,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--strict", action="store_true", help="stop at a malformed line")
         command.add_argument("--every", type=duration, default=timedelta(0), help="least time between batches")
         command.add_argument("--echo", action="store_true", help="also print results on the console")
+        command.add_argument("--echo-to", help="print them to text files in this folder instead")
+        command.add_argument("--max-lead", type=duration, default=Run.max_lead, help="how far ahead an event may be")
+        command.add_argument("--shards-per-task", type=int, default=Run.shards_per_task, help="parts of pattern state")
     elif kind is lines.LineFormat:
         command.add_argument(flag, choices=_LINE_FORMATS, required=required)
         command.add_argument("--time-zone", default="UTC", help="zone of the times in access logs")
@@ -177,7 +182,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if kind is SparkSession:
         return spark
     if kind is Run:
-        return Run(Mode(options.mode), options.strict, options.every, options.echo)
+        settings = {field.name: getattr(options, field.name) for field in fields(Run)}
+        return Run(**{**settings, "mode": Mode(options.mode), "echo": options.echo or bool(options.echo_to)})
     if kind is lines.LineFormat:
         return replace(_LINE_FORMATS.get(value, parameter.default), time_zone=options.time_zone)
     if kind is DataFrame:

@@ -4,6 +4,7 @@ Everything goes through epoch microseconds, so dates and hours are UTC whatever
 session has, and a day is always 24 hours.
 """
 
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -53,6 +54,18 @@ def period_number(ts: Expression, period: timedelta) -> Column:
     return floor_div(epoch_micros(ts), micros(period))
 
 
+def in_periods(ts: str, numbers: Iterable[int], period: timedelta) -> Column:
+    """Whether ``ts`` lies in one of the numbered periods, as a range per run of them that a scan can skip by."""
+    numbers = set(numbers)
+    starts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+    ranges = [
+        f"({ts} >= timestamp_micros({start * micros(period)}) AND {ts} < timestamp_micros({end * micros(period)}))"
+        for start, end in zip(starts, ends)
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def floor_to(ts: Expression, period: timedelta) -> Column:
     """The start of the period that holds ``ts``."""
     instant = epoch_micros(ts)

@@ -1,25 +1,23 @@
 """Turning raw lines into typed tables, with the malformed ones set aside."""
 
+import json
 from collections.abc import Mapping
-from datetime import timedelta
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import count_where
-from tillwatch.functions.time import HOUR, interval
 from tillwatch.operators.ranking import top_n
 from tillwatch.operators.skew import lookup
-from tillwatch.sources.endpoints import Endpoint
+from tillwatch.sources.endpoints import Endpoint, Topic
 from tillwatch.sources.lines import ACCESS_LOG_LINES, BEHAVIOR_LINES, LineFormat
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.sinks import read_table, replace_partitions, replace_table, with_event_date, write_partitions
+from tillwatch.sources.sinks import read_table, replace_partitions, replace_table, replace_where, with_event_date
+from tillwatch.streaming.deliveries import MESSAGE_ID, first_deliveries
 from tillwatch.streaming.job import Job, Output, Run
 
-MESSAGE_ID = ("topic_partition", "msg_offset")
-PARTITION_LAG = HOUR
-
 _FILE_RECORD = (
     "file_name string, line_count bigint, bad_lines bigint, first_bad_seq bigint, accepted boolean, "
     "rows_loaded bigint, load_no int"
@@ -29,45 +27,72 @@ _FILE_RECORD = (
 def ingest_lines(lines: DataFrame, line_format: LineFormat, output: str, load: str, strict: bool = False) -> DataFrame:
     """Add the valid lines to ``output/events`` by event date, the others to ``output/quarantine``.
 
-    ``load`` names this input. Loading it again adds no second copy, and leaves the rows of other loads
+    ``load`` names this input. Loading it again replaces all that it brought before, and leaves other loads
     alone even on the same dates. With ``strict``, a malformed line fails the load and nothing is
     written. Returns the events table.
     """
     events = line_format.events(lines, strict)
     dated = with_event_date(events).withColumn("load", F.lit(load))
-    write_partitions(dated, f"{output}/events", "event_date", "load")
-    if not strict:
-        write_partitions(line_format.rejects(lines).withColumn("load", F.lit(load)), f"{output}/quarantine", "load")
+    rejects = line_format.rejects(lines.limit(0) if strict else lines).withColumn("load", F.lit(load))
+    replace_where(dated, f"{output}/events", F.col("load") == load, "event_date", "load")
+    replace_where(rejects, f"{output}/quarantine", F.col("load") == load, "load")
     return read_table(lines.sparkSession, f"{output}/events", events.schema)
 
 
 def ingest_job(spark: SparkSession, source: Endpoint, output: str, *, line_format: LineFormat, run: Run = Run()) -> Job:
     """Append a stream's valid lines to table ``events`` by event date, and the others to ``quarantine``."""
-    job = Job(spark, output, run)
+    job = Job(spark, output, run.without_clock())
     events = job.parse(source, line_format, numbered=True)
     return job.append(events, Output("events", with_event_date, ("event_date",)))
 
 
-def behavior_messages(job: Job, source: Endpoint, partition_lag: timedelta) -> DataFrame:
-    """The valid messages of the behavior topic, each once however often it is delivered.
+def behavior_messages(job: Job, source: Endpoint) -> DataFrame:
+    """The valid messages of the behavior topic. Of results that keep their ids, ``job`` writes each only once.
 
-    A message is remembered until the broker's clock is ``partition_lag`` past it. A copy that comes
-    later still bears the old time and is dropped as late, so the setting only has to cover how far
-    one partition may fall behind the others. The time inside the line plays no part.
+    Redeliveries are told by partition and offset alone, so a partition may fall behind by any time.
     """
-    messages, identity = job.parse(source, BEHAVIOR_LINES), [*MESSAGE_ID, "received_at"]
-    if not set(identity) <= set(messages.columns):
-        raise ValueError(f"Redeliveries are told by {', '.join(identity)}, so the source must be a topic or its table")
-    distinct = messages.withWatermark("received_at", interval(partition_lag)).dropDuplicates(identity)
-    return distinct.select(*MESSAGE_ID, *BEHAVIOR_LINES.columns)
+    messages = job.parse(source, BEHAVIOR_LINES)
+    if not set(MESSAGE_ID) <= set(messages.columns):
+        raise ValueError("Redeliveries are told by their offsets, so the source must be a topic or its table")
+    job.screen_batches(partial(first_deliveries, ledger=job.output / "state/deliveries"))
+    return messages.select(*MESSAGE_ID, *BEHAVIOR_LINES.columns)
 
 
-def land_topic_job(
-    spark: SparkSession, source: Endpoint, output: str, *, partition_lag: timedelta = PARTITION_LAG, run: Run = Run()
-) -> Job:
+def land_topic_job(spark: SparkSession, source: Endpoint, output: str, *, run: Run = Run()) -> Job:
     """Append each message of the behavior topic exactly once to table ``events``, by event date."""
+    job = Job(spark, output, run.without_clock())
+    return job.append(behavior_messages(job, source), Output("events", with_event_date, ("event_date",)))
+
+
+def start_positions(messages: DataFrame, since: datetime | None = None) -> DataFrame:
+    """Each partition's ``next_offset``, and as ``start_offset`` its first received from ``since`` on, else the next."""
+    is_wanted, following = F.col("received_at") >= since if since else F.lit(True), F.max("msg_offset") + 1
+    start = F.coalesce(F.min(F.when(is_wanted, F.col("msg_offset"))), following)
+    return messages.groupBy("topic_partition").agg(start.alias("start_offset"), following.alias("next_offset"))
+
+
+def consume_topic_job(
+    spark: SparkSession, source: Endpoint, output: str, *, since: datetime | None = None, run: Run = Run()
+) -> Job:
+    """Write every delivery of the behavior topic, from one start position on, to ``events`` or ``quarantine``.
+
+    The first run fixes each partition's start: its first message, or its first received from ``since`` on.
+    Later runs resume where the last one stopped. One query reads and parses for both tables.
+    """
     job = Job(spark, output, run)
-    return job.append(behavior_messages(job, source, partition_lag), Output("events", with_event_date, ("event_date",)))
+
+    def find_starts() -> str:
+        return json.dumps(dict(start_positions(source.read(spark), since).drop("next_offset").collect()))
+
+    starts = job.pinned("start_offsets", find_starts)
+    messages = job.read(source.starting_at(json.loads(starts)) if isinstance(source, Topic) else source)
+    start = F.try_element_at(F.from_json(F.lit(starts), "map<string, bigint>"), F.expr("string(topic_partition)"))
+    parsed = BEHAVIOR_LINES.parse(messages.where(start.isNull() | (F.col("msg_offset") >= start)))
+    return job.append(
+        parsed.select(*MESSAGE_ID, *BEHAVIOR_LINES.columns, "line", "reason"),
+        Output("events", lambda rows: rows.where("reason IS NULL").drop("line", "reason")),
+        Output("quarantine", lambda rows: rows.where("reason IS NOT NULL").select(*MESSAGE_ID, "line", "reason")),
+    )
 
 
 def collect_rejects(inputs: Mapping[str, tuple[DataFrame, LineFormat]], output: str) -> DataFrame:

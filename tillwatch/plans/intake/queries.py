@@ -1,12 +1,22 @@
 """The intake jobs, run on a folder of input tables. What they write lasts as long as the application."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.plans.cutoffs import TOPIC_START
 from tillwatch.plans.intake import audits, ingest, merge, publish
-from tillwatch.sources.endpoints import NumberedTextFolder, ParquetFolder, TextFolder
+from tillwatch.plans.logins.live import burst_warnings_job, pair_warnings_job
+from tillwatch.plans.orders.live import order_timeout_job
+from tillwatch.plans.shop.live import hot_items_job
+from tillwatch.plans.traffic.rankings import top_traffic_job
+from tillwatch.sources.endpoints import Frame, NumberedTextFolder, ParquetFolder, TextFolder
+from tillwatch.sources.files import SharedPath
 from tillwatch.sources.lines import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGIN_LINES, ORDER_LINES, LineFormat
 from tillwatch.sources.scratch import scratch_path
 from tillwatch.sources.tables import load, load_checked
+from tillwatch.streaming.job import Mode, Run
 from tillwatch.streaming.replay import Recording, replay
 
 _RAW_TABLES = {
@@ -55,6 +65,43 @@ def land_behavior_topic(spark: SparkSession, tables: str, batches: int = 1) -> D
     return replay(ingest.land_topic_job, topic, batches=batches).table("events").drop("event_date")
 
 
+def topic_start_position_job(spark: SparkSession, tables: str) -> DataFrame:
+    """What each partition of the behavior topic delivers when consumed from its beginning, and from a given time."""
+    topic, accounts = load(spark, tables, "behavior_topic"), []
+    for name, since in {"earliest": None, "timestamp": TOPIC_START}.items():
+        output = scratch_path(spark, "consumed")
+        job = ingest.consume_topic_job(spark, Frame(topic), output, since=since, run=Run(Mode.FINISH))
+        account = ingest.start_positions(topic, since)
+        for table, measure in {"events": "accepted", "quarantine": "quarantined"}.items():
+            counts = job.table(table).groupBy("topic_partition").agg(F.count("*").alias(measure))
+            account = account.join(counts, "topic_partition", "left").fillna(0, [measure])
+        accounts.append(account.select(F.lit(name).alias("start_from"), "*"))
+    return reduce(DataFrame.union, accounts)
+
+
+def console_output_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every record that the five main live jobs print, read back from the files that their console was sent to."""
+
+    def lines(table: str) -> Recording:
+        return Recording.of_lines(load(spark, tables, table), _RAW_TABLES[table][1])
+
+    # A leaderboard ends in a line feed of its own, so a blank line follows it.
+    jobs = {
+        "hot_items_job": (hot_items_job, lines("behavior_topic"), "\n\n"),
+        "top_urls_job": (top_traffic_job, lines("access_log_files"), "\n\n"),
+        "login_fail_bursts_job": (burst_warnings_job, Recording.of(load(spark, tables, "login_events")), "\n"),
+        "login_fail_pairs_job": (pair_warnings_job, lines("login_feed"), "\n"),
+        "order_timeout_job": (order_timeout_job, lines("order_feed"), "\n"),
+    }
+    printed = []
+    for name, (start, recording, separator) in jobs.items():
+        console = str(SharedPath(spark, scratch_path(spark, "console")).make_folder())
+        replay(start, recording, echo_to=console)
+        records = spark.read.text(console, lineSep=separator, recursiveFileLookup=True)
+        printed.append(records.select(F.lit(name).alias("job"), F.col("value").alias("printed")))
+    return reduce(DataFrame.union, printed)
+
+
 def rejected_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The malformed lines of all raw inputs, each with its reason."""
     inputs = {

@@ -32,6 +32,11 @@ BURST_MESSAGE = "{seconds}秒内连续登陆失败{fail_count}次"
 PAIR_MESSAGE = "在{seconds}秒内连续2次登陆失败！"
 PAIR_LABEL = "warning"
 
+_WARNING_TEXT = (
+    "format_string('Warning(%d,%d,%d,%s)', user_id, "
+    "unix_seconds(first_fail_ts), unix_seconds(last_fail_ts), warning_msg)"
+)
+
 
 def burst_warnings_job(
     spark: SparkSession,
@@ -49,11 +54,11 @@ def burst_warnings_job(
     ``source`` holds typed login events, not lines.
     """
     job = Job(spark, output, run, horizon=horizon)
-    logins = job.with_watermark(with_any_time(job.read(source)), delay, "user_id IS NOT NULL")
+    logins = job.with_watermark(with_any_time(job.events(source)), delay, "user_id IS NOT NULL")
     bursts = patterns.bursts(logins, failure_burst(horizon, min_count), Sharding.of(job))
     warnings = bursts.drop("alert_ts").withColumnsRenamed(BURST_COLUMNS)
     text = fill_template(message, seconds=_seconds(horizon), fail_count="fail_count")
-    return job.append(warnings.withColumn("warning_msg", text), Output("warnings"))
+    return job.append(warnings.withColumn("warning_msg", text), Output("warnings", text=_WARNING_TEXT))
 
 
 def pair_warnings_job(
@@ -74,7 +79,7 @@ def pair_warnings_job(
         "earlier.seq AS first_seq", "user_id", "earlier.ts AS first_fail_ts", "later.ts AS last_fail_ts"
     )
     wording = {"warning_msg": fill_template(message, seconds=_seconds(limit)), "label": F.lit(PAIR_LABEL)}
-    return job.append(warnings.withColumns(wording), Output("warnings"))
+    return job.append(warnings.withColumns(wording), Output("warnings", text=f"concat(label, '> ', {_WARNING_TEXT})"))
 
 
 def lockout_job(
@@ -119,15 +124,18 @@ def new_address_job(
     """Write to ``new_addresses`` the successes from an address that the user never succeeded from in the archive.
 
     The archive is condensed once, at the first run. Users whom it does not know are not reported.
+    It stays partitioned in place, and only a batch's distinct pairs of user and address move to it.
     """
-    job = Job(spark, output, run)
+    job = Job(spark, output, run.without_clock())
     history = login_events.where(f"{IS_SUCCESS} AND user_id IS NOT NULL AND ip IS NOT NULL")
     addresses = create_table(history.select("user_id", "ip").distinct(), f"{output}/known_addresses")
     users = create_table(addresses.groupBy("user_id").agg(F.count("*").alias("known_ips")), f"{output}/known_users")
+    addresses, users = job.hold(addresses, "user_id", "ip"), job.hold(users, "user_id")
 
     def from_new_addresses(successes: DataFrame) -> DataFrame:
-        unknown = lookup(successes, addresses, ["user_id", "ip"], "left_anti")
-        return lookup(unknown, users, ["user_id"], like=successes).select("seq", "user_id", "ip", "ts", "known_ips")
+        pairs = successes.select("user_id", "ip").distinct()
+        unknown = pairs.join(addresses, ["user_id", "ip"], "left_anti").join(users, "user_id")
+        return lookup(successes, unknown, ["user_id", "ip"]).select("seq", "user_id", "ip", "ts", "known_ips")
 
     logins = job.parse(source, LOGIN_LINES, numbered=True)
     return job.append(logins.where(IS_SUCCESS), Output("new_addresses", from_new_addresses))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.skew import heavy_condition
 from tillwatch.plans.cutoffs import VERDICT_CUTOFF
-from tillwatch.plans.logins import address_model, alerts, followup, live, networks
+from tillwatch.plans.logins import address_model, alerts, backtest, followup, live, networks
 from tillwatch.plans.shop.behavior import IS_BUY
 from tillwatch.sources.lines import BEHAVIOR_LINES, LOGIN_LINES
 from tillwatch.sources.scratch import materialize, scratch_path
@@ -116,3 +116,8 @@ def malicious_ip_classifier(spark: SparkSession, tables: str) -> DataFrame:
     activity = materialize(address_model.activity(logins, requests))
     address_model.train(activity, reviews, VERDICT_CUTOFF, model)
     return address_model.with_verdicts(address_model.score(activity, model), reviews, VERDICT_CUTOFF)
+
+
+def login_rule_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """How twenty candidate rules for failed logins fare against the analysts' verdicts."""
+    return backtest.backtest_rules(load(spark, tables, "login_events"), load(spark, tables, "ip_reviews"))

@@ -172,3 +172,23 @@ bad AS (
     WHERE user_id NOT IN (SELECT user_id FROM recurring.reached)
 )
 SELECT * FROM reached"""
+
+LOGIN_RULE_BACKTEST = f"""
+WITH failures AS (SELECT * FROM {_LOGINS} WHERE event_type = 'fail'),
+rules AS (SELECT min_fails, unnest([2, 5, 10, 60, 600])::BIGINT AS within_s FROM range(2, 6) counts(min_fails)),
+spans AS (
+    SELECT min_fails, e.ip, e.t - min(f.t) AS span, count(*) AS fails
+    FROM range(2, 6) counts(min_fails), failures e, failures f
+    WHERE f.user_id = e.user_id AND f.place BETWEEN e.place - 4 AND e.place AND f.place > e.place - min_fails
+    GROUP BY min_fails, e.seq, e.ip, e.t
+), addresses AS (
+    SELECT min_fails, within_s, ip, count(*) FILTER (fails = min_fails AND span < within_s * {SECOND}) AS n
+    FROM rules JOIN spans USING (min_fails) GROUP BY ALL
+), verdicts AS (
+    SELECT ip, malicious FROM ip_reviews WHERE malicious IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY ip ORDER BY reviewed_at DESC, review_id DESC) = 1
+)
+SELECT min_fails, within_s, coalesce(sum(n), 0)::BIGINT AS alerts, count(ip) FILTER (n > 0) AS flagged_ips,
+       count(*) FILTER (n > 0 AND malicious) AS true_ips, count(*) FILTER (n > 0 AND NOT malicious) AS false_ips,
+       count(*) FILTER (n = 0 AND malicious) AS missed_ips
+FROM rules LEFT JOIN addresses USING (min_fails, within_s) LEFT JOIN verdicts USING (ip) GROUP BY ALL"""

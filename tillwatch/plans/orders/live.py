@@ -1,7 +1,7 @@
 """Live jobs on the order feed.
 
-``heavy`` is a SQL condition for orders with more events than one task can take, such as ``order_id = 0``
-for a placeholder. It spreads their work and does not change the results.
+``heavy`` is a SQL condition for orders with more events than one task can take; by default
+the placeholder id 0. It spreads their work and does not change the results.
 """
 
 from datetime import timedelta
@@ -22,6 +22,7 @@ from tillwatch.streaming.outputs import keep_summaries
 from tillwatch.streaming.patterns import outcome_counts, successions
 
 DELAY = SECOND
+PLACEHOLDER = "order_id = 0"
 
 # The message and the label of each outcome.
 PAID_MESSAGE, PAID_LABEL = "pay successfully!", "pay order"
@@ -35,7 +36,7 @@ def order_timeout_job(
     *,
     deadline: timedelta = DEADLINE,
     delay: timedelta = DELAY,
-    heavy: str = "",
+    heavy: str = PLACEHOLDER,
     paid_table: str = "paid",
     timeout_table: str = "timed_out",
     run: Run = Run(),
@@ -47,7 +48,11 @@ def order_timeout_job(
 
     def outcome(table: str, status: str, message: str, label: str) -> Output:
         wording = {"result_msg": F.lit(message), "label": F.lit(label)}
-        return Output(table, lambda batch: batch.where(F.col("status") == status).withColumns(wording).drop("status"))
+        return Output(
+            table,
+            lambda batch: batch.where(F.col("status") == status).withColumns(wording).drop("status"),
+            text="format_string('%s> OrderResult(%d,%s)', label, order_id, result_msg)",
+        )
 
     return job.append(
         statuses(successions(events, pattern, Sharding.of(job, heavy))),
@@ -64,7 +69,7 @@ def handover_job(
     open_orders: str,
     deadline: timedelta = DEADLINE,
     delay: timedelta = DELAY,
-    heavy: str = "",
+    heavy: str = PLACEHOLDER,
     run: Run = Run(),
 ) -> Job:
     """Settle, in table ``settled``, the orders that ``store_open_orders`` saved at ``open_orders``.
@@ -90,7 +95,7 @@ def timeout_rate_job(
     deadline: timedelta = DEADLINE,
     alarm: str = IS_OUTAGE,
     delay: timedelta = DELAY,
-    heavy: str = "",
+    heavy: str = PLACEHOLDER,
     run: Run = Run(),
 ) -> Job:
     """Write the share of timed-out orders per sliding window to ``timeout_rates``, to spot payment outages.
@@ -120,9 +125,9 @@ def order_state_job(
     The latest event is the one with the greatest time; ties go to the feed, then to the later
     arrival. No watermark is needed, because the order in which events are applied does not matter.
     """
-    job = Job(spark, output, run)
+    job = Job(spark, output, run.without_clock())
     updates = _as_states(job.parse(source, ORDER_LINES, numbered=True), from_feed=True)
-    return keep_summaries(job, "orders", updates, "order_id", _merge_states, _as_states(order_events, from_feed=False))
+    return keep_summaries(job, "orders", updates, _merge_states, _as_states(order_events, from_feed=False))
 
 
 def _as_states(events: DataFrame, from_feed: bool) -> DataFrame:

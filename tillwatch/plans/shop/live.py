@@ -4,26 +4,22 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillwatch.functions.time import DAY, HOUR, MINUTE, epoch_micros, floor_to, interval, shift
+from tillwatch.functions.time import DAY, HOUR, MINUTE, floor_to, interval, shift
 from tillwatch.operators.patterns import LAST_SEQ, Step, Succession
 from tillwatch.operators.ranking import Leaderboard, rank_counts
 from tillwatch.operators.windows import Sliding
-from tillwatch.plans.intake.ingest import PARTITION_LAG, behavior_messages
+from tillwatch.plans.intake.ingest import behavior_messages
 from tillwatch.plans.shop.behavior import IS_BUY, IS_CART, IS_VIEW, TALLIES
 from tillwatch.plans.shop.rankings import BOARD, DELAY, LAST_HOUR, PLACES
 from tillwatch.sources.endpoints import Endpoint
-from tillwatch.sources.files import SharedPath
 from tillwatch.sources.lines import BEHAVIOR_LINES
-from tillwatch.sources.sinks import empty_table, read_table, write_partitions
+from tillwatch.streaming.deliveries import MESSAGE_ID
 from tillwatch.streaming.job import Job, Output, Run
 from tillwatch.streaming.lanes import Sharding
 from tillwatch.streaming.outputs import keep_summaries, publish_rankings
 from tillwatch.streaming.patterns import successions
 
-_HOT_LIST = "as_of timestamp, window_end timestamp, rank_no bigint, item_id bigint, cnt bigint"
-
 
 def hot_items_job(
     spark: SparkSession,
@@ -51,57 +47,40 @@ def provisional_hot_items_job(
     window: timedelta = LAST_HOUR.size,
     slide: timedelta = LAST_HOUR.slide,
     n: int = PLACES,
+    refresh: timedelta = 5 * MINUTE,
     delay: timedelta = DELAY,
     run: Run = Run(),
 ) -> Job:
-    """After every batch with views, write the ranking of all windows that are still open to ``hot_lists``.
+    """Every ``refresh`` of event time, write the ranking of all windows that are still open to ``hot_lists``.
 
-    Each list has a rising ``refresh_no``, and ``as_of`` is the time of the newest view in it. Counts
-    only grow, so a list follows from the one before and the counts that the batch changed.
+    A list counts the views before its ``as_of``, and is written by the batch that brings the clock there.
+    The lists are therefore the same however the input is cut into batches.
     """
-    job = Job(spark, output, run, window=window, slide=slide, n=n)
-    views = job.with_watermark(job.parse(source, BEHAVIOR_LINES), delay, IS_VIEW)
-    counts = Sliding(window, slide).aggregate(views, ["item_id"], F.count("*").alias("cnt"), F.max("ts").alias("as_of"))
-    path = job.declare("hot_lists", StructType.fromDDL(f"refresh_no int, {_HOT_LIST}"))
-
-    def refresh(changed: DataFrame, batch_id: int) -> None:
-        try:
-            if not changed.persist().count():
-                return
-            known = _previous_hot_list(spark, path, batch_id).drop("rank_no").unionByName(changed)
-            as_of = F.timestamp_micros(F.lit(known.agg(F.max(epoch_micros("as_of"))).first()[0]))
-            still_open = known.where(F.col("window_end") > shift(as_of, -delay))
-            latest = still_open.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
-            hot_list = rank_counts(latest, "item_id", n).withColumns({"as_of": as_of, "refresh_no": F.lit(batch_id)})
-            write_partitions(hot_list, path, "refresh_no")
-        finally:
-            changed.unpersist()
-
-    return job.each_batch(counts, refresh, "update")
-
-
-def _previous_hot_list(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    for refresh_no in reversed(range(batch_id)):
-        if SharedPath(spark, stored := f"{path}/refresh_no={refresh_no}").exists():
-            return read_table(spark, stored, _HOT_LIST)
-    return empty_table(spark, _HOT_LIST)
-
-
-def item_totals_job(
-    spark: SparkSession, source: Endpoint, output: str, *, partition_lag: timedelta = PARTITION_LAG, run: Run = Run()
-) -> Job:
+    job, windows = Job(spark, output, run, window=window, slide=slide, refresh=refresh), Sliding(window, slide)
+    views = job.with_watermark(job.parse(source, BEHAVIOR_LINES), delay, IS_VIEW).select("*", windows.pane())
+    recent = Sliding(window, refresh).aggregate(views, ["item_id", "pane"], F.count("*").alias("cnt"))
+
+    def rank_open_windows(panes: DataFrame) -> DataFrame:
+        still_open = panes.withColumn("window_end", F.explode(windows.ends("pane"))).where("window_end > as_of")
+        counts = still_open.groupBy("as_of", "window_end", "item_id").agg(F.sum("cnt").alias("cnt"))
+        return rank_counts(counts, "item_id", n, ["as_of", "window_end"])
+
+    return job.append(recent.withColumnRenamed("window_end", "as_of"), Output("hot_lists", rank_open_windows))
+
+
+def item_totals_job(spark: SparkSession, source: Endpoint, output: str, *, run: Run = Run()) -> Job:
     """Keep each item's running totals and first and last time in table ``item_totals``; a message counts once."""
-    job = Job(spark, output, run)
+    job = Job(spark, output, run.without_clock())
     ones = [f"if({condition}, 1L, 0L) AS {name}" for name, condition in TALLIES.items()]
-    messages = behavior_messages(job, source, partition_lag)
-    updates = messages.selectExpr("item_id", *ones, "ts AS first_ts", "ts AS last_ts")
+    messages = behavior_messages(job, source)
+    updates = messages.selectExpr(*MESSAGE_ID, "item_id", *ones, "ts AS first_ts", "ts AS last_ts")
 
     def add_up(totals: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in TALLIES]
         times = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
         return totals.groupBy("item_id").agg(*sums, *times)
 
-    return keep_summaries(job, "item_totals", updates, "item_id", add_up)
+    return keep_summaries(job, "item_totals", updates, add_up)
 
 
 def abandoned_carts_job(

@@ -24,10 +24,9 @@ def hot_items_job(spark: SparkSession, tables: str, batches: int = 1) -> DataFra
     return replay(live.hot_items_job, _topic(spark, tables), batches=batches).table("rankings")
 
 
-def provisional_hot_items_stream(spark: SparkSession, tables: str, batches: int = 2) -> DataFrame:
-    """Every hot list of open windows that a dashboard would have shown, by the newest view in it."""
-    job = replay(live.provisional_hot_items_job, _topic(spark, tables), batches=batches)
-    return job.table("hot_lists").drop("refresh_no")
+def provisional_hot_items_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
+    """The hot lists of the open windows that a dashboard would have shown every five minutes."""
+    return replay(live.provisional_hot_items_job, _topic(spark, tables), batches=batches).table("hot_lists")
 
 
 def item_totals_upsert_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:

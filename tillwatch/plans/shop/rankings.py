@@ -3,20 +3,22 @@
 A view is an event whose behavior is exactly ``pv``. Resent events count, and ties go to the smaller item id.
 """
 
-from datetime import timedelta
+import math
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import sketches
-from tillwatch.functions.time import HOUR, MINUTE
+from tillwatch.functions.time import DAY, HOUR, MICROSECOND, MINUTE, period_number, shift, utc_date
 from tillwatch.operators.lateness import counted_and_dropped, with_newest
 from tillwatch.operators.ranking import Leaderboard, rank_counts, top_n
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.shop.behavior import IS_BUY, IS_CART, IS_VIEW, tallies
+from tillwatch.sources.files import SharedPath
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.sinks import clustered, replace_partitions, with_event_date
+from tillwatch.sources.sinks import clustered, read_table, replace_partitions, replace_where, with_event_date
 
 LAST_HOUR = Sliding(HOUR, 5 * MINUTE)
 PLACES = 3
@@ -34,10 +36,52 @@ def rank_items(behaviors: DataFrame, windows: Sliding = LAST_HOUR, n: int = PLAC
     return windows.top(behaviors.where(IS_VIEW), "item_id", n)
 
 
-def backfill(behaviors: DataFrame, output: str, windows: Sliding = LAST_HOUR, n: int = PLACES) -> DataFrame:
-    """Write the rankings to ``output/rankings`` by the date of the window's end, replacing the dates covered."""
-    dated = with_event_date(rank_items(behaviors, windows, n), "window_end")
-    return replace_partitions(clustered(dated, "event_date"), f"{output}/rankings", "event_date").drop("event_date")
+def backfill(
+    behaviors: DataFrame,
+    output: str,
+    windows: Sliding = LAST_HOUR,
+    n: int = PLACES,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Write the rankings to ``output/rankings`` by the date of the window's end, replacing the dates covered.
+
+    To redo a period, give the archive with ``start`` and ``end``. The windows that end from the one to before
+    the other are replaced, and only their events are read. Without them, the input covers the dates that it has
+    events on, and a window that reaches into another stored date stays, since the input holds only part of it.
+    """
+    spark, path = behaviors.sparkSession, f"{output}/rankings"
+    if (start is None) != (end is None):
+        raise ValueError("A period needs both a start and an end")
+    if start:
+        behaviors = behaviors.where((F.col("ts") >= start - windows.size) & (F.col("ts") < end))
+    ranking = with_event_date(rank_items(behaviors, windows, n), "window_end")
+    stored = read_table(spark, path, ranking.schema)
+    if start:
+        scope = F.col("event_date").between(utc_date(F.lit(start)), utc_date(F.lit(end - MICROSECOND)))
+        is_covered = (F.col("window_end") >= start) & (F.col("window_end") < end)
+        ranking = ranking.where(is_covered)
+    elif SharedPath(spark, path).exists():
+        scope, is_covered = _coverage(behaviors, stored, windows.size)
+    else:
+        return replace_partitions(clustered(ranking, "event_date"), path, "event_date").drop("event_date")
+    staying = materialize(stored.where(scope & ~is_covered))
+    rows = ranking.join(staying, "window_end", "left_anti").unionByName(staying)
+    replace_where(clustered(rows, "event_date"), path, scope, "event_date")
+    return read_table(spark, path, ranking.schema).drop("event_date")
+
+
+def _coverage(behaviors: DataFrame, stored: DataFrame, size: timedelta) -> tuple[Column, Column]:
+    """Conditions for the stored dates that the input's windows can end on, and for the windows that it holds whole."""
+    days = behaviors.agg(F.collect_set(period_number("ts", DAY))).first()[0]
+    scope = F.unix_date("event_date").isin({day + later for day in days for later in range(math.ceil(size / DAY) + 1)})
+    spanned = F.sequence(*(period_number(shift("window_end", -back), DAY) for back in (size, MICROSECOND)))
+
+    def touches(some_days: list[int]) -> Column:
+        return F.exists(spanned, lambda day: day.isin(some_days))
+
+    elsewhere = stored.where(scope & ~touches(days)).select(F.explode(spanned).alias("day"))
+    return scope, touches(days) & ~touches(elsewhere.agg(F.collect_set("day")).first()[0])
 
 
 def rank_without_users(

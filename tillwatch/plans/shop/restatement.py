@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.time import DAY, period_number
+from tillwatch.functions.time import DAY, in_periods, period_number
 from tillwatch.operators.skew import lookup
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.shop.behavior import IS_VIEW
@@ -54,7 +54,8 @@ class RankingStore:
         days = self._counts.read_partitions_of(with_event_date(needed, "pane"))
         counts = lookup(days, needed, ["pane"], "left_semi", spread_by="item_id")
         new = self._rank(counts).join(affected, "window_end", "left_semi")
-        old = self._rankings.read().selectExpr(*_PLACE, "item_id AS old_item_id", "cnt AS old_cnt")
+        published = self._rankings.read_partitions_of(with_event_date(affected, "window_end"))
+        old = published.selectExpr(*_PLACE, "item_id AS old_item_id", "cnt AS old_cnt")
         changes = materialize(new.join(old, _PLACE, "left").where("NOT (item_id <=> old_item_id AND cnt <=> old_cnt)"))
         self._rankings.replace_rows(changes.select(*new.columns), _PLACE)
         return changes.selectExpr(*_PLACE, "old_item_id", "old_cnt", "item_id AS new_item_id", "cnt AS new_cnt")
@@ -63,8 +64,7 @@ class RankingStore:
         uploaded = BEHAVIOR_LINES.events(lines).where(IS_VIEW).groupBy(*_VIEW, "file_name").count()
         # The dates themselves and not their range, which one wrong clock would stretch over the whole archive.
         uploaded, covered = materialize_and_measure(uploaded, dates=F.collect_set(period_number("ts", DAY)))
-        on_those_dates = period_number("ts", DAY).isin(list(covered["dates"]))
-        archived = behaviors.where(IS_VIEW).where(on_those_dates).select(*_VIEW).distinct()
+        archived = behaviors.where(IS_VIEW).where(in_periods("ts", covered["dates"], DAY)).select(*_VIEW).distinct()
         panes = uploaded.join(archived, _VIEW, "left_anti").groupBy(self._windows.pane(), "item_id", "file_name")
         return with_event_date(panes.agg(F.sum("count").alias("cnt")), "pane")
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.plans.traffic import bots, rankings, visits, volume
+from tillwatch.plans.shop.behavior import IS_BUY
+from tillwatch.plans.traffic import bots, intent, rankings, visits, volume
 from tillwatch.sources.lines import ACCESS_LOG_LINES
 from tillwatch.sources.tables import load
 from tillwatch.streaming.replay import Recording, replay
@@ -101,3 +102,14 @@ def checkout_chance(spark: SparkSession, tables: str) -> DataFrame:
 def bot_traffic_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How much each user and each address behaves like a crawler."""
     return bots.all_scores(load(spark, tables, "behaviors"), load(spark, tables, "web_requests"))
+
+
+def purchase_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    """The purchases credited to each page through which their buyers entered the site."""
+    purchases = load(spark, tables, "behaviors").where(IS_BUY)
+    return intent.attribute_purchases(load(spark, tables, "web_requests"), purchases)
+
+
+def search_term_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """What visitors search for each day, and how often that leads to an item page."""
+    return intent.search_terms(load(spark, tables, "web_requests"))

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.functions.time import MINUTE, SECOND
+from tillwatch.functions.time import DAY, MINUTE, SECOND, shift
 from tillwatch.operators.ranking import Leaderboard
 from tillwatch.operators.windows import Sliding
 from tillwatch.sources.endpoints import Endpoint
@@ -37,7 +37,7 @@ def live_requests(job: Job, source: Endpoint, time_zone: str) -> DataFrame:
     """The requests of a source that holds either typed requests or log lines written in ``time_zone``."""
     if source.holds_lines:
         return job.parse(source, replace(ACCESS_LOG_LINES, time_zone=time_zone))
-    return job.read(source)
+    return job.events(source)
 
 
 def top_traffic_job(
@@ -57,6 +57,9 @@ def top_traffic_job(
     """Write each closed window's busiest values of ``by`` (url or ip) to ``rankings`` and ``leaderboards``."""
     if by not in BOARDS:
         raise ValueError(f"Traffic can be ranked by {' or '.join(BOARDS)}, not by {by}")
-    job = Job(spark, output, run, by=by, window=window, slide=slide)
-    requests = job.with_watermark(live_requests(job, source, time_zone), delay, f"{by} IS NOT NULL")
-    return publish_rankings(job, requests, by, Sliding(window, slide), n, board or BOARDS[by])
+    # Spark's watermark starts at 1970. Two thousand years of whole slides put every earlier request behind it.
+    ahead = 2000 * 365 * DAY // slide * slide
+    job = Job(spark, output, run, by=by, window=window, slide=slide, ahead=ahead)
+    advanced = live_requests(job, source, time_zone).withColumn("ts", shift("ts", ahead))
+    requests = job.with_watermark(advanced, delay, f"{by} IS NOT NULL")
+    return publish_rankings(job, requests, by, Sliding(window, slide), n, board or BOARDS[by], ahead)

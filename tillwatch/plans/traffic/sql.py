@@ -93,3 +93,20 @@ chances(taken, page, requests, chance) AS (
     FROM moves m JOIN chances c ON c.page = coalesce(next_page, m.page) WHERE taken < 10 GROUP BY taken, m.page
 )
 SELECT page, requests, chance FROM chances WHERE taken = 10"""
+
+PURCHASE_ATTRIBUTION = f"""
+WITH touches AS (
+    SELECT user_id, t, split_part(url, '?', 1) AS landing_page
+    FROM {timed("web_requests", "user_id")} WHERE NOT starts_with(url, '/static/')
+    QUALIFY (t - lag(t) OVER (PARTITION BY user_id ORDER BY t, seq) < {30 * MINUTE}) IS NOT TRUE
+), purchases AS (
+    SELECT DISTINCT user_id, item_id, t FROM {timed("behaviors", "user_id", "item_id")} WHERE behavior = 'buy'
+), credits AS (
+    SELECT landing_page, row_number() OVER (purchase ORDER BY c.t) AS place, count(*) OVER purchase AS shares
+    FROM purchases p
+    LEFT JOIN touches c ON c.user_id = p.user_id::VARCHAR AND c.t <= p.t AND c.t > p.t - {24 * 60 * MINUTE}
+    WINDOW purchase AS (PARTITION BY p.user_id, p.item_id, p.t)
+)
+SELECT landing_page, count(*) FILTER (place = 1) AS first_touch, count(*) FILTER (place = shares) AS last_touch,
+       sum(1 / shares) AS linear_credit
+FROM credits GROUP BY ALL"""

@@ -4,8 +4,9 @@ Every endpoint that carries text gives a ``line`` column, so a job does not care
 by a topic, a folder or a socket.
 """
 
+import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import ClassVar, Self
 from urllib.parse import parse_qsl, urlsplit
 
@@ -56,7 +57,7 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class TextFolder(Endpoint):
-    """A folder of text files, giving ``file_name`` and ``line``. Only a line feed ends a line.
+    """A folder of text files, giving ``file_name``, the full path, and ``line``. Only a line feed ends a line.
 
     ``read`` adds a unique ``seq`` that rises within each file.
     """
@@ -74,7 +75,7 @@ class TextFolder(Endpoint):
 
     def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         text = reader.options(**self.options).text(self.path, lineSep="\n")
-        return text.selectExpr("_metadata.file_name AS file_name", "value AS line")
+        return text.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
 @dataclass(frozen=True)
@@ -135,8 +136,13 @@ class Topic(Endpoint):
 
     @property
     def reader_options(self) -> dict[str, str]:
-        """What the connector needs in order to consume the topic."""
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, **self.options}
+        """What the connector needs in order to consume the topic, from its beginning unless told otherwise."""
+        required = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return {**required, "startingOffsets": "earliest", **self.options}
+
+    def starting_at(self, offsets: Mapping[str, int]) -> Self:
+        """The topic as read from the given offset of each partition."""
+        return replace(self, options={**self.options, "startingOffsets": json.dumps({self.name: dict(offsets)})})
 
     @property
     def writer_options(self) -> dict[str, str]:

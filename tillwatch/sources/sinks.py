@@ -1,6 +1,9 @@
 """Parquet result tables that a job can safely write again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.time import utc_date
@@ -60,3 +63,15 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> DataFrame:
     """Write as ``write_partitions`` does, and return the whole table."""
     write_partitions(rows, path, *columns)
     return read_table(rows.sparkSession, path, rows.schema)
+
+
+def replace_where(rows: DataFrame, path: str, scope: Column, *columns: str) -> None:
+    """Write as ``write_partitions`` does, and also empty the partitions in ``scope`` that get no new rows."""
+    spark, old_files = rows.sparkSession, []
+    if SharedPath(spark, path).exists():
+        stored = spark.read.schema(rows.schema).parquet(path).where(scope)
+        old_files = stored.groupBy(*columns).agg(F.min("_metadata.file_path")).collect()
+    write_partitions(rows, path, *columns)
+    for file in (unquote(row[-1]) for row in old_files):
+        if SharedPath(spark, file).exists():
+            replace_table(empty_table(spark, rows.drop(*columns).schema), file.rpartition("/")[0])

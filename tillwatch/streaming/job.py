@@ -3,7 +3,7 @@
 A job owns one output folder::
 
     OUTPUT/<table>/      a result table, partitioned last by the batch that wrote it
-    OUTPUT/quarantine/   malformed lines with their reason
+    OUTPUT/quarantine/   malformed lines, and events dated too far ahead, with their reason
     OUTPUT/late_rows/    one JSON record per batch that dropped rows as late
     OUTPUT/state/        checkpoints; starting again with the same folder resumes the job
 """
@@ -12,7 +12,7 @@ import json
 import logging
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from enum import Enum
 from typing import Self
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.columns import Expression, as_column
-from tillwatch.functions.time import interval
+from tillwatch.functions.time import DAY, interval, shift
 from tillwatch.session import parallelism, temporary_settings
 from tillwatch.sources.endpoints import Endpoint
 from tillwatch.sources.files import SharedPath
@@ -35,7 +35,7 @@ _log = logging.getLogger(__name__)
 
 _END_OF_TIME = "TIMESTAMP '20000-01-01 00:00:00 UTC'"
 _RESULTS = "results"
-_ECHO_ROWS = 100
+_printing = threading.Lock()
 
 # Used unless the session says otherwise.
 STATE_DEFAULTS = {
@@ -70,22 +70,38 @@ class Run:
     """How to run a live job.
 
     ``strict`` stops at a malformed line instead of setting it aside. ``every`` is the least time
-    between batches. ``echo`` also prints the head of each batch's results on the console.
+    between batches. ``echo`` also prints every result: on the console, or to text files in the folder ``echo_to``.
+
+    An event dated more than ``max_lead`` after its arrival is treated as malformed, because it would close
+    every window for good. ``shards_per_task`` is how finely a new job divides the state of its patterns:
+    a batch reads and rewrites only the shards that it has events or deadlines for.
     """
 
     mode: Mode = Mode.LIVE
     strict: bool = False
     every: timedelta = timedelta(0)
     echo: bool = False
+    echo_to: str | None = None
+    max_lead: timedelta | None = DAY
+    shards_per_task: int = 512
+
+    def without_clock(self) -> Self:
+        """For a job without a watermark, to which an event far ahead does no harm."""
+        return replace(self, max_lead=None)
 
 
 @dataclass(frozen=True)
 class Output:
-    """A result table, and how its rows come from a batch of the stream."""
+    """A result table, and how its rows come from a batch of the stream.
+
+    ``text`` is how a row is printed, if the table ``is_printed``; by default as JSON behind the table's name.
+    """
 
     name: str
     select: Transform = _unchanged
     partitions: tuple[str, ...] = ()
+    text: str | None = None
+    is_printed: bool = True
 
 
 class Job:
@@ -102,7 +118,9 @@ class Job:
         self._end_signal = (self._state / "end_of_input").make_folder()
         self._spools: dict[str, DataStreamWriter] = {}
         self._writers: dict[str, DataStreamWriter] = {}
-        self._schemas: dict[str, StructType] = {}
+        self._readers: dict[str, Callable[[], DataFrame]] = {}
+        self._screen: Callable[[DataFrame, int], DataFrame] | None = None
+        self._held: list[DataFrame] = []
         self._throttled = False
         self._reporting = threading.Lock()
         self._fixed = ", ".join(f"{name}={value}" for name, value in sorted(fixed.items()))
@@ -123,11 +141,14 @@ class Job:
         if "seq" not in lines.columns and (numbered or not source.can_rewind):
             name = f"arrivals_{len(self._spools)}"
             self._spools[name], lines = spool(lines, self._state / name)
-        if not self.run.strict:
-            rejects = line_format.rejects(lines)
-            path = self.declare(quarantine, rejects.schema)
-            self._writers[quarantine] = rejects.writeStream.format("parquet").option("path", path)
-        return line_format.events(lines, self.run.strict)
+        return self._admit(line_format.parse(lines), lines.columns, quarantine).drop("line")
+
+    def events(self, source: Endpoint) -> DataFrame:
+        """The typed events of ``source``. Those dated too far ahead go to table ``quarantine``."""
+        events = self.read(source)
+        if self.run.max_lead is None:
+            return events
+        return self._admit(events.withColumn("reason", F.lit(None).cast("string")), events.columns, "quarantine")
 
     def with_watermark(self, events: DataFrame, delay: timedelta, keep: Expression = "true") -> DataFrame:
         """Wait ``delay`` for disorder in ``ts``, and keep the events that have a time and meet ``keep``.
@@ -142,15 +163,30 @@ class Job:
         return clocked.where(ts < F.when(as_column(keep), F.expr(_END_OF_TIME)).otherwise(ts))
 
     def pinned(self, name: str, value: object) -> str:
-        """The text of ``value`` on the first run, and that same text ever after."""
+        """The text of ``value``, or of what it returns, on the first run, and that same text ever after."""
         setting = self._state / name
-        setting.write_once(str(value))
+        if not setting.exists():
+            setting.write_once(str(value() if callable(value) else value))
         return setting.read_text()
 
     def declare(self, name: str, schema: StructType) -> str:
         """Make a table of this job known to ``table``, and return its path."""
-        self._schemas[name] = schema
-        return str(self.output / name)
+        path = str(self.output / name)
+        self.declare_view(name, lambda: read_table(self.spark, path, schema))
+        return path
+
+    def declare_view(self, name: str, read: Callable[[], DataFrame]) -> None:
+        """Make a table that has its own way of being read known to ``table``."""
+        self._readers[name] = read
+
+    def screen_batches(self, screen: Callable[[DataFrame, int], DataFrame]) -> None:
+        """Write only what ``screen`` returns for each batch of results and its id."""
+        self._screen = screen
+
+    def hold(self, table: DataFrame, *keys: str) -> DataFrame:
+        """Keep ``table`` partitioned and sorted by ``keys`` while the job runs, so that joins move only the batch."""
+        self._held.append(table.repartition(parallelism(self.spark), *keys).sortWithinPartitions(*keys).persist())
+        return self._held[-1]
 
     def append(self, results: DataFrame, *outputs: Output, prepare: Transform = _unchanged) -> Self:
         """Start the job. Each batch of ``results`` goes through ``prepare`` and then to all outputs.
@@ -169,9 +205,8 @@ class Job:
                 for output, path in paths.items():
                     rows = output.select(prepared)
                     write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, *output.partitions, "batch_id")
-                    if self.run.echo:
-                        print(f"{output.name}, batch {batch_id}")
-                        rows.show(_ECHO_ROWS, truncate=False)
+                    if self.run.echo and output.is_printed:
+                        self._print(output, rows, batch_id)
             finally:
                 prepared.unpersist()
 
@@ -186,7 +221,12 @@ class Job:
 
         def report_and_write(batch: DataFrame, batch_id: int) -> None:
             self._report_late_rows()
-            write(batch, batch_id)
+            if self._screen is None:
+                return write(batch, batch_id)
+            try:
+                return write(self._screen(batch.persist(), batch_id), batch_id)
+            finally:
+                batch.unpersist()
 
         self._writers[_RESULTS] = results.writeStream.outputMode(output_mode).foreachBatch(report_and_write)
         ended = self._end_signal / "ended"
@@ -198,11 +238,13 @@ class Job:
         elif ended.exists():
             raise ValueError(f"The job in {self.output} has finished; further input needs a new output folder")
         self._run_queries()
+        if self.run.mode is not Mode.LIVE:
+            self._release_tables()
         return self
 
     def table(self, name: str) -> DataFrame:
         """What the job has written to one of its tables so far."""
-        return read_table(self.spark, str(self.output / name), self._schemas[name])
+        return self._readers[name]()
 
     def late_rows(self) -> int:
         """Rows dropped as late over all runs. An event counts once for each window or lane that it missed."""
@@ -223,8 +265,38 @@ class Job:
         """Stop the job. Starting it again with the same output folder resumes it."""
         for query in self.queries.values():
             query.stop()
+        self._release_tables()
         self._report_late_rows()
 
+    def _release_tables(self) -> None:
+        while self._held:
+            self._held.pop().unpersist()
+
+    def _admit(self, rows: DataFrame, evidence: list[str], quarantine: str) -> DataFrame:
+        """The rows without a ``reason`` against them. The ``evidence`` columns of the others go to ``quarantine``."""
+        if self.run.max_lead is not None:
+            broker_time = [name for name in rows.columns if name == "received_at"]
+            is_ahead = F.col("ts") > shift(F.coalesce(*broker_time, F.current_timestamp()), self.run.max_lead)
+            rows = rows.withColumn("reason", F.coalesce("reason", F.when(is_ahead, "ahead_of_time")))
+        if self.run.strict:
+            shown = "line" if "line" in evidence else F.to_json(F.struct(*evidence))
+            otherwise = F.raise_error(F.format_string("Malformed line (%s): %s", "reason", shown))
+        else:
+            rejects, otherwise = rows.where("reason IS NOT NULL").select(*evidence, "reason"), False
+            path = self.declare(quarantine, rejects.schema)
+            self._writers[quarantine] = rejects.writeStream.format("parquet").option("path", path)
+        return rows.where(F.when(F.col("reason").isNull(), True).otherwise(otherwise)).drop("reason")
+
+    def _print(self, output: Output, rows: DataFrame, batch_id: int) -> None:
+        """Print every row as one record that ends in a line feed. The console takes one partition at a time."""
+        records = rows.selectExpr(output.text or f"concat('{output.name}> ', to_json(struct(*)))")
+        if self.run.echo_to:
+            records.toDF("record").write.mode("overwrite").text(f"{self.run.echo_to}/{output.name}-{batch_id}")
+            return
+        for (record,) in records.toLocalIterator():
+            with _printing:
+                print(record, flush=True)
+
     def _run_queries(self) -> None:
         """Start all queries. Unless the job is live, let the spools run dry first and then the others."""
         try:

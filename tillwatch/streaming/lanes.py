@@ -30,7 +30,7 @@ from tillwatch.streaming.job import Job
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(rules)
 
-_SHARDS_PER_TASK = 4
+_PLACED_PER_TASK = 4
 _MOST_SALTS = 512
 _SHORTEST_SLICE = 10 * SECOND
 
@@ -47,8 +47,9 @@ def with_any_time(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sharding:
-    """The ids of a job's ``shards``, and a SQL condition for the ``heavy`` keys if there are any."""
+    """The ``count`` of a job's shards, the ids of the first ``shards``, and a SQL condition for any ``heavy`` keys."""
 
+    count: int
     shards: tuple[int, ...]
     heavy: str = ""
 
@@ -56,19 +57,21 @@ class Sharding:
     def of(cls, job: Job, heavy: str = "") -> Self:
         """The shards that suited the cluster at the job's first run.
 
-        So few keys would hash unevenly, so the ids are picked to land on one task after the other.
+        A few keys would hash unevenly, so the first ids are picked to land on one task after the other.
         """
         tasks = parallelism(job.spark)
-        ids = job.spark.range(8 * _SHARDS_PER_TASK * tasks, numPartitions=1)
+        ids = job.spark.range(8 * _PLACED_PER_TASK * tasks, numPartitions=1)
         placed = ids.selectExpr("id", f"pmod(hash(id), {tasks}) AS task").toArrow().to_pandas()
         placed["turn"] = placed.groupby("task").cumcount()
-        dealt = placed[placed["turn"] < _SHARDS_PER_TASK].sort_values(["turn", "task"])
-        return cls(tuple(json.loads(job.pinned("shards", dealt["id"].tolist()))), heavy)
+        dealt = placed[placed["turn"] < _PLACED_PER_TASK].sort_values(["turn", "task"])
+        count = tasks * max(job.run.shards_per_task, _PLACED_PER_TASK)
+        layout = json.loads(job.pinned("shards", json.dumps({"count": count, "placed": dealt["id"].tolist()})))
+        return cls(layout["count"], tuple(layout["placed"]), heavy)
 
     @property
     def salts(self) -> int:
         """The number of consecutive shards that a heavy key is dealt over: one on each task, within reason."""
-        return min(len(self.shards) // _SHARDS_PER_TASK, _MOST_SALTS)
+        return min(len(self.shards) // _PLACED_PER_TASK, _MOST_SALTS)
 
 
 class ShardedLanes:
@@ -96,10 +99,11 @@ class ShardedLanes:
         salted = _salted(events, sharding, context)
         timed = salted if "time" in events.columns else salted.selectExpr("*", "unix_micros(ts) AS time")
         lanes = timed.withColumn("slice", F.explode(F.array_distinct(F.array(*slices))))
-        count = len(sharding.shards)
+        is_salted = f"({sharding.heavy}) IS TRUE" if sharding.heavy and context else "false"
+        count = f"if({is_salted}, {len(sharding.shards)}, {sharding.count})"
         # The salt is added and not hashed, so that two copies of an event never meet in one shard.
         place = F.expr(f"(pmod(hash({', '.join(keys)}, slice), {count}) + salt) % {count}")
-        shard = F.get(F.from_json(F.lit(json.dumps(sharding.shards)), "array<bigint>"), place)
+        shard = F.coalesce(F.get(F.from_json(F.lit(json.dumps(sharding.shards)), "array<bigint>"), place), -place)
         self._groups = lanes.withColumn("shard", shard).drop("salt").groupBy("shard")
         self._shard = rules.Shard(rule, list(keys), slice_length)
         self._schema = StructType([*events.select(*keys).schema, *StructType.fromDDL(rule.results)])

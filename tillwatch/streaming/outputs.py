@@ -1,55 +1,44 @@
 """Two ways for a live job to end that several jobs share: rankings and keyed summaries."""
 
-from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.time import shift
 from tillwatch.operators.ranking import Leaderboard, rank_counts
 from tillwatch.operators.windows import Sliding
-from tillwatch.session import parallelism
-from tillwatch.sources.upsert import UpsertTable, bucket_of
-from tillwatch.streaming.job import Job, Output
+from tillwatch.sources.summaries import SummaryTable
+from tillwatch.streaming.job import Job, Output, Transform
 
 
-def publish_rankings(job: Job, events: DataFrame, key: str, windows: Sliding, n: int, board: Leaderboard) -> Job:
+def publish_rankings(
+    job: Job, events: DataFrame, key: str, windows: Sliding, n: int, board: Leaderboard, ahead: timedelta = timedelta(0)
+) -> Job:
     """Start ``job`` so that each closed window's top ``n`` keys go to ``rankings`` and ``leaderboards``.
 
     The state holds one count per window and key, so a late event still counts in its open windows.
     All counts of a window leave it in the same batch, where they are ranked like a table, so no task
-    ever holds a whole window.
+    ever holds a whole window. ``ahead`` is how far the times of ``events`` have been put forward.
     """
     return job.append(
         windows.aggregate(events, [key], F.count("*").alias("cnt")),
-        Output("rankings"),
-        Output("leaderboards", lambda ranking: board.render(ranking, key)),
-        prepare=lambda counts: rank_counts(counts, key, n),
+        Output("rankings", is_printed=False),
+        Output("leaderboards", lambda ranking: board.render(ranking, key), text="report"),
+        prepare=lambda counts: rank_counts(counts.withColumn("window_end", shift("window_end", -ahead)), key, n),
     )
 
 
 def keep_summaries(
-    job: Job,
-    name: str,
-    updates: DataFrame,
-    key: str,
-    summarise: Callable[[DataFrame], DataFrame],
-    initial: DataFrame | None = None,
+    job: Job, name: str, updates: DataFrame, summarise: Transform, initial: DataFrame | None = None
 ) -> Job:
     """Start ``job`` so that table ``name`` always holds one summary per key of all updates so far.
 
     ``summarise`` reduces rows to one per key with the same columns, so it also merges summaries.
     ``initial`` holds rows that the first run starts the table from.
     """
-    buckets = int(job.pinned("buckets", parallelism(job.spark)))
-
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return summarise(rows).withColumn("bucket", bucket_of(key, buckets))
-
-    table = UpsertTable(job.spark, job.declare(name, summarise(updates).schema), bucketed(updates).schema, "bucket")
+    table = SummaryTable(job.spark, str(job.output / name), summarise(updates).schema, summarise)
+    job.declare_view(name, table.read)
     if initial is not None:
-        table.create(bucketed(initial))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(bucketed(batch), lambda stored, changes: bucketed(stored.unionByName(changes)), batch_id)
-
-    return job.each_batch(updates, write)
+        table.create(initial)
+    return job.each_batch(updates, table.add)

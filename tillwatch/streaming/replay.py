@@ -26,6 +26,7 @@ from tillwatch.streaming.job import Job, Mode, Run
 
 _MOST_ROWS_PER_TASK = 1_000_000
 _FEWEST_ROWS_PER_TASK = 10_000
+_SHARDS_PER_TASK = 4
 _TIME = "replay_time"
 
 
@@ -69,12 +70,18 @@ class Recording:
 
 
 def replay(
-    start: Callable[..., Job], *recordings: Recording, output: str | None = None, batches: int = 1, **settings: Any
+    start: Callable[..., Job],
+    *recordings: Recording,
+    output: str | None = None,
+    batches: int = 1,
+    echo_to: str | None = None,
+    **settings: Any,
 ) -> Job:
     """Run ``start(spark, *sources, output, run=..., **settings)`` over the recordings, to their end.
 
     There are ``batches`` stretches, or more if a task would otherwise get over a million rows of one.
     ``output`` must be new; without it, the job's tables last as long as the application.
+    With ``echo_to``, the job also prints its results to files in that folder.
     """
     spark = recordings[0].rows.sparkSession
     if output and SharedPath(spark, output).names():
@@ -95,7 +102,9 @@ def replay(
             stretch = staged / f"stretch={number}"
             if stretch.exists():
                 stretch.rename(inbox / str(number))
-        job = start(spark, *sources, output or str(folder / "output"), run=Run(mode), **settings)
+        # In time order no event is ahead of the others, and a stretch touches all shards however many there are.
+        run = Run(mode, echo=bool(echo_to), echo_to=echo_to, max_lead=None, shards_per_task=_SHARDS_PER_TASK)
+        job = start(spark, *sources, output or str(folder / "output"), run=run, **settings)
     return job
 
 
