@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, data_folder, epoch, frame, run_sql, to_pandas, tuples, write_tables
+from tests.support import at, epoch, frame, run_sql, to_pandas, tuples, write_tables
 from tillwatch.functions.time import HOUR, MINUTE, SECOND
 from tillwatch.plans.intake.ingest import consume_topic_job, ingest_job, ingest_lines, land_topic_job
 from tillwatch.plans.intake.queries import console_output_job
