@@ -32,12 +32,17 @@ def folders(awkward, empty):
 
 @pytest.fixture(scope="module")
 def runs(request, spark, folders):
-    """The result of each selected case. Small queries mostly wait, so several run at once."""
+    """The result of each selected case. Small queries mostly wait, so several run at once.
+
+    The sample runs without broadcasts, so that it takes the salted joins that large tables would.
+    """
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name: str, tables: str):
         is_live = "batches" in inspect.signature(QUERIES[name]).parameters
         restarts = {"batches": 3} if is_live and tables == "awkward" else {}
-        return QUERIES[name](spark, folders[tables], **restarts).toArrow()
+        return QUERIES[name](large if tables == "sample" else spark, folders[tables], **restarts).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
