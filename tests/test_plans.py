@@ -6,6 +6,8 @@ import pytest
 
 from tests.support import data_folder
 from tillwatch.functions.time import DAY, in_periods, period_number
+from tillwatch.plans.shop.audience import sessions
+from tillwatch.plans.shop.journeys import funnel
 from tillwatch.plans.shop.rankings import rank_items
 from tillwatch.sources.lines import BEHAVIOR_LINES
 from tillwatch.sources.tables import load
@@ -39,3 +41,20 @@ def test_scattered_dates_reach_the_scan_as_ranges(spark, final_plan):
     chosen = behaviors.where(in_periods("ts", [19_780, 19_781, 19_784], DAY))
     assert "PushedFilters: [Or(And(GreaterThanOrEqual(ts" in final_plan(chosen)
     assert chosen.count() == behaviors.where(period_number("ts", DAY).isin(19_780, 19_781, 19_784)).count() > 0
+
+
+@pytest.mark.parametrize("report", [sessions, funnel])
+def test_chained_measures_on_a_heavy_key_scan_and_sort_the_source_once(spark, final_plan, tmp_path, report):
+    path = str(tmp_path / "archive")
+    spark.range(6000).selectExpr(
+        "id AS seq",
+        "if(id % 2 = 0, 0, id % 301) AS user_id",
+        "1L AS item_id",
+        "1 AS category_id",
+        "array('pv', 'cart', 'buy')[id % 3] AS behavior",
+        "timestamp_seconds(id * 60) AS ts",
+    ).write.parquet(path)
+    plan = final_plan(report(spark.read.parquet(path)))
+    scans = re.findall(r"FileScan parquet \[[^]]*", plan)
+    assert len([scan for scan in scans if "_carried" not in scan]) == 1 < len(scans)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*_piece", plan)) == 1

@@ -5,6 +5,9 @@ id turns into a straggler. A ``Timeline`` cuts each heavy key into consecutive p
 size and runs the window per piece. Each piece is also reduced to one summary row, and the summaries
 before it are folded into its rows, so the answer is exactly that of the uncut window. Ordinary keys
 are a single piece and cost one shuffle, as they would anyway.
+
+When measures build on each other, the rows of the heavy keys are stored once and all summaries are taken
+from that copy. The source is then read and shuffled equally often however long the chain is.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from pyspark.sql.types import TimestampType
 from tillwatch.functions.columns import Expression, as_column, not_null
 from tillwatch.functions.time import within
 from tillwatch.operators.skew import HEAVY_SAMPLES, SAMPLES_PER_SHARE, share_sample, with_range_number
+from tillwatch.sources.scratch import materialize
 
 _PIECE = "_piece"
 
@@ -57,6 +62,39 @@ def total(value: Expression) -> Measure:
     )
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """Measures that are taken in one pass through each piece, in one ``direction``."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    measures: dict[str, Measure]
+    direction: Callable[[str], Column]
+    value_at_far_end: Callable[[Column, Column], Column]
+
+    def __call__(self, pieces: DataFrame, carries: DataFrame | None = None) -> DataFrame:
+        piece, measures = [*self.keys, _PIECE], self.measures.items()
+        in_piece = Window.partitionBy(*piece).orderBy(*map(self.direction, self.order))
+        in_piece = in_piece.rowsBetween(Window.unboundedPreceding, -1)
+        rows = pieces.withColumns({name: m.fold(m.value).over(in_piece) for name, m in measures})
+        if carries is None:
+            return rows
+        combined = {name: m.combine(F.col(name), F.col(f"_carried.{name}")) for name, m in measures}
+        return rows.join(F.broadcast(carries), piece, "left").withColumns(combined).drop("_carried")
+
+    def carries(self, heavy: DataFrame) -> DataFrame:
+        """What each piece of a heavy key inherits from those before it. That is about MAX_SHARES rows at most."""
+        piece, measures, position = [*self.keys, _PIECE], self.measures.items(), F.struct(*self.order)
+        summaries = [
+            m.summarise(m.value, self.value_at_far_end(m.value, F.when(m.value.isNotNull(), position))).alias(name)
+            for name, m in measures
+        ]
+        across = Window.partitionBy(*self.keys or [F.lit(0)]).orderBy(self.direction(_PIECE))
+        across = across.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*[m.fold(F.col(name)).over(across).alias(name) for name, m in measures])
+        return heavy.groupBy(*piece).agg(*summaries).select(*piece, carried.alias("_carried"))
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows arranged by key and order. Build one with ``Timeline.of``."""
@@ -65,6 +103,7 @@ class Timeline:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_cut: Column | None
+    steps: tuple[Callable[[DataFrame], DataFrame], ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts", "seq")) -> Timeline:
@@ -86,27 +125,35 @@ class Timeline:
         pieces = with_range_number(rows, _PIECE, F.when(is_cut, point), cuts).fillna(0, [_PIECE])
         return cls(pieces, tuple(keys), tuple(order), is_cut)
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
         """The rows, with every column added so far."""
-        return self.pieces.drop(_PIECE)
+        if self.is_cut is None:
+            return reduce(DataFrame.transform, self.steps, self.pieces).drop(_PIECE)
+        is_chained = sum(isinstance(step, _Scan) for step in self.steps) > 1
+        settled = materialize if is_chained else lambda table: table
+        rows, heavy = self.pieces, settled(self.pieces.where(self.is_cut))
+        for step in self.steps:
+            apply = partial(step, carries=settled(step.carries(heavy))) if isinstance(step, _Scan) else step
+            rows, heavy = apply(rows), apply(heavy)
+        return rows.drop(_PIECE)
 
     def where(self, condition: Expression) -> Timeline:
         """Keep the rows that meet ``condition``; later measures do not see the others."""
-        return replace(self, pieces=self.pieces.where(condition))
+        return self._then(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Expression) -> Timeline:
         """Add or replace columns other than the keys and the order."""
         values = {name: as_column(value) for name, value in columns.items()}
-        return replace(self, pieces=self.pieces.withColumns(values))
+        return self._then(lambda rows: rows.withColumns(values))
 
     def before(self, **measures: Measure) -> Timeline:
         """Add a column for each measure, taken over the key's strictly earlier rows."""
-        return self._scan(measures, F.asc, F.max_by)
+        return self._then(_Scan(self.keys, self.order, measures, F.asc, F.max_by))
 
     def after(self, **measures: Measure) -> Timeline:
         """Add a column for each measure, taken over the key's strictly later rows."""
-        return self._scan(measures, F.desc, F.min_by)
+        return self._then(_Scan(self.keys, self.order, measures, F.desc, F.min_by))
 
     def numbered(self, name: str) -> Timeline:
         """Add each row's position within its key, from 1."""
@@ -121,32 +168,8 @@ class Timeline:
         """Label as ``runs`` does, starting a run after each pause of ``gap`` or more in ``ts``."""
         return self.before(previous_ts=nearest("ts")).runs(~within("previous_ts", "ts", gap), label)
 
-    def _scan(
-        self,
-        measures: dict[str, Measure],
-        direction: Callable[[str], Column],
-        value_at_far_end: Callable[[Column, Column], Column],
-    ) -> Timeline:
-        piece = [*self.keys, _PIECE]
-        in_piece = Window.partitionBy(*piece).orderBy(*map(direction, self.order))
-        in_piece = in_piece.rowsBetween(Window.unboundedPreceding, -1)
-        rows = self.pieces.withColumns({name: m.fold(m.value).over(in_piece) for name, m in measures.items()})
-        if self.is_cut is None:
-            return replace(self, pieces=rows)
-
-        position = F.struct(*self.order)
-        summaries = [
-            m.summarise(m.value, value_at_far_end(m.value, F.when(m.value.isNotNull(), position))).alias(name)
-            for name, m in measures.items()
-        ]
-        across = Window.partitionBy(*self.keys or [F.lit(0)]).orderBy(direction(_PIECE))
-        across = across.rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*[m.fold(F.col(name)).over(across).alias(name) for name, m in measures.items()])
-        carries = self.pieces.where(self.is_cut).groupBy(*piece).agg(*summaries)
-        # One row per piece of a heavy key, of which there are about MAX_SHARES at most.
-        rows = rows.join(F.broadcast(carries.select(*piece, carried.alias("_carried"))), piece, "left")
-        combined = {name: m.combine(F.col(name), F.col(f"_carried.{name}")) for name, m in measures.items()}
-        return replace(self, pieces=rows.withColumns(combined).drop("_carried"))
+    def _then(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        return replace(self, steps=(*self.steps, step))
 
 
 def _cut_points(points: DataFrame) -> dict[int, list[str]]:
