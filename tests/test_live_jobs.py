@@ -16,9 +16,10 @@ from tillwatch.plans.intake.ingest import consume_topic_job, ingest_job, ingest_
 from tillwatch.plans.intake.queries import console_output_job
 from tillwatch.plans.logins.live import risky_purchases_job
 from tillwatch.plans.orders.live import order_timeout_job
-from tillwatch.plans.shop.live import hot_items_job, visitors_today_job
+from tillwatch.plans.shop.live import hot_items_job
 from tillwatch.plans.shop.queries import provisional_hot_items_stream
 from tillwatch.plans.shop.sql import TOPIC_VIEWS
+from tillwatch.plans.shop.visitors import visitors_today_job
 from tillwatch.plans.traffic.rankings import top_traffic, top_traffic_job
 from tillwatch.plans.traffic.visits import visits_job
 from tillwatch.session import parallelism, temporary_settings
@@ -202,6 +203,18 @@ def test_a_purchase_waits_for_the_login_feed_to_catch_up(spark, feed, tmp_path):
     assert state_rows(job) == 0
 
 
+def test_a_small_batch_rewrites_a_small_part_of_the_open_orders(feed):
+    def logged_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(feed.output, "state").rglob("*.changelog"))
+
+    feed.send(*[order(number, "create", number % 60) for number in range(1, 100_001)])
+    feed.run(order_timeout_job)
+    whole_state = logged_bytes()
+    feed.send(*[order(number, "create", 59) for number in range(200_000, 200_020)])
+    feed.run(order_timeout_job)
+    assert 0 < logged_bytes() - whole_state < whole_state / 20
+
+
 def test_nothing_is_kept_of_a_finished_day(feed):
     feed.send(behavior(1, 0), behavior(1, 7200), behavior(1, 7201, user=2), behavior(1, 86_460, "buy"))
     job = feed.run(visitors_today_job)
@@ -209,6 +222,16 @@ def test_nothing_is_kept_of_a_finished_day(feed):
     assert state_rows(job) == 0
 
 
+def test_a_visitor_is_one_row_of_state_for_the_whole_day(feed):
+    views = [behavior(1, 3600 * hour, user=user) for user in range(10) for hour in (2, 0, 1)]
+    feed.send(*views, behavior(1, 11_000, "buy"))
+    assert state_rows(feed.run(visitors_today_job)) == 10
+
+    feed.send(behavior(1, 15_000, user=3), behavior(1, 15_000, user=77), behavior(1, 86_400, user=3))
+    expected = [(0, 10, 10, 10), (3600, 20, 10, 0), (7200, 30, 10, 0), (14_400, 32, 11, 1), (86_400, 1, 1, 1)]
+    assert sorted(tuples(feed.run(visitors_today_job, FINISH).table("visitors"))) == expected
+
+
 def test_ingesting_a_stream_gives_what_ingesting_a_table_gives(spark, feed, tmp_path):
     feed.send(f"1,a,fail,{epoch(0)}", "user,ip,type,time")
     feed.run(ingest_job, line_format=LOGIN_LINES)

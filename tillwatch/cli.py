@@ -16,7 +16,7 @@ from tillwatch.plans.intake import ingest, merge, publish
 from tillwatch.plans.logins import live as logins
 from tillwatch.plans.orders import deadlines, risk
 from tillwatch.plans.orders import live as orders
-from tillwatch.plans.shop import audience, forecast, rankings, recommendations, restatement, shopper_models
+from tillwatch.plans.shop import audience, forecast, rankings, recommendations, restatement, shopper_models, visitors
 from tillwatch.plans.shop import live as shop
 from tillwatch.plans.traffic import rankings as traffic
 from tillwatch.plans.traffic import visits
@@ -48,7 +48,7 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "provisional-hot-items": shop.provisional_hot_items_job,
     "item-totals": shop.item_totals_job,
     "abandoned-carts": shop.abandoned_carts_job,
-    "visitors-today": shop.visitors_today_job,
+    "visitors-today": visitors.visitors_today_job,
     "backfill-hot-items": rankings.backfill,
     "restate-hot-items": restatement.restate_rankings,
     "daily-reach": audience.store_daily_reach,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import heavy_condition
 from tillwatch.plans.cutoffs import MODEL_CUTOFF
-from tillwatch.plans.shop import audience, forecast, journeys, live, rankings, recommendations, shopper_models
+from tillwatch.plans.shop import audience, forecast, journeys, live, rankings, recommendations, shopper_models, visitors
 from tillwatch.plans.shop.behavior import IS_BUY, IS_CART, IS_VIEW
 from tillwatch.plans.shop.restatement import restate_rankings
 from tillwatch.plans.traffic import bots
@@ -44,7 +44,7 @@ def cart_abandonment_stream(spark: SparkSession, tables: str, batches: int = 1)
 
 def visitors_today_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """For each hour, the day's page views and distinct visitors so far."""
-    return replay(live.visitors_today_job, _topic(spark, tables), batches=batches).table("visitors")
+    return replay(visitors.visitors_today_job, _topic(spark, tables), batches=batches).table("visitors")
 
 
 def item_window_counts(spark: SparkSession, tables: str) -> DataFrame:
