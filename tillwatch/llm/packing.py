@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import binary_array, offsets_of, ranges, small_batches
 from tillwatch.llm.columns import long_id, valid_text
 from tillwatch.llm.grouping_ga import Island
+from tillwatch.llm.memory import releasing_memory, small_transfers
 from tillwatch.llm.tokenizing import Encoder, share_vocabulary
 from tillwatch.session import parallelism
 from tillwatch.sources.scratch import materialize, materialize_and_measure
@@ -52,7 +53,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer)
     cut = partial(_cut_pieces, vocabulary=vocabulary, end_id=end_id, capacity=capacity)
     texts = docs.select(long_id(), valid_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return texts.mapInArrow(releasing_memory(cut), "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
@@ -66,7 +67,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
         F.monotonically_increasing_id().alias("item"), F.col("length").cast("long"), F.struct("*").alias("row")
     )
     is_partial = F.col("length").between(0, capacity - 1)
-    items, seen = materialize_and_measure(numbered, partial=F.count_if(is_partial))
+    with small_transfers(pieces.sparkSession):
+        items, seen = materialize_and_measure(numbered, partial=F.count_if(is_partial))
     shard = F.pmod(F.xxhash64("item"), F.lit(max(math.ceil(seen["partial"] / evolution.shard_pieces), 1)))
     contents = F.sort_array(F.collect_list(F.struct("length", "item"))).alias("items")
     shards = materialize(items.where(is_partial).groupBy(shard.alias("shard")).agg(contents))
