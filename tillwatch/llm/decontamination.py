@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import Words, list_array, ranges, small_batches, window_hashes
 from tillwatch.llm.columns import long_id, valid_text
+from tillwatch.llm.memory import map_and_store
 from tillwatch.llm.tiling import greedy_tiles
 from tillwatch.operators.skew import lookup
 from tillwatch.session import parallelism
@@ -102,11 +103,11 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> tuple[Data
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(counts, seen["distinct"]))
 
     texts = docs.select(long_id(), _text_hash(), valid_text().alias("text"))
-    reduced = texts.mapInArrow(
+    excerpts = map_and_store(
+        texts,
         partial(_excerpts, bloom=bloom, width=leak.min_match),
         "doc_id bigint, text_hash bigint, excerpt array<bigint>, places array<bigint>, seeds array<bigint>",
     )
-    excerpts = materialize(reduced.withColumn("row", F.monotonically_increasing_id()))
 
     hits = excerpts.select("row", F.explode(F.array_distinct("seeds")).alias("seed"))
     shared = lookup(hits, _seed_index(seeds, counts, leak.min_match), ["seed"], spread_by="row")

@@ -4,9 +4,10 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.session import temporary_settings
+from tillwatch.sources.scratch import materialize
 
 BatchTask = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -25,3 +26,10 @@ def releasing_memory(task: BatchTask) -> BatchTask:
         pa.system_memory_pool().release_unused()
 
     return run
+
+
+def map_and_store(texts: DataFrame, task: BatchTask, schema: str) -> DataFrame:
+    """A stored table of what ``task`` makes of ``texts``, with a unique number in ``row``."""
+    mapped = texts.mapInArrow(releasing_memory(task), schema)
+    with small_transfers(texts.sparkSession):
+        return materialize(mapped.selectExpr("*", "monotonically_increasing_id() AS row"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import binary_array, list_array, small_batches, sorted_groups
 from tillwatch.llm.columns import long_id, text_or_empty
 from tillwatch.llm.components import local_roots, star_components
+from tillwatch.llm.memory import map_and_store
 from tillwatch.llm.shingles import Similarity, confirmed_links, rare_shingle_candidates
 from tillwatch.operators.skew import lookup
 from tillwatch.session import parallelism
@@ -129,7 +130,7 @@ def drop_near_duplicates(docs: DataFrame, search: MinHash = MinHash()) -> DataFr
 def _find_components(docs: DataFrame, search: MinHash) -> tuple[DataFrame, DataFrame]:
     """All sketches, and the ``component`` of each ``doc_id`` that is not the smallest of its own."""
     texts = docs.select(long_id(), text_or_empty().alias("text"))
-    sketches = materialize(texts.mapInArrow(search.sketch, _SKETCH).withColumn("row", F.monotonically_increasing_id()))
+    sketches = map_and_store(texts, search.sketch, _SKETCH)
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     first = F.min(F.struct("doc_id", "row", "buckets", "signature")).alias("first")
     grouped = linkable.groupBy("set_digest").agg(first, F.count("*").alias("copies"))

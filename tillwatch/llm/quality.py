@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import list_array, small_batches
 from tillwatch.llm.columns import long_id, valid_text
+from tillwatch.llm.memory import map_and_store
 from tillwatch.llm.pu_learning import Scorer, estimate_prior, fit_contrast, minimise_risk
 from tillwatch.llm.text_features import FEATURES, text_features
 from tillwatch.operators.skew import lookup
@@ -45,7 +46,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "features": features})
 
     texts = docs.select(long_id(), valid_text().alias("text"))
-    return materialize(texts.mapInArrow(measure, "doc_id bigint, features array<float>"))
+    return map_and_store(texts, measure, "doc_id bigint, features array<float>").drop("row")
 
 
 def train_quality_model(measured: DataFrame, trusted: DataFrame, sample_rows: int = 30_000) -> QualityModel:
