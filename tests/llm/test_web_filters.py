@@ -68,11 +68,32 @@ def test_scores_are_those_of_multinomial_naive_bayes(spark, corpus):
     examples = table(spark, labelled, "url string, blocked boolean")
     pages = table(spark, [(1, "x://bonusclub/free"), (2, "x://freegarden")], URLS)
     judged = {row.page_id: row for row in filter_urls(pages, corpus, examples=examples).collect()}
-    odds = 1 / 2 * (2.01 / 3.05) / (0.01 / 4.05) * (1.01 / 3.05) / (1.01 / 4.05)
+    bonus, bonus_in_host, free = 2.01 / 0.01, 1.01 / 0.01, 1.01 / 1.01
+    odds = 1 / 2 * bonus * bonus_in_host * free * (8.1 / 5.1) ** 3
     assert judged[1].block_score == pytest.approx(odds / (1 + odds))
     assert (judged[1].verdict, judged[2].verdict) == ("block", "allow")
 
 
+def test_unseen_hosts_are_judged_by_the_words_that_they_run_together(spark):
+    draw, neutral = random.Random(0), ["best", "daily", "online", "world", "my", "top"]
+    topics = {
+        True: ["casino", "jackpot", "poker", "bonus", "pills", "spins", "wager", "lucky"],
+        False: ["garden", "recipe", "museum", "library", "physics", "railway", "school", "weather"],
+    }
+
+    def address(blocked: bool) -> tuple[str, tuple[str, bool]]:
+        name = "".join(draw.sample([*draw.sample(topics[blocked], 2), draw.choice(neutral)], 3))
+        return name, (f"http://{name}.example/{draw.choice([*neutral, *topics[True], *topics[False]])}", blocked)
+
+    sites = list(dict(address(number % 4 == 0) for number in range(500)).values())
+    known, unseen = (table(spark, part, "url string, blocked boolean") for part in (sites[:250], sites[250:]))
+    vocabulary = table(spark, [(" ".join([*neutral, *topics[True], *topics[False]]),)], "text string")
+    judged = filter_urls(unseen, vocabulary, examples=known).collect()
+    for blocked, verdict in ((True, "block"), (False, "allow")):
+        verdicts = [row.verdict for row in judged if row.blocked == blocked]
+        assert verdicts.count(verdict) > 0.95 * len(verdicts) > 0
+
+
 def test_lines_go_by_their_share_of_the_pages_of_their_own_host(spark, no_broadcasts):
     draw = random.Random(0)
     rows = [

@@ -2,6 +2,9 @@
 
 The model reads the *wording* of a URL, which is the runs of letters in its host and path. They are split
 into words, so that ``freecasinobonus.example`` counts as ``free``, ``casino``, ``bonus`` and ``example``.
+A word of the host gives a second token that says so, because a site's name tells more than a word in one
+of its paths, and one stray path word could otherwise outweigh it.
+
 Each distinct wording is trained on and scored once, so a site with a third of all pages gets no more
 weight, and makes no more work, than its variety of URLs calls for.
 """
@@ -130,19 +133,26 @@ def _tokens(wordings: DataFrame, unigrams: DataFrame) -> DataFrame:
 
 
 def _train(tokens: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
-    """Multinomial naive Bayes: the ``weight`` of each ``word`` and the prior, both as log odds of being blocked."""
-    classes = [F.count_if(F.col("blocked")).alias("blocked"), F.count_if(~F.col("blocked")).alias("allowed")]
+    """Multinomial naive Bayes: each ``word``'s ``weight`` and ``host_weight``, and the prior, as log odds to block."""
+    members = {"blocked": F.col("blocked"), "allowed": ~F.col("blocked")}
+    classes = [F.count_if(is_member).alias(label) for label, is_member in members.items()]
+    in_hosts = [F.count_if(is_member & F.col("in_host")).alias(f"host_{label}") for label, is_member in members.items()]
+    is_host_word = F.expr("host_blocked + host_allowed > 0")
     counts, totals = materialize_and_measure(
-        tokens.join(labels, "wording").groupBy("word").agg(*classes),
-        blocked=F.sum("blocked"),
-        allowed=F.sum("allowed"),
-        words=F.count("*"),
+        tokens.join(labels, "wording").groupBy("word").agg(*classes, *in_hosts),
+        **{label: F.expr(f"sum({label} + host_{label})") for label in members},
+        kinds=F.count("*") + F.count_if(is_host_word),
     )
 
-    def log_likelihood(label: str) -> Column:
-        return F.log((F.col(label) + _SMOOTHING) / ((totals[label] or 0) + _SMOOTHING * max(totals["words"], 1)))
+    def log_odds(prefix: str) -> Column:
+        blocked, allowed = (
+            (F.col(prefix + label) + _SMOOTHING) / ((totals[label] or 0) + _SMOOTHING * max(totals["kinds"], 1))
+            for label in members
+        )
+        return F.log(blocked / allowed)
 
-    weights = counts.select("word", (log_likelihood("blocked") - log_likelihood("allowed")).alias("weight"))
+    host_weight = F.when(is_host_word, log_odds("host_")).otherwise(0.0)
+    weights = counts.select("word", log_odds("").alias("weight"), host_weight.alias("host_weight"))
     blocked, allowed = labels.agg(*classes).first()
     if not (blocked and allowed):
         return weights, math.inf if blocked else -math.inf
@@ -153,7 +163,7 @@ def _score(tokens: DataFrame, weights: DataFrame, prior: float) -> DataFrame:
     """The ``host_words`` and ``block_score`` of each wording. Words that no example had count for nothing."""
     weighted = lookup(tokens, weights, ["word"], "left", spread_by="wording")
     in_host = F.sort_array(F.collect_list(F.when(F.col("in_host"), F.struct("place", "word"))))
-    log_odds = F.coalesce(F.sum("weight"), F.lit(0.0)) + prior
+    log_odds = F.expr("coalesce(sum(weight + if(in_host, host_weight, 0)), 0)") + prior
     return weighted.groupBy("wording").agg(
         in_host["word"].alias("host_words"), (1 / (1 + F.exp(-log_odds))).alias("block_score")
     )
