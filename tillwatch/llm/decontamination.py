@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import Words, list_array, ranges, small_batches, window_hashes
+from tillwatch.llm.bloom import drop_listed, passing, share_filter
 from tillwatch.llm.columns import long_id, valid_text
 from tillwatch.llm.memory import map_and_store
 from tillwatch.llm.tiling import greedy_tiles
@@ -31,8 +32,6 @@ from tillwatch.operators.skew import lookup
 from tillwatch.session import parallelism
 from tillwatch.sources.scratch import materialize, materialize_and_measure
 
-_MOST_FILTER_WORDS = 1 << 22
-_FILTER_SHIFTS = (58, 52, 46, 40)
 _FEW_ITEMS = 8
 _GAP = 0
 _BYTE_OR_SPACE = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
@@ -85,10 +84,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The rows, with all their columns unchanged, that ``find_contamination`` finds clean."""
     excerpts, leaks = _find_leaks(docs, benchmark, leak)
-    tainted = materialize(excerpts.join(leaks, "row", "left_semi").select("doc_id", "text_hash").distinct())
     key = F.struct(long_id(), "text_hash").alias("key")
+    tainted = materialize(excerpts.join(leaks, "row", "left_semi").select(key).distinct())
     rows = docs.select("doc_id", _text_hash(), F.struct("*").alias("row")).select(key, "row")
-    return rows.join(tainted.select(key), "key", "left_anti").select("row.*")
+    return drop_listed(rows, tainted, lambda suspects: suspects.join(tainted, "key", "left_anti")).select("row.*")
 
 
 def _text_hash() -> Column:
@@ -100,7 +99,7 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> tuple[Data
     items = _items(benchmark, leak)
     seeds = items.select("item", "required", F.posexplode("seeds").alias("place", "seed"))
     counts, seen = materialize_and_measure(seeds.groupBy("seed").count(), distinct=F.count("*"))
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(counts, seen["distinct"]))
+    bloom = share_filter(counts.select("seed"), seen["distinct"])
 
     texts = docs.select(long_id(), _text_hash(), valid_text().alias("text"))
     excerpts = map_and_store(
@@ -161,16 +160,6 @@ def _seed_index(seeds: DataFrame, counts: DataFrame, width: int) -> DataFrame:
     return materialize(index.select(F.explode("seeds").alias("seed"), "item", "needed"))
 
 
-def _bloom_filter(seeds: DataFrame, count: int) -> np.ndarray:
-    """A filter in which each seed sets four bits of one word. An overfull one only lets more seeds pass."""
-    words = np.zeros(min(4 << count.bit_length(), _MOST_FILTER_WORDS), np.int64)
-    mask = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS)
-    place = F.expr(f"int(seed & {len(words) - 1})").alias("place")
-    filled = seeds.groupBy(place).agg(F.expr(f"bit_or({mask}) AS bits")).toArrow()
-    words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    return words
-
-
 def _words_and_seeds(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
     """The words of all texts as positive numbers, where each text begins, all seeds, and where each begins."""
     spaced = pc.replace_substring_regex(
@@ -187,9 +176,8 @@ def _words_and_seeds(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:
 def _excerpts(batches: Iterable[pa.RecordBatch], bloom: Broadcast, width: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words, offsets, seeds, starts = _words_and_seeds(batch["text"], width)
-        for shift in _FILTER_SHIFTS:
-            passes = (bloom.value[seeds & (len(bloom.value) - 1)] >> (seeds >> shift & 63) & 1) == 1
-            seeds, starts = seeds[passes], starts[passes]
+        passes = passing(bloom.value, seeds)
+        seeds, starts = seeds[passes], starts[passes]
         is_seeded = np.zeros(len(words), bool)
         is_seeded[starts[:, None] + np.arange(width)] = True
         # One more place is kept behind each stretch, as a gap that no tile can cross.

@@ -12,6 +12,7 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import binary_array, list_array, small_batches, sorted_groups
+from tillwatch.llm.bloom import drop_listed
 from tillwatch.llm.columns import long_id, text_or_empty
 from tillwatch.llm.components import local_roots, star_components
 from tillwatch.llm.memory import map_and_store
@@ -123,8 +125,9 @@ def near_duplicates(docs: DataFrame, search: MinHash = MinHash()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, search: MinHash = MinHash()) -> DataFrame:
     """The rows, with all their columns unchanged, that ``near_duplicates`` keeps."""
     _, components = _find_components(docs, search)
-    rows = docs.select(long_id(), F.struct("*").alias("row"))
-    return lookup(rows, components.select("doc_id"), ["doc_id"], "left_anti", spread_by="row.text").select("row.*")
+    rows, copies = docs.select(long_id(), F.struct("*").alias("row")), components.select("doc_id")
+    anti_join = partial(lookup, table=copies, keys=["doc_id"], how="left_anti", spread_by="row.text")
+    return drop_listed(rows, copies, anti_join).select("row.*")
 
 
 def _find_components(docs: DataFrame, search: MinHash) -> tuple[DataFrame, DataFrame]:
