@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ordered, table
-from tillwatch.llm.bloom import drop_listed, passing, share_filter
+from tillwatch.llm.bloom import drop_listed, passing, possibly_listed, share_filter
 
 
 def test_all_members_pass_and_few_others_do(spark):
@@ -26,3 +26,10 @@ def test_only_rows_that_may_be_listed_are_joined(spark, no_broadcasts, unwanted)
     kept = drop_listed(table(spark, rows), listed, anti_join).collect()
     assert ordered(kept) == ordered(row for row in rows if row[0] is None or row[0] not in unwanted)
     assert sum(joined) < 10
+
+
+def test_every_listed_row_reaches_an_inner_join_and_few_others_do(spark, no_broadcasts):
+    rows = table(spark, [(key, f"text {key}") for key in [*range(1000), 3, None]])
+    listed = table(spark, [(3, "a"), (500, "b"), (-1, "c")], "doc_id bigint, note string")
+    keys = [row.doc_id for row in possibly_listed(rows, listed, "doc_id").collect()]
+    assert keys.count(3) == 2 and 500 in keys and len(keys) < 10

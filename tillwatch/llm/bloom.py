@@ -32,6 +32,12 @@ def passing(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.logical_and.reduce([(found >> (hashes >> shift & 63) & 1) == 1 for shift in _SHIFTS])
 
 
+def possibly_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` that are worth shuffling for an inner join with the stored table ``listed`` on ``key``."""
+    passes = _screen(listed, key)
+    return rows if passes is None else rows.where(passes)
+
+
 def drop_listed(rows: DataFrame, listed: DataFrame, anti_join: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What ``anti_join``, on the one column of the stored table ``listed``, leaves of ``rows``.
 

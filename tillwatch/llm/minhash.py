@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import binary_array, list_array, small_batches, sorted_groups
-from tillwatch.llm.bloom import drop_listed
+from tillwatch.llm.bloom import drop_listed, possibly_listed
 from tillwatch.llm.columns import long_id, text_or_empty
 from tillwatch.llm.components import local_roots, star_components
 from tillwatch.llm.memory import map_and_store
@@ -179,5 +179,5 @@ def _fetch_texts(texts: DataFrame, suspects: DataFrame, candidates: DataFrame) -
     facts = suspects.select("doc_id", "is_crowded", "centrality").unionByName(paired, allowMissingColumns=True)
     merged = facts.groupBy("doc_id").agg(*[F.max(name).alias(name) for name in facts.columns[1:]])
     wanted = materialize(merged.where("is_paired OR is_crowded").drop("is_paired"))
-    fetched = lookup(texts, wanted, ["doc_id"], spread_by="text")
+    fetched = lookup(possibly_listed(texts, wanted, "doc_id"), wanted, ["doc_id"], spread_by="text", like=texts)
     return materialize(fetched.withColumn("member", F.monotonically_increasing_id()))
