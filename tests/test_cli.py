@@ -28,7 +28,7 @@ def test_logs_are_ingested_in_the_given_zone(spark, tmp_path):
     (tmp_path / "a.log").write_text("192.0.2.1 - - 01/01/2024:08:00:05 +0000 GET /\n")
     options = ["--line-format", "access-logs", "--time-zone", "Asia/Shanghai", "--load", "first", "--strict"]
     main(["ingest", "--lines", f"{tmp_path}/a.log", "--output", f"{tmp_path}/out", *options], spark)
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/events"), "ts", "url") == [(5, "/")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/kind=events"), "ts", "url") == [(5, "/")]
 
 
 def test_a_batch_job_and_its_query_agree(spark, tmp_path):

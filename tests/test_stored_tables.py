@@ -49,15 +49,30 @@ def test_a_repeated_load_replaces_itself_and_no_other(spark, tmp_path):
         lines = frame(spark, [(1, f"{order},pay,{epoch(0)}"), (2, f"junk {order}")], "order_feed")
         events = ingest_lines(lines, ORDER_LINES, str(tmp_path), load)
     assert tuples(events, "order_id") == [(1,), (2,)]
-    assert tuples(spark.read.parquet(str(tmp_path / "quarantine")), "line") == [("junk 1",), ("junk 2",)]
-    assert files(tmp_path / "events" / "event_date=2024-01-01") == files(tmp_path / "events")
+    assert tuples(spark.read.parquet(str(tmp_path / "kind=quarantine")), "line") == [("junk 1",), ("junk 2",)]
+    assert files(tmp_path / "kind=events" / "event_date=2024-01-01") == files(tmp_path / "kind=events")
+
+
+def test_a_load_reads_each_line_once_and_writes_one_file_for_a_small_date(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    text = f"if(id % 10 = 0, 'junk', concat(id, ',pay,{epoch(0)}')) AS line"
+    lines = spark.range(100, numPartitions=4).selectExpr("id AS seq", text)
+    assert ingest_lines(lines.mapInArrow(counting, lines.schema), ORDER_LINES, str(tmp_path), "monday").count() == 90
+    assert reads.value == 100
+    assert len(files(tmp_path / "kind=events")) == 1
 
 
 def test_a_strict_load_writes_nothing_if_a_line_is_malformed(spark, tmp_path):
     lines = frame(spark, [(1, f"1,pay,{epoch(0)}"), (2, "junk")], "order_feed")
     with pytest.raises(PySparkException, match="Malformed line"):
         ingest_lines(lines, ORDER_LINES, str(tmp_path), "monday", strict=True)
-    assert not list((tmp_path / "events").glob("event_date=*"))
+    assert not list(tmp_path.glob("kind=*"))
 
 
 def test_collecting_rejects_again_adds_no_copy(spark, tmp_path):
@@ -168,7 +183,7 @@ def test_a_reload_leaves_nothing_on_other_dates_or_in_the_quarantine(spark, tmp_
         lines = frame(spark, [(1, line), (2, second_line)], "login_feed")
         events = ingest_lines(lines, replace(ACCESS_LOG_LINES, time_zone=zone), str(tmp_path), "a/b 100%")
     assert tuples(events, "seq", "ts") == [(1, 3 - 8 * 3600), (2, 3 - 8 * 3600)]
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "kind=quarantine")).count() == 0
 
 
 def test_files_with_one_base_name_are_both_loaded(spark, tmp_path):

@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import count_where
+from tillwatch.functions.time import utc_date
 from tillwatch.operators.ranking import top_n
 from tillwatch.operators.skew import lookup
 from tillwatch.sources.endpoints import Endpoint, Topic
-from tillwatch.sources.lines import ACCESS_LOG_LINES, BEHAVIOR_LINES, LineFormat
+from tillwatch.sources.lines import ACCESS_LOG_LINES, BEHAVIOR_LINES, LineFormat, accepted
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.sinks import read_table, replace_partitions, replace_table, replace_where, with_event_date
+from tillwatch.sources.sinks import (
+    clustered,
+    read_table,
+    replace_partitions,
+    replace_table,
+    replace_where,
+    with_event_date,
+)
 from tillwatch.streaming.deliveries import MESSAGE_ID, first_deliveries
 from tillwatch.streaming.job import Job, Output, Run
 
@@ -25,18 +33,26 @@ _FILE_RECORD = (
 
 
 def ingest_lines(lines: DataFrame, line_format: LineFormat, output: str, load: str, strict: bool = False) -> DataFrame:
-    """Add the valid lines to ``output/events`` by event date, the others to ``output/quarantine``.
+    """Add the valid lines to ``output/kind=events`` by event date, the others to ``output/kind=quarantine``.
 
-    ``load`` names this input. Loading it again replaces all that it brought before, and leaves other loads
-    alone even on the same dates. With ``strict``, a malformed line fails the load and nothing is
-    written. Returns the events table.
+    Both are partitions of one table, so the input is read, parsed and written once. Only the quarantine
+    fills ``line`` and ``reason``. ``load`` names this input. Loading it again replaces all that it brought
+    before, and leaves other loads alone even on the same dates. With ``strict``, a malformed line fails
+    the load and nothing is written. Returns the events of all loads.
     """
-    events = line_format.events(lines, strict)
-    dated = with_event_date(events).withColumn("load", F.lit(load))
-    rejects = line_format.rejects(lines.limit(0) if strict else lines).withColumn("load", F.lit(load))
-    replace_where(dated, f"{output}/events", F.col("load") == load, "event_date", "load")
-    replace_where(rejects, f"{output}/quarantine", F.col("load") == load, "load")
-    return read_table(lines.sparkSession, f"{output}/events", events.schema)
+    is_valid, partitions = F.col("reason").isNull(), ("kind", "event_date", "load")
+    parsed = line_format.parse(lines)
+    rows = (parsed.where(accepted(strict=True)) if strict else parsed).withColumns(
+        {
+            "line": F.when(~is_valid, F.col("line")),
+            "kind": F.when(is_valid, "events").otherwise("quarantine"),
+            "event_date": F.when(is_valid, utc_date("ts")),
+            "load": F.lit(load),
+        }
+    )
+    replace_where(clustered(rows, "event_date"), output, F.col("load") == load, *partitions)
+    events = read_table(lines.sparkSession, output, rows.schema).where("kind = 'events'")
+    return events.drop("line", "reason", *partitions)
 
 
 def ingest_job(spark: SparkSession, source: Endpoint, output: str, *, line_format: LineFormat, run: Run = Run()) -> Job:

@@ -43,6 +43,12 @@ def is_plausible_time(epoch_seconds: str) -> str:
     return f"{epoch_seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}"
 
 
+def accepted(strict: bool) -> str:
+    """SQL for whether a parsed line is valid. With ``strict``, a malformed one fails the query."""
+    otherwise = "raise_error(format_string('Malformed line (%s): %s', reason, line))" if strict else "false"
+    return f"if(reason IS NULL, true, {otherwise})"
+
+
 def _trimmed(text: str) -> str:
     return f"btrim({text}, {_PADDING})"
 
@@ -105,8 +111,7 @@ class LineFormat:
 
     def events(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """The valid lines as typed rows. With ``strict``, a malformed line fails the query."""
-        otherwise = "raise_error(format_string('Malformed line (%s): %s', reason, line))" if strict else "false"
-        return self.parse(lines).where(f"if(reason IS NULL, true, {otherwise})").drop("line", "reason")
+        return self.parse(lines).where(accepted(strict)).drop("line", "reason")
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The malformed lines, unchanged, each with the first ``reason`` that applies."""
