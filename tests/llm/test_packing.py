@@ -4,7 +4,7 @@ from collections import defaultdict
 from itertools import accumulate, product
 
 import numpy as np
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,6 +27,10 @@ def checked_sequences(rows: list, capacity: int) -> dict:
 
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.integers(0, 21), min_size=1, max_size=5))
+@example([0, 0])
+@example([0, 0, 5])
+@example([21, 0])
+@example([0, 21, 0, 21])
 def test_small_cases_are_packed_optimally_and_no_worse_packing_is_called_optimal(lengths):
     island = Island(np.array(lengths), 21, np.random.default_rng(0))
     candidates = (np.array(bins) for bins in product(*(range(count + 1) for count in range(len(lengths)))))

@@ -18,7 +18,7 @@ class Island:
 
     def __init__(self, lengths: np.ndarray, capacity: int, random: np.random.Generator) -> None:
         self._lengths, self._capacity, self._random = lengths.astype(np.int64), capacity, random
-        self._fewest_bins = self._lower_bound()
+        self._shortest, self._fewest_bins = self._lengths.min(initial=capacity), self._lower_bound()
 
     def cost(self, packing: np.ndarray) -> tuple[int, float]:
         """Fewer bins are better, and then uneven fills, which leave a bin that is easier to empty."""
@@ -62,8 +62,8 @@ class Island:
 
     def _mutate(self, packing: np.ndarray) -> np.ndarray:
         """Dissolve a few bins, the more likely the emptier they are."""
-        fills = self._fills(packing)
-        urges = np.where(fills > 0, (self._capacity - fills) / self._random.exponential(size=len(fills)), 0)
+        room = self._capacity - self._fills(packing)
+        urges = np.where(_in_use(packing), room / self._random.exponential(size=len(room)), 0)
         chosen = np.argsort(urges)[-_MUTATED_BINS:]
         return np.where(np.isin(packing, chosen[urges[chosen] > 0]), _UNPLACED, packing)
 
@@ -88,7 +88,7 @@ class Island:
     def _best_fit(self, packing: np.ndarray, disorder: float = 0.0) -> np.ndarray:
         """Put the unplaced items, longest first, each into the fullest bin that has room for it."""
         packing, fills = packing.copy(), self._fills(packing)
-        partial = np.flatnonzero((fills > 0) & (fills < self._capacity))
+        partial = np.flatnonzero(_in_use(packing) & (fills + self._shortest <= self._capacity))
         open_bins, next_bin = sorted(zip((self._capacity - fills[partial]).tolist(), partial.tolist())), len(fills)
         items = np.flatnonzero(packing == _UNPLACED)
         items = items[np.argsort(-self._lengths[items] * self._random.normal(1, disorder, len(items)), kind="stable")]
@@ -114,3 +114,8 @@ class Island:
         sharing = lengths.searchsorted(self._capacity - least, "right")
         overflow = sums[sharing] - sums[lengths.searchsorted(least)] - (sharing - short) * self._capacity
         return max(int(len(lengths) - short + max(-(-overflow.max() // self._capacity), 0)), 1)
+
+
+def _in_use(packing: np.ndarray) -> np.ndarray:
+    """Whether each bin holds an item, even one of length 0."""
+    return np.bincount(packing + 1)[1:] > 0
