@@ -152,7 +152,8 @@ def _clusters(texts: DataFrame, sketches: DataFrame, search: MinHash) -> DataFra
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     is_crowded = F.col("size") > search.crowded
     shared, seen = materialize_and_measure(sizes.where("size > 1"), crowded=F.count_if(is_crowded))
-    colliding = lookup(entries, shared, ["bucket"], spread_by="row").groupBy("row")
+    screened = possibly_listed(entries, shared, "bucket")
+    colliding = lookup(screened, shared, ["bucket"], spread_by="row", like=entries).groupBy("row")
     # The text that shares the most bands with others lies in the middle of its group.
     summaries = colliding.agg(
         F.collect_list(F.when(~is_crowded, F.col("bucket"))).alias("buckets"),
