@@ -1,7 +1,7 @@
 """Sliding windows, rankings and their text."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +50,28 @@ def test_pruned_rankings_equal_full_ones(spark):
     assert tuples(windows.top(events, "key", 3, ["shelf"])) == tuples(full)
 
 
+def test_more_events_are_counted_by_more_tasks_rather_than_larger_ones(spark):
+    events = spark.range(960_000).selectExpr("7 * id AS item_id", "timestamp_seconds(id % 86400) AS ts")
+    counts = shop.LAST_HOUR.counts_with_previous(events, ["item_id"])
+    per_task = [rows for _, rows in tuples(counts.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 12 * 960_000
+    assert max(per_task) <= 3_000_000
+
+
+def test_trends_equal_brute_force_with_a_heavy_item_and_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(Sliding, "events_per_task", 200)
+    rng = random.Random(7)
+    views = [(rng.randrange(12), rng.randrange(700)) for _ in range(1500)] + [(5, 300 + n % 3) for n in range(2500)]
+    counts = Counter((second + later, item) for item, second in views for later in range(1, 13))
+    expected = []
+    for end in range(720):
+        trends = sorted((counts[end - 12, item] - counts[end, item], item) for item in range(12))
+        risers = [(item, counts[end, item], counts[end - 12, item]) for fall, item in trends[:3] if fall < 0]
+        expected += [(end, rank, *riser) for rank, riser in enumerate(risers, 1)]
+    rows = [(seq, 1, item, 1, "pv", at(second)) for seq, (item, second) in enumerate(views)]
+    assert tuples(shop.trending(frame(spark, rows, "behaviors"), Sliding(12 * SECOND, SECOND))) == expected
+
+
 def test_windows_must_cover_all_time():
     with pytest.raises(ValueError, match="at most the window size"):
         Sliding(SECOND, 2 * SECOND)

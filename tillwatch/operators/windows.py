@@ -12,7 +12,7 @@ Either way rows multiply only after the last shuffle, and a heavy key shrinks be
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from math import gcd
+from math import ceil, gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,11 +20,17 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import Expression, not_null
 from tillwatch.functions.time import MICROSECOND, floor_to, interval, micros, shift
 from tillwatch.operators.ranking import rank_counts, top_n
+from tillwatch.operators.skew import heavy_condition
 from tillwatch.session import parallelism
 
-# A strip has 2 ** 4 windows. Panes are combined in blocks of 2 ** 8 windows, each block in one task.
+# A strip has 2 ** 4 windows. A key's strips and panes are combined in blocks of 2 ** 8 windows, each in one task.
 _STRIP_BITS = 4
 _BLOCK_BITS = 8
+_BLOCK_START = f"_block << {_BLOCK_BITS}"
+_BLOCK_STOP = f"((_block + 1) << {_BLOCK_BITS}) - 1"
+
+# The pairs of an event and a window that one task should have to count and sort.
+_PAIRS_PER_TASK = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -46,6 +52,11 @@ class Sliding:
         """The length of a pane; the slide, if the size is a multiple of it."""
         return gcd(micros(self.size), micros(self.slide)) * MICROSECOND
 
+    @property
+    def events_per_task(self) -> int:
+        """How many events one task should take, given the number of windows that each falls in."""
+        return ceil(_PAIRS_PER_TASK / ceil(self.size / self.slide))
+
     def pane(self, ts: Expression = "ts") -> Column:
         """Column ``pane``: the start of the pane that holds ``ts``."""
         return floor_to(ts, self.pane_size).alias("pane")
@@ -137,21 +148,42 @@ class Sliding:
         return f"timestamp_micros(({number}) * {micros(self.slide)} + {micros(self.size)})"
 
     def _strips(self, events: DataFrame, keys: Sequence[str], weight: str = "1", earlier: int = 0) -> DataFrame:
-        """One row per key and ``_strip``, with counts for the ``earlier`` windows before it and then its own."""
+        """One row per key and ``_strip``, with counts for the ``earlier`` windows before it and then its own.
+
+        This counts ``events`` and samples them if they are many, so materialize them if they are costly to compute.
+        """
         start = f"((_strip << {_STRIP_BITS}) - {earlier})"
         counts = [
             F.expr(f"sum(if({place} BETWEEN _first AND _last, _weight, 0)) AS _count_{place}")
             for place in range(earlier + (1 << _STRIP_BITS))
         ]
-        return (
+        spans = (
             events.where(not_null(*keys, "ts"))
             .selectExpr(*keys, f"{weight} AS _weight", f"{self._first('ts')} AS _first", f"{self._last('ts')} AS _last")
-            .selectExpr("*", f"explode(sequence(_first >> {_STRIP_BITS}, (_last + {earlier}) >> {_STRIP_BITS})) _strip")
-            .selectExpr(*keys, "_strip", "_weight", f"_first - {start} AS _first", f"_last - {start} AS _last")
-            .groupBy(*keys, "_strip")
+            .selectExpr("*", f"explode(sequence(_first >> {_BLOCK_BITS}, (_last + {earlier}) >> {_BLOCK_BITS})) _block")
+        )
+        block = [*keys, "_block"]
+        first, last = f"greatest(_first, {_BLOCK_START})", f"least(_last + {earlier}, {_BLOCK_STOP})"
+        return (
+            self._deal_out(spans, block)
+            .selectExpr("*", f"explode(sequence({first} >> {_STRIP_BITS}, {last} >> {_STRIP_BITS})) AS _strip")
+            .selectExpr(*block, "_strip", "_weight", f"_first - {start} AS _first", f"_last - {start} AS _last")
+            .groupBy(*block, "_strip")
             .agg(*counts)
+            .drop("_block")
         )
 
+    def _deal_out(self, spans: DataFrame, block: Sequence[str]) -> DataFrame:
+        """Partition ``spans`` by ``block`` into tasks of ``events_per_task``, adding up those of heavy blocks first.
+
+        Adaptive execution cannot choose these tasks: it only merges them, and by their size before rows multiply.
+        """
+        tasks = ceil(spans.count() / self.events_per_task)
+        if tasks > 1 and (is_heavy := heavy_condition(spans, block, min_part=1 / tasks)):
+            sums = spans.where(is_heavy).groupBy(*block, "_first", "_last").agg(F.expr("sum(_weight) AS _weight"))
+            spans = spans.where(f"NOT ({is_heavy})").unionByName(sums)
+        return spans.repartition(max(tasks, parallelism(spans.sparkSession)), *block)
+
     def _unstrip(self, strips: DataFrame, keys: Sequence[str], **lags: int) -> DataFrame:
         """One row per window with events: ``cnt``, and for each of ``lags`` the count that many windows before."""
         earlier = max(lags.values(), default=0)
@@ -166,12 +198,12 @@ class Sliding:
 
     def _over_spans(self, spans: DataFrame, keys: Sequence[str], measures: Sequence[Column]) -> DataFrame:
         """Aggregate rows that each belong to the windows numbered ``_first`` to ``_last``."""
-        start, stop = f"_block << {_BLOCK_BITS}", f"((_block + 1) << {_BLOCK_BITS}) - 1"
+        first, last = f"greatest(_first, {_BLOCK_START})", f"least(_last, {_BLOCK_STOP})"
         return (
             spans.selectExpr("*", f"explode(sequence(_first >> {_BLOCK_BITS}, _last >> {_BLOCK_BITS})) AS _block")
             # An explicit number of tasks: adaptive execution would size them before the rows multiply.
             .repartition(parallelism(spans.sparkSession), *keys, "_block")
-            .selectExpr("*", f"explode(sequence(greatest(_first, {start}), least(_last, {stop}))) AS _number")
+            .selectExpr("*", f"explode(sequence({first}, {last})) AS _number")
             .selectExpr("*", f"{self._end('_number')} AS window_end")
             .groupBy("window_end", *keys, "_block")
             .agg(*measures)
