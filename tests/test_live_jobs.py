@@ -4,6 +4,7 @@ The damaged lines here are made up for the tests.
 """
 
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from tillwatch.plans.intake.ingest import consume_topic_job, ingest_job, ingest_
 from tillwatch.plans.intake.queries import console_output_job
 from tillwatch.plans.logins.live import risky_purchases_job
 from tillwatch.plans.orders.live import order_timeout_job
-from tillwatch.plans.shop.live import hot_items_job
+from tillwatch.plans.shop.live import hot_items_job, provisional_hot_items_job
 from tillwatch.plans.shop.queries import provisional_hot_items_stream
 from tillwatch.plans.shop.sql import TOPIC_VIEWS
 from tillwatch.plans.shop.visitors import visitors_today_job
@@ -255,6 +256,34 @@ def test_provisional_lists_come_every_five_minutes_however_the_work_is_cut(spark
     assert list(lists.itertuples(index=False, name=None)) == expected
 
 
+@pytest.mark.parametrize(("window", "slide", "refresh"), [(12, 2, 3), (7, 3, 1)])
+def test_provisional_lists_equal_brute_force_for_uneven_settings(feed, window, slide, refresh):
+    rng = random.Random(window)
+    views = [(rng.randrange(15), rng.randrange(40)) for _ in range(600)]
+    feed.send(*[behavior(*view) for view in views])
+    spans = {"window": window * SECOND, "slide": slide * SECOND, "refresh": refresh * SECOND}
+    expected = []
+    for as_of in range(window - 24, 60, refresh):
+        for end in (end for end in range(window - 24, 60, slide) if end > as_of):
+            counts = Counter(sorted(item for item, second in views if end - window <= second < as_of))
+            expected += [(as_of, end, rank, *entry) for rank, entry in enumerate(counts.most_common(3), 1)]
+    assert tuples(feed.run(provisional_hot_items_job, FINISH, **spans).table("hot_lists")) == expected
+
+
+def test_provisional_lists_drop_the_long_tail_before_panes_become_windows(feed, monkeypatch, capsys):
+    write = job_module.write_partitions
+
+    def explain_and_write(rows, *place):
+        rows.explain()
+        write(rows, *place)
+
+    monkeypatch.setattr(job_module, "write_partitions", explain_and_write)
+    feed.send(*[behavior(item, 0) for item in range(20)])
+    assert {*tuples(feed.run(provisional_hot_items_job, FINISH).table("hot_lists"), "item_id")} == {(0,), (1,), (2,)}
+    _, expanded = capsys.readouterr().out.split("== Physical Plan ==")[-1].split("Generate explode")
+    assert "WindowGroupLimit" in expanded
+
+
 def test_every_result_is_printed_with_its_label(feed, capsys):
     feed.send(*[order(number, "create", 0) for number in range(150)], order(7, "pay", 1))
     feed.run(order_timeout_job, Run(Mode.FINISH, echo=True))

@@ -106,6 +106,20 @@ class Sliding:
         contenders = strips.join(entries, strip, "left").where(f"greatest({counts}) >= coalesce(entry_count, 0)")
         return rank_counts(self._unstrip(contenders, [*groups, key]), key, n, ["window_end", *groups])
 
+    def top_so_far(self, panes: DataFrame, key: str, n: int) -> DataFrame:
+        """The ``n`` leading keys of each window still open at ``as_of``, given one ``cnt`` per earlier pane and key.
+
+        An open window holds all panes from its start on, so a key's count is its total since its first pane there.
+        A key that ``n`` others beat from that pane on cannot be ranked, and is dropped before panes become windows.
+        """
+        since = Window.partitionBy("as_of", key).orderBy(F.desc("pane")).rowsBetween(Window.unboundedPreceding, 0)
+        is_needed = f"{self._end(self._last('pane'))} > as_of"
+        still_open = panes.where(is_needed).repartition(parallelism(panes.sparkSession), "as_of", key)
+        leaders = rank_counts(still_open.withColumn("cnt", F.sum("cnt").over(since)), key, n, ["as_of", "pane"])
+        windows = leaders.withColumn("window_end", F.explode(self.ends("pane"))).where("window_end > as_of")
+        counts = windows.groupBy("as_of", "window_end", key).agg(F.max("cnt").alias("cnt"))
+        return rank_counts(counts, key, n, ["as_of", "window_end"])
+
     def pane_counts(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``cnt`` per ``pane`` and key. Events without a key or a time are skipped."""
         return events.where(not_null(*keys, "ts")).groupBy(self.pane(), *keys).agg(F.expr("count(*) AS cnt"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.time import HOUR, MINUTE
 from tillwatch.operators.patterns import LAST_SEQ, Step, Succession
-from tillwatch.operators.ranking import Leaderboard, rank_counts
+from tillwatch.operators.ranking import Leaderboard
 from tillwatch.operators.windows import Sliding
 from tillwatch.plans.intake.ingest import behavior_messages
 from tillwatch.plans.shop.behavior import IS_BUY, IS_CART, IS_VIEW, TALLIES
@@ -59,13 +59,8 @@ def provisional_hot_items_job(
     job, windows = Job(spark, output, run, window=window, slide=slide, refresh=refresh), Sliding(window, slide)
     views = job.with_watermark(job.parse(source, BEHAVIOR_LINES), delay, IS_VIEW).select("*", windows.pane())
     recent = Sliding(window, refresh).aggregate(views, ["item_id", "pane"], F.count("*").alias("cnt"))
-
-    def rank_open_windows(panes: DataFrame) -> DataFrame:
-        still_open = panes.withColumn("window_end", F.explode(windows.ends("pane"))).where("window_end > as_of")
-        counts = still_open.groupBy("as_of", "window_end", "item_id").agg(F.sum("cnt").alias("cnt"))
-        return rank_counts(counts, "item_id", n, ["as_of", "window_end"])
-
-    return job.append(recent.withColumnRenamed("window_end", "as_of"), Output("hot_lists", rank_open_windows))
+    lists = Output("hot_lists", lambda panes: windows.top_so_far(panes, "item_id", n))
+    return job.append(recent.withColumnRenamed("window_end", "as_of"), lists)
 
 
 def item_totals_job(spark: SparkSession, source: Endpoint, output: str, *, run: Run = Run()) -> Job:

@@ -103,7 +103,14 @@ def replay(
             if stretch.exists():
                 stretch.rename(inbox / str(number))
         # In time order no event is ahead of the others, and a stretch touches all shards however many there are.
-        run = Run(mode, echo=bool(echo_to), echo_to=echo_to, max_lead=None, shards_per_task=_SHARDS_PER_TASK)
+        run = Run(
+            mode,
+            echo=bool(echo_to),
+            echo_to=echo_to,
+            max_lead=None,
+            shards_per_task=_SHARDS_PER_TASK,
+            count_state=False,
+        )
         job = start(spark, *sources, output or str(folder / "output"), run=run, **settings)
     return job
 
