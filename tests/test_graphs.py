@@ -4,13 +4,16 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.support import at, frame, tuples
+from tillwatch.operators import walks
 from tillwatch.operators.communities import find_communities
 from tillwatch.operators.graphs import connected_components, distances_via
 from tillwatch.operators.models import learn_centres
 from tillwatch.operators.similarity import similar_sets
+from tillwatch.operators.skew import SkewedRows
 from tillwatch.operators.walks import chance_to_reach, page_rank
 from tillwatch.plans.shop import recommendations
 
@@ -37,6 +40,25 @@ def test_page_rank_with_a_dead_end_and_a_lone_node(spark, no_broadcasts):
     assert scores == pytest.approx({"a": 1 / 3.85, "b": 1.85 / 3.85, "c": 1 / 3.85}, rel=0.001)
 
 
+def test_page_rank_joins_no_jumps_and_is_accurate_around_a_hub_and_a_trap(spark, monkeypatch):
+    joined = []
+
+    def record_size(rows, *arguments):
+        joined.append(rows.count())
+        return SkewedRows(rows, *arguments)
+
+    monkeypatch.setattr(walks, "SkewedRows", record_size)
+    edges = [(0, leaf, leaf) for leaf in range(1, 198)] + [(leaf, 0, 1) for leaf in range(1, 150)]
+    edges += [(7, 198, 2), (198, 199, 1), (199, 198, 1)]
+    weights = np.zeros((200, 200))
+    for source, target, weight in edges:
+        weights[target, source] = weight
+    limit = np.linalg.solve(np.eye(200) - 0.85 * weights / weights.sum(axis=0).clip(1), np.ones(200))
+    ranks = page_rank(spark.range(200).toDF("node"), frame(spark, edges, "source bigint, target bigint, weight bigint"))
+    np.testing.assert_allclose([score for _, score in tuples(ranks)], limit / limit.sum(), rtol=0.001)
+    assert joined == [len(edges)]
+
+
 def test_chance_to_reach_counts_only_walks_that_are_short_enough(spark):
     edges = [("far", "a", 1), ("a", "a", 1), ("a", "goal", 1), ("a", None, 2), ("goal", "far", 5)]
     chances = chance_to_reach(frame(spark, edges, EDGES), "goal", 2)

@@ -6,23 +6,21 @@ they are from step to step, and a hub's edges are spread over several tasks.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import SkewedRows, lookup
 from tillwatch.sources.scratch import materialize, materialize_and_measure
 
 _STEPS_PER_TABLE = 8
-_STEPS_PER_CHECK = 3 * _STEPS_PER_TABLE + 1
-_AIRBORNE = -1
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Each ``node``'s long-run share of a walker's time, as ``score``, with a relative error below ``tolerance``.
 
     The walker follows an edge with probability ``damping``, and jumps to any node otherwise or where
-    there is no edge. If a step changes no score by more than some fraction of what the jumps add to
-    it, no score is off by more than about twice that fraction. That is the test for stopping.
+    there is no edge. Jumps add the same amount to every node, and any amount leads to the same shares, so
+    a step needs no global sum. Between steps it is set to what keeps the total steady, which settles fastest.
     """
     if not 0 < damping < 1:
         raise ValueError(f"The damping must lie between 0 and 1, not {damping}")
@@ -31,21 +29,22 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     if not size["nodes"]:
         return numbered.selectExpr("node", "0D AS score")
 
-    landing = 0.5 / size["nodes"]
-    values = numbered.selectExpr("id AS node", "1D AS value")
-    with SkewedRows(_with_jumps(numbered, edges, damping, landing), ["source"], "target") as links:
-        steps = _STEPS_PER_CHECK
+    values, landing = numbered.selectExpr("id AS node", "1D AS value"), 1 - damping
+    with SkewedRows(_numbered_moves(numbered, edges, damping), ["source"], "target") as links:
+        steps = _STEPS_PER_TABLE
         while steps > 0:
-            before = _walk(links, values, steps - 1)
+            before = _walk(links, values, steps, landing=landing)
+            after = _step(links, before, before, landing)
             values, step = materialize_and_measure(
-                _step(links, before, before).join(before.selectExpr("node", "value AS before"), "node"),
-                change=F.expr(f"max(if(node = {_AIRBORNE}, 0, abs(value - before)))"),
-                grounded=F.expr(f"sum(if(node = {_AIRBORNE}, 0, value))"),
-                airborne=F.expr(f"sum(if(node = {_AIRBORNE}, before, 0))"),
+                after.join(before.selectExpr("node", "value AS before"), "node"),
+                error=_error_bound(size["nodes"], damping, landing),
+                gain=F.expr("avg(value - before)"),
+                total=F.sum("value"),
             )
-            excess = step["change"] / (tolerance / (2 + tolerance) * landing * step["airborne"])
-            steps = min(math.ceil(math.log(max(excess, 1), 1 / damping)), _STEPS_PER_CHECK)
-    scores = values.select(F.col("node").alias("id"), (F.col("value") / step["grounded"]).alias("score"))
+            landing -= step["gain"]
+            excess = step["error"] / (tolerance / (1 + tolerance))
+            steps = min(math.ceil(math.log(max(excess, 1), 1 / damping)), _STEPS_PER_TABLE)
+    scores = values.select(F.col("node").alias("id"), (F.col("value") / step["total"]).alias("score"))
     return numbered.join(scores, "id").drop("id")
 
 
@@ -68,34 +67,42 @@ def _probabilities(edges: DataFrame) -> DataFrame:
     return shares.selectExpr("source", "target", "weight / total AS probability")
 
 
-def _with_jumps(numbered: DataFrame, edges: DataFrame, damping: float, landing: float) -> DataFrame:
-    """All moves between node numbers, with a jump as a stay in one extra node so that it needs no global sum.
+def _numbered_moves(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The edges between node numbers. A node that none leads to gets a loop never taken, to keep it in every step."""
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    sources = materialize(totals.join(numbered.toDF("source", "source_id"), "source"))
+    moves = lookup(edges, sources, ["source"], spread_by="target")
+    moves = lookup(moves, numbered.toDF("target", "target_id"), ["target"], spread_by="source_id", like=edges)
+    moves = moves.selectExpr("source_id", "target_id", f"{damping}D * weight / total")
+    unreached = numbered.join(edges.selectExpr("target AS node").distinct(), "node", "left_anti")
+    return materialize(moves.union(unreached.selectExpr("id", "id", "0D")).toDF("source", "target", "probability"))
+
+
+def _error_bound(nodes: int, damping: float, landing: float) -> Column:
+    """Aggregate over a step from ``before`` to ``value``: a ``b`` such that no share is off by over ``b / (1 - b)``.
 
-    The walker stays there half of the time, which keeps the scores from swinging back and forth.
+    If no node changes by more than some fraction of ``landing``, none is off by more than that fraction. That is
+    ever harder on hubs as the graph grows, so they are left out. Instead, each adds its change as a fraction of its
+    own value, times the 1 / (1 - damping) visits that it can get between jumps. So does the total.
     """
-    moves = _probabilities(edges)
-    for end, other in (("source", "target"), ("target", "source")):
-        moves = lookup(moves, numbered.toDF(end, "id"), [end], spread_by=other, like=edges)
-        moves = moves.withColumn(end, F.col("id")).drop("id")
-    moves = moves.selectExpr("source", "target", f"{damping}D * probability AS probability")
-    departures = edges.selectExpr("source AS node", f"{damping}D AS follows").distinct()
-    jumps = numbered.join(departures, "node", "left").selectExpr(
-        f"stack(2, id, {_AIRBORNE}L, 1 - coalesce(follows, 0), {_AIRBORNE}L, id, {landing}D)"
-    )
-    stay = numbered.sparkSession.range(1).selectExpr(f"{_AIRBORNE}L", f"{_AIRBORNE}L", "0.5D")
-    return materialize(moves.union(jumps).union(stay))
-
-
-def _step(links: SkewedRows, values: DataFrame, bound: DataFrame) -> DataFrame:
+    change, is_hub = F.expr("abs(value - before)"), F.col("before") > landing * math.sqrt(nodes)
+    ordinary = F.max(F.when(is_hub, 0).otherwise(change / landing))
+    hubs = F.sum(F.when(is_hub, change / F.col("before")).otherwise(0))
+    return ordinary + (hubs + F.sum(change) / F.sum("value")) / (1 - damping)
+
+
+def _step(links: SkewedRows, values: DataFrame, bound: DataFrame, landing: float) -> DataFrame:
     flows = links.join(values.selectExpr("node AS source", "value"), bound=bound)
-    return flows.groupBy(F.expr("target AS node")).agg(F.expr("sum(probability * value) AS value"))
+    return flows.groupBy(F.expr("target AS node")).agg((F.expr("sum(probability * value)") + landing).alias("value"))
 
 
-def _walk(links: SkewedRows, values: DataFrame, steps: int, bound: DataFrame | None = None) -> DataFrame:
+def _walk(
+    links: SkewedRows, values: DataFrame, steps: int, bound: DataFrame | None = None, landing: float = 0.0
+) -> DataFrame:
     """Take ``steps`` steps. Unless ``values`` covers all nodes, ``bound`` must be a stored table that does."""
     for done in range(0, steps, _STEPS_PER_TABLE):
         stored = values
         for _ in range(min(_STEPS_PER_TABLE, steps - done)):
-            values = _step(links, values, stored if bound is None else bound)
+            values = _step(links, values, stored if bound is None else bound, landing)
         values = materialize(values)
     return values
