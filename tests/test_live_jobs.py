@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import at, epoch, frame, run_sql, to_pandas, tuples, write_tables
 from tillwatch.functions.time import HOUR, MINUTE, SECOND
+from tillwatch.operators.windows import Sliding
 from tillwatch.plans.intake.ingest import consume_topic_job, ingest_job, ingest_lines, land_topic_job
 from tillwatch.plans.intake.queries import console_output_job
 from tillwatch.plans.logins.live import risky_purchases_job
@@ -21,6 +22,7 @@ from tillwatch.plans.shop.live import hot_items_job, provisional_hot_items_job
 from tillwatch.plans.shop.queries import provisional_hot_items_stream
 from tillwatch.plans.shop.sql import TOPIC_VIEWS
 from tillwatch.plans.shop.visitors import visitors_today_job
+from tillwatch.plans.traffic.queries import top_ips_job
 from tillwatch.plans.traffic.rankings import top_traffic, top_traffic_job
 from tillwatch.plans.traffic.visits import visits_job
 from tillwatch.session import parallelism, temporary_settings
@@ -284,6 +286,23 @@ def test_provisional_lists_drop_the_long_tail_before_panes_become_windows(feed,
     assert "WindowGroupLimit" in expanded
 
 
+def test_a_replayed_ranking_takes_batches_that_fit_its_windows(spark, tmp_path, monkeypatch):
+    sizes, append = [], Job.append
+
+    def append_and_record(job, *outputs, **options):
+        append(job, *outputs, **options)
+        sizes.extend(progress.sources[0].numInputRows for progress in job.queries["results"].recentProgress)
+        return job
+
+    monkeypatch.setattr(Job, "append", append_and_record)
+    monkeypatch.setattr(Sliding, "events_per_task", 120, raising=False)
+    rows = [(seq, f"192.0.2.{seq * seq % 23}", "-", at(seq), "GET", "/") for seq in range(600)]
+    ranking = top_ips_job(spark, write_tables(tmp_path, web_requests=rows))
+    assert tuples(ranking) == tuples(top_traffic(frame(spark, rows, "web_requests"), "ip"))
+    assert sum(sizes) == 600
+    assert max(sizes) <= 120 * parallelism(spark)
+
+
 def test_every_result_is_printed_with_its_label(feed, capsys):
     feed.send(*[order(number, "create", 0) for number in range(150)], order(7, "pay", 1))
     feed.run(order_timeout_job, Run(Mode.FINISH, echo=True))

@@ -58,6 +58,13 @@ def test_more_events_are_counted_by_more_tasks_rather_than_larger_ones(spark):
     assert max(per_task) <= 3_000_000
 
 
+def test_one_large_split_is_shared_out_before_its_events_multiply(spark, capsys):
+    events = spark.range(0, 100, 1, 1).selectExpr("id % 7 AS key", "timestamp_seconds(id) AS ts")
+    traffic.LAST_MINUTE.aggregate(events, ["key"], F.count("*")).explain()
+    _, expanded = capsys.readouterr().out.split("Expand")
+    assert "Exchange hashpartitioning(key" in expanded
+
+
 def test_trends_equal_brute_force_with_a_heavy_item_and_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(Sliding, "events_per_task", 200)
     rng = random.Random(7)

@@ -76,7 +76,10 @@ class Sliding:
         """Any aggregates per window and key, on a table or a stream.
 
         An event belongs to the windows that hold the instant ``lag`` before its ``ts``.
+        Keyed events are dealt out first, because a scan sizes its tasks by bytes, before the rows multiply.
         """
+        if keys:
+            events = events.repartition(parallelism(events.sparkSession), *keys, floor_to("ts", self.size))
         window = F.window("ts", interval(self.size), interval(self.slide), interval(lag % self.slide))
         grouped = events.groupBy(window, *keys).agg(*measures)
         return grouped.select(shift("window.end", -lag).alias("window_end"), *grouped.columns[1:])

@@ -10,7 +10,8 @@ from tillwatch.plans.intake import audits, ingest, merge, publish
 from tillwatch.plans.logins.live import burst_warnings_job, pair_warnings_job
 from tillwatch.plans.orders.live import order_timeout_job
 from tillwatch.plans.shop.live import hot_items_job
-from tillwatch.plans.traffic.rankings import top_traffic_job
+from tillwatch.plans.shop.rankings import LAST_HOUR
+from tillwatch.plans.traffic.rankings import LAST_MINUTE, top_traffic_job
 from tillwatch.sources.endpoints import Frame, NumberedTextFolder, ParquetFolder, TextFolder
 from tillwatch.sources.files import SharedPath
 from tillwatch.sources.lines import ACCESS_LOG_LINES, BEHAVIOR_LINES, LOGIN_LINES, ORDER_LINES, LineFormat
@@ -93,10 +94,11 @@ def console_output_job(spark: SparkSession, tables: str) -> DataFrame:
         "login_fail_pairs_job": (pair_warnings_job, lines("login_feed"), "\n"),
         "order_timeout_job": (order_timeout_job, lines("order_feed"), "\n"),
     }
+    windows = {"hot_items_job": LAST_HOUR, "top_urls_job": LAST_MINUTE}
     printed = []
     for name, (start, recording, separator) in jobs.items():
         console = str(SharedPath(spark, scratch_path(spark, "console")).make_folder())
-        replay(start, recording, echo_to=console)
+        replay(start, recording, windows=windows.get(name), echo_to=console)
         records = spark.read.text(console, lineSep=separator, recursiveFileLookup=True)
         printed.append(records.select(F.lit(name).alias("job"), F.col("value").alias("printed")))
     return reduce(DataFrame.union, printed)

@@ -21,12 +21,14 @@ def _topic(spark: SparkSession, tables: str) -> Recording:
 
 def hot_items_job(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """The live ranking of the three most viewed items, from the behavior topic."""
-    return replay(live.hot_items_job, _topic(spark, tables), batches=batches).table("rankings")
+    job = replay(live.hot_items_job, _topic(spark, tables), batches=batches, windows=rankings.LAST_HOUR)
+    return job.table("rankings")
 
 
 def provisional_hot_items_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """The hot lists of the open windows that a dashboard would have shown every five minutes."""
-    return replay(live.provisional_hot_items_job, _topic(spark, tables), batches=batches).table("hot_lists")
+    job = replay(live.provisional_hot_items_job, _topic(spark, tables), batches=batches, windows=rankings.LAST_HOUR)
+    return job.table("hot_lists")
 
 
 def item_totals_upsert_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:

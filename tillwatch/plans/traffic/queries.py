@@ -15,13 +15,15 @@ def _log_files(spark: SparkSession, tables: str) -> Recording:
 
 def top_urls_job(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """The live ranking of the five most requested URLs, from the log files."""
-    return replay(rankings.top_traffic_job, _log_files(spark, tables), batches=batches).table("rankings")
+    job = replay(rankings.top_traffic_job, _log_files(spark, tables), batches=batches, windows=rankings.LAST_MINUTE)
+    return job.table("rankings")
 
 
 def top_ips_job(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:
     """The live ranking of the five most active addresses, from the request archive."""
     requests = Recording.of(load(spark, tables, "web_requests"))
-    return replay(rankings.top_traffic_job, requests, batches=batches, by="ip").table("rankings")
+    job = replay(rankings.top_traffic_job, requests, batches=batches, windows=rankings.LAST_MINUTE, by="ip")
+    return job.table("rankings")
 
 
 def web_visits_stream(spark: SparkSession, tables: str, batches: int = 1) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import Expression, as_column
 from tillwatch.operators.skew import with_range_number
+from tillwatch.operators.windows import Sliding
 from tillwatch.session import parallelism
 from tillwatch.sources.endpoints import Endpoint, NumberedTextFolder, ParquetFolder
 from tillwatch.sources.files import SharedPath
@@ -74,12 +75,14 @@ def replay(
     *recordings: Recording,
     output: str | None = None,
     batches: int = 1,
+    windows: Sliding | None = None,
     echo_to: str | None = None,
     **settings: Any,
 ) -> Job:
     """Run ``start(spark, *sources, output, run=..., **settings)`` over the recordings, to their end.
 
     There are ``batches`` stretches, or more if a task would otherwise get over a million rows of one.
+    If the job copies each row into sliding ``windows``, name them so that the stretches are cut shorter to match.
     ``output`` must be new; without it, the job's tables last as long as the application.
     With ``echo_to``, the job also prints its results to files in that folder.
     """
@@ -87,7 +90,8 @@ def replay(
     if output and SharedPath(spark, output).names():
         raise ValueError(f"A replay starts from the beginning, so it cannot add to {output}")
     rows_per_task = math.ceil(sum(recording.rows.count() for recording in recordings) / parallelism(spark))
-    batches = max(batches, math.ceil(rows_per_task / _MOST_ROWS_PER_TASK))
+    most_rows = min(_MOST_ROWS_PER_TASK, windows.events_per_task) if windows else _MOST_ROWS_PER_TASK
+    batches = max(batches, math.ceil(rows_per_task / most_rows))
     cuts = _cuts(recordings, batches)
 
     folder = SharedPath(spark, scratch_path(spark, "replay"))
@@ -110,6 +114,7 @@ def replay(
             max_lead=None,
             shards_per_task=_SHARDS_PER_TASK,
             count_state=False,
+            log_state=not cuts,
         )
         job = start(spark, *sources, output or str(folder / "output"), run=run, **settings)
     return job
