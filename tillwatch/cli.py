@@ -182,7 +182,7 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
     if kind is SparkSession:
         return spark
     if kind is Run:
-        settings = {field.name: getattr(options, field.name) for field in fields(Run)}
+        settings = {field.name: getattr(options, field.name) for field in fields(Run) if field.name in options}
         return Run(**{**settings, "mode": Mode(options.mode), "echo": options.echo or bool(options.echo_to)})
     if kind is lines.LineFormat:
         return replace(_LINE_FORMATS.get(value, parameter.default), time_zone=options.time_zone)
