@@ -31,6 +31,7 @@ from tillwatch.sources.lines import LOGIN_LINES
 from tillwatch.sources.tables import SCHEMAS
 from tillwatch.streaming import job as job_module
 from tillwatch.streaming.job import STATE_DEFAULTS, Job, Mode, Run
+from tillwatch.streaming.replay import Recording, replay
 
 CATCH_UP, FINISH = Run(Mode.CATCH_UP), Run(Mode.FINISH)
 
@@ -74,6 +75,11 @@ def state_rows(job: Job) -> int:
     return sum(operator.numRowsTotal for operator in job.queries["results"].lastProgress.stateOperators)
 
 
+def state_writes(job: Job) -> int:
+    batches = job.queries["results"].recentProgress
+    return sum(operator.numRowsUpdated for batch in batches for operator in batch.stateOperators)
+
+
 def test_any_behavior_closes_windows_and_a_late_view_counts_only_in_open_ones(feed):
     settings = {"window": 2 * MINUTE, "slide": MINUTE, "n": 1}
     feed.send(behavior(10, 5), "not a line", behavior(20, 60, "buy"))
@@ -303,6 +309,38 @@ def test_a_replayed_ranking_takes_batches_that_fit_its_windows(spark, tmp_path,
     assert max(sizes) <= 120 * parallelism(spark)
 
 
+def test_a_replayed_request_takes_two_rows_of_state_at_most(spark):
+    rows = [(seq, f"192.0.2.{seq}", "-", at(2.5 * seq), "GET", "/") for seq in range(200)]
+    odd = [(200, None, "-", at(7), "GET", "/"), (201, "a", "-", None, "GET", "/"), (202, "", None, at(80), None, None)]
+    requests, writes = frame(spark, rows + rows[::7] + odd, "web_requests"), []
+
+    def start_and_record(*arguments, **settings):
+        job = top_traffic_job(*arguments, **settings)
+        writes.append(state_writes(job))
+        return job
+
+    job = replay(start_and_record, Recording.of(requests), batches=3, by="ip")
+    assert tuples(job.table("rankings")) == tuples(top_traffic(requests, "ip"))
+    assert (len(writes), job.late_rows()) == (3, 0)
+    assert sum(writes) <= 2 * len(rows)
+
+
+def test_a_throttled_input_has_late_rows_even_if_one_run_finishes_it(feed):
+    for second in (5, 60, 61, 30):
+        feed.send(behavior(10, second))
+    feed.source = TextFolder(str(feed.inbox), options={"maxFilesPerTrigger": "1"})
+    job = feed.run(hot_items_job, FINISH, window=2 * MINUTE, slide=MINUTE)
+    assert tuples(job.table("rankings")) == [(60, 1, 10, 1), (120, 1, 10, 4), (180, 1, 10, 2)]
+    assert job.late_rows() == 1
+
+
+def test_a_finishing_run_that_never_started_does_not_hold_back_later_rankings(feed):
+    feed.send(request("00:00:00"), request("00:01:05"))
+    with pytest.raises(ValueError, match="at least one place"):
+        feed.run(top_traffic_job, FINISH, n=0)
+    assert tuples(feed.run(top_traffic_job).table("rankings")) == [(5, 1, "/", 1)]
+
+
 def test_every_result_is_printed_with_its_label(feed, capsys):
     feed.send(*[order(number, "create", 0) for number in range(150)], order(7, "pay", 1))
     feed.run(order_timeout_job, Run(Mode.FINISH, echo=True))

@@ -35,6 +35,7 @@ def test_counts_equal_brute_force(spark, size, slide):
     events = frame(spark, timed, "key string, value int, ts timestamp")
     windows = Sliding(size * SECOND, slide * SECOND)
     assert tuples(windows.counts(events, ["key"])) == counts
+    assert tuples(windows.counts_from_strips(windows.strip_counts(events, ["key"]), ["key"])) == counts
     assert tuples(windows.distinct_counts(events, ["key"], "value", "values")) == distinct
     if size < 100:
         assert tuples(windows.aggregate(events, ["key"], F.count("*"))) == counts

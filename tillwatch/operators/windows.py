Shuffle strips of windows when top_ips_job works off a backlog

Symptom: top_ips_job wrote and read 153 MB of shuffle for 13 MB of requests.
Evidence: Each request was copied into its twelve windows ahead of the state's exchange, which carried 5.4 million rows and 107 MB.
Fix: Replays of a ranking, and first runs that finish in one batch, now keep sixteen windows of a key in one row. Runs that must publish each window as it closes keep their plan and their state.
Effect: at 1 GB of input CPU 1317 -> 596 s, shuffle 2.30 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 84 -> 77 MB; at 6 GB of input CPU 6634 -> 2114 s, shuffle 13.82 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1372 -> 589 s, shuffle 2.30 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 84 -> 77 MB.

@@ -1,7 +1,8 @@
 """Sliding event-time windows.
 
 Spark's own ``window`` copies each event into every window that holds it before aggregating, twelve
-times over for an hour that slides by five minutes. Streams need that. On tables it is avoided in two ways:
+times over for an hour that slides by five minutes. A stream needs that to give each window as soon as
+it closes. Elsewhere it is avoided in two ways:
 
 * Counts are kept side by side, one row for a key's *strip* of consecutive windows.
 * Other measures are first taken per *pane*, a stretch of time that no window boundary crosses.
@@ -76,14 +77,33 @@ class Sliding:
         """Any aggregates per window and key, on a table or a stream.
 
         An event belongs to the windows that hold the instant ``lag`` before its ``ts``.
+        Measures may use ``_elapsed``, the microseconds from the start of the window to that instant.
         Keyed events are dealt out first, because a scan sizes its tasks by bytes, before the rows multiply.
         """
         if keys:
             events = events.repartition(parallelism(events.sparkSession), *keys, floor_to("ts", self.size))
         window = F.window("ts", interval(self.size), interval(self.slide), interval(lag % self.slide))
-        grouped = events.groupBy(window, *keys).agg(*measures)
+        elapsed = "unix_micros(ts) - unix_micros(window.start) AS _elapsed"
+        grouped = events.withColumn("window", window).selectExpr("*", elapsed).groupBy("window", *keys).agg(*measures)
         return grouped.select(shift("window.end", -lag).alias("window_end"), *grouped.columns[1:])
 
+    def strip_counts(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row of counts per strip and key, on a table or a stream. ``window_end`` is that of its last window.
+
+        A strip is aggregated as one longer window, so a stream gives none of its counts before they have all closed.
+        """
+        width, size, slide = 1 << _STRIP_BITS, micros(self.size), micros(self.slide)
+        counts = [
+            F.expr(f"count_if(_elapsed >= {place * slide} AND _elapsed < {place * slide + size}) AS _count_{place}")
+            for place in range(width)
+        ]
+        return Sliding(self.size + (width - 1) * self.slide, width * self.slide).aggregate(events, keys, *counts)
+
+    def counts_from_strips(self, strips: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``cnt`` per window and key, given the rows of ``strip_counts``."""
+        last_window = self._number(f"unix_micros(window_end) - {micros(self.size)}")
+        return self._unstrip(strips.selectExpr("*", f"{last_window} >> {_STRIP_BITS} AS _strip"), keys)
+
     def counts(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``cnt`` per window and key of a table. Events without a key or a time are skipped."""
         return self._unstrip(self._strips(events, keys), keys)

@@ -79,6 +79,7 @@ class Run:
     a batch reads and rewrites only the shards that it has events or deadlines for.
     ``count_state`` has Spark report how many rows the state holds, which costs a lookup for each one written.
     ``log_state`` saves a batch's changes instead of the state's files; a restart then has to redo those changes.
+    ``backfill`` tells a new job that no row will be late and that nobody waits for results before it finishes.
     """
 
     mode: Mode = Mode.LIVE
@@ -90,6 +91,7 @@ class Run:
     shards_per_task: int = 512
     count_state: bool = True
     log_state: bool = True
+    backfill: bool = False
 
     def without_clock(self) -> Self:
         """For a job without a watermark, to which an event far ahead does no harm."""
@@ -175,6 +177,15 @@ class Job:
             setting.write_once(str(value() if callable(value) else value))
         return setting.read_text()
 
+    def is_backfill(self) -> bool:
+        """Whether results may be held back for later batches. Ask once the inputs are declared.
+
+        The first run decides: by saying so, or by finishing with all input in one batch, where no row can be late.
+        """
+        if (self._state / "settings").exists():
+            return (self._state / "backfill").exists()
+        return self.run.backfill or (self.run.mode is Mode.FINISH and not self._throttled)
+
     def declare(self, name: str, schema: StructType) -> str:
         """Make a table of this job known to ``table``, and return its path."""
         path = str(self.output / name)
@@ -222,6 +233,8 @@ class Job:
         self, results: DataFrame, write: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> Self:
         """Start the job with a ``write`` of its own, which must be harmless to repeat for a batch."""
+        if self.is_backfill():
+            (self._state / "backfill").write_once("")
         if (original := self.pinned("settings", self._fixed)) != self._fixed:
             raise ValueError(f"The job in {self.output} began with {original} and cannot resume with {self._fixed}")
 

@@ -20,12 +20,20 @@ def publish_rankings(
     The state holds one count per window and key, so a late event still counts in its open windows.
     All counts of a window leave it in the same batch, where they are ranked like a table, so no task
     ever holds a whole window. ``ahead`` is how far the times of ``events`` have been put forward.
+
+    A backfill need not close windows one by one, so it shuffles and stores one row per strip of windows and key.
     """
+    in_strips, count = job.is_backfill(), F.count("*").alias("cnt")
+
+    def rank(closed: DataFrame) -> DataFrame:
+        counts = windows.counts_from_strips(closed, [key]) if in_strips else closed
+        return rank_counts(counts.withColumn("window_end", shift("window_end", -ahead)), key, n)
+
     return job.append(
-        windows.aggregate(events, [key], F.count("*").alias("cnt")),
+        windows.strip_counts(events, [key]) if in_strips else windows.aggregate(events, [key], count),
         Output("rankings", is_printed=False),
         Output("leaderboards", lambda ranking: board.render(ranking, key), text="report"),
-        prepare=lambda counts: rank_counts(counts.withColumn("window_end", shift("window_end", -ahead)), key, n),
+        prepare=rank,
     )
 
 

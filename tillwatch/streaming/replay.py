@@ -115,6 +115,7 @@ def replay(
             shards_per_task=_SHARDS_PER_TASK,
             count_state=False,
             log_state=not cuts,
+            backfill=True,
         )
         job = start(spark, *sources, output or str(folder / "output"), run=run, **settings)
     return job
