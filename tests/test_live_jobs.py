@@ -325,6 +325,19 @@ def test_a_replayed_request_takes_two_rows_of_state_at_most(spark):
     assert sum(writes) <= 2 * len(rows)
 
 
+def test_finishing_in_one_batch_gives_the_live_output_from_far_fewer_rows_of_state(spark, feed, tmp_path):
+    rng = random.Random(3)
+    lines = [behavior(rng.randrange(60), rng.randrange(20_000), rng.choice(("pv", "pv", "buy"))) for _ in range(300)]
+    feed.send(*lines, *lines[:40], "", "not a line", f"1,,1,pv,{epoch(0)}")
+    live_writes = state_writes(feed.run(hot_items_job))
+    live = feed.run(hot_items_job, FINISH)
+
+    at_once = hot_items_job(spark, feed.source, str(tmp_path / "at_once"), run=FINISH)
+    for table in ("rankings", "leaderboards", "quarantine"):
+        assert tuples(at_once.table(table)) == tuples(live.table(table)) != []
+    assert 0 < state_writes(at_once) < live_writes / 5
+
+
 def test_a_throttled_input_has_late_rows_even_if_one_run_finishes_it(feed):
     for second in (5, 60, 61, 30):
         feed.send(behavior(10, second))
