@@ -3,29 +3,36 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import count_where
-from tillwatch.functions.time import seconds_between, utc_date
+from tillwatch.functions.time import HOUR, period_number, seconds_between, utc_date
 from tillwatch.operators.lateness import with_newest
+from tillwatch.operators.skew import heavy_condition
+from tillwatch.session import parallelism
+
+# The rows among which one task should have to look for copies.
+_ROWS_PER_TASK = 150_000
 
 
 @dataclass(frozen=True)
 class Expectation:
-    """The key that the jobs need of an archive, and the values they know in its type column."""
+    """The key that the jobs need of an archive, the values they know in its type column, and whose events they are."""
 
     key: str
     type_column: str
     types: tuple[str, ...]
+    actor: str
 
 
 ARCHIVES = {
-    "behaviors": Expectation("item_id", "behavior", ("pv", "cart", "fav", "buy")),
-    "web_requests": Expectation("url", "http_method", ("GET", "POST", "HEAD", "OPTIONS")),
-    "login_events": Expectation("user_id", "event_type", ("fail", "success", "logout", "captcha")),
-    "order_events": Expectation("order_id", "event_type", ("create", "pay", "other")),
+    "behaviors": Expectation("item_id", "behavior", ("pv", "cart", "fav", "buy"), "user_id"),
+    "web_requests": Expectation("url", "http_method", ("GET", "POST", "HEAD", "OPTIONS"), "ip"),
+    "login_events": Expectation("user_id", "event_type", ("fail", "success", "logout", "captcha"), "user_id"),
+    "order_events": Expectation("order_id", "event_type", ("create", "pay", "other"), "order_id"),
 }
 
 
@@ -66,7 +73,7 @@ def archive_quality(archives: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _quality(name: str, rows: DataFrame, expected: Expectation) -> DataFrame:
-    events = rows.groupBy(*rows.drop("seq").columns).agg(F.count("*").alias("copies"))
+    events = _count_copies(rows, expected.actor)
     copies = F.col("copies")
     return events.groupBy(F.lit(name).alias("source_table"), utc_date("ts").alias("event_date")).agg(
         F.sum(copies).alias("row_count"),
@@ -76,6 +83,25 @@ def _quality(name: str, rows: DataFrame, expected: Expectation) -> DataFrame:
     )
 
 
+def _count_copies(rows: DataFrame, actor: str) -> DataFrame:
+    """The distinct ``rows``, apart from ``seq``, each with its number of ``copies``.
+
+    Counting before the shuffle saves little where most rows are unique. An actor's rows of one hour are alike, so
+    they are sent to one task and compress together. Hours too heavy for a task are counted first and spread by row.
+    """
+    together = [actor, "_hour"]
+    # With ``ts`` in front, the columns that seldom change stand side by side and compress as one run.
+    events = rows.select("ts", *rows.drop("seq", "ts").columns, period_number("ts", HOUR).alias("_hour"))
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(*part.columns).agg(F.count("*").alias("copies")).drop("_hour")
+
+    tasks = ceil(rows.count() / _ROWS_PER_TASK)
+    is_heavy = F.expr((tasks > 1 and heavy_condition(events, together, min_part=1 / tasks)) or "false")
+    light = events.where(~is_heavy).repartition(max(tasks, parallelism(rows.sparkSession)), *together)
+    return counted(light).union(counted(events.where(is_heavy)))
+
+
 def disorder(archives: Mapping[str, DataFrame], delays_s: Sequence[int] = (0, 1, 10, 60, 600, 3600)) -> DataFrame:
     """Per archive and waiting time, the rows that arrived further behind the newest event than that."""
     times = [rows.select(F.lit(name).alias("source_table"), "seq", "ts") for name, rows in archives.items()]
