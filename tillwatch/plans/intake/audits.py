@@ -16,6 +16,8 @@ from tillwatch.session import parallelism
 
 # The rows among which one task should have to look for copies.
 _ROWS_PER_TASK = 150_000
+# By default, Spark shuffles to this many tasks without holding the rows in memory to sort them.
+_UNBUFFERED_TASKS = 200
 
 
 @dataclass(frozen=True)
@@ -96,9 +98,12 @@ def _count_copies(rows: DataFrame, actor: str) -> DataFrame:
     def counted(part: DataFrame) -> DataFrame:
         return part.groupBy(*part.columns).agg(F.count("*").alias("copies")).drop("_hour")
 
-    tasks = ceil(rows.count() / _ROWS_PER_TASK)
+    tasks, fewest_tasks = ceil(rows.count() / _ROWS_PER_TASK), parallelism(rows.sparkSession)
+    # A task holds its groups twice, for both steps of the count, so the limit must leave room for twice the tasks.
+    if 2 * fewest_tasks <= _UNBUFFERED_TASKS:
+        tasks = min(tasks, _UNBUFFERED_TASKS)
     is_heavy = F.expr((tasks > 1 and heavy_condition(events, together, min_part=1 / tasks)) or "false")
-    light = events.where(~is_heavy).repartition(max(tasks, parallelism(rows.sparkSession)), *together)
+    light = events.where(~is_heavy).repartition(max(tasks, fewest_tasks), *together)
     return counted(light).union(counted(events.where(is_heavy)))
 
 
